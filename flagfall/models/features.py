@@ -1,0 +1,14 @@
+"""Model inputs as SQL over facts, so that training and prediction can't define them differently."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+
+def category(column: str, slots: int) -> str:
+    """SQL for an id as a small non-negative index, 0 for null. ``slots`` bounds the model whatever ids occur."""
+    return f"coalesce(pmod({column}, {slots}) + 1, 0)"
+
+
+def with_features(facts: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    return facts.selectExpr("*", *(f"{sql} AS {name}" for name, sql in features.items()))
