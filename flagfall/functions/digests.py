@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
+def row_hash(columns: Sequence[str]) -> Column:
     """A fast 64-bit hash of up to 63 columns, for sketches and checksums. NaNs hash alike, and so do 0 and -0."""
-    null_mask = " + ".join(f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
-    return F.expr(f"xxhash64({seed}, {null_mask}, {', '.join(columns)})")
+    null_mask = " | ".join(f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
+    return F.expr(f"xxhash64({null_mask}, {', '.join(columns)})")
+
+
+def checksum(hashes: str) -> Column:
+    """Aggregate of a :func:`row_hash` column that ignores the order of the rows and counts their repeats.
+
+    The hash is summed in four pieces of 16 bits, so no table is long enough to overflow it.
+    """
+    return F.array(*(F.expr(f"sum(shiftright({hashes}, {bits}) & 65535)") for bits in (0, 16, 32, 48)))
 
 
 def row_digest(fields: Iterable[T.StructField]) -> Column:

@@ -8,9 +8,22 @@ LEAST_POSITIVE = 0.005
 TOO_LARGE = 99_999_999.995
 
 
+def money_sql(column: str) -> str:
+    """SQL for a double as an amount: half a cent goes away from zero, and NaN or overflow gives null.
+
+    The result equals ``try_cast(column AS decimal(10,2))``. That cast prints and parses every value, which made it
+    the dearest step in building a fact. A double prints as half a cent or more exactly when it is at least the
+    double nearest to that half cent, so one comparison rounds it. The cents then pass through an interval, the only
+    cast to a decimal that Spark does in plain longs.
+    """
+    whole = f"floor(abs({column}) * 100)"
+    cents = f"signum({column}) * ({whole} + if(abs({column}) >= ({whole} + 0.5D) / 100, 1D, 0D))"
+    return f"if(abs({column}) < {TOO_LARGE}D, cast({cents} * INTERVAL '0.01' SECOND AS decimal(10,2)), NULL)"
+
+
 def to_money(column: str) -> Column:
-    """A double as an amount: half a cent goes away from zero, and NaN or overflow gives null."""
-    return F.expr(f"try_cast({column} AS decimal(10,2))")
+    """:func:`money_sql` as a column."""
+    return F.expr(money_sql(column))
 
 
 def is_positive_money(column: str) -> Column:
@@ -21,8 +34,8 @@ def is_positive_money(column: str) -> Column:
 def sum_money(amount: str) -> Column:
     """The sum of a ``decimal(10,2)`` SQL expression; null if all its values are.
 
-    It adds whole cents as longs. That is as exact as Spark's decimal sum, which falls back to big-number objects
-    above 18 digits, and about three times as fast.
+    It adds whole cents as longs. That is as exact as Spark's decimal sum, which keeps big-number objects in its
+    groups above 18 digits.
     """
     return F.expr(f"cast(sum(bigint(rint(double({amount}) * 100))) * 0.01BD AS decimal(20,2))")
 

@@ -1,4 +1,8 @@
-"""Calendar expressions over a named timestamp or date column."""
+"""Calendar expressions. ``time`` names a timestamp column, and ``day`` is SQL for a date.
+
+Trip times are UTC, where every day has the same length. So dates and hours are taken by division, which spares
+each row Spark's lookup of time zone rules.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,9 +14,35 @@ HOUR = 3_600
 DAY = 86_400
 
 
-def date_id(column: str) -> Column:
-    """The date as the integer YYYYMMDD, the key of the calendar dimension."""
-    return F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
+def date_sql(time: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))"
+
+
+def hour_sql(time: str) -> str:
+    return f"int(pmod(unix_seconds({time}), {DAY}) div {HOUR})"
+
+
+def month_sql(day: str) -> str:
+    """SQL for a date's month as ``YYYY-MM``, put together from its numbers, which is cheap enough for every trip."""
+    return f"concat(lpad(string(year({day})), 4, '0'), '-', lpad(string(month({day})), 2, '0'))"
+
+
+def date_of(time: str) -> Column:
+    return F.expr(date_sql(time))
+
+
+def hour_of(time: str) -> Column:
+    """The hour of the day, from 0 to 23."""
+    return F.expr(hour_sql(time))
+
+
+def month_start(time: str) -> Column:
+    """The first day of the month. Group by this and label the groups, rather than labelling every trip."""
+    return F.trunc(date_of(time), "month")
+
+
+def on_weekend(time: str) -> Column:
+    return F.expr(f"weekday({date_sql(time)}) >= 5")
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -20,23 +50,19 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"unix_seconds({end}) - unix_seconds({start})")
 
 
-def is_weekend(column: str) -> Column:
-    return F.expr(f"weekday({column}) >= 5")
-
-
-def month_start(column: str) -> Column:
-    """The first day of the month. Group by this and label the groups: formatting every trip costs far more."""
-    return F.trunc(column, "month")
+def date_id(day: str) -> Column:
+    """The date as the integer YYYYMMDD, the key of the calendar dimension."""
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
-def month_label(column: Column | str) -> Column:
-    """The month as ``YYYY-MM``."""
-    return F.date_format(column, "yyyy-MM")
+def month_label(day: Column | str) -> Column:
+    """The month of a date or time as ``YYYY-MM``."""
+    return F.date_format(day, "yyyy-MM")
 
 
-def month_number(column: str) -> Column:
+def month_number(day: str) -> Column:
     """Months since year 0, so that differences count calendar months."""
-    return F.expr(f"year({column}) * 12 + month({column}) - 1")
+    return F.expr(f"year({day}) * 12 + month({day}) - 1")
 
 
 def is_month(column: str) -> Column:
@@ -44,10 +70,11 @@ def is_month(column: str) -> Column:
     return F.col(column).rlike(full_match(MONTH_PATTERN))
 
 
-def within_month(column: str, month: str) -> Column:
+def within_month(time: str, month: str) -> Column:
     """Whether a time lies in the month that the text column ``month`` names.
 
     It is a half-open range on the bare column, so for a constant month Parquet can check it against its statistics.
     """
     first_day = f"try_cast({month} AS date)"
-    return F.expr(f"{column} >= {first_day} AND {column} < add_months({first_day}, 1)")
+    start, end = (f"timestamp_seconds(unix_date({day}) * {DAY}L)" for day in (first_day, f"add_months({first_day}, 1)"))
+    return F.expr(f"{time} >= {start} AND {time} < {end}")

@@ -6,12 +6,13 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
+from flagfall.functions.times import date_of
 from flagfall.months import check_months
 from flagfall.operators.conform import conform, in_own_month, match_columns, stamp, union_all
 from flagfall.schemas import PICKUP
@@ -56,22 +57,10 @@ def ingest(
     months, mode = check_months(months), WriteMode(mode)
     if isinstance(source, Landing):
         check_separate(source, bronze)
-    run_time = run_time or datetime.now(UTC).replace(microsecond=0)
     intakes = [_Intake(delivery, bronze) for delivery in source.deliveries(months)] if months else []
-
-    # Deliveries that can hold the same month share that month's allowance of writing tasks, hence of files.
-    by_months = defaultdict(list)
-    for intake in intakes:
-        by_months[intake.delivery.months].append(intake)
-    parts = [
-        union_all(intake.admitted for intake in group).coalesce(
-            file_limit(sum(intake.delivery.size for intake in group), max_files)
-        )
-        for group in by_months.values()
-    ]
-    if parts:
+    if intakes:
         write = bronze.append if mode is WriteMode.APPEND else bronze.replace_months
-        write(stamp(union_all(parts), run_time))
+        write(stamp(_within_file_limits(intakes, max_files), run_time))
 
     report = _report(intakes, months)
     if mode is not WriteMode.APPEND:
@@ -86,7 +75,7 @@ def describe_months(bronze: Bronze, months: Sequence[str]) -> DataFrame:
         rows("row_count"),
         F.min(PICKUP).alias("first_pickup"),
         F.max(PICKUP).alias("last_pickup"),
-        F.count_distinct(F.to_date(PICKUP)).alias("pickup_days"),
+        F.count_distinct(date_of(PICKUP)).alias("pickup_days"),
     )
     asked = bronze.spark.tvf.explode(F.lit(months).cast("array<string>")).toDF("ingestion_month")
     return asked.join(slices, "ingestion_month", "left").fillna(0).withColumn("is_empty", F.expr("row_count = 0"))
@@ -114,6 +103,23 @@ class _Intake:
         self.admitted: DataFrame = marked.observe(self.counts, *counters).filter("_admitted").drop("_admitted")
 
 
+def _within_file_limits(intakes: Sequence[_Intake], max_files: int | None) -> DataFrame:
+    """All admitted rows, with each month in no more writing tasks than it may have files.
+
+    An archive mixes its months, so limiting one would limit them all. It is held to ``max_files`` only.
+    """
+    by_months = defaultdict(list)
+    for intake in intakes:
+        by_months[intake.delivery.months].append(intake)
+    parts = []
+    for months, group in by_months.items():
+        admitted = union_all(intake.admitted for intake in group)
+        if len(months) == 1 or max_files is not None:
+            admitted = admitted.coalesce(file_limit(sum(intake.delivery.size for intake in group), max_files))
+        parts.append(admitted)
+    return union_all(parts)
+
+
 def _report(intakes: Sequence[_Intake], months: Sequence[str]) -> list[IngestedMonth]:
     counted = [(intake.columns, Counter({k: n or 0 for k, n in intake.counts.get.items()})) for intake in intakes]
     report = []

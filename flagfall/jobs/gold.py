@@ -17,8 +17,7 @@ from flagfall.months import check_months
 from flagfall.operators import dimensions
 from flagfall.operators.facts import is_fact, to_facts
 from flagfall.operators.keys import with_stable_ids
-from flagfall.schemas import DROPOFF, PICKUP
-from flagfall.session import concurrently
+from flagfall.session import cached, concurrently
 from flagfall.sources.layers import Gold
 from flagfall.sources.tables import Table, WriteMode
 
@@ -59,29 +58,27 @@ def load_star(
     had_dates = gold.dim_date.location.exists()
 
     # One narrow pass gives both the dates and the report. Its result is as small as the calendar.
-    ends = (F.to_date(PICKUP).alias(PICKUP), F.to_date(DROPOFF).alias(DROPOFF))
-    census = bronze.groupBy("ingestion_month", *ends).agg(rows("bronze_rows"), F.count_if(is_fact()).alias("fact_rows"))
-    census.persist()
-    try:
-        steps = [partial(_report, census, months), partial(merge_dates, census, gold.dim_date)]
+    spans = dimensions.with_trip_dates(bronze).groupBy("ingestion_month", "pickup_date", "dropoff_date")
+    census = spans.agg(rows("bronze_rows"), F.count_if(is_fact()).alias("fact_rows"))
+    dates = dimensions.distinct_dates(census)
+    with cached(census):
+        steps = [partial(_report, census, months), partial(_insert_absent, dates, gold.dim_date)]
         if zones is not None:
             steps += [partial(load_code_dims, gold), partial(load_locations, zones, gold)]
         report = concurrently(gold.spark, steps)[0]
 
         facts = with_stable_ids(to_facts(bronze)) if stable_ids else to_facts(bronze)
-        replaced = gold.fact_trips.months_of(census) if months is None and mode is WriteMode.REPLACE_MONTHS else months
-        gold.fact_trips.write(facts, mode, replaced)
+        if months is None and mode is WriteMode.REPLACE_MONTHS:
+            months = gold.fact_trips.months_of(census)
+        gold.fact_trips.write(facts, mode, months)
         if mode is WriteMode.OVERWRITE and had_dates:
-            gold.dim_date.overwrite(dimensions.calendar(dimensions.trip_dates(census)))
-    finally:
-        census.unpersist()
+            gold.dim_date.overwrite(dimensions.calendar(dates))
     return report
 
 
 def merge_dates(bronze: DataFrame, dim_date: Table) -> None:
     """Insert the dates of bronze rows that the calendar dimension lacks. Doing it again inserts nothing."""
-    absent = dimensions.trip_dates(bronze).join(dim_date.read().select("full_date"), "full_date", "left_anti")
-    dim_date.append(dimensions.calendar(absent))
+    _insert_absent(dimensions.trip_dates(bronze), dim_date)
 
 
 def load_locations(zones: DataFrame, gold: Gold) -> None:
@@ -104,6 +101,16 @@ def load_mapped_code_dims(mappings: DataFrame, as_of: date, gold: Gold, unusable
     concurrently(gold.spark, writes)
 
 
+def _insert_absent(dates: DataFrame, dim_date: Table) -> None:
+    if not dim_date.location.exists():
+        dim_date.append(dimensions.calendar(dates))
+        return
+    with cached(dates.join(dim_date.read().select("full_date"), "full_date", "left_anti")) as absent:
+        # Spark writes a file even for no rows, and most batches of a stream bring no new date.
+        if not absent.isEmpty():
+            dim_date.append(dimensions.calendar(absent))
+
+
 def _report(census: DataFrame, months: Sequence[str] | None) -> list[LoadedMonth]:
     per_month = census.groupBy("ingestion_month").sum("bronze_rows", "fact_rows")
     found = {row[0]: LoadedMonth(*row) for row in per_month.collect()}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import revenue, tips, trips
+from flagfall.functions.times import date_of
 from flagfall.months import check_months
 from flagfall.schemas import BIGINT, DATE, INT, MONEY_SUM, STRING, schema
 from flagfall.sources.layouts import by_month, named_month
@@ -26,7 +27,7 @@ def summary_table(spark: SparkSession, path: Any) -> Table:
 
 def refresh_summary(facts: DataFrame, summary: Table, months: Sequence[str] | None = None) -> None:
     """Recompute the given ingestion months, emptying those without facts; by default rebuild everything."""
-    daily = facts.groupBy("ingestion_month", F.to_date("pickup_timestamp").alias("pickup_date"), "pickup_location_id")
+    daily = facts.groupBy("ingestion_month", date_of("pickup_timestamp").alias("pickup_date"), "pickup_location_id")
     totals = daily.agg(trips(), revenue(), tips())
     if months is None:
         summary.overwrite(totals)

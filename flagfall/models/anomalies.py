@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.digests import row_hash
 from flagfall.functions.measures import unexplained_amount
+from flagfall.functions.times import hour_sql
 from flagfall.operators.ranking import exact_percentiles, linear_blocks
 from flagfall.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def _band(column: str, per_doubling: int) -> str:
 
 SIGNALS = (
     Signal("fare", "asinh(fare_amount)", ("rate_code_id", _band("trip_distance", 4), _band("trip_duration_minutes", 2)), 10),
-    Signal("speed", "ln(trip_distance / trip_duration_minutes)", ("hour(pickup_timestamp)",), 20),
+    Signal("speed", "ln(trip_distance / trip_duration_minutes)", (hour_sql("pickup_timestamp"),), 20),
     Signal("distance", "log1p(trip_distance)", ("pickup_location_id", "dropoff_location_id"), 20),
     Signal("tip", "asinh(try_divide(double(tip_amount), double(fare_amount)))", ("payment_type_id",), 15),
     Signal("total", "asinh(unexplained)", ("vendor_id",), 50),

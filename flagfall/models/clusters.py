@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.times import hour_of
 from flagfall.sources.scratch import materialize
 
 _ZONE = "pickup_location_id"
@@ -14,7 +15,7 @@ _SEEDS = range(20)
 
 def hourly_profiles(facts: DataFrame, min_trips: int = 20) -> DataFrame:
     """Per zone with enough trips: its ``peak_hour``, and as ``profile`` the 24 shares of its pickups by hour."""
-    hourly = facts.dropna(subset=_ZONE).groupBy(_ZONE, F.hour("pickup_timestamp").alias("hour")).count()
+    hourly = facts.dropna(subset=_ZONE).groupBy(_ZONE, hour_of("pickup_timestamp").alias("hour")).count()
     shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
     zones = hourly.groupBy(_ZONE).agg(
         F.sum("count").alias("trips"),

@@ -8,10 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.times import date_sql, hour_sql
 from flagfall.models.features import category, with_features
 
 _CATEGORIES = {
-    "time_slot": "hour(pickup_timestamp) + if(weekday(pickup_timestamp) >= 5, 24, 0)",
+    "time_slot": f"{hour_sql('pickup_timestamp')} + if(weekday({date_sql('pickup_timestamp')}) >= 5, 24, 0)",
     "origin": category("pickup_location_id", 1024),
     "destination": category("dropoff_location_id", 1024),
 }

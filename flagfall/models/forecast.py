@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import trips
+from flagfall.functions.times import date_of
 from flagfall.months import check_months
 from flagfall.sources.scratch import materialize
 
@@ -22,7 +23,8 @@ def forecast_month(facts: DataFrame, month: str) -> DataFrame:
     all 28 of those days, and its split over the weekdays from the whole history, which is far less noisy.
     """
     start = f"DATE '{check_months([month])[0]}-01'"
-    daily = materialize(facts.dropna(subset=_ZONE).groupBy(_ZONE, F.to_date("pickup_timestamp").alias("day")).agg(trips()))
+    zone_days = facts.dropna(subset=_ZONE).groupBy(_ZONE, date_of("pickup_timestamp").alias("day"))
+    daily = materialize(zone_days.agg(trips()))
     weekdays = _weekday_history(daily.withColumn("age", F.expr(f"datediff({start}, day)")).filter("age > 0"))
 
     zone, weekday = Window.partitionBy(_ZONE), Window.partitionBy("weekday")

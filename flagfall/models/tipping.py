@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import trips
+from flagfall.functions.times import hour_sql
 from flagfall.models.features import category, with_features
 from flagfall.reports.revenue import card_trips
 from flagfall.sources.scratch import materialize_measured
@@ -18,7 +19,7 @@ from flagfall.sources.scratch import materialize_measured
 _FEATURES = {
     "vendor": category("vendor_id", 16),
     "origin": category("pickup_location_id", 1024),
-    "hour": "hour(pickup_timestamp)",
+    "hour": hour_sql("pickup_timestamp"),
     "distance_band": "int(2 * log2(1 + least(trip_distance, 100)))",
     "party": "CASE WHEN passenger_count > 3 THEN 4 WHEN passenger_count >= 0 THEN passenger_count ELSE 5 END",
 }

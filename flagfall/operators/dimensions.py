@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.codes import CODE_SETS, CodeSet
-from flagfall.functions.times import date_id, is_weekend
+from flagfall.functions.times import date_id, date_sql
 from flagfall.schemas import DIM_LOCATION, DROPOFF, PICKUP
 
 
@@ -21,10 +21,19 @@ def locations(zones: DataFrame) -> DataFrame:
     return zones.selectExpr("try_cast(LocationID AS int)", "Borough", "Zone", "service_zone").toDF(*DIM_LOCATION.names)
 
 
-def trip_dates(bronze: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) -> DataFrame:
-    """Each date on which a row starts or ends, valid or not, once. Both ends come from a single scan."""
-    ends = bronze.selectExpr(f"explode(array(date({pickup}), date({dropoff}))) AS full_date")
-    return ends.dropna().distinct()
+def with_trip_dates(bronze: DataFrame) -> DataFrame:
+    """Add the ``pickup_date`` and ``dropoff_date`` of each bronze row."""
+    return bronze.selectExpr("*", f"{date_sql(PICKUP)} AS pickup_date", f"{date_sql(DROPOFF)} AS dropoff_date")
+
+
+def distinct_dates(dated: DataFrame) -> DataFrame:
+    """Each ``pickup_date`` or ``dropoff_date`` once, as ``full_date``. Both ends come from a single scan."""
+    return dated.selectExpr("explode(array(pickup_date, dropoff_date)) AS full_date").dropna().distinct()
+
+
+def trip_dates(bronze: DataFrame) -> DataFrame:
+    """Each date on which a bronze row starts or ends, valid or not, once."""
+    return distinct_dates(with_trip_dates(bronze))
 
 
 def calendar(dates: DataFrame) -> DataFrame:
@@ -40,7 +49,7 @@ def calendar(dates: DataFrame) -> DataFrame:
         F.expr("date_format(full_date, 'EEEE') AS day_name"),
         F.expr("weekofyear(full_date) AS week_of_year"),
         F.expr("quarter(full_date) AS quarter"),
-        is_weekend("full_date").alias("is_weekend"),
+        F.expr("weekday(full_date) >= 5 AS is_weekend"),
     )
 
 

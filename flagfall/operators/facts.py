@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import is_positive_money, to_money
-from flagfall.functions.times import date_id, seconds_between
+from flagfall.functions.times import date_id, date_sql, seconds_between
 from flagfall.schemas import AMOUNTS, DROPOFF, FACT_VALUES, PICKUP
 
 
@@ -49,8 +49,8 @@ def in_fact_form(bronze: DataFrame) -> DataFrame:
     """Bronze rows, valid or not, under the fact table's names and types."""
     derived = {
         "vendor_id": "VendorID",
-        "pickup_date_id": date_id(PICKUP),
-        "dropoff_date_id": date_id(DROPOFF),
+        "pickup_date_id": date_id(date_sql(PICKUP)),
+        "dropoff_date_id": date_id(date_sql(DROPOFF)),
         "pickup_location_id": "PULocationID",
         "dropoff_location_id": "DOLocationID",
         "payment_type_id": "payment_type",

@@ -46,13 +46,12 @@ def running_count(frame: DataFrame, keys: Sequence[str], block: Column, order: s
     return joined.withColumn("before", F.expr("before + _offset")).drop("_block", "_offset")
 
 
-def distribution(frame: DataFrame, keys: Sequence[str], value: str, block: Column, *measures: Column) -> DataFrame:
+def distribution(frame: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
     """Each group's distinct values. A value's ``copies`` hold positions ``before + 1`` on, out of ``total``.
 
     Equal values are merged on the map side, so a popular one costs one row. ``block`` must not fall as the value rises.
-    Any further ``measures`` are aggregated per value as well.
     """
-    return running_count(frame.groupBy(*keys, value).agg(rows("copies"), *measures), keys, block, value, "copies")
+    return running_count(frame.groupBy(*keys, value).agg(rows("copies")), keys, block, value, "copies")
 
 
 def value_at(value: str, position: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
-from flagfall.functions.money import sum_money
+from flagfall.functions.money import money_sql, sum_money
 from flagfall.jobs import repairs
 from flagfall.jobs.bronze import describe_months, ingest
 from flagfall.months import month_span
@@ -113,7 +113,7 @@ def requested_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _amount(column: str) -> Column:
-    return sum_money(f"try_cast({column} AS decimal(10,2))")
+    return sum_money(money_sql(column))
 
 
 def _loads(bronze: Bronze) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.codes import CODE_SETS
-from flagfall.functions.digests import row_hash
+from flagfall.functions.digests import checksum, row_hash
 from flagfall.functions.measures import revenue, rows, trips, unexplained_amount
 from flagfall.functions.money import or_zero, sum_money
 from flagfall.functions.times import month_label, month_start
@@ -50,15 +50,15 @@ def reconcile(gold: DataFrame, expected: DataFrame) -> DataFrame:
     """Per ingestion month, whether gold's facts are ``ok``, ``stale``, ``missing`` or ``orphaned``.
 
     Comparing row by row would shuffle both tables whole. Instead each side is reduced, where it is read, to a
-    checksum that ignores order and counts repeats: the exact sums of two independent 64-bit row hashes.
+    checksum of 64-bit hashes over all its values.
     """
-    both = gold.selectExpr(*FACT_VALUES, "true AS is_gold").union(expected.selectExpr(*FACT_VALUES, "false"))
-    hashed = both.withColumns({"hash_a": row_hash(FACT_VALUES, seed=1), "hash_b": row_hash(FACT_VALUES, seed=2)})
-    sides = hashed.groupBy("ingestion_month", "is_gold").agg(
-        rows("facts"),
-        revenue(),
-        F.expr("array(sum(cast(hash_a AS decimal(20))), sum(cast(hash_b AS decimal(20)))) AS checksum"),
-    )
+
+    def summary(facts: DataFrame, is_gold: bool) -> DataFrame:
+        hashed = facts.select("ingestion_month", "total_amount", row_hash(FACT_VALUES).alias("hash"))
+        months = hashed.groupBy("ingestion_month").agg(rows("facts"), revenue(), checksum("hash").alias("checksum"))
+        return months.withColumn("is_gold", F.lit(is_gold))
+
+    sides = summary(gold, True).union(summary(expected, False))
     content = "struct(facts, revenue, checksum)"
     return sides.groupBy("ingestion_month").agg(
         F.expr("sum(if(is_gold, facts, 0)) AS gold_rows"),

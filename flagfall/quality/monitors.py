@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import trips
-from flagfall.functions.times import HOUR, month_label, month_start
+from flagfall.functions.times import HOUR, date_of, month_label, month_start
 from flagfall.operators.rowsets import join_alike
 from flagfall.schemas import PICKUP
 
@@ -42,7 +42,7 @@ def feed_gaps(bronze: DataFrame, longer_than: int = 6 * HOUR) -> DataFrame:
 
 def volume_anomalies(facts: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Every day of the history, empty ones too, against the median of the same weekday in the four weeks before."""
-    daily = facts.groupBy(F.to_date("pickup_timestamp").alias("pickup_date")).agg(trips())
+    daily = facts.groupBy(date_of("pickup_timestamp").alias("pickup_date")).agg(trips())
     # Taking the span from the counts, rather than from the dates alone, lets both uses share one scan.
     busy_day = "if(trips > 0, pickup_date, NULL)"
     span = daily.agg(F.expr(f"sequence(min({busy_day}), max({busy_day})) AS days"))

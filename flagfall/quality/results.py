@@ -7,7 +7,6 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from flagfall import schemas
 from flagfall.quality import columns, files, thresholds
@@ -56,16 +55,13 @@ class QualityResults:
     def __init__(self, spark: SparkSession, root: Any):
         self.spark = spark
         root = Location(spark, root)
-
-        def monthly(name: str, fields: StructType, *cluster_by: str, month: str = named_month("ingestion_month")):
-            return Table(spark, root / name, fields, by_month(month, cluster_by))
-
-        self.row_counts = monthly("row_counts", ROW_COUNTS, "ingestion_month")
-        self.column_rates = monthly("column_rates", COLUMN_RATES, "ingestion_month", "column_name")
-        self.breaches = monthly("breaches", BREACHES, "ingestion_month", "rule_id")
-        self.reject_windows = monthly("reject_windows", REJECT_WINDOWS, "vendor_id", month=month_of_time("window_start"))
-        self.rejects = monthly("rejects", REJECTS, "reasons")
-        self.strays = monthly("strays", STRAYS, "reason", month="file_month")
+        loaded, begun = named_month("ingestion_month"), month_of_time("window_start")
+        self.row_counts = Table(spark, root / "row_counts", ROW_COUNTS, by_month(loaded))
+        self.column_rates = Table(spark, root / "column_rates", COLUMN_RATES, by_month(loaded, ["column_name"]))
+        self.breaches = Table(spark, root / "breaches", BREACHES, by_month(loaded, ["rule_id"]))
+        self.reject_windows = Table(spark, root / "reject_windows", REJECT_WINDOWS, by_month(begun, ["vendor_id"]))
+        self.rejects = Table(spark, root / "rejects", REJECTS, by_month(loaded, ["reasons"]))
+        self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", ["reason"]))
         self.held_facts = FactTable(spark, root / "held_facts")
         self.unknown_rules = Table(spark, root / "unknown_rules", schemas.QUALITY_THRESHOLDS)
         self.unusable_mappings = Table(spark, root / "unusable_mappings", UNUSABLE_MAPPINGS)
@@ -95,4 +91,4 @@ class QualityResults:
     def _record_unknown_rules(self, rules: DataFrame) -> None:
         self.unknown_rules.overwrite(thresholds.unknown_rules(rules))
         if unknown := self.unknown_rules.read().count():
-            log.warning("%d rules name an unknown metric and check nothing; see %s", unknown, self.unknown_rules.location)
+            log.warning("%d rules name an unknown metric; see %s", unknown, self.unknown_rules.location)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.measures import is_plausible_ride, revenue, trips
 from flagfall.functions.money import or_zero, ratio, sum_money
-from flagfall.functions.times import HOUR, is_weekend
+from flagfall.functions.times import HOUR, date_of, date_sql, hour_of, on_weekend
 from flagfall.operators.star import one_per_location, with_borough
 
 
 def weekly_pattern(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Trips by borough, weekday and hour, also per day of that weekday on which the city had any trip."""
-    when = [F.to_date("pickup_timestamp").alias("day"), F.hour("pickup_timestamp").alias("pickup_hour")]
+    when = [date_of("pickup_timestamp").alias("day"), hour_of("pickup_timestamp").alias("pickup_hour")]
     hourly = (
         with_borough(facts, dim_location)
         .groupBy("borough", *when)
@@ -33,7 +33,7 @@ def weekly_pattern(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
 
 def hourly_speed(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Average speed of plausible rides by pickup borough and hour, and as a share of that borough's fastest hour."""
-    when = [is_weekend("pickup_timestamp").alias("is_weekend"), F.hour("pickup_timestamp").alias("pickup_hour")]
+    when = [on_weekend("pickup_timestamp").alias("is_weekend"), hour_of("pickup_timestamp").alias("pickup_hour")]
     zones = (
         facts.filter(is_plausible_ride())
         .groupBy("pickup_location_id", *when)
@@ -58,7 +58,7 @@ def airport_trips(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
         """stack(2, pickup_is_airport, pickup_location_id, 'from', dropoff_borough,
                     dropoff_is_airport, dropoff_location_id, 'to', pickup_borough)
            AS (is_airport, airport_location_id, direction, other_borough)""",
-        "trunc(pickup_timestamp, 'week') AS week_start",
+        f"trunc({date_sql('pickup_timestamp')}, 'week') AS week_start",
         "total_amount",
         "airport_fee",
     )
@@ -81,5 +81,5 @@ def net_flow(facts: DataFrame) -> DataFrame:
         .agg(F.expr("count_if(NOT arrives) AS departures"), F.expr("count_if(arrives) AS arrivals"))
         .withColumn("net_arrivals", F.expr("arrivals - departures"))
     )
-    since_midnight = Window.partitionBy("location_id", F.to_date("hour_start")).orderBy("hour_start")
+    since_midnight = Window.partitionBy("location_id", date_of("hour_start")).orderBy("hour_start")
     return hourly.withColumn("day_balance", F.sum("net_arrivals").over(since_midnight))

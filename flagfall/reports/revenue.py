@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.codes import CARD_PAYMENT, CODE_SETS, PAYMENT_TYPES
-from flagfall.functions.measures import revenue, tips, trips
+from flagfall.functions.measures import revenue, rows, tips, trips
 from flagfall.functions.money import add_up, or_zero, ratio, sum_money
-from flagfall.functions.times import month_label, month_start
+from flagfall.functions.times import date_of, hour_of, month_label, month_start
 from flagfall.operators.dimensions import built_in_codes, holds_on, label_history
-from flagfall.operators.ranking import distribution, linear_blocks, log_blocks, value_at
+from flagfall.operators.ranking import distribution, linear_blocks, log_blocks, running_count, value_at
 from flagfall.operators.star import with_borough
 from flagfall.schemas import CHARGES
 
@@ -45,7 +45,7 @@ def monthly_growth(facts: DataFrame) -> DataFrame:
 
 def rolling_totals(facts: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Each zone's trips and revenue per day, and over the given numbers of calendar days ending on it."""
-    daily = facts.groupBy("pickup_location_id", F.to_date("pickup_timestamp").alias("pickup_date"))
+    daily = facts.groupBy("pickup_location_id", date_of("pickup_timestamp").alias("pickup_date"))
     by_day = Window.partitionBy("pickup_location_id").orderBy("day_number")
     totals = {}
     for days in spans:
@@ -60,7 +60,8 @@ def rolling_totals(facts: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFr
 
 def geographic_rollup(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Quarterly revenue at the levels ``total``, ``borough`` and ``zone``, each as a share of the level above."""
-    quarter = [F.year("pickup_timestamp").alias("year"), F.quarter("pickup_timestamp").alias("quarter")]
+    day = date_of("pickup_timestamp")
+    quarter = [F.year(day).alias("year"), F.quarter(day).alias("quarter")]
     zones = with_borough(facts.groupBy(*quarter, "pickup_location_id").agg(trips(), revenue()), dim_location)
     path = ["year", "quarter", "borough", "pickup_location_id"]
     levels = zones.groupingSets([path, path[:3], path[:2]], *path).agg(
@@ -85,14 +86,18 @@ def code_cube(facts: DataFrame) -> DataFrame:
     for codes in CODE_SETS:
         cells = cells.join(built_in_codes(facts.sparkSession, codes), codes.key, "left")
     labels = [codes.label for codes in CODE_SETS]
-    cube = cells.fillna("(unmapped)", labels).cube(*labels)
     passengers = F.expr("coalesce(sum(passengers), 0) AS passengers")
-    return cube.agg(F.sum("trips").alias("trips"), add_up("revenue"), add_up("tips"), passengers).fillna("(all)", labels)
+    return (
+        cells.fillna("(unmapped)", labels)
+        .cube(*labels)
+        .agg(F.sum("trips").alias("trips"), add_up("revenue"), add_up("tips"), passengers)
+        .fillna("(all)", labels)
+    )
 
 
 def payment_mix(facts: DataFrame, mappings: DataFrame) -> DataFrame:
     """The monthly payment mix under the label valid on each trip's day. Days are labelled, not single trips."""
-    daily = facts.groupBy(F.to_date("pickup_timestamp").alias("day"), "payment_type_id").agg(trips(), revenue())
+    daily = facts.groupBy(date_of("pickup_timestamp").alias("day"), "payment_type_id").agg(trips(), revenue())
     labels = label_history(mappings).filter(F.col("code_set") == PAYMENT_TYPES.name)
     labelled = daily.join(labels, F.expr("payment_type_id = code") & holds_on(F.col("day")), "left")
     mix = labelled.groupBy(month_label("day").alias("pickup_month"), "payment_type_id", "label").agg(
@@ -104,14 +109,14 @@ def payment_mix(facts: DataFrame, mappings: DataFrame) -> DataFrame:
 def tip_rates(facts: DataFrame, dim_location: DataFrame) -> DataFrame:
     """Tipping on card trips by pickup borough and hour: overall, and the exact median of the trips' own rates."""
     group = ["borough", "pickup_hour"]
-    tipped = with_borough(card_trips(facts), dim_location).withColumns(
-        {"pickup_hour": F.hour("pickup_timestamp"), "rate": ratio("tip_amount", "fare_amount")}
-    )
-    rates = distribution(tipped, group, "rate", log_blocks("rate"), tips(), sum_money("fare_amount").alias("fares"))
+    tipped = with_borough(card_trips(facts), dim_location).withColumn("pickup_hour", hour_of("pickup_timestamp"))
+    bills = tipped.groupBy(*group, "tip_amount", "fare_amount").agg(rows("copies"))
+    rated = bills.withColumn("rate", ratio("tip_amount", "fare_amount"))
+    rates = running_count(rated, group, log_blocks("rate"), "rate", "copies")
     return rates.groupBy(*group).agg(
         F.sum("copies").alias("trips"),
         F.expr("sum(if(rate > 0, copies, 0)) AS tipped_trips"),
-        ratio("sum(tips)", "sum(fares)").alias("tip_rate"),
+        ratio("sum(tip_amount * copies)", "sum(fare_amount * copies)").alias("tip_rate"),
         ((value_at("rate", "(total + 1) div 2") + value_at("rate", "total div 2 + 1")) / 2).alias("median_tip_rate"),
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import duration_seconds, revenue, trips
-from flagfall.functions.times import is_weekend, month_label, month_start
+from flagfall.functions.times import month_label, month_start, on_weekend
 from flagfall.operators.ranking import exact_percentiles, linear_blocks
 from flagfall.operators.star import with_borough
 from flagfall.schemas import ROUTE
@@ -47,7 +47,7 @@ def heavy_routes(facts: DataFrame, share: float = 0.0015) -> DataFrame:
 def duration_percentiles(facts: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Exact percentiles of travel time in whole seconds, per route on weekdays and on weekends."""
     timed = routed(facts).select(
-        *ROUTE, is_weekend("pickup_timestamp").alias("is_weekend"), duration_seconds().alias("seconds")
+        *ROUTE, on_weekend("pickup_timestamp").alias("is_weekend"), duration_seconds().alias("seconds")
     )
     named = {f"p{percent}_seconds": percent for percent in percents}
     times = exact_percentiles(timed, [*ROUTE, "is_weekend"], "seconds", linear_blocks("seconds"), named)

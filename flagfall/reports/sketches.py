@@ -10,10 +10,10 @@ from pyspark.sql.types import BinaryType
 
 from flagfall.functions.digests import row_hash
 from flagfall.functions.measures import rows, trips
-from flagfall.functions.times import month_label, month_start
+from flagfall.functions.times import month_label, month_sql, month_start
 from flagfall.reports.routes import routed
 from flagfall.schemas import BIGINT, DATE, ROUTE, TRIP_IDENTITY, schema
-from flagfall.sources.layouts import by_month, month_of_time
+from flagfall.sources.layouts import by_month
 from flagfall.sources.tables import Table
 
 MEASURES = ("total_amount", "trip_distance", "trip_duration_minutes")
@@ -55,7 +55,7 @@ def monthly_quantiles(facts: DataFrame, percents: tuple[int, ...] = (25, 50, 75,
 
 def sketch_table(spark: SparkSession, path: Any) -> Table:
     """The table that keeps :func:`distinct_sketches`, so that a reloaded month only replaces its own row."""
-    return Table(spark, path, DISTINCT_SKETCHES, by_month(month_of_time("month")))
+    return Table(spark, path, DISTINCT_SKETCHES, by_month(month_sql("month")))
 
 
 def distinct_sketches(facts: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
-"""Session settings that results depend on, and a way to overlap independent Spark jobs."""
+"""The session settings that the library relies on, and helpers for running its Spark jobs."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -16,6 +17,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Only small aggregates are cached; this lets them shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a method above this size. Wide rows then run faster as several small methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 _JOBS_AT_ONCE = 8
@@ -33,6 +36,15 @@ def build_session(app_name: str = "flagfall") -> SparkSession:
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame that several actions need. Its lineage stays, so a lost executor only costs time."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

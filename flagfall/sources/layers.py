@@ -55,6 +55,7 @@ class FactTable(Table):
             folders={"pickup_month": month_of_time("pickup_timestamp"), "load_month": named_month("ingestion_month")},
             month=["load_month"],
             cluster_by=["pickup_location_id", "dropoff_location_id", "vendor_id"],
+            holds_trips=True,
             defaults={"trip_id": "uuid()"},
         )
         super().__init__(spark, path, schemas.FACT, layout)

@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from flagfall.functions.casts import full_match
+from flagfall.functions.times import date_sql, month_sql
 from flagfall.months import MONTH_PATTERN
 
 DEFAULT_FILES_PER_MONTH = 4
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -22,12 +23,14 @@ class Layout:
             in paths, so the columns they come from are stored exactly as written.
         month: the partition columns that, joined by ``-``, spell the month by which rows are read and replaced.
         cluster_by: columns that rows are gathered and sorted by. Without any, a write needs no shuffle.
+        holds_trips: whether a month can be too large for one file. It is then cut up by the first clustering column.
         defaults: SQL for columns that rows may come without. It runs after the shuffle, in the writing task.
     """
 
     folders: Mapping[str, str] = field(default_factory=dict)
     month: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
+    holds_trips: bool = False
     defaults: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -37,13 +40,13 @@ def named_month(column: str) -> str:
 
 
 def month_of_time(column: str) -> str:
-    """SQL for the month of a timestamp or date column."""
-    return f"substring_index(string(date({column})), '-', 2)"
+    """SQL for the month of a timestamp column."""
+    return month_sql(date_sql(column))
 
 
-def by_month(month: str, cluster_by: Sequence[str] = ()) -> Layout:
+def by_month(month: str, cluster_by: Sequence[str] = (), holds_trips: bool = False) -> Layout:
     """Folders ``part_month=YYYY-MM``, where ``month`` is SQL for a row's month."""
-    return Layout({"part_month": month}, ["part_month"], cluster_by)
+    return Layout({"part_month": month}, ["part_month"], cluster_by, holds_trips)
 
 
 def by_year_and_month(month: str) -> Layout:

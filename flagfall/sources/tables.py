@@ -7,7 +7,6 @@ time; for overlapping loads see :mod:`flagfall.sources.releases`.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from enum import StrEnum
@@ -90,10 +89,14 @@ class Table:
         labelled = [("-".join(values[column] for column in self.layout.month), folder) for values, folder in found]
         return [MonthFolder(None if "__HIVE_DEFAULT_PARTITION__" in month else month, at) for month, at in labelled]
 
+    def month_sizes(self, rows: DataFrame) -> dict[str | None, int]:
+        """How many of ``rows`` would be written to each month. The calendar bounds the number of months."""
+        folders = [F.expr(f"{self.layout.folders[name]} AS {name}") for name in self.layout.month]
+        return dict(rows.groupBy(*folders).count().select(self._month(), "count").collect())
+
     def months_of(self, rows: DataFrame) -> list[str | None]:
-        """The months that ``rows`` would be written to. The calendar bounds their number."""
-        folders = rows.selectExpr(*(f"{self.layout.folders[name]} AS {name}" for name in self.layout.month))
-        return [row[0] for row in folders.distinct().select(self._month()).collect()]
+        """The months that ``rows`` would be written to."""
+        return list(self.month_sizes(rows))
 
     def write(self, rows: DataFrame, mode: WriteMode | str, months: Months = ()) -> None:
         """Write under ``mode``; ``months`` are those to replace under ``replace_months``."""
@@ -226,8 +229,7 @@ class Table:
         """
         if not self.layout.cluster_by:
             return rows
-        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        bands = max(1, math.ceil(min(int(str(size)), _MOST_BANDS * _BYTES_PER_BAND) / _BYTES_PER_BAND))
+        bands = min(_estimated_bytes(rows) // _BYTES_PER_BAND + 1, _MOST_BANDS) if self.layout.holds_trips else 1
         banded = rows.withColumn("_band", F.expr(f"pmod(hash({self.layout.cluster_by[0]}), {bands})"))
         return banded.hint("rebalance", *self.layout.folders, "_band").drop("_band")
 
@@ -273,6 +275,11 @@ class Table:
         return F.expr(" || '-' || ".join(self.layout.month))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows. It only shapes files, so a wrong estimate changes no row."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
     return spark.range(0).selectExpr(*columns).limit(0)

@@ -16,6 +16,7 @@ from flagfall.operators.rowsets import join_alike
 from flagfall.quality.results import QualityResults
 from flagfall.quality.thresholds import strictest_error_limit
 from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema
+from flagfall.session import cached
 from flagfall.sources.layouts import by_month, month_of_time
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch
@@ -65,11 +66,8 @@ def _upsert_changes(
     """Spark emits the new total of every group that changed. Storing a total again does no harm, so replays don't."""
 
     def upsert(changed: DataFrame, _token: str) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             months = table.months_of(changed)
             table.rewrite(months, lambda stored: join_alike(stored, changed, key, "left_anti").unionByName(changed))
-        finally:
-            changed.unpersist()
 
     return for_each_batch(totals.select(table.schema.names), upsert, checkpoint, every)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flagfall.jobs.bronze import check_separate, ingest
 from flagfall.jobs.gold import merge_dates
 from flagfall.operators.facts import to_facts
-from flagfall.operators.rowsets import count_both_sides
+from flagfall.operators.rowsets import count_both_sides, join_alike
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import FILE_PATTERN, Landing
 from flagfall.sources.layers import Bronze, Gold
@@ -19,6 +19,9 @@ from flagfall.streaming.batches import for_each_batch, watch_files
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# The most rows whose pickup times are broadcast, which is about 50 MB as a hash table.
+_SMALL_BATCH = 500_000
+
 
 def follow_landing(landing: Landing, bronze: Bronze, checkpoint: Any, every: str | None = None) -> StreamingQuery:
     """Ingest monthly files as they arrive.
@@ -48,7 +51,8 @@ def follow_bronze(bronze: DataFrame, gold: Gold, checkpoint: Any, every: str | N
 
 
 def unique_trips_table(spark: SparkSession, path: Any) -> Table:
-    return Table(spark, path, TRIP, by_month(month_of_time(PICKUP), cluster_by=[PICKUP]))
+    layout = by_month(month_of_time(PICKUP), cluster_by=["PULocationID", PICKUP], holds_trips=True)
+    return Table(spark, path, TRIP, layout)
 
 
 def keep_unique_trips(bronze: DataFrame, unique: Table, checkpoint: Any, every: str | None = None) -> StreamingQuery:
@@ -60,7 +64,11 @@ def keep_unique_trips(bronze: DataFrame, unique: Table, checkpoint: Any, every:
     """
 
     def append_unseen(batch: DataFrame, _token: str) -> None:
-        stored = unique.read(unique.months_of(batch))
+        sizes = unique.month_sizes(batch)
+        stored = unique.read(sizes)
+        if sum(sizes.values()) <= _SMALL_BATCH:
+            # The stored trips that start at another instant can't be copies, and stay out of the shuffle.
+            stored = join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
         unique.append(count_both_sides(stored, batch, TRIP.names).filter("old_copies = 0"))
 
     return for_each_batch(bronze.select(TRIP.names), append_unseen, checkpoint, every)

@@ -14,6 +14,7 @@ from flagfall.functions.measures import revenue, trips
 from flagfall.functions.money import add_up
 from flagfall.operators.facts import to_facts
 from flagfall.schemas import BIGINT, INT, MONEY_SUM, TIMESTAMP, schema
+from flagfall.session import cached
 from flagfall.sources.layouts import by_month, month_of_time
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch
@@ -40,19 +41,15 @@ def track_spells(
 
     def merge(batch: DataFrame, token: str) -> None:
         spells.recover()
-        pieces = spell_pieces(batch, max_pause).persist()
-        try:
+        with cached(spell_pieces(batch, max_pause)) as pieces:
             first, last = pieces.selectExpr("unix_seconds(min(spell_start))", "unix_seconds(max(spell_end))").first()
             if first is None:
                 return
-            in_reach = spells.read().filter(
-                f"spell_end >= timestamp_seconds({first - max_pause}) AND spell_start <= timestamp_seconds({last + max_pause})"
-            )
+            earliest, latest = (F.timestamp_seconds(F.lit(second)) for second in (first - max_pause, last + max_pause))
+            in_reach = spells.read().filter((F.col("spell_end") >= earliest) & (F.col("spell_start") <= latest))
             # A fused spell ends where one of its parts ended, so it stays within these months.
             months = spells.months_of(in_reach.unionByName(pieces))
             spells.rewrite(months, lambda stored: fuse(stored.unionByName(pieces), max_pause), token)
-        finally:
-            pieces.unpersist()
 
     pickups = to_facts(bronze).select(_ZONE, "pickup_timestamp", "total_amount").filter(f"{_ZONE} IS NOT NULL")
     return for_each_batch(pickups, merge, checkpoint, every)
