@@ -1,0 +1,286 @@
+"""The jobs as entry points that take locations. Each is a subcommand of :mod:`flagfall.cli`."""
+
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
+
+from flagfall import schemas
+from flagfall.jobs import backfill as backfill_job
+from flagfall.jobs import bronze as bronze_job
+from flagfall.jobs import gold as gold_job
+from flagfall.jobs import publish, repairs, runs, summary
+from flagfall.jobs.requests import answers_table, serve_requests
+from flagfall.models import tariff
+from flagfall.operators.conform import conform
+from flagfall.operators.facts import to_facts
+from flagfall.operators.star import labelled_trips
+from flagfall.plans.registry import named_queries
+from flagfall.quality import audits, integrity, lookups, monitors, repeats
+from flagfall.quality.results import QualityResults
+from flagfall.reports import demand, fleet, network, revenue, routes, sketches
+from flagfall.session import concurrently
+from flagfall.sources.catalog import register
+from flagfall.sources.deliveries import Landing
+from flagfall.sources.inputs import read_input
+from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.releases import ReleasedGold
+from flagfall.sources.tables import WriteMode
+from flagfall.streaming import aggregates, loads, spells
+from flagfall.streaming.batches import read_bronze
+
+Months = Sequence[str]
+
+# Each report, and the tables of the star schema that it takes. With none named it takes them all, by name.
+_FACTS, _FACTS_AND_ZONES = ("fact_trips",), ("fact_trips", "dim_location")
+REPORTS = {
+    "labelled-trips": (labelled_trips, ()),
+    "integrity": (integrity.check_star, ()),
+    "orphan-keys": (audits.orphan_keys, _FACTS_AND_ZONES),
+    "zone-findings": (lookups.zone_findings, _FACTS_AND_ZONES),
+    "component-gaps": (audits.component_gaps, _FACTS),
+    "fare-outliers": (audits.fare_outliers, _FACTS),
+    "resent-trips": (repeats.resent_groups, _FACTS),
+    "volume-anomalies": (monitors.volume_anomalies, _FACTS),
+    "distribution-drift": (monitors.distribution_drift, _FACTS),
+    "monthly-growth": (revenue.monthly_growth, _FACTS),
+    "rolling-totals": (revenue.rolling_totals, _FACTS),
+    "geographic-rollup": (revenue.geographic_rollup, _FACTS_AND_ZONES),
+    "code-cube": (revenue.code_cube, _FACTS),
+    "tip-rates": (revenue.tip_rates, _FACTS_AND_ZONES),
+    "surcharges": (revenue.surcharge_totals, _FACTS),
+    "revenue-deciles": (revenue.revenue_deciles, _FACTS),
+    "tariffs": (tariff.monthly_tariffs, _FACTS),
+    "quantiles": (sketches.monthly_quantiles, _FACTS),
+    "weekly-pattern": (demand.weekly_pattern, _FACTS_AND_ZONES),
+    "hourly-speed": (demand.hourly_speed, _FACTS_AND_ZONES),
+    "airport-trips": (demand.airport_trips, _FACTS_AND_ZONES),
+    "net-flow": (demand.net_flow, _FACTS),
+    "route-matrix": (routes.route_matrix, _FACTS),
+    "top-routes": (routes.top_routes, _FACTS_AND_ZONES),
+    "heavy-routes": (routes.heavy_routes, _FACTS),
+    "route-durations": (routes.duration_percentiles, _FACTS),
+    "daily-peaks": (fleet.daily_peaks, _FACTS),
+    "pooling": (fleet.pooling_potential, _FACTS),
+    "next-fare": (fleet.waits_for_next_fare, _FACTS),
+    "flow-rank": (network.flow_rank, _FACTS),
+    "fastest-paths": (network.fastest_paths, _FACTS),
+    "catchments": (network.catchments, _FACTS),
+}
+
+# Each stream of bronze rows, and what opens the folder that it writes to.
+STREAMS = {
+    "star": (loads.follow_bronze, Gold),
+    "unique-trips": (loads.keep_unique_trips, loads.unique_trips_table),
+    "hourly-demand": (aggregates.track_hourly_demand, aggregates.hourly_demand_table),
+    "spells": (spells.track_spells, spells.spells_table),
+}
+
+
+def ingest(
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    months: Months,
+    mode: WriteMode = WriteMode.OVERWRITE,
+    max_files: int | None = None,
+    database: str | None = None,
+) -> None:
+    """Load monthly files into bronze. Unless the mode is append, each month that has a file is replaced."""
+    table = Bronze(spark, bronze)
+    bronze_job.ingest(Landing(spark, landing), table, months, mode, max_files=max_files)
+    if database:
+        register([table], database)
+
+
+def load(
+    spark: SparkSession,
+    bronze: str,
+    zones: str,
+    gold: str,
+    months: Months,
+    mode: WriteMode = WriteMode.REPLACE_MONTHS,
+    stable_ids: bool = False,
+    database: str | None = None,
+) -> None:
+    """Load bronze months into the star schema."""
+    star, rows = Gold(spark, gold), _stored_bronze(spark, bronze).read(months)
+    gold_job.load_star(rows, _zones(spark, zones), star, months, mode, stable_ids)
+    if database:
+        register(star.tables.values(), database)
+
+
+def run(
+    spark: SparkSession,
+    landing: str,
+    zones: str,
+    bronze: str,
+    gold: str,
+    months: Months,
+    mode: WriteMode = WriteMode.REPLACE_MONTHS,
+    quality: str | None = None,
+    database: str | None = None,
+) -> None:
+    """Ingest months and then load them into the star schema. This is the job to schedule every month.
+
+    With a quality folder, the run's row counts and column changes are added to the run log there.
+    """
+    table, star = Bronze(spark, bronze), Gold(spark, gold)
+    outcome = runs.run_months(Landing(spark, landing), _zones(spark, zones), table, star, months, mode)
+    if quality:
+        runs.log_run(outcome, QualityResults(spark, quality).run_log)
+    if database:
+        register([table, *star.tables.values()], database)
+
+
+def backfill(
+    spark: SparkSession, landing: str, zones: str, bronze: str, gold: str, months: Months, progress: str
+) -> None:
+    """Take many months through both layers. Run it again after a stop, and it goes on where it was."""
+    layers = Bronze(spark, bronze), Gold(spark, gold)
+    record = backfill_job.Progress(spark, progress)
+    backfill_job.backfill(Landing(spark, landing), _zones(spark, zones), *layers, months, record)
+
+
+def serve(
+    spark: SparkSession, requests: str, answers: str, landing: str, zones: str, bronze: str, gold: str
+) -> DataFrame:
+    """Make the loads that unanswered requests ask for, each month once."""
+    queue = read_input(spark, requests, schemas.RUN_REQUESTS), answers_table(spark, answers)
+    layers = Bronze(spark, bronze), Gold(spark, gold)
+    return serve_requests(*queue, Landing(spark, landing), _zones(spark, zones), *layers)
+
+
+def load_labels(spark: SparkSession, labels: str, as_of: date, gold: str, quality: str) -> None:
+    """Fill the three code dimensions from a dated label list. The next full load restores the built-in labels."""
+    mappings = read_input(spark, labels, schemas.CODE_MAPPINGS)
+    gold_job.load_mapped_code_dims(mappings, as_of, Gold(spark, gold), QualityResults(spark, quality).unusable_mappings)
+
+
+def publish_gated(
+    spark: SparkSession, bronze: str, thresholds: str, gold: str, quality: str, months: Months
+) -> DataFrame:
+    """Load the facts of the months that pass their quality limits, and hold back those of the others."""
+    rules = read_input(spark, thresholds, schemas.QUALITY_THRESHOLDS)
+    rows = _stored_bronze(spark, bronze).read(months)
+    return publish.publish_gated(rows, rules, Gold(spark, gold), QualityResults(spark, quality))
+
+
+def publish_release(spark: SparkSession, bronze: str, zones: str, releases: str, months: Months) -> None:
+    """Load bronze months as a new release, which readers see whole or not at all."""
+    rows = _stored_bronze(spark, bronze).read(months)
+    publish.publish_release(rows, _zones(spark, zones), ReleasedGold(spark, releases), months)
+
+
+def refresh_summary(spark: SparkSession, gold: str, target: str, months: Months) -> None:
+    """Recompute months of the daily summary per zone."""
+    summary.refresh_summary(Gold(spark, gold).fact_trips.read(months), summary.summary_table(spark, target), months)
+
+
+def audit_files(spark: SparkSession, landing: str, quality: str, months: Months) -> None:
+    """Record where the rows of monthly files end up, and quarantine those outside their file's month."""
+    results, rows = QualityResults(spark, quality), conform(Landing(spark, landing).deliveries(months))
+    concurrently(spark, [partial(results.record_row_counts, rows), partial(results.record_strays, rows)])
+
+
+def audit_bronze(spark: SparkSession, bronze: str, zones: str, thresholds: str, quality: str, months: Months) -> None:
+    """Record the null and invalid rates of bronze months, and the limits that they break."""
+    results, rows = QualityResults(spark, quality), _stored_bronze(spark, bronze).read(months)
+    results.record_column_rates(rows, _zones(spark, zones))
+    results.record_breaches(rows, read_input(spark, thresholds, schemas.QUALITY_THRESHOLDS))
+
+
+def add_column(spark: SparkSession, bronze: str, column: str, column_type: str = "double") -> None:
+    """Keep one more column of the published files in bronze from now on."""
+    Bronze(spark, bronze).add_column(column, DataType.fromDDL(column_type))
+
+
+def compact(spark: SparkSession, bronze: str, max_files: int | None = None) -> None:
+    """Rewrite the bronze months that lie in too many files."""
+    repairs.compact(_stored_bronze(spark, bronze), max_files)
+
+
+def keep_latest_load(spark: SparkSession, bronze: str) -> DataFrame:
+    """Reduce bronze months that were appended several times to their latest load."""
+    return repairs.keep_latest_load(_stored_bronze(spark, bronze))
+
+
+def recover_strays(spark: SparkSession, landing: str, bronze: str, months: Months) -> DataFrame:
+    """Add to bronze months their trips that were published in another month's file."""
+    return repairs.recover_strays(Landing(spark, landing), _stored_bronze(spark, bronze), months)
+
+
+def merge_facts(spark: SparkSession, bronze: str, gold: str, months: Months) -> DataFrame:
+    """Upsert bronze months into the fact table, keeping the ids of trips that stay or are corrected."""
+    star, rows = Gold(spark, gold), _stored_bronze(spark, bronze).read(months)
+    gold_job.merge_dates(rows, star.dim_date)
+    return repairs.merge_facts(to_facts(rows), star.fact_trips, months)
+
+
+def reload_stale(spark: SparkSession, bronze: str, gold: str) -> DataFrame:
+    """Compare gold with bronze, and reload the months in which they differ."""
+    return repairs.reload_stale_months(_stored_bronze(spark, bronze), Gold(spark, gold))
+
+
+def follow_landing(spark: SparkSession, landing: str, bronze: str, checkpoint: str, every: str | None = None) -> None:
+    """Ingest monthly files as they arrive."""
+    loads.follow_landing(Landing(spark, landing), Bronze(spark, bronze), checkpoint, every).awaitTermination()
+
+
+def follow_bronze(
+    spark: SparkSession, bronze: str, stream: str, target: str, checkpoint: str, every: str | None = None
+) -> None:
+    """Keep the star schema or a derived table current with the rows that are appended to bronze."""
+    start, open_target = STREAMS[stream]
+    start(read_bronze(spark, bronze), open_target(spark, target), checkpoint, every).awaitTermination()
+
+
+def report(spark: SparkSession, report: str, gold: str) -> DataFrame:
+    """Compute a report or an audit from the stored star schema."""
+    compute, tables = REPORTS[report]
+    star = Gold(spark, gold).read()
+    return compute(*(star[table] for table in tables)) if tables else compute(star)
+
+
+def query(spark: SparkSession, query: str, snapshot: str) -> DataFrame:
+    """Run a named query on a snapshot. Whatever it writes goes to scratch space."""
+    return named_queries()[query](spark, snapshot)
+
+
+def _zones(spark: SparkSession, source: str) -> DataFrame:
+    return read_input(spark, source, schemas.ZONE_LOOKUP)
+
+
+def _stored_bronze(spark: SparkSession, path: str) -> Bronze:
+    """Refuses a missing table, which would otherwise read as empty and so clear the months that are loaded from it."""
+    table = Bronze(spark, path)
+    if not table.location.exists():
+        raise FileNotFoundError(f"there is no bronze table at {path}")
+    return table
+
+
+COMMANDS = (
+    ingest,
+    load,
+    run,
+    backfill,
+    serve,
+    load_labels,
+    publish_gated,
+    publish_release,
+    refresh_summary,
+    audit_files,
+    audit_bronze,
+    add_column,
+    compact,
+    keep_latest_load,
+    recover_strays,
+    merge_facts,
+    reload_stale,
+    follow_landing,
+    follow_bronze,
+    report,
+    query,
+)

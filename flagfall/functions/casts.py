@@ -45,6 +45,8 @@ def convert(name: str, source: T.DataType, target: T.DataType) -> Column:
 
 
 def _convertible(source: T.DataType, target: T.DataType) -> bool:
+    if isinstance(source, T.NullType):
+        return False
     if source == target or isinstance(source, T.StringType) or isinstance(target, T.StringType):
         return True
     if isinstance(target, _TIMESTAMPS):

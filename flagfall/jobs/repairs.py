@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
 from flagfall.functions.times import month_label
+from flagfall.jobs.gold import merge_dates
 from flagfall.months import check_months
 from flagfall.operators.conform import conform, stamp, strays
+from flagfall.operators.facts import to_facts
 from flagfall.operators.merge import apply_changes, fact_changes
 from flagfall.operators.rowsets import absent_from, join_alike
+from flagfall.quality.audits import reconcile
 from flagfall.session import concurrently
 from flagfall.sources.deliveries import Source
-from flagfall.sources.layers import Bronze, FactTable
+from flagfall.sources.layers import Bronze, FactTable, Gold
 from flagfall.sources.layouts import file_limit
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
@@ -84,6 +87,18 @@ def recover_strays(
     )
 
 
+def reload_stale_months(bronze: Bronze, gold: Gold) -> DataFrame:
+    """Reload the gold months whose facts aren't those of bronze, and return the comparison that found them."""
+    facts = gold.fact_trips
+    facts.recover()
+    findings = materialize(reconcile(facts.read(), to_facts(bronze.read())))
+    if months := facts.months_of(findings.filter("status != 'ok'")):
+        current = bronze.read(months)
+        merge_dates(current, gold.dim_date)
+        facts.replace_months(to_facts(current), months)
+    return findings
+
+
 def merge_facts(new: DataFrame, table: FactTable, months: Sequence[str]) -> DataFrame:
     """Make the stored ``months`` equal the unkeyed facts ``new``, keeping the ids of trips that stay or are corrected.
 

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
 from flagfall.months import check_months, resolve_months
+from flagfall.operators.conform import load_time
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
-from flagfall.sources.tables import WriteMode
+from flagfall.sources.tables import Table, WriteMode
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class MonthRun:
-    month: str
+    """What a run did with a month. ``bronze_rows`` also counts the rows that earlier loads left there."""
+
+    ingestion_month: str
     raw_rows: int
+    ingested_rows: int
     bronze_rows: int
     fact_rows: int
+    missing_columns: str
+    dropped_columns: str
 
 
 def run_months(
@@ -46,7 +55,15 @@ def run_months(
     gold_mode = mode if mode is WriteMode.OVERWRITE else WriteMode.REPLACE_MONTHS
     loaded = load_star(bronze.read(months), zones, gold, months, gold_mode)
     report = [
-        MonthRun(file.month, file.raw_rows, load.bronze_rows, load.fact_rows)
+        MonthRun(
+            file.month,
+            file.raw_rows,
+            file.bronze_rows,
+            load.bronze_rows,
+            load.fact_rows,
+            ",".join(file.missing_columns),
+            ",".join(file.dropped_columns),
+        )
         for file, load in zip(ingested, loaded, strict=True)
     ]
     for entry in report:
@@ -66,3 +83,9 @@ def scheduled_run(
 ) -> list[MonthRun]:
     """The monthly run. One date decides the default month of both layers, so they can't disagree about it."""
     return run_months(source, zones, bronze, gold, resolve_months(run_date, start, end), mode)
+
+
+def log_run(report: Sequence[MonthRun], run_log: Table, run_time: datetime | None = None) -> None:
+    """Add a run's report to the run log, a row per month, where it outlives the application's own log."""
+    entries = F.from_json(F.lit(json.dumps([asdict(entry) for entry in report])), ArrayType(run_log.schema))
+    run_log.append(run_log.spark.tvf.inline(entries).withColumn("run_time", load_time(run_time)))

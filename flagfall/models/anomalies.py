@@ -37,8 +37,9 @@ def _band(column: str, per_doubling: int) -> str:
     return f"try_cast({per_doubling} * log2(1 + {column}) AS int)"
 
 
+_SIMILAR_RIDES = ("rate_code_id", _band("trip_distance", 4), _band("trip_duration_minutes", 2))
 SIGNALS = (
-    Signal("fare", "asinh(fare_amount)", ("rate_code_id", _band("trip_distance", 4), _band("trip_duration_minutes", 2)), 10),
+    Signal("fare", "asinh(fare_amount)", _SIMILAR_RIDES, 10),
     Signal("speed", "ln(trip_distance / trip_duration_minutes)", (hour_sql("pickup_timestamp"),), 20),
     Signal("distance", "log1p(trip_distance)", ("pickup_location_id", "dropoff_location_id"), 20),
     Signal("tip", "asinh(try_divide(double(tip_amount), double(fare_amount)))", ("payment_type_id",), 15),

@@ -32,7 +32,9 @@ def monthly_tariffs(facts: DataFrame, min_trips: int = 30, max_fare: int = 500)
     solvable = moments.withColumn("det", F.expr("xx * tt - xt * xt")).filter(
         f"trips >= {min_trips} AND det > {_COLLINEAR} * xx * tt"
     )
-    slopes = solvable.selectExpr("*", "(xy * tt - ty * xt) / det AS per_mile", "(ty * xx - xy * xt) / det AS per_minute")
+    slopes = solvable.withColumns(
+        {"per_mile": F.expr("(xy * tt - ty * xt) / det"), "per_minute": F.expr("(ty * xx - xy * xt) / det")}
+    )
     return slopes.select(
         month_label("month").alias("pickup_month"),
         "trips",

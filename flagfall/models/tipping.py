@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from flagfall.functions.measures import trips
 from flagfall.functions.times import hour_sql
 from flagfall.models.features import category, with_features
 from flagfall.reports.revenue import card_trips
+from flagfall.session import cached
 from flagfall.sources.scratch import materialize_measured
 
 # All features are categories, so trips fall into a number of cells that stops growing as trips are added. The
@@ -44,13 +45,17 @@ def fit(examples: DataFrame) -> PipelineModel | None:
     cells, seen = materialize_measured(counts, trips=F.sum("trips"), generous=F.expr("sum(trips * label)"))
     if not 0 < seen["generous"] < seen["trips"]:
         return None
-    encoded = [f"{name}_flags" for name in _FEATURES]
+    indexed, encoded = ([f"{name}_{form}" for name in _FEATURES] for form in ("index", "flags"))
     stages = [
-        OneHotEncoder(inputCols=list(_FEATURES), outputCols=encoded, handleInvalid="keep"),
+        # A Newton step is cubic in the number of flags, so only the categories that occur get one.
+        StringIndexer(inputCols=list(_FEATURES), outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded),
         VectorAssembler(inputCols=encoded, outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / seen["trips"]),
     ]
-    return Pipeline(stages=stages).fit(cells)
+    encoder = Pipeline(stages=stages).fit(cells)
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / seen["trips"])
+    with cached(encoder.transform(cells).select("features", "label", "trips")) as points:
+        return PipelineModel([*encoder.stages, solver.fit(points)])
 
 
 def predict(model: PipelineModel | None, facts: DataFrame) -> DataFrame:

@@ -79,12 +79,17 @@ def admit(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return stamp(conformed.filter(in_own_month()), run_time)
 
 
-def stamp(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Add the load columns. ``run_time`` defaults to the current second; without a zone it is taken as UTC."""
+def load_time(run_time: datetime | None = None) -> Column:
+    """A load's stamp as a constant. It defaults to the current second; a time without a zone is taken as UTC."""
     run_time = run_time or datetime.now(UTC).replace(microsecond=0)
+    return F.lit(run_time if run_time.tzinfo else run_time.replace(tzinfo=UTC))
+
+
+def stamp(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Turn the file columns into bronze's load columns."""
     return conformed.withColumns(
         {
-            "ingestion_timestamp": F.lit(run_time if run_time.tzinfo else run_time.replace(tzinfo=UTC)),
+            "ingestion_timestamp": load_time(run_time),
             "source_file": F.col("file_name"),
             "ingestion_month": F.col("file_month"),
         }

@@ -51,17 +51,26 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _per_month(resolved: DataFrame) -> DataFrame:
+    """A copy of each row for every ``month`` of its range. A request that isn't ok has null ends, and so no months."""
+    first_days = F.expr("explode(sequence(date(start_month), date(end_month), INTERVAL 1 MONTH))")
+    return resolved.withColumn("month", first_days).withColumn("month", month_label("month"))
+
+
+def requested_loads(resolved: DataFrame) -> DataFrame:
+    """Resolved requests folded into one load per layer and month, in which ``overwrite`` wins over ``append``."""
+    ranges = resolved.groupBy("layer", "start_month", "end_month", "write_mode").count()
+    write_mode = F.expr("if(bool_or(write_mode = 'overwrite'), 'overwrite', 'append') AS write_mode")
+    return _per_month(ranges).groupBy("layer", "month").agg(write_mode, F.sum("count").alias("requests"))
+
+
 def month_coverage(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     """Per layer and requested month: how often it was asked for, and whether bronze has been loaded since."""
-    # A request that isn't ok has null ends, and so no months.
-    spans = resolve_requests(requests).selectExpr(
-        "layer", "received_at", "explode(sequence(date(start_month), date(end_month), INTERVAL 1 MONTH)) AS month"
-    )
     loads = bronze.groupBy(F.col("ingestion_month").alias("month")).agg(
         rows("bronze_rows"), F.max("ingestion_timestamp").alias("last_loaded_at")
     )
     return (
-        spans.withColumn("month", month_label("month"))
+        _per_month(resolve_requests(requests))
         .join(loads, "month", "left")
         .groupBy("layer", "month")
         .agg(

@@ -4,7 +4,8 @@ WITH months AS (
 )
 SELECT this.pickup_month, this.trips, this.takings::DECIMAL(20, 2) AS revenue,
        this.takings::DOUBLE / this.trips AS avg_total,
-       (sum(this.takings) OVER (PARTITION BY year(this.first_day) ORDER BY this.first_day))::DECIMAL(20, 2) AS ytd_revenue,
+       (sum(this.takings) OVER (PARTITION BY year(this.first_day) ORDER BY this.first_day))::DECIMAL(20, 2)
+       AS ytd_revenue,
        this.takings::DOUBLE / month_ago.takings::DOUBLE - 1 AS mom_growth,
        this.takings::DOUBLE / year_ago.takings::DOUBLE - 1 AS yoy_growth
 FROM months this

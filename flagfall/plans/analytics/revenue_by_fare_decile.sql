@@ -7,4 +7,5 @@ WITH placed AS (
            sum(total_amount)::DECIMAL(20, 2) AS revenue
     FROM placed GROUP BY ALL
 )
-SELECT *, (sum(revenue) OVER (ORDER BY decile))::DOUBLE / (sum(revenue) OVER ())::DOUBLE AS cumulative_share FROM deciles
+SELECT *, (sum(revenue) OVER (ORDER BY decile))::DOUBLE / (sum(revenue) OVER ())::DOUBLE AS cumulative_share
+FROM deciles

@@ -6,5 +6,6 @@ WITH ends AS (
            count(*) FILTER (cabs > 0) AS arrivals, sum(cabs)::BIGINT AS net_arrivals
     FROM ends WHERE location_id IS NOT NULL GROUP BY ALL
 )
-SELECT *, (sum(net_arrivals) OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start))::BIGINT AS day_balance
+SELECT *, (sum(net_arrivals) OVER (PARTITION BY location_id, hour_start::DATE ORDER BY hour_start))::BIGINT
+       AS day_balance
 FROM hours

@@ -9,5 +9,6 @@ WITH numbers AS (
 SELECT column_name, count(*) - count(cell) AS null_rows, count(cell) - count(finite) AS nonfinite_rows,
        count(finite) AS finite_rows, count(*) FILTER (finite = 0) AS zero_rows,
        count(*) FILTER (finite < 0) AS negative_rows, count(DISTINCT finite) AS distinct_values,
-       min(finite) AS min_value, max(finite) AS max_value, avg(finite) AS mean_value, stddev_samp(finite) AS stddev_value
+       min(finite) AS min_value, max(finite) AS max_value, avg(finite) AS mean_value,
+       stddev_samp(finite) AS stddev_value
 FROM cells GROUP BY ALL

@@ -5,7 +5,8 @@ WITH verdicts AS (
            if(tpep_pickup_datetime IS NULL, NULL,
               coalesce(strftime(tpep_pickup_datetime, '%Y-%m') = ingestion_month, true)) AS tpep_pickup_datetime,
            if(tpep_dropoff_datetime IS NULL, NULL,
-              coalesce(date_trunc('second', tpep_dropoff_datetime) > date_trunc('second', b.tpep_pickup_datetime), true))
+              coalesce(date_trunc('second', tpep_dropoff_datetime) > date_trunc('second', b.tpep_pickup_datetime),
+              true))
                AS tpep_dropoff_datetime,
            RatecodeID IN (1, 2, 3, 4, 5, 6, 99) AS RatecodeID,
            store_and_fwd_flag IN ('Y', 'N') AS store_and_fwd_flag,

@@ -1,11 +1,13 @@
 WITH observed AS (
     SELECT pickup_month,
-           unnest(['vendor_id', 'payment_type_id', 'pickup_location_id', 'passenger_count', 'trip_distance']) AS feature,
+           unnest(['vendor_id', 'payment_type_id', 'pickup_location_id', 'passenger_count', 'trip_distance'])
+           AS feature,
            unnest([vendor_id, payment_type_id, pickup_location_id, passenger_count,
                    if(trip_distance < 30, floor(trip_distance), 30)::INTEGER]) AS level
     FROM facts
 ), months AS (
-    SELECT pickup_month AS this_month, count(*) AS size, lag(pickup_month) OVER (ORDER BY pickup_month) AS previous_month,
+    SELECT pickup_month AS this_month, count(*) AS size,
+           lag(pickup_month) OVER (ORDER BY pickup_month) AS previous_month,
            lag(count(*)) OVER (ORDER BY pickup_month) AS previous_size
     FROM facts GROUP BY pickup_month
 ), shares AS (

@@ -9,7 +9,7 @@ from flagfall.operators.conform import conform
 from flagfall.operators.facts import to_facts
 from flagfall.plans.sandbox import Sandbox
 from flagfall.plans.snapshot import Snapshot
-from flagfall.quality import audits, columns, files, monitors, repeats
+from flagfall.quality import audits, columns, files, lookups, monitors, repeats
 
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,18 @@ def fk_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_keys(data.facts(), data.locations())
 
 
+def zone_lookup_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated, conflicting, unnamed, respelled and unused entries of the zone lookup, and their facts."""
+    data = Snapshot(spark, data_dir)
+    return lookups.zone_findings(data.facts(), data.locations())
+
+
+def code_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edition of every code's label, the days it holds, and the facts that fall under it."""
+    data = Snapshot(spark, data_dir)
+    return lookups.label_usage(data.facts(), data.code_mappings())
+
+
 def bronze_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gold months would be out of date if bronze alone were reloaded from the current files."""
     data = Snapshot(spark, data_dir)
@@ -128,6 +140,11 @@ def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.feed_gaps(Snapshot(spark, data_dir).bronze())
 
 
+def bronze_load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months reached bronze on time, late or never."""
+    return monitors.load_delays(Snapshot(spark, data_dir).bronze())
+
+
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's trips, flagged where they are far from the same weekday's in recent weeks."""
     return monitors.volume_anomalies(Snapshot(spark, data_dir).facts())

@@ -12,15 +12,13 @@ from flagfall.jobs.bronze import describe_months, ingest
 from flagfall.months import month_span
 from flagfall.operators.requests import month_coverage, resolve_requests
 from flagfall.operators.rowsets import join_alike
-from flagfall.plans.sandbox import Sandbox
+from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
 from flagfall.schemas import BRONZE, DOUBLE, PICKUP
 from flagfall.sources.layers import Bronze
 from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_year_and_month, month_of_time
 from flagfall.sources.tables import Table, WriteMode
 
-RUN_TIME = datetime(2025, 11, 1, tzinfo=UTC)
-
 
 def bronze_ingest_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest April 2025 from a landing folder into an empty bronze table, and return that table."""

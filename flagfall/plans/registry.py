@@ -34,6 +34,7 @@ _VIEWS = {
     "ingested_facts": ("facts", "judged_ingested"),
     "republished_facts": ("facts", "judged_republished"),
     "reloaded_facts": ("reloaded_facts", None),
+    "reconciled": ("reconciled", None),
     "calendar": ("calendar", "bronze_trips"),
     "republished_calendar": ("calendar", "republished"),
     "boroughs": ("boroughs", None),
@@ -42,6 +43,7 @@ _VIEWS = {
     "breaches": ("breaches", None),
     "file_columns": ("file_columns", None),
     "resolved_requests": ("resolved_requests", None),
+    "requested_months": ("requested_months", None),
 }
 
 

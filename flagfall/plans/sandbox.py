@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from flagfall.sources.layers import Bronze, Gold
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.storage import OwnFolder
 
+# The stamp of loads in a sandbox. It is fixed, so that a query returns the same rows whenever it is run.
+RUN_TIME = datetime(2025, 11, 1, tzinfo=UTC)
+
 
 class Sandbox:
     """The snapshot in ``data_dir`` as ``data``, and private layers that start out empty."""
@@ -56,9 +60,12 @@ class Sandbox:
 
     def month_totals(self) -> DataFrame:
         """Per ingestion month of the stored bronze: its rows, and the stored facts and their revenue."""
-        bronze = self.bronze.read().groupBy("ingestion_month").agg(rows("bronze_rows"))
+        return self.with_fact_totals(self.bronze.read().groupBy("ingestion_month").agg(rows("bronze_rows")))
+
+    def with_fact_totals(self, months: DataFrame) -> DataFrame:
+        """Add to each ``ingestion_month`` its stored facts and their revenue, both 0 if there are none."""
         facts = self.gold.fact_trips.read().groupBy("ingestion_month").agg(rows("fact_rows"), revenue())
-        totals = join_alike(bronze, facts, ["ingestion_month"], "left")
+        totals = join_alike(months, facts, ["ingestion_month"], "left")
         return totals.fillna(0, "fact_rows").withColumn("revenue", or_zero("revenue"))
 
     def date_totals(self) -> DataFrame:

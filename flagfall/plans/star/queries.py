@@ -12,21 +12,23 @@ from flagfall.functions.measures import revenue, rows
 from flagfall.functions.money import or_zero
 from flagfall.jobs import gold as gold_jobs
 from flagfall.jobs.backfill import Progress, backfill
+from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star, merge_dates
 from flagfall.jobs.publish import publish_release, stage_release
-from flagfall.jobs.repairs import merge_facts
-from flagfall.jobs.runs import run_months, scheduled_run
+from flagfall.jobs.repairs import merge_facts, reload_stale_months
+from flagfall.jobs.requests import answers_table, serve_requests
+from flagfall.jobs.runs import log_run, run_months, scheduled_run
 from flagfall.jobs.summary import refresh_summary, summary_table
 from flagfall.months import month_span
 from flagfall.operators import dimensions
 from flagfall.operators.conform import union_all
 from flagfall.operators.facts import to_facts
 from flagfall.operators.keys import with_stable_ids
-from flagfall.operators.rowsets import join_alike
 from flagfall.operators.star import labelled_trips
-from flagfall.plans.sandbox import Sandbox
+from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
-from flagfall.schemas import MONEY_SUM, ROUTE
+from flagfall.quality.integrity import check_star, key_counts
+from flagfall.schemas import ROUTE
 from flagfall.session import concurrently
 from flagfall.sources.layers import Gold
 from flagfall.sources.releases import ReleasedGold
@@ -39,20 +41,16 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     months = month_span("2024-01", "2025-03")
     load_star(sandbox.data.bronze(), sandbox.data.zones(), sandbox.gold, months, WriteMode.OVERWRITE)
+    star = sandbox.gold.read()
+    takings = star["fact_trips"].agg(revenue()).select(or_zero("revenue")).scalar()
+    return key_counts(star).withColumn("revenue", F.when(F.col("table_name") == "fact_trips", takings))
 
-    def keys(name: str, table: DataFrame) -> DataFrame:
-        amount = "total_amount" if name == "fact_trips" else "NULL"
-        return table.selectExpr(f"'{name}' AS table_name", f"string({table.columns[0]}) AS key", f"{amount} total_amount")
 
-    tables = sandbox.gold.read()
-    counts = (
-        union_all(keys(name, table) for name, table in tables.items())
-        .groupBy("table_name")
-        .agg(rows("row_count"), F.expr("count(DISTINCT key) distinct_keys"), F.expr("count_if(key IS NULL) null_keys"), revenue())
-    )
-    listed = spark.tvf.explode(F.lit(list(tables))).toDF("table_name").join(counts, "table_name", "left")
-    takings = F.when(F.col("table_name") == "fact_trips", or_zero("revenue")).cast(MONEY_SUM)
-    return listed.fillna(0, ["row_count", "distinct_keys", "null_keys"]).withColumn("revenue", takings)
+def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all of bronze, and count what breaks the keys and foreign keys of the stored star schema."""
+    sandbox = Sandbox(spark, data_dir)
+    load_star(sandbox.data.bronze(), sandbox.data.zones(), sandbox.gold, mode=WriteMode.OVERWRITE)
+    return check_star(sandbox.gold.read())
 
 
 def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +140,7 @@ def fact_merge_republished(spark: SparkSession, data_dir: str) -> DataFrame:
     table, republished = sandbox.gold.fact_trips, sandbox.data.republished()
     table.append(sandbox.data.facts())
     actions = merge_facts(to_facts(republished.rows), table, republished.months)
-    stored = table.read().groupBy("ingestion_month").agg(rows("fact_rows"), revenue())
-    outcome = join_alike(actions, stored, ["ingestion_month"], "left")
-    return outcome.fillna(0, "fact_rows").withColumn("revenue", or_zero("revenue"))
+    return sandbox.with_fact_totals(actions)
 
 
 def fact_clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,18 +170,51 @@ def scheduled_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     data, gold = sandbox.data, sandbox.gold
     concurrently(spark, [sandbox.restore_bronze, partial(load_star, data.bronze(), data.zones(), gold, None, "append")])
     report = scheduled_run(data.current_files(), data.zones(), sandbox.bronze, gold, run_date=date(2025, 7, 1))
-    taken = F.col("ingestion_month").isin([entry.month for entry in report])
+    taken = F.col("ingestion_month").isin([entry.ingestion_month for entry in report])
     return sandbox.month_totals().withColumn("is_run_month", F.coalesce(taken, F.lit(False)))
 
 
 def raw_to_gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both layers from the files of all layouts, and total the stored facts per stored date."""
     sandbox = Sandbox(spark, data_dir)
-    months = month_span("2023-08", "2025-08")
-    run_months(sandbox.data.all_files(), sandbox.data.zones(), sandbox.bronze, sandbox.gold, months, WriteMode.OVERWRITE)
+    data, months = sandbox.data, month_span("2023-08", "2025-08")
+    run_months(data.all_files(), data.zones(), sandbox.bronze, sandbox.gold, months, WriteMode.OVERWRITE)
     return sandbox.date_totals()
 
 
+def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild both layers from the files of all layouts, and return what that run added to the run log."""
+    sandbox = Sandbox(spark, data_dir)
+    data, months = sandbox.data, month_span("2023-08", "2025-08")
+    report = run_months(data.all_files(), data.zones(), sandbox.bronze, sandbox.gold, months, run_time=RUN_TIME)
+    log_run(report, sandbox.quality.run_log, RUN_TIME)
+    return sandbox.quality.run_log.read()
+
+
+def serve_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the whole queue of load requests at once, and show each load made with the rows it leaves stored."""
+    sandbox = Sandbox(spark, data_dir)
+    data, bronze, gold = sandbox.data, sandbox.restore_bronze(), sandbox.gold
+    answers = answers_table(spark, sandbox.root / "answers")
+    loads = serve_requests(data.requests(), answers, data.current_files(), data.zones(), bronze, gold, RUN_TIME)
+    stored = union_all(
+        table.read().selectExpr(f"'{layer}' AS layer", "ingestion_month AS month")
+        for layer, table in (("bronze", bronze), ("gold", gold.fact_trips))
+    )
+    sizes = stored.groupBy("layer", "month").agg(rows("stored_rows"))
+    return loads.join(sizes, ["layer", "month"], "left").fillna(0, "stored_rows")
+
+
+def gold_repair_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload bronze alone, let gold catch up where it differs, and show each month's finding and its facts after."""
+    sandbox = Sandbox(spark, data_dir)
+    data, gold = sandbox.data, sandbox.gold
+    concurrently(spark, [sandbox.restore_bronze, partial(load_star, data.bronze(), None, gold)])
+    ingest(data.current_files(), sandbox.bronze, data.republished().months)
+    findings = reload_stale_months(sandbox.bronze, gold)
+    return sandbox.with_fact_totals(findings.select("ingestion_month", "status"))
+
+
 class _StopsBeforeRecording(Progress):
     """Progress that cuts its attempt off at the worst moment: April's facts are written but not yet recorded."""
 
@@ -229,7 +258,8 @@ def gold_consistent_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = star["fact_trips"].groupBy("ingestion_month", "pickup_date_id", "dropoff_date_id")
         seen = spans.agg(rows("facts"), revenue())
         for end in ("pickup", "dropoff"):
-            seen = seen.join(star["dim_date"].selectExpr(f"date_id {end}_date_id", f"true {end}"), f"{end}_date_id", "left")
+            known = star["dim_date"].selectExpr(f"date_id AS {end}_date_id", f"true AS {end}")
+            seen = seen.join(known, f"{end}_date_id", "left")
         return seen.withColumn("release", F.lit(number))
 
     views = union_all(concurrently(spark, [partial(reader_view, release.number) for release in releases]))
@@ -246,4 +276,5 @@ def _members_in_use(sandbox: Sandbox) -> DataFrame:
         table.read().toDF("code", "label").withColumn("code_set", F.lit(name))
         for name, table in sandbox.gold.code_dims.items()
     )
-    return members.join(dimensions.code_usage(sandbox.data.facts()), ["code_set", "code"], "left").fillna(0, "fact_rows")
+    usage = dimensions.code_usage(sandbox.data.facts())
+    return members.join(usage, ["code_set", "code"], "left").fillna(0, "fact_rows")

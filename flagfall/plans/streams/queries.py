@@ -5,11 +5,13 @@ and stops, so every replay is also a drill of restarts.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.times import date_of
 from flagfall.plans.sandbox import Sandbox
 from flagfall.schemas import DROPOFF
 from flagfall.sources.deliveries import Landing
@@ -27,8 +29,8 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting, landing = Landing(spark, sandbox.root / "waiting"), Landing(spark, sandbox.root / "landing")
     files = sandbox.data.all_files().restore(waiting)
     waves = [files[wave::_FILE_WAVES] for wave in range(_FILE_WAVES)]
-    checkpoint = sandbox.root / "checkpoint"
-    _deliver(waves, waiting.location, landing.location, lambda: loads.follow_landing(landing, sandbox.bronze, checkpoint))
+    start = partial(loads.follow_landing, landing, sandbox.bronze, sandbox.root / "checkpoint")
+    _deliver(waves, waiting.location, landing.location, start)
     return sandbox.bronze.read()
 
 
@@ -73,7 +75,7 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_bronze(sandbox: Sandbox, job: Callable[..., StreamingQuery], *arguments: object) -> None:
     """Run ``job(stream, *arguments, checkpoint)`` over all bronze rows, with the days of each load dealt to waves."""
     waiting, inbox, checkpoint = (sandbox.root / name for name in ("waiting", "inbox", "checkpoint"))
-    wave = F.pmod(F.xxhash64("ingestion_timestamp", F.to_date(DROPOFF)), F.lit(_BRONZE_WAVES))
+    wave = F.pmod(F.xxhash64("ingestion_timestamp", date_of(DROPOFF)), F.lit(_BRONZE_WAVES))
     sandbox.data.bronze().withColumn("wave", wave).write.partitionBy("wave").parquet(str(waiting))
     waves = [[folder] for folder in waiting.children()]
     _deliver(waves, waiting, inbox, lambda: job(read_bronze(sandbox.spark, inbox), *arguments, checkpoint))

@@ -41,7 +41,8 @@ def null_invalid_rates(bronze: DataFrame, zones: DataFrame) -> DataFrame:
     for name in _LOCATIONS:
         bronze = bronze.join(known.toDF(f"known_{name}"), F.expr(f"{name} = known_{name}"), "left")
     counters = ", ".join(
-        f"struct('{name}' AS column_name, count_if({name} IS NULL) AS null_rows, count_if(NOT ({rule})) AS invalid_rows)"
+        f"struct('{name}' AS column_name, count_if({name} IS NULL) AS null_rows, "
+        f"count_if(NOT ({rule})) AS invalid_rows)"
         for name, rule in _validity_rules().items()
     )
     per_month = bronze.groupBy("ingestion_month").agg(rows("row_count"), F.expr(f"array({counters}) AS counters"))

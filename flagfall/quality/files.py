@@ -35,8 +35,9 @@ def row_counts(conformed: DataFrame) -> DataFrame:
 
 def explained_strays(conformed: DataFrame) -> DataFrame:
     """The rows that the month filter drops, with the ``reason``: ``earlier``, ``later`` or ``no_pickup``."""
-    reason = f"CASE WHEN {PICKUP} IS NULL THEN 'no_pickup' WHEN {PICKUP} < date(file_month) THEN 'earlier' ELSE 'later' END"
-    return strays(conformed).withColumn("reason", F.expr(reason))
+    is_earlier = F.col(PICKUP) < F.to_date("file_month")
+    reason = F.when(F.isnull(PICKUP), "no_pickup").when(is_earlier, "earlier").otherwise("later")
+    return strays(conformed).withColumn("reason", reason)
 
 
 def stray_offsets(explained: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ length of the history and not with the number of trips.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.measures import trips
-from flagfall.functions.times import HOUR, date_of, month_label, month_start
+from flagfall.functions.measures import rows, trips
+from flagfall.functions.times import HOUR, date_of, is_month, month_label, month_start
+from flagfall.months import PUBLICATION_LAG
 from flagfall.operators.rowsets import join_alike
 from flagfall.schemas import PICKUP
 
@@ -40,6 +41,32 @@ def feed_gaps(bronze: DataFrame, longer_than: int = 6 * HOUR) -> DataFrame:
     )
 
 
+def load_delays(bronze: DataFrame) -> DataFrame:
+    """Every month from bronze's first to its last: when it was due, when it was first loaded, and how late that was.
+
+    A month is due on the first day of the month in which its file is normally published.
+    """
+    loads = bronze.groupBy("ingestion_month", "ingestion_timestamp").count()
+    months = (
+        loads.filter(is_month("ingestion_month"))
+        .groupBy(F.to_date("ingestion_month").alias("month"))
+        .agg(rows("loads"), F.min("ingestion_timestamp").alias("first_loaded_at"))
+    )
+    # One row per month. Each also stands in for the missing months up to the next.
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
+    every_month = months.withColumn("until", until).selectExpr(
+        "*", "posexplode(sequence(month, until, INTERVAL 1 MONTH)) AS (gap, first_day)"
+    )
+    dated = every_month.select(
+        month_label("first_day").alias("ingestion_month"),
+        F.add_months("first_day", PUBLICATION_LAG).alias("due_on"),
+        F.expr("if(gap = 0, loads, 0) AS loads"),
+        F.expr("if(gap = 0, first_loaded_at, NULL) AS first_loaded_at"),
+    )
+    status = "CASE WHEN loads = 0 THEN 'missing' WHEN days_late > 0 THEN 'late' ELSE 'on_time' END"
+    return dated.withColumn("days_late", F.datediff("first_loaded_at", "due_on")).withColumn("status", F.expr(status))
+
+
 def volume_anomalies(facts: DataFrame, low: float = 0.5, high: float = 1.5) -> DataFrame:
     """Every day of the history, empty ones too, against the median of the same weekday in the four weeks before."""
     daily = facts.groupBy(date_of("pickup_timestamp").alias("pickup_date")).agg(trips())

@@ -97,10 +97,11 @@ def _without_loners(cells: DataFrame) -> DataFrame:
 
 def _cell_links(cells: DataFrame, width: int) -> DataFrame:
     """Edges between adjacent cells that hold two points less than ``width`` apart on both axes."""
+    ride = ", ".join(_SAME_RIDE)
     probes = cells.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)").selectExpr(
-        "node AS src", "points AS ours", "dx", "dy", f"struct({', '.join(_SAME_RIDE)}, x + dx AS x, y + dy AS y) AS place"
+        "node AS src", "points AS ours", "dx", "dy", f"struct({ride}, x + dx AS x, y + dy AS y) AS place"
     )
-    targets = cells.selectExpr("node AS dst", "points AS theirs", f"struct({', '.join(_SAME_RIDE)}, x, y) AS place")
+    targets = cells.selectExpr("node AS dst", "points AS theirs", f"struct({ride}, x, y) AS place")
     near = (
         f"abs(dx * {width} + b div {width} - a div {width}) < {width} "
         f"AND abs(dy * {width} + b % {width} - a % {width}) < {width}"

@@ -44,6 +44,16 @@ BREACHES = schema(
 REJECT_WINDOWS = schema(
     vendor_id=INT, window_start=TIMESTAMP, row_count=BIGINT, rejected_rows=BIGINT, reject_rate=DOUBLE, alert=BOOLEAN
 )
+RUN_LOG = schema(
+    run_time=TIMESTAMP,
+    ingestion_month=STRING,
+    raw_rows=BIGINT,
+    ingested_rows=BIGINT,
+    bronze_rows=BIGINT,
+    fact_rows=BIGINT,
+    missing_columns=STRING,
+    dropped_columns=STRING,
+)
 REJECTS = schema(schemas.BRONZE, reasons=STRING)
 STRAYS = schema(schemas.TRIP, file_name=STRING, file_month=STRING, reason=STRING)
 UNUSABLE_MAPPINGS = schema(schemas.CODE_MAPPINGS, reason=STRING)
@@ -63,6 +73,7 @@ class QualityResults:
         self.rejects = Table(spark, root / "rejects", REJECTS, by_month(loaded, ["reasons"]))
         self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", ["reason"]))
         self.held_facts = FactTable(spark, root / "held_facts")
+        self.run_log = Table(spark, root / "run_log", RUN_LOG)
         self.unknown_rules = Table(spark, root / "unknown_rules", schemas.QUALITY_THRESHOLDS)
         self.unusable_mappings = Table(spark, root / "unusable_mappings", UNUSABLE_MAPPINGS)
 
@@ -78,7 +89,7 @@ class QualityResults:
         self.column_rates.replace_months(columns.null_invalid_rates(bronze, zones))
 
     def record_breaches(self, bronze: DataFrame, rules: DataFrame) -> DataFrame:
-        """Store the limits that the months of ``bronze`` break, and the rules of no known metric; return the metrics."""
+        """Store the limits that bronze months break and the rules of no known metric; return the months' metrics."""
 
         def judge_months() -> DataFrame:
             metrics = materialize(thresholds.monthly_metrics(bronze))

@@ -21,7 +21,8 @@ def _metrics() -> dict[str, Column]:
 
 def monthly_metrics(bronze: DataFrame) -> DataFrame:
     """A row per non-null ingestion month, with a column per metric."""
-    rated = bronze.dropna(subset="ingestion_month").withColumn("fact_total", F.when(is_fact(), to_money("total_amount")))
+    fact_total = F.when(is_fact(), to_money("total_amount"))
+    rated = bronze.dropna(subset="ingestion_month").withColumn("fact_total", fact_total)
     return rated.groupBy("ingestion_month").agg(*(value.alias(name) for name, value in _metrics().items()))
 
 

@@ -52,7 +52,7 @@ def daily_peaks(facts: DataFrame) -> DataFrame:
 
 
 def pooling_potential(facts: DataFrame, within: int = 300) -> DataFrame:
-    """Per month and zone: the distinct trips with another on the same route starting at most ``within`` seconds away."""
+    """Per month and zone: the distinct trips with another on their route starting at most ``within`` seconds away."""
     starts = routed(facts).select(*TRIP_IDENTITY).distinct().selectExpr(*ROUTE, f"{_PICKUP} AS second")
     counts = starts.groupBy(*ROUTE, "second").agg(trips())
     spread = counts.selectExpr("*", _days_between(f"second - {within}", f"second + {within}"))
@@ -77,9 +77,8 @@ def pooling_potential(facts: DataFrame, within: int = 300) -> DataFrame:
 
 def waits_for_next_fare(facts: DataFrame, patience: int = HOUR) -> DataFrame:
     """Per zone and hour of dropoff: how often a pickup follows there within ``patience`` seconds, and how soon."""
-    events = facts.selectExpr(
-        f"stack(2, pickup_location_id, {_PICKUP}, true, dropoff_location_id, {_DROPOFF}, false) AS (zone, second, hails)"
-    ).dropna(subset="zone")
+    ends = f"pickup_location_id, {_PICKUP}, true, dropoff_location_id, {_DROPOFF}, false"
+    events = facts.selectExpr(f"stack(2, {ends}) AS (zone, second, hails)").dropna(subset="zone")
     seconds = events.groupBy("zone", "second").agg(
         F.expr("count_if(NOT hails) AS dropoffs"), F.expr("max(if(hails, second, NULL)) AS pickup")
     )

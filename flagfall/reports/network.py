@@ -36,7 +36,8 @@ def fastest_paths(facts: DataFrame, min_trips: int = 3) -> DataFrame:
 
 def catchments(facts: DataFrame) -> DataFrame:
     """Areas of zones that hang together by each zone's strongest flow to another zone."""
-    ends = _flows(facts.filter(_LEAVES_ZONE)).selectExpr("stack(2, src, dst, weight, dst, NULL, 0L) AS (node, dst, weight)")
+    flows = _flows(facts.filter(_LEAVES_ZONE))
+    ends = flows.selectExpr("stack(2, src, dst, weight, dst, NULL, 0L) AS (node, dst, weight)")
     zones = ends.groupBy("node").agg(
         F.expr("min_by(dst, struct(-weight, dst)) AS main_destination"), F.sum("weight").alias("departures")
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from typing import Any
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -25,8 +26,13 @@ _HLL_LOG_REGISTERS = 15
 _MERGE_GROUPS = 64
 
 # Sketches ignore NaN, which is meant to sort highest. These stand-ins lie above any float or amount.
-_INFINITY_STAND_IN = "1e300D"
-_NAN_STAND_IN = "1e301D"
+_INFINITY_STAND_IN = 1e300
+_NAN_STAND_IN = 1e301
+
+
+def _with_stand_ins(measure: str) -> Column:
+    value = F.col(measure).cast("double")
+    return F.when(F.isnan(value), _NAN_STAND_IN).otherwise(F.least(value, F.lit(_INFINITY_STAND_IN)))
 
 
 def _by_month_and_share(facts: DataFrame) -> GroupedData:
@@ -37,9 +43,8 @@ def _by_month_and_share(facts: DataFrame) -> GroupedData:
 
 def monthly_quantiles(facts: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Quantiles of price, distance and duration per month and for ``all``. Each estimate is a value that occurs."""
-    ordered = {name: f"if(isnan({name}), {_NAN_STAND_IN}, least(double({name}), {_INFINITY_STAND_IN}))" for name in MEASURES}
     partial = _by_month_and_share(facts).agg(
-        trips(), *(F.kll_sketch_agg_double(F.expr(ordered[name]), _KLL_K).alias(name) for name in MEASURES)
+        trips(), *(F.kll_sketch_agg_double(_with_stand_ins(name), _KLL_K).alias(name) for name in MEASURES)
     )
     periods = partial.withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
     merged = periods.groupBy("period").agg(
@@ -49,8 +54,8 @@ def monthly_quantiles(facts: DataFrame, percents: tuple[int, ...] = (25, 50, 75,
     estimates = merged.unpivot(["period", "trips"], MEASURES, "measure", "sketch").select(
         "period", "measure", "trips", F.explode(F.map_from_arrays(F.lit(list(percents)), values))
     )
-    restored = f"CASE value WHEN {_NAN_STAND_IN} THEN double('NaN') WHEN {_INFINITY_STAND_IN} THEN double('Inf') ELSE value END"
-    return estimates.selectExpr("period", "measure", "key AS percent", "trips", f"{restored} AS estimate")
+    restored = estimates.replace({_INFINITY_STAND_IN: math.inf, _NAN_STAND_IN: math.nan}, subset="value")
+    return restored.selectExpr("period", "measure", "key AS percent", "trips", "value AS estimate")
 
 
 def sketch_table(spark: SparkSession, path: Any) -> Table:

@@ -20,7 +20,7 @@ from flagfall.streaming.batches import for_each_batch, watch_files
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 # The most rows whose pickup times are broadcast, which is about 50 MB as a hash table.
-_SMALL_BATCH = 500_000
+SMALL_BATCH = 500_000
 
 
 def follow_landing(landing: Landing, bronze: Bronze, checkpoint: Any, every: str | None = None) -> StreamingQuery:
@@ -66,7 +66,7 @@ def keep_unique_trips(bronze: DataFrame, unique: Table, checkpoint: Any, every:
     def append_unseen(batch: DataFrame, _token: str) -> None:
         sizes = unique.month_sizes(batch)
         stored = unique.read(sizes)
-        if sum(sizes.values()) <= _SMALL_BATCH:
+        if sum(sizes.values()) <= SMALL_BATCH:
             # The stored trips that start at another instant can't be copies, and stay out of the shuffle.
             stored = join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
         unique.append(count_both_sides(stored, batch, TRIP.names).filter("old_copies = 0"))

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from flagfall.session import configure
+from flagfall.sources.deliveries import Landing
+from flagfall.sources.layers import Bronze, Gold
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -28,3 +33,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def snapshots() -> Path:
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def landing(spark: SparkSession, tmp_path: Path) -> Landing:
+    (tmp_path / "landing").mkdir()
+    return Landing(spark, tmp_path / "landing")
+
+
+@pytest.fixture
+def bronze(spark: SparkSession, tmp_path: Path) -> Bronze:
+    return Bronze(spark, tmp_path / "bronze")
+
+
+@pytest.fixture
+def gold(spark: SparkSession, tmp_path: Path) -> Gold:
+    return Gold(spark, tmp_path / "gold")
