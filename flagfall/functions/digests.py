@@ -13,12 +13,12 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.expr(f"xxhash64({null_mask}, {', '.join(columns)})")
 
 
-def checksum(hashes: str) -> Column:
-    """Aggregate of a :func:`row_hash` column that ignores the order of the rows and counts their repeats.
+def checksum(hashes: str, weight: str = "1") -> Column:
+    """Aggregate of a :func:`row_hash` column that ignores the order of the rows and counts each ``weight`` times.
 
     The hash is summed in four pieces of 16 bits, so no table is long enough to overflow it.
     """
-    return F.array(*(F.expr(f"sum(shiftright({hashes}, {bits}) & 65535)") for bits in (0, 16, 32, 48)))
+    return F.array(*(F.expr(f"sum({weight} * (shiftright({hashes}, {bits}) & 65535))") for bits in (0, 16, 32, 48)))
 
 
 def row_digest(fields: Iterable[T.StructField]) -> Column:

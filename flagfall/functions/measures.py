@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.money import or_zero, sum_money
-from flagfall.functions.times import seconds_between
+from flagfall.functions.times import seconds_sql
 from flagfall.schemas import CHARGES
 
 
@@ -26,7 +26,7 @@ def tips() -> Column:
 
 
 def duration_seconds() -> Column:
-    return seconds_between("pickup_timestamp", "dropoff_timestamp")
+    return F.expr(seconds_sql("pickup_timestamp", "dropoff_timestamp"))
 
 
 def unexplained_amount() -> Column:

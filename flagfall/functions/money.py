@@ -17,7 +17,7 @@ def money_sql(column: str) -> str:
     cast to a decimal that Spark does in plain longs.
     """
     whole = f"floor(abs({column}) * 100)"
-    cents = f"signum({column}) * ({whole} + if(abs({column}) >= ({whole} + 0.5D) / 100, 1D, 0D))"
+    cents = f"if({column} < 0, -1, 1) * ({whole} + int(abs({column}) >= ({whole} + 0.5D) / 100))"
     return f"if(abs({column}) < {TOO_LARGE}D, cast({cents} * INTERVAL '0.01' SECOND AS decimal(10,2)), NULL)"
 
 

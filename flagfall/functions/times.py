@@ -27,6 +27,16 @@ def month_sql(day: str) -> str:
     return f"concat(lpad(string(year({day})), 4, '0'), '-', lpad(string(month({day})), 2, '0'))"
 
 
+def date_id_sql(day: str) -> str:
+    """SQL for a date as the integer YYYYMMDD, the key of the calendar dimension."""
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+
+
+def seconds_sql(start: str, end: str) -> str:
+    """SQL for the elapsed seconds, with both times cut to whole seconds first."""
+    return f"(unix_seconds({end}) - unix_seconds({start}))"
+
+
 def date_of(time: str) -> Column:
     return F.expr(date_sql(time))
 
@@ -45,14 +55,8 @@ def on_weekend(time: str) -> Column:
     return F.expr(f"weekday({date_sql(time)}) >= 5")
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Elapsed seconds with both times cut to whole seconds first."""
-    return F.expr(f"unix_seconds({end}) - unix_seconds({start})")
-
-
 def date_id(day: str) -> Column:
-    """The date as the integer YYYYMMDD, the key of the calendar dimension."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    return F.expr(date_id_sql(day))
 
 
 def month_label(day: Column | str) -> Column:

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.money import is_positive_money, to_money
-from flagfall.functions.times import date_id, date_sql, seconds_between
+from flagfall.functions.money import is_positive_money, money_sql
+from flagfall.functions.times import date_id_sql, date_sql, seconds_sql
 from flagfall.schemas import AMOUNTS, DROPOFF, FACT_VALUES, PICKUP
 
 
@@ -21,7 +21,7 @@ def _requirements() -> dict[str, Column]:
         "null_dropoff": F.isnotnull(DROPOFF),
         "bad_distance": F.expr("float(trip_distance) > 0.0F"),
         "bad_total": is_positive_money("total_amount"),
-        "bad_order": seconds_between(PICKUP, DROPOFF) > 0,
+        "bad_order": F.expr(f"{seconds_sql(PICKUP, DROPOFF)} > 0"),
     }
 
 
@@ -47,21 +47,25 @@ def rejects(bronze: DataFrame) -> DataFrame:
 
 def in_fact_form(bronze: DataFrame) -> DataFrame:
     """Bronze rows, valid or not, under the fact table's names and types."""
-    derived = {
+    renamed = {
         "vendor_id": "VendorID",
-        "pickup_date_id": date_id(date_sql(PICKUP)),
-        "dropoff_date_id": date_id(date_sql(DROPOFF)),
         "pickup_location_id": "PULocationID",
         "dropoff_location_id": "DOLocationID",
         "payment_type_id": "payment_type",
-        "rate_code_id": F.expr("try_cast(RatecodeID AS int)"),
         "pickup_timestamp": PICKUP,
         "dropoff_timestamp": DROPOFF,
-        "trip_duration_minutes": (seconds_between(PICKUP, DROPOFF) / 60).cast("float"),
-        "passenger_count": F.expr("try_cast(passenger_count AS int)"),
-        "trip_distance": F.expr("float(trip_distance)"),
-    } | {name: to_money(name) for name in AMOUNTS}
-    return bronze.select(*(derived.get(name, name) for name in FACT_VALUES)).toDF(*FACT_VALUES)
+    }
+    computed = {
+        "pickup_date_id": date_id_sql(date_sql(PICKUP)),
+        "dropoff_date_id": date_id_sql(date_sql(DROPOFF)),
+        "rate_code_id": "try_cast(RatecodeID AS int)",
+        "trip_duration_minutes": f"float({seconds_sql(PICKUP, DROPOFF)} / 60)",
+        "passenger_count": "try_cast(passenger_count AS int)",
+        "trip_distance": "float(trip_distance)",
+    }
+    derived = renamed | computed | {name: money_sql(name) for name in AMOUNTS}
+    # Copied columns get no alias. A needless one keeps Spark from sharing a scan between two branches of a union.
+    return bronze.selectExpr(*(f"{derived[name]} AS {name}" if name in derived else name for name in FACT_VALUES))
 
 
 def to_facts(bronze: DataFrame) -> DataFrame:

@@ -29,21 +29,23 @@ def log_blocks(value: str) -> Column:
 def running_count(frame: DataFrame, keys: Sequence[str], block: Column, order: str, count: str) -> DataFrame:
     """Add ``before``, the sum of ``count`` over the group's earlier rows, and ``total``, its sum over the group.
 
-    Rows are taken in the order of ``block``, then ``order``.
+    Rows are taken in the order of ``block``, then ``order``, which must not be null.
     """
     blocked = frame.withColumn("_block", block)
-    group = Window.partitionBy(*keys)
     blocks = blocked.groupBy(*keys, "_block").agg(F.sum(count).alias("_size"))
-    offsets = blocks.select(
+    group = Window.partitionBy(*keys).orderBy("_block")
+    # Each block gets a header row that counts for all blocks before it. Its order is null, so it comes first.
+    headers = blocks.select(
         *keys,
         "_block",
-        (F.sum("_size").over(group.orderBy("_block")) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(group).alias("total"),
+        F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, -1)).alias(count),
+        F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
     )
     so_far = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = blocked.withColumn("before", F.sum(count).over(so_far) - F.col(count))
-    joined = join_alike(within, offsets, [*keys, "_block"], "left")
-    return joined.withColumn("before", F.expr("before + _offset")).drop("_block", "_offset")
+    counted = blocked.unionByName(headers, allowMissingColumns=True).withColumns(
+        {"before": F.sum(count).over(so_far) - F.col(count), "total": F.max("total").over(so_far)}
+    )
+    return counted.dropna(subset=order).drop("_block")
 
 
 def distribution(frame: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:

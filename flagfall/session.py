@@ -1,39 +1,66 @@
 """The session settings that the library relies on, and helpers for running its Spark jobs."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SETTINGS = {
+# Results depend on these, so they are always set.
+REQUIRED_SETTINGS = {
     # Trip times carry no zone. Reading them as UTC keeps every date and month as it was printed.
     "spark.sql.session.timeZone": "UTC",
+}
+
+# These only affect speed. Each applies unless the session already has a value of its own.
+TUNING = {
     # Spark's default INT96 encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes a few months keeps a file open for each, rather than sorting its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Only small aggregates are cached; this lets them shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The JVM never compiles a method above this size. Wide rows then run faster as several small methods.
+    # Fused code for whole trips is one huge method, which the JVM optimises late or never. As separate operators
+    # wide rows reach the same speed several times sooner; the narrow rows of reports stay fused.
+    "spark.sql.codegen.maxFields": "12",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Equal stages, such as the steps of an iteration, then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Tuning that is only safe, or only possible, in an application that runs nothing but these jobs.
+STARTUP_TUNING = {
+    # The jobs add no code to a session, so a restarted stream needn't compile everything again in a new class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python call site of every expression costs several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _JOBS_AT_ONCE = 8
+_tuned_sessions: WeakSet[SparkSession] = WeakSet()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SETTINGS` to a session that was built elsewhere."""
-    for name, value in SETTINGS.items():
+    """Apply :data:`REQUIRED_SETTINGS` and :data:`TUNING` to a session that was built elsewhere."""
+    for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark not in _tuned_sessions:
+        for name, value in TUNING.items():
+            spark.conf.set(name, spark.conf.get(name, value))
+        _tuned_sessions.add(spark)
     return spark
 
 
-def build_session(app_name: str = "flagfall") -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to the cluster's own settings."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+def build_session(app_name: str = "flagfall", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and shuffle width come from ``settings`` or else from the cluster."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_TUNING | dict(settings or {}))
+    return configure(builder.getOrCreate())
 
 
 @contextmanager
