@@ -13,7 +13,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from flagfall.commands import COMMANDS, REPORTS, STREAMS
+from flagfall.commands import COMMANDS
+from flagfall.commands.audits import BRONZE_CHECKS, FILE_CHECKS
+from flagfall.commands.models import MODELS
+from flagfall.commands.reports import REPORTS
+from flagfall.commands.streams import STREAMS
 from flagfall.months import PUBLICATION_LAG, resolve_months
 from flagfall.plans.registry import named_queries
 from flagfall.session import build_session
@@ -43,6 +47,12 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "as_of": {"type": date.fromisoformat, "help": "the day whose labels count, as YYYY-MM-DD"},
     "column": {"help": "name of the new column"},
     "column_type": {"help": "its Spark SQL type (default: %(default)s)"},
+    "release": {"type": int, "help": "number of the release"},
+    "month": {"metavar": "YYYY-MM", "help": "the month to forecast"},
+    "model": {"choices": list(MODELS), "help": "what is predicted"},
+    "model_file": {"help": "JSON file of the fitted model"},
+    "file_check": {"choices": list(FILE_CHECKS), "help": "what to look for"},
+    "check": {"choices": list(BRONZE_CHECKS), "help": "what to look for"},
     "stream": {"choices": list(STREAMS), "help": "what to keep current"},
     "report": {"choices": list(REPORTS), "metavar": "NAME", "help": "one of %(choices)s"},
     "query": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},

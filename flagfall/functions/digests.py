@@ -1,16 +1,15 @@
 """Hashes of whole rows. Spark's hash functions skip nulls, so these also encode which columns are null."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def row_hash(columns: Sequence[str]) -> Column:
+def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A fast 64-bit hash of up to 63 columns, for sketches and checksums. NaNs hash alike, and so do 0 and -0."""
     null_mask = " | ".join(f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
-    return F.expr(f"xxhash64({null_mask}, {', '.join(columns)})")
+    return F.expr(f"xxhash64({seed}, {null_mask}, {', '.join(columns)})")
 
 
 def checksum(hashes: str, weight: str = "1") -> Column:
@@ -21,16 +20,11 @@ def checksum(hashes: str, weight: str = "1") -> Column:
     return F.array(*(F.expr(f"sum({weight} * (shiftright({hashes}, {bits}) & 65535))") for bits in (0, 16, 32, 48)))
 
 
-def row_digest(fields: Iterable[T.StructField]) -> Column:
-    """A SHA-256 in hex that depends on the fields' values alone, fit to be stored as a key."""
-    spelled = ", ".join(f"coalesce({_spelling(field)}, '')" for field in fields)
-    return F.expr(f"sha2(concat_ws('|', {spelled}), 256)")
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent hashes that stand in for a row. Among 10^12 rows, two share them with odds below 10^-12."""
+    return [row_hash(columns, seed).alias(f"fingerprint_{seed}") for seed in (1, 2)]
 
 
-def _spelling(field: T.StructField) -> str:
-    if isinstance(field.dataType, T.StringType):
-        # The length tells empty text from null, and a '|' inside the text from a separator.
-        return f"concat(octet_length({field.name}), ':', {field.name})"
-    if isinstance(field.dataType, T.TimestampType):
-        return f"string(unix_micros({field.name}))"
-    return f"string({field.name})"
+def row_digest(columns: Sequence[str]) -> Column:
+    """The :func:`fingerprint` as 32 hex digits, fit to be stored as a key."""
+    return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in fingerprint(columns)))

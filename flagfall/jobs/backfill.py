@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,14 +11,14 @@ from flagfall.jobs.gold import load_star
 from flagfall.months import check_months
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
-from flagfall.sources.storage import Location
+from flagfall.sources.storage import Location, PathLike
 from flagfall.sources.tables import WriteMode
 
 
 class Progress:
     """What one backfill has finished, kept as a small file per layer and month under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: Any):
+    def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.location = Location(spark, path)
 

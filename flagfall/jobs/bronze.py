@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.measures import rows
 from flagfall.functions.times import date_of
 from flagfall.months import check_months
-from flagfall.operators.conform import conform, in_own_month, match_columns, stamp, union_all
+from flagfall.operators.conform import conform, in_own_month, match_columns, stamp
+from flagfall.operators.rowsets import union_all
 from flagfall.schemas import PICKUP
 from flagfall.sources.deliveries import Delivery, Landing, Source
 from flagfall.sources.layers import Bronze

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.codes import CODE_SETS
+from flagfall.codes import CODE_SETS, CodeSet
 from flagfall.functions.measures import rows
 from flagfall.months import check_months
 from flagfall.operators import dimensions
@@ -38,6 +38,7 @@ def load_star(
     months: Sequence[str] | None = None,
     mode: WriteMode | str = WriteMode.REPLACE_MONTHS,
     stable_ids: bool = False,
+    labels: DataFrame | None = None,
 ) -> list[LoadedMonth]:
     """Load bronze rows into the star schema, all months in one write, and report on each month.
 
@@ -49,9 +50,13 @@ def load_star(
         months: the ingestion months to load; by default every row given.
         mode: ``append`` adds the facts, ``overwrite`` leaves only them, and ``replace_months`` swaps the named
             months, also those without rows, and keeps the others.
-        stable_ids: derive ``trip_id`` from each fact's values instead of drawing it at random.
+        stable_ids: derive ``trip_id`` from each fact's values instead of drawing it at random. Appending a month
+            again would then repeat its ids, so this can't be combined with ``append``.
+        labels: see :func:`load_code_dims`.
     """
     mode = WriteMode(mode)
+    if stable_ids and mode is WriteMode.APPEND:
+        raise ValueError("stable ids stay unique only if months are replaced, not appended to")
     if months is not None:
         months = check_months(months)
         bronze = bronze.filter(F.col("ingestion_month").isin(months))
@@ -64,13 +69,15 @@ def load_star(
     with cached(census):
         steps = [partial(_report, census, months), partial(_insert_absent, dates, gold.dim_date)]
         if zones is not None:
-            steps += [partial(load_code_dims, gold), partial(load_locations, zones, gold)]
+            steps += [partial(load_code_dims, gold, labels), partial(load_locations, zones, gold)]
         report = concurrently(gold.spark, steps)[0]
 
-        facts = with_stable_ids(to_facts(bronze)) if stable_ids else to_facts(bronze)
         if months is None and mode is WriteMode.REPLACE_MONTHS:
             months = gold.fact_trips.months_of(census)
-        gold.fact_trips.write(facts, mode, months)
+        if stable_ids:
+            gold.fact_trips.write(with_stable_ids(to_facts(bronze)), mode, months)
+        else:
+            gold.fact_trips.unshuffled().write(to_facts(bronze), mode, months)
         if mode is WriteMode.OVERWRITE and had_dates:
             gold.dim_date.overwrite(dimensions.calendar(dates))
     return report
@@ -82,22 +89,32 @@ def merge_dates(bronze: DataFrame, dim_date: Table) -> None:
 
 
 def load_locations(zones: DataFrame, gold: Gold) -> None:
+    """Overwrite the location dimension with the zone lookup."""
     gold.dim_location.overwrite(dimensions.locations(zones))
 
 
-def load_code_dims(gold: Gold) -> None:
-    """Overwrite the vendor, payment type and rate code dimensions with the built-in labels."""
-    members = {codes.name: dimensions.built_in_codes(gold.spark, codes).coalesce(1) for codes in CODE_SETS}
-    concurrently(gold.spark, [partial(gold.code_dims[name].overwrite, members[name]) for name in members])
+def load_code_dims(gold: Gold, labels: DataFrame | None = None) -> None:
+    """Overwrite the vendor, payment type and rate code dimensions.
+
+    ``labels`` has one ``label`` per ``code_set`` and ``code``. Without it the built-in labels are used.
+    """
+
+    def load(codes: CodeSet) -> None:
+        if labels is None:
+            members = dimensions.built_in_codes(gold.spark, codes).coalesce(1)
+        else:
+            members = labels.filter(F.col("code_set") == codes.name).select("code", "label")
+        gold.code_dims[codes.name].overwrite(members.toDF(codes.key, codes.label))
+
+    concurrently(gold.spark, [partial(load, codes) for codes in CODE_SETS])
 
 
 def load_mapped_code_dims(mappings: DataFrame, as_of: date, gold: Gold, unusable: Table) -> None:
     """Overwrite the three code dimensions from a dated label list, and set its unusable entries aside."""
-    labels = dimensions.labels_as_of(mappings, as_of)
-    writes = [partial(unusable.overwrite, dimensions.unusable_mappings(mappings))]
-    for codes in CODE_SETS:
-        members = labels.filter(F.col("code_set") == codes.name).select("code", "label").toDF(codes.key, codes.label)
-        writes.append(partial(gold.code_dims[codes.name].overwrite, members))
+    writes = [
+        partial(load_code_dims, gold, dimensions.labels_as_of(mappings, as_of)),
+        partial(unusable.overwrite, dimensions.unusable_mappings(mappings)),
+    ]
     concurrently(gold.spark, writes)
 
 

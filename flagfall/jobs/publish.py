@@ -23,7 +23,7 @@ def load_keeping_rejects(bronze: DataFrame, facts: FactTable, results: QualityRe
     """Replace the months of ``bronze``: its valid rows in the fact table, and all others in the reject quarantine."""
     months = facts.months_of(bronze)
     writes = [
-        partial(facts.replace_months, to_facts(bronze), months),
+        partial(facts.unshuffled().replace_months, to_facts(bronze), months),
         partial(results.rejects.replace_months, rejects(bronze), months),
     ]
     concurrently(facts.spark, writes)
@@ -49,10 +49,11 @@ def publish_gated(bronze: DataFrame, thresholds: DataFrame, gold: Gold, results:
 
     def publish_passed() -> None:
         merge_dates(passed, gold.dim_date)
-        gold.fact_trips.replace_months(to_facts(passed), gold.fact_trips.months_of(decisions.filter("published")))
+        months = gold.fact_trips.months_of(decisions.filter("published"))
+        gold.fact_trips.unshuffled().replace_months(to_facts(passed), months)
 
     def hold_others() -> None:
-        results.held_facts.replace_months(to_facts(held), results.held_facts.months_of(decisions))
+        results.held_facts.unshuffled().replace_months(to_facts(held), results.held_facts.months_of(decisions))
 
     concurrently(gold.spark, [publish_passed, hold_others])
     return decisions

@@ -21,24 +21,8 @@ from flagfall.quality.audits import reconcile
 from flagfall.session import concurrently
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, FactTable, Gold
-from flagfall.sources.layouts import file_limit
+from flagfall.sources.layouts import gather
 from flagfall.sources.scratch import materialize
-from flagfall.sources.tables import Table
-
-
-def compact(table: Table, max_files: int | None = None) -> list[str | None]:
-    """Rewrite the months that have more files in a folder than their limit, and return those months.
-
-    See :func:`~flagfall.sources.layouts.file_limit` for the limit without ``max_files``.
-    """
-    table.recover()
-    limits: dict[str | None, int] = {}
-    for month, folder in table.month_folders():
-        limit = file_limit(folder.size(), max_files)
-        if len(folder.children()) > limit:
-            limits[month] = min(limit, limits.get(month, limit))
-    table.rewrite(list(limits), lambda stored: stored, file_limits=limits)
-    return list(limits)
 
 
 def keep_latest_load(bronze: Bronze) -> DataFrame:
@@ -78,7 +62,7 @@ def recover_strays(
         .transform(stamp, run_time)
     )
     absent = materialize(absent_from(bronze.read(months), candidates, ["ingestion_month", *columns]))
-    bronze.append(absent.hint("rebalance", "ingestion_month"))
+    bronze.append(gather(absent, ["ingestion_month"], shares=1))
     tallies = candidates.selectExpr("ingestion_month", "copies", "0L AS added").union(
         absent.selectExpr("ingestion_month", "0L", "1L")
     )
@@ -95,7 +79,7 @@ def reload_stale_months(bronze: Bronze, gold: Gold) -> DataFrame:
     if months := facts.months_of(findings.filter("status != 'ok'")):
         current = bronze.read(months)
         merge_dates(current, gold.dim_date)
-        facts.replace_months(to_facts(current), months)
+        facts.unshuffled().replace_months(to_facts(current), months)
     return findings
 
 
@@ -120,11 +104,11 @@ def merge_facts(new: DataFrame, table: FactTable, months: Sequence[str]) -> Data
         table.spark,
         [
             partial(materialize, counted.groupBy("ingestion_month", "action").count()),
-            lambda: materialize(fact_changes(table.read(reloaded), republished)),
+            partial(fact_changes, table.read(reloaded), republished),
         ],
     )
-    table.rewrite(table.months_of(changes), lambda old: apply_changes(old, changes))
-    table.append(first_time)
+    table.unshuffled().rewrite(table.months_of(changes), lambda old: apply_changes(old, changes))
+    table.unshuffled().append(first_time)
 
     actions = tally.union(changes.selectExpr("ingestion_month", "action", "1L"))
     counts = actions.groupBy("ingestion_month").pivot("action", ["stored", "updated", "inserted", "deleted"]).sum()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,13 @@ from flagfall.schemas import BIGINT, STRING, schema
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
 from flagfall.sources.scratch import materialize
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table, WriteMode
 
 ANSWERS = schema(request_id=BIGINT, layer=STRING, status=STRING, required=["request_id"])
 
 
-def answers_table(spark: SparkSession, path: Any) -> Table:
+def answers_table(spark: SparkSession, path: PathLike) -> Table:
     """The requests that have been dealt with, each with its status."""
     return Table(spark, path, ANSWERS)
 

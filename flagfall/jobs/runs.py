@@ -44,6 +44,7 @@ def run_months(
     months: Sequence[str],
     mode: WriteMode | str = WriteMode.REPLACE_MONTHS,
     run_time: datetime | None = None,
+    labels: DataFrame | None = None,
 ) -> list[MonthRun]:
     """Ingest months and, only once that has succeeded, load them from the stored bronze into gold.
 
@@ -53,7 +54,7 @@ def run_months(
     months, mode = check_months(months), WriteMode(mode)
     ingested = ingest(source, bronze, months, mode, run_time)
     gold_mode = mode if mode is WriteMode.OVERWRITE else WriteMode.REPLACE_MONTHS
-    loaded = load_star(bronze.read(months), zones, gold, months, gold_mode)
+    loaded = load_star(bronze.read(months), zones, gold, months, gold_mode, labels=labels)
     report = [
         MonthRun(
             file.month,

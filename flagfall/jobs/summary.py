@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from flagfall.functions.times import date_of
 from flagfall.months import check_months
 from flagfall.schemas import BIGINT, DATE, INT, MONEY_SUM, STRING, schema
 from flagfall.sources.layouts import by_month, named_month
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 
 DAILY_SUMMARY = schema(
@@ -20,7 +20,7 @@ DAILY_SUMMARY = schema(
 )
 
 
-def summary_table(spark: SparkSession, path: Any) -> Table:
+def summary_table(spark: SparkSession, path: PathLike) -> Table:
     layout = by_month(named_month("ingestion_month"), cluster_by=["pickup_location_id", "pickup_date"])
     return Table(spark, path, DAILY_SUMMARY, layout)
 

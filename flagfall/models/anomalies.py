@@ -48,13 +48,19 @@ SIGNALS = (
 
 
 def _measured(facts: DataFrame) -> DataFrame:
-    columns = {}
-    for signal in SIGNALS:
-        # A NaN or infinite reading has no place on the scale, and is as odd as a reading can be.
-        units = f"coalesce(try_cast(rint({_UNITS} * {signal.value}) AS int), {_OFF_THE_SCALE})"
-        columns[f"{signal.name}_value"] = F.expr(f"if({signal.value} IS NULL, NULL, {units})")
-        columns[f"{signal.name}_peers"] = row_hash(signal.peers)
-    return facts.withColumn("unexplained", unexplained_amount()).withColumns(columns)
+    readings = {f"{signal.name}_value": F.expr(signal.value) for signal in SIGNALS}
+    # A NaN or infinite reading has no place on the scale, and is as odd as a reading can be.
+    units = f"if({{0}} IS NULL, NULL, coalesce(try_cast(rint({_UNITS} * {{0}}) AS int), {_OFF_THE_SCALE}))"
+    return (
+        facts.withColumn("unexplained", unexplained_amount())
+        .withColumns(readings | {f"{signal.name}_peers": row_hash(signal.peers) for signal in SIGNALS})
+        .withColumns({name: F.expr(units.format(name)) for name in readings})
+    )
+
+
+def score_among_peers(facts: DataFrame) -> DataFrame:
+    """:func:`score` facts against the norms learned from those same facts."""
+    return score(facts, learn_norms(facts))
 
 
 def learn_norms(facts: DataFrame, min_peers: int = 8) -> DataFrame:

@@ -13,6 +13,11 @@ _HOURS = range(24)
 _SEEDS = range(20)
 
 
+def zones_by_rhythm(facts: DataFrame) -> DataFrame:
+    """The busier zones in four clusters, such as commuter, office and nightlife zones."""
+    return cluster_zones(hourly_profiles(facts))
+
+
 def hourly_profiles(facts: DataFrame, min_trips: int = 20) -> DataFrame:
     """Per zone with enough trips: its ``peak_hour``, and as ``profile`` the 24 shares of its pickups by hour."""
     hourly = facts.dropna(subset=_ZONE).groupBy(_ZONE, hour_of("pickup_timestamp").alias("hour")).count()

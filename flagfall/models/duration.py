@@ -1,51 +1,87 @@
-"""How long a trip will take, from what is known when it starts."""
+"""How long a trip will take, from what is known when it starts.
 
-from __future__ import annotations
+Congestion multiplies travel time, so the model is additive in the logarithm of the pace.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import TargetEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.measures import is_plausible_ride, trips
 from flagfall.functions.times import date_sql, hour_sql
-from flagfall.models.features import category, with_features
+from flagfall.models.additive import AdditiveModel, as_examples, by_index, category, effect_sql
 
 _CATEGORIES = {
     "time_slot": f"{hour_sql('pickup_timestamp')} + if(weekday({date_sql('pickup_timestamp')}) >= 5, 24, 0)",
     "origin": category("pickup_location_id", 1024),
     "destination": category("dropoff_location_id", 1024),
 }
-_CURVE = {"log_miles": "log1p(trip_distance)", "root_log_miles": "sqrt(log1p(trip_distance))"}
-_FEATURES = _CATEGORIES | _CURVE
+_LOG_MILES = "log1p(trip_distance)"
+_CURVE = {"log_miles": _LOG_MILES, "root_log_miles": f"sqrt({_LOG_MILES})"}
 
 # Minutes per mile of a model that had nothing to learn from.
 _DEFAULT_PACE = 4.0
 
+# A category's mean leans on the overall mean as if it had this many more trips.
+_SMOOTHING = 10
+_RIDGE = 1e-6
+
+
+def labelled(facts: DataFrame) -> DataFrame:
+    """The facts whose duration is fit to be learned."""
+    return facts.filter(is_plausible_ride())
 
-def fit(rides: DataFrame) -> PipelineModel | None:
-    """Learn the log pace of plausible rides; ``None`` if there are none.
 
-    Congestion multiplies travel time, so it adds up on the log scale. One pass learns the mean pace of each time
-    slot and zone, and a second solves the normal equations that weigh those against distance. Nothing is cached.
+def fit(rides: DataFrame) -> AdditiveModel:
+    """Learn from :func:`labelled` rides in two aggregations, with nothing cached and nothing iterated.
+
+    The first gives the mean pace of each time slot and zone, and the second the normal equations that weigh those
+    against distance.
     """
-    if rides.isEmpty():
-        return None
-    encoded = [f"{name}_pace" for name in _CATEGORIES]
-    stages = [
-        TargetEncoder(
-            inputCols=list(_CATEGORIES), outputCols=encoded, targetType="continuous", handleInvalid="keep", smoothing=10
-        ),
-        VectorAssembler(inputCols=[*encoded, *_CURVE], outputCol="features"),
-        GeneralizedLinearRegression(regParam=1e-6),
-    ]
-    label = "ln(trip_duration_minutes) - log_miles AS label"
-    return Pipeline(stages=stages).fit(with_features(rides, _FEATURES).selectExpr(label, *_FEATURES))
-
-
-def predict(model: PipelineModel | None, rides: DataFrame) -> DataFrame:
+    examples = as_examples(rides, _CATEGORIES | _CURVE, label=f"ln(trip_duration_minutes) - {_LOG_MILES}")
+    paces = _category_paces(examples)
+    if not paces:
+        return AdditiveModel(math.log(_DEFAULT_PACE))
+    encoded = examples.withColumns({name: F.expr(effect_sql(name, paces[name])) for name in _CATEGORIES})
+    intercept, weights = _least_squares(encoded, [*_CATEGORIES, *_CURVE])
+    return AdditiveModel(
+        intercept,
+        effects={sql: [weights[name] * pace for pace in paces[name]] for name, sql in _CATEGORIES.items()},
+        slopes={sql: weights[name] for name, sql in _CURVE.items()},
+    )
+
+
+def predict(model: AdditiveModel, rides: DataFrame) -> DataFrame:
     """Add ``predicted_minutes``, kept within the 1 to 180 minutes of a plausible ride."""
-    featured = with_features(rides, _FEATURES)
-    scored = model.transform(featured) if model else featured.withColumn("prediction", F.log(F.lit(_DEFAULT_PACE)))
-    minutes = "greatest(1D, least(exp(prediction + log_miles), 180D)) AS predicted_minutes"
-    return scored.selectExpr(*rides.columns, minutes)
+    minutes = F.exp(model.score() + F.expr(_LOG_MILES))
+    return rides.withColumn("predicted_minutes", F.greatest(F.lit(1.0), F.least(minutes, F.lit(180.0))))
+
+
+def _category_paces(examples: DataFrame) -> dict[str, list[float]]:
+    """How far each category's mean lies from the overall mean. The slots bound this at about 2,100 rows."""
+    cells = examples.unpivot("label", list(_CATEGORIES), "feature", "category").groupBy("feature", "category")
+    totals = cells.agg(trips(), F.sum("label").alias("label")).collect()
+    if not totals:
+        return {}
+    overall = math.fsum(cell.label for cell in totals) / sum(cell.trips for cell in totals)
+    paces = defaultdict(dict)
+    for cell in totals:
+        paces[cell.feature][cell.category] = (cell.label - overall * cell.trips) / (cell.trips + _SMOOTHING)
+    return {feature: by_index(effects) for feature, effects in paces.items()}
+
+
+def _least_squares(examples: DataFrame, inputs: Sequence[str]) -> tuple[float, dict[str, float]]:
+    """The intercept and weights of ``inputs`` for ``label``. Spark sums the products; only those sums are solved."""
+    terms = ["1D", *inputs, "label"]
+    sums = examples.selectExpr(*(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))).first()
+    upper = np.zeros((len(terms), len(terms)))
+    upper[np.triu_indices(len(terms))] = list(sums)
+    moments = (upper + np.triu(upper, 1).T) / upper[0, 0]
+    penalty = np.diag([0] + [_RIDGE] * len(inputs))
+    intercept, *weights = np.linalg.solve(moments[:-1, :-1] + penalty, moments[:-1, -1]).tolist()
+    return intercept, dict(zip(inputs, weights, strict=True))

@@ -1,8 +1,6 @@
 """Which card trips will tip at least a fifth of the fare."""
 
-from __future__ import annotations
-
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.measures import trips
 from flagfall.functions.times import hour_sql
-from flagfall.models.features import category, with_features
+from flagfall.models.additive import AdditiveModel, as_examples, by_index, category
 from flagfall.reports.revenue import card_trips
 from flagfall.session import cached
 from flagfall.sources.scratch import materialize_measured
@@ -35,31 +33,37 @@ def labelled(facts: DataFrame) -> DataFrame:
     return rides.withColumn("is_generous", F.expr("5 * tip_amount >= fare_amount"))
 
 
-def fit(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to :func:`labelled` trips; ``None`` unless both outcomes occur.
+def fit(examples: DataFrame) -> AdditiveModel:
+    """Fit the log odds of :func:`labelled` trips by logistic regression; they are even unless both outcomes occur.
 
     One pass counts the trips per cell and outcome. The solver's few Newton steps run over those weighted cells,
     which gives the same fit as running over the trips.
     """
-    counts = with_features(examples, _FEATURES).groupBy(*_FEATURES, F.expr("double(is_generous) AS label")).agg(trips())
+    counts = as_examples(examples, _FEATURES, label="is_generous").groupBy(*_FEATURES, "label").agg(trips())
     cells, seen = materialize_measured(counts, trips=F.sum("trips"), generous=F.expr("sum(trips * label)"))
     if not 0 < seen["generous"] < seen["trips"]:
-        return None
+        return AdditiveModel()
     indexed, encoded = ([f"{name}_{form}" for name in _FEATURES] for form in ("index", "flags"))
     stages = [
-        # A Newton step is cubic in the number of flags, so only the categories that occur get one.
+        # A Newton step is cubic in the number of flags, so only the categories that occur get one. The index that is
+        # kept for unseen categories comes last, and is the one that the encoder drops.
         StringIndexer(inputCols=list(_FEATURES), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
         VectorAssembler(inputCols=encoded, outputCol="features"),
     ]
     encoder = Pipeline(stages=stages).fit(cells)
     solver = GeneralizedLinearRegression(family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / seen["trips"])
     with cached(encoder.transform(cells).select("features", "label", "trips")) as points:
-        return PipelineModel([*encoder.stages, solver.fit(points)])
+        fitted = solver.fit(points)
+
+    effects = {sql: {} for sql in _FEATURES.values()}
+    seen_categories = zip(effects, encoder.stages[0].labelsArray, strict=True)
+    flags = [(sql, int(label)) for sql, labels in seen_categories for label in labels]
+    for (sql, index), coefficient in zip(flags, fitted.coefficients, strict=True):
+        effects[sql][index] = coefficient
+    return AdditiveModel(fitted.intercept, {sql: by_index(found) for sql, found in effects.items()})
 
 
-def predict(model: PipelineModel | None, facts: DataFrame) -> DataFrame:
-    """Add the ``probability`` of a generous tip. An unseen category contributes nothing; no model gives even odds."""
-    if model is None:
-        return facts.withColumn("probability", F.lit(0.5))
-    return model.transform(with_features(facts, _FEATURES)).selectExpr(*facts.columns, "prediction AS probability")
+def predict(model: AdditiveModel, facts: DataFrame) -> DataFrame:
+    """Add the ``probability`` of a generous tip. An unseen category contributes nothing."""
+    return facts.withColumn("probability", 1 / (1 + F.exp(-model.score())))

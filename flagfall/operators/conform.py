@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from pyspark.sql.types import NullType, StructField, StructType
 
 from flagfall.functions.casts import convert
 from flagfall.functions.times import within_month
+from flagfall.operators.rowsets import union_all
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import FILE_COLUMNS, Delivery
 
@@ -94,10 +94,3 @@ def stamp(conformed: DataFrame, run_time: datetime | None = None) -> DataFrame:
             "ingestion_month": F.col("file_month"),
         }
     ).drop(*FILE_COLUMNS)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    frames = list(frames)
-    if not frames:
-        raise ValueError("there are no files to read")
-    return reduce(DataFrame.unionByName, frames)

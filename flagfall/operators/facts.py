@@ -10,6 +10,9 @@ from flagfall.functions.money import is_positive_money, money_sql
 from flagfall.functions.times import date_id_sql, date_sql, seconds_sql
 from flagfall.schemas import AMOUNTS, DROPOFF, FACT_VALUES, PICKUP
 
+# The bronze columns that decide whether a row becomes a fact.
+VALIDATED_COLUMNS = (PICKUP, DROPOFF, "trip_distance", "total_amount")
+
 
 def _requirements() -> dict[str, Column]:
     """What a bronze row needs to become a fact, under the name of the fault, in reporting order.

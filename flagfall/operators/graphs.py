@@ -9,9 +9,11 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import materialize, materialize_measured
+from flagfall.sources.scratch import materialize_measured
 
-_STEPS_PER_JOB = 8
+# Ranks take dozens of steps to settle, and paths only as many as the longest has legs.
+_RANK_STEPS_PER_JOB = 8
+_PATH_STEPS_PER_JOB = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -71,13 +73,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     mass = {"total": size["nodes"], "stuck": size["dead_ends"]}
     while True:
         jump = ((1 - damping) * mass["total"] + damping * mass["stuck"]) / size["nodes"]
-        for _ in range(_STEPS_PER_JOB):
-            arriving = moves.join(scores.select("node", "score"), "node").groupBy(F.col("dst").alias("node"))
-            scores = arriving.agg(
-                F.expr(f"{jump!r}D + {damping!r}D * sum(share * score) AS score"),
-                F.expr("max(if(node = dst, score, NULL)) AS previous"),
-                F.expr("bool_or(is_dead_end) AS is_stuck"),
-            )
+        arrivals = [
+            F.expr(f"{jump!r}D + {damping!r}D * sum(share * score) AS score"),
+            F.expr("max(if(node = dst, score, NULL)) AS previous"),
+            F.expr("bool_or(is_dead_end) AS is_stuck"),
+        ]
+        for _ in range(_RANK_STEPS_PER_JOB):
+            # Scores come out partitioned as the next join needs them, so a step is one shuffle and no broadcast.
+            moved = moves.join(scores.selectExpr("node", "score").hint("shuffle_hash"), "node")
+            scores = moved.groupBy(F.expr("dst AS node")).agg(*arrivals)
         scores, mass = materialize_measured(
             scores,
             total=F.sum("score"),
@@ -105,7 +109,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while True:
         paths = paths.repartition(tasks, "src")
-        for _ in range(_STEPS_PER_JOB):
+        for _ in range(_PATH_STEPS_PER_JOB):
             # Each path stays as it is (no via) and, if it has just improved, also goes on from its end.
             choices = paths.withColumn("via", F.expr("explode(if(improved, array(NULL, dst), array(NULL)))"))
             offers = choices.join(hops, "via", "left").filter("via IS NULL OR next != src")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from flagfall.functions.digests import row_digest
 from flagfall.functions.measures import rows
 from flagfall.operators.ranking import expand_copies
-from flagfall.schemas import FACT, FACT_VALUES
+from flagfall.schemas import FACT_VALUES
 
 
 def with_stable_ids(facts: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def with_stable_ids(facts: DataFrame) -> DataFrame:
     Equal facts can't be told apart, so there is nothing to rank: they are counted, and the count is expanded.
     """
     tally = facts.groupBy(*FACT_VALUES).agg(rows("copies"))
-    digested = tally.withColumn("digest", row_digest(FACT[name] for name in FACT_VALUES))
+    digested = tally.withColumn("digest", row_digest(FACT_VALUES))
     return expand_copies(digested, "copies").selectExpr(
         "concat(digest, '-', copy_number) AS trip_id", *FACT_VALUES, "int(copy_number) AS copy_number"
     )

@@ -1,47 +1,86 @@
 """Turning a republished set of facts into inserts, updates and deletes, although trips have no key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.operators.ranking import expand_copies, number_rows
-from flagfall.operators.rowsets import count_both_sides, join_alike
+from flagfall.functions.digests import checksum, row_hash
+from flagfall.functions.measures import rows
+from flagfall.operators.ranking import number_rows
 from flagfall.schemas import FACT, FACT_VALUES, TRIP_IDENTITY
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import materialize, materialize_measured
+
+# The most facts of one trip that are paired in a single task.
+MAX_FACTS_PER_TASK = 100_000
 
 _SAME_TRIP = ["ingestion_month", *TRIP_IDENTITY]
 
+# Adds ``position``, counted from 1 within each group of the given keys.
+Numbering = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """What turns the stored facts ``old`` into the unkeyed facts ``new``: fact rows with an ``action``.
 
     Facts equal in all values pair off first and need no change. Of the rest, those of the same trip pair off as
-    ``updated`` (old id, new values); what remains is ``inserted`` under a new id, or ``deleted``.
+    ``updated`` (old id, new values); what remains is ``inserted`` under a new id, or ``deleted``. The result is
+    stored in scratch space, so those new ids are drawn only once.
 
-    Only the first comparison sees every fact. The pairing works on the values whose copies differ.
+    Most trips are republished as they were, so only checksums are shuffled to find the others. The facts of such a
+    trip are then paired in one task, unless there are too many; then they are numbered across the cluster.
     """
-    differing = materialize(count_both_sides(old, new, FACT_VALUES).filter("old_copies != new_copies"))
-    shrinking = join_alike(old, differing.filter("old_copies > new_copies"), FACT_VALUES)
-    leaving = number_rows(materialize(shrinking), FACT_VALUES, "trip_id").filter("position > new_copies")
-    growing = differing.selectExpr(*FACT_VALUES, "new_copies - old_copies AS surplus")
-    arriving = expand_copies(growing, "surplus").withColumn("trip_id", F.expr("uuid()"))
-
-    # Written out so that the new ids are drawn once, however often a task is retried.
-    unpaired = materialize(
-        leaving.selectExpr(*FACT.names, "false AS is_new").union(arriving.selectExpr(*FACT.names, "true"))
-    )
-    numbered = number_rows(unpaired, [*_SAME_TRIP, "is_new"], "trip_id")
-    fact = f"struct({', '.join(FACT.names)})"
-    pairs = numbered.groupBy(*_SAME_TRIP, "position").agg(
-        F.expr(f"first(if(is_new, NULL, {fact}), true) AS old"), F.expr(f"first(if(is_new, {fact}, NULL), true) AS new")
-    )
-    return pairs.selectExpr(
-        "coalesce(old.trip_id, new.trip_id) AS trip_id",
-        *(f"if(new IS NULL, old.{name}, new.{name}) AS {name}" for name in FACT_VALUES),
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS action",
-    )
+    both = old.selectExpr(*FACT.names, "false AS is_new").union(new.selectExpr("string(NULL)", *FACT_VALUES, "true"))
+    facts = both.withColumn("trip", row_hash(_SAME_TRIP))
+    changed, found = materialize_measured(_changed_trips(facts), most_facts=F.max("facts"))
+    if found["most_facts"] <= MAX_FACTS_PER_TASK:
+        return materialize(_pair_ordinary_trips(facts, changed))
+
+    crowded = materialize(changed.filter(f"facts > {MAX_FACTS_PER_TASK}"))
+    ordinary = _pair_ordinary_trips(facts.join(crowded, "trip", "left_anti"), changed)
+    return materialize(ordinary.union(_pair_off(facts.join(crowded, "trip", "left_semi"), _number_across_tasks)))
 
 
 def apply_changes(old: DataFrame, changes: DataFrame) -> DataFrame:
     """The stored facts after :func:`fact_changes`."""
     untouched = old.join(changes.select("trip_id"), "trip_id", "left_anti")
     return untouched.unionByName(changes.filter("action != 'deleted'").drop("action"))
+
+
+def _changed_trips(facts: DataFrame) -> DataFrame:
+    """Each ``trip`` whose new facts don't cancel its old ones in a checksum, with its number of ``facts``."""
+    signed = facts.select("trip", row_hash(FACT_VALUES).alias("content"), F.expr("if(is_new, 1, -1) AS sign"))
+    trips = signed.groupBy("trip").agg(rows("facts"), checksum("content", weight="sign").alias("balance"))
+    return trips.filter("array_min(balance) != 0 OR array_max(balance) != 0").drop("balance")
+
+
+def _pair_ordinary_trips(facts: DataFrame, changed: DataFrame) -> DataFrame:
+    """Every window of the pairing lies within a trip, so this one shuffle serves them all."""
+    return _pair_off(facts.join(changed, "trip", "left_semi").repartition("trip"), _number_in_task)
+
+
+def _pair_off(facts: DataFrame, number: Numbering) -> DataFrame:
+    unequal = _with_partners(facts, FACT_VALUES, number).filter("NOT is_paired").select(facts.columns)
+    paired = _with_partners(unequal, _SAME_TRIP, number)
+    return paired.filter("is_new OR NOT is_paired").selectExpr(
+        "coalesce(old_id, uuid()) AS trip_id",
+        *FACT_VALUES,
+        "CASE WHEN is_paired THEN 'updated' WHEN is_new THEN 'inserted' ELSE 'deleted' END AS action",
+    )
+
+
+def _with_partners(facts: DataFrame, alike_in: Sequence[str], number: Numbering) -> DataFrame:
+    """Pair the nth old fact of each group with its nth new one, and add ``is_paired`` and the pair's ``old_id``."""
+    pair = Window.partitionBy("trip", *alike_in, "position")
+    old_id = F.max(F.expr("if(is_new, NULL, trip_id)")).over(pair)
+    numbered = number(facts, ["trip", *alike_in, "is_new"])
+    return numbered.withColumns({"is_paired": F.count("is_new").over(pair) == 2, "old_id": old_id})
+
+
+def _number_in_task(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return facts.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy("trip_id")))
+
+
+def _number_across_tasks(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # New facts get provisional ids to be ordered by. Storing them keeps that order fixed when a task is retried.
+    return number_rows(materialize(facts.withColumn("trip_id", F.expr("coalesce(trip_id, uuid())"))), keys, "trip_id")

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
-from flagfall.operators.rowsets import join_alike
 
 VALUES_PER_BLOCK = 65_536
 _SALTS = 4_096

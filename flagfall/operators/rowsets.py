@@ -1,11 +1,20 @@
-"""Comparing rows that have no key. Here nulls match, NaNs match, and 0 equals -0."""
+"""Combining and comparing rows that have no key. Here nulls match, NaNs match, and 0 equals -0."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, by column name. Uniting them in halves keeps planning fast for hundreds of files."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("there are no files or tables to read")
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:])) if middle else frames[0]
+
+
 def join_alike(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equal columns, in which null is a value like any other."""
     other = {name: f"_other_{name}" for name in on}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
 from flagfall.functions.money import money_sql, sum_money
-from flagfall.jobs import repairs
+from flagfall.jobs import repairs, upkeep
 from flagfall.jobs.bronze import describe_months, ingest
 from flagfall.months import month_span
 from flagfall.operators.requests import month_coverage, resolve_requests
@@ -92,7 +92,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Table(spark, sandbox.root / "lake", BRONZE, by_year_and_month(month_of_time(PICKUP)))
     writers = max(2 * DEFAULT_FILES_PER_MONTH, spark.sparkContext.defaultParallelism)
     lake.append(sandbox.data.bronze().repartition(writers))
-    repairs.compact(lake, max_files=DEFAULT_FILES_PER_MONTH)
+    upkeep.compact(lake, max_files=DEFAULT_FILES_PER_MONTH)
     files = lake.scan().selectExpr("int(year) AS year", "int(month) AS month", "total_amount", "_metadata.file_name")
     return files.groupBy("year", "month").agg(
         rows("row_count"), _amount("total_amount").alias("amount"), F.expr("int(count(DISTINCT file_name)) file_count")

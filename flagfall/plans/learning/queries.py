@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.functions.measures import is_plausible_ride
 from flagfall.models import anomalies, clusters, duration, forecast, tariff, tipping
 from flagfall.plans.snapshot import Snapshot
 from flagfall.schemas import ROUTE
@@ -15,7 +14,7 @@ def fare_tariff_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausible rides from 2025 on, with durations predicted from earlier ones."""
-    past, later = _split_at_new_year(Snapshot(spark, data_dir).facts().filter(is_plausible_ride()))
+    past, later = _split_at_new_year(duration.labelled(Snapshot(spark, data_dir).facts()))
     shown = later.select("pickup_timestamp", *ROUTE, "trip_distance", "trip_duration_minutes")
     return duration.predict(duration.fit(past), shown)
 
@@ -34,13 +33,12 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones in four clusters by their daily rhythm."""
-    return clusters.cluster_zones(clusters.hourly_profiles(Snapshot(spark, data_dir).facts()))
+    return clusters.zones_by_rhythm(Snapshot(spark, data_dir).facts())
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact with a score for how unlike its peers it is, and the signal that stands out most."""
-    facts = Snapshot(spark, data_dir).facts()
-    return anomalies.score(facts, anomalies.learn_norms(facts)).select(
+    return anomalies.score_among_peers(Snapshot(spark, data_dir).facts()).select(
         "pickup_timestamp",
         "vendor_id",
         *ROUTE,

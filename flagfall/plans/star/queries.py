@@ -21,9 +21,9 @@ from flagfall.jobs.runs import log_run, run_months, scheduled_run
 from flagfall.jobs.summary import refresh_summary, summary_table
 from flagfall.months import month_span
 from flagfall.operators import dimensions
-from flagfall.operators.conform import union_all
 from flagfall.operators.facts import to_facts
 from flagfall.operators.keys import with_stable_ids
+from flagfall.operators.rowsets import union_all
 from flagfall.operators.star import labelled_trips
 from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
@@ -56,7 +56,7 @@ def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all valid bronze rows as the fact table, and return it."""
     sandbox = Sandbox(spark, data_dir)
-    sandbox.gold.fact_trips.overwrite(sandbox.data.facts())
+    sandbox.gold.fact_trips.unshuffled().overwrite(sandbox.data.facts())
     return sandbox.gold.fact_trips.read()
 
 
@@ -138,7 +138,7 @@ def fact_merge_republished(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the current files into the stored facts, and count per month what that did and what it left."""
     sandbox = Sandbox(spark, data_dir)
     table, republished = sandbox.gold.fact_trips, sandbox.data.republished()
-    table.append(sandbox.data.facts())
+    table.unshuffled().append(sandbox.data.facts())
     actions = merge_facts(to_facts(republished.rows), table, republished.months)
     return sandbox.with_fact_totals(actions)
 
@@ -147,7 +147,7 @@ def fact_clustered_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the stored facts, the routes out of the busiest zone in the last quarter of 2024, by vendor."""
     sandbox = Sandbox(spark, data_dir)
     table = sandbox.gold.fact_trips
-    table.append(sandbox.data.facts())
+    table.unshuffled().append(sandbox.data.facts())
     zones = table.read().groupBy("pickup_location_id").count().dropna()
     busiest = [zone for zone, _ in zones.orderBy(F.desc("count"), "pickup_location_id").take(1)]
     # As a literal the zone reaches the Parquet reader, which skips the other zones' row groups and pages.

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.times import date_of
+from flagfall.operators.facts import VALIDATED_COLUMNS
 from flagfall.plans.sandbox import Sandbox
-from flagfall.schemas import DROPOFF
+from flagfall.schemas import BRONZE, DROPOFF, TRIP
 from flagfall.sources.deliveries import Landing
 from flagfall.sources.storage import Location
 from flagfall.streaming import aggregates, loads, spells
@@ -21,6 +22,8 @@ from flagfall.streaming.batches import read_bronze
 
 _BRONZE_WAVES = 3
 _FILE_WAVES = 2
+_ZONE_COLUMNS = (*VALIDATED_COLUMNS, "PULocationID")
+_VENDOR_COLUMNS = (*VALIDATED_COLUMNS, "VendorID")
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def stream_trip_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a table that holds each different trip once, and return that table."""
     sandbox = Sandbox(spark, data_dir)
     unique = loads.unique_trips_table(spark, sandbox.root / "unique_trips")
-    _replay_bronze(sandbox, loads.keep_unique_trips, unique)
+    _replay_bronze(sandbox, loads.keep_unique_trips, unique, columns=TRIP.names)
     return unique.read()
 
 
@@ -53,14 +56,15 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into hourly totals per zone, and return them."""
     sandbox = Sandbox(spark, data_dir)
     demand = aggregates.hourly_demand_table(spark, sandbox.root / "hourly_demand")
-    _replay_bronze(sandbox, aggregates.track_hourly_demand, demand)
+    _replay_bronze(sandbox, aggregates.track_hourly_demand, demand, columns=_ZONE_COLUMNS)
     return demand.read()
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into reject rates and alerts per vendor and sliding week, and return them."""
     sandbox = Sandbox(spark, data_dir)
-    _replay_bronze(sandbox, aggregates.track_reject_rates, sandbox.data.thresholds(), sandbox.quality)
+    thresholds = sandbox.data.thresholds()
+    _replay_bronze(sandbox, aggregates.track_reject_rates, thresholds, sandbox.quality, columns=_VENDOR_COLUMNS)
     return sandbox.quality.reject_windows.read()
 
 
@@ -68,15 +72,20 @@ def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into spells of pickups per zone, and return those of at least two."""
     sandbox = Sandbox(spark, data_dir)
     table = spells.spells_table(spark, sandbox.root / "spells")
-    _replay_bronze(sandbox, spells.track_spells, table)
+    _replay_bronze(sandbox, spells.track_spells, table, columns=_ZONE_COLUMNS)
     return spells.busy_spells(table)
 
 
-def _replay_bronze(sandbox: Sandbox, job: Callable[..., StreamingQuery], *arguments: object) -> None:
-    """Run ``job(stream, *arguments, checkpoint)`` over all bronze rows, with the days of each load dealt to waves."""
+def _replay_bronze(
+    sandbox: Sandbox, job: Callable[..., StreamingQuery], *arguments: object, columns: Sequence[str] = BRONZE.names
+) -> None:
+    """Run ``job(stream, *arguments, checkpoint)`` over all bronze rows, with the days of each load dealt to waves.
+
+    Only the ``columns`` that the job reads are copied into the waves.
+    """
     waiting, inbox, checkpoint = (sandbox.root / name for name in ("waiting", "inbox", "checkpoint"))
     wave = F.pmod(F.xxhash64("ingestion_timestamp", date_of(DROPOFF)), F.lit(_BRONZE_WAVES))
-    sandbox.data.bronze().withColumn("wave", wave).write.partitionBy("wave").parquet(str(waiting))
+    sandbox.data.bronze().select(*columns, wave.alias("wave")).write.partitionBy("wave").parquet(str(waiting))
     waves = [[folder] for folder in waiting.children()]
     _deliver(waves, waiting, inbox, lambda: job(read_bronze(sandbox.spark, inbox), *arguments, checkpoint))
 

@@ -8,11 +8,10 @@ from flagfall.functions.digests import checksum, row_hash
 from flagfall.functions.measures import revenue, rows, trips, unexplained_amount
 from flagfall.functions.money import or_zero, sum_money
 from flagfall.functions.times import month_label, month_start
-from flagfall.operators.conform import union_all
 from flagfall.operators.dimensions import built_in_codes
 from flagfall.operators.facts import faults, is_rejected
 from flagfall.operators.ranking import exact_percentiles, linear_blocks
-from flagfall.operators.rowsets import join_alike
+from flagfall.operators.rowsets import join_alike, union_all
 from flagfall.schemas import FACT_VALUES, ROUTE
 from flagfall.sources.scratch import materialize
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from flagfall.functions.casts import quoted, same_type
 from flagfall.functions.measures import rows
 from flagfall.functions.times import month_label, month_number, month_start
-from flagfall.operators.conform import in_own_month, match_columns, strays, union_all
+from flagfall.operators.conform import in_own_month, match_columns, strays
 from flagfall.operators.facts import is_fact
+from flagfall.operators.rowsets import union_all
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import Delivery
 

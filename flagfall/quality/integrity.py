@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.codes import CODE_SETS
 from flagfall.functions.measures import rows
-from flagfall.operators.conform import union_all
+from flagfall.operators.rowsets import union_all
 
 # Each foreign key of the fact table, and the dimension whose first column it refers to.
 FOREIGN_KEYS = {codes.key: codes.table for codes in CODE_SETS} | {

@@ -1,8 +1,11 @@
 """Trips that appear more than once: repeated, sent again, refunded or republished."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagfall.functions.digests import fingerprint
 from flagfall.functions.measures import rows
 from flagfall.functions.money import or_zero
 from flagfall.operators.facts import in_fact_form, is_fact
@@ -16,10 +19,13 @@ _COLUMNS_PER_STRIP = 256
 
 
 def duplicate_counts(bronze: DataFrame) -> DataFrame:
-    """Per month: how many rows repeat a trip within one load, and how many repeats come from loading again."""
-    trip = ["ingestion_month", *TRIP.names]
-    per_load = bronze.groupBy(*trip, "ingestion_timestamp").count()
-    per_trip = per_load.groupBy(*trip).agg(F.sum("count").alias("copies"), rows("loads"))
+    """Per month: how many rows repeat a trip within one load, and how many repeats come from loading again.
+
+    Trips are shuffled as fingerprints, not as their 19 columns, and copies are merged before they leave their task.
+    """
+    marked = bronze.select("ingestion_timestamp", "ingestion_month", *fingerprint(TRIP.names))
+    per_load = marked.groupBy(marked.columns).count()
+    per_trip = per_load.groupBy(marked.columns[1:]).agg(F.sum("count").alias("copies"), rows("loads"))
     return per_trip.groupBy("ingestion_month").agg(
         F.sum("copies").alias("row_count"),
         rows("distinct_trips"),
@@ -63,17 +69,9 @@ def resent_groups(facts: DataFrame, drift: int = 15) -> DataFrame:
     each cell is compared with four others at most, and the groups are the connected components of the cells.
     """
     width = drift + 1
-    pickup, dropoff = "unix_seconds(pickup_timestamp)", "unix_seconds(dropoff_timestamp)"
-    cells = facts.groupBy(
-        *_SAME_RIDE, F.expr(f"floor({pickup} / {width}) AS x"), F.expr(f"floor({dropoff} / {width}) AS y")
-    ).agg(
-        rows("copies"),
-        F.min("pickup_timestamp").alias("first_pickup"),
-        F.max("pickup_timestamp").alias("last_pickup"),
-        # A cell has room for width * width different points, however many facts it holds.
-        F.expr(f"collect_set(int(pmod({pickup}, {width}) * {width} + pmod({dropoff}, {width}))) AS points"),
-    )
-    cells = materialize(_without_loners(cells).withColumn("node", F.monotonically_increasing_id()))
+    occupied = f"filter(sequence(0, {width * width - 1}), point -> bit_get(bitmap[int(point / 64)], point % 64) = 1)"
+    candidates = _without_loners(_grid_cells(facts, width))
+    cells = materialize(candidates.withColumns({"points": F.expr(occupied), "node": F.monotonically_increasing_id()}))
     groups = cells.join(connected_components(_cell_links(cells, width)), "node", "left")
     totals = groups.groupBy(*_SAME_RIDE, F.coalesce("component", "node").alias("component")).agg(
         F.min("first_pickup").alias("first_pickup"),
@@ -84,6 +82,28 @@ def resent_groups(facts: DataFrame, drift: int = 15) -> DataFrame:
     return totals.filter("copies > 1").withColumn("excess_revenue", excess).drop("component")
 
 
+def _grid_cells(facts: DataFrame, width: int) -> DataFrame:
+    """A row per ride and cell ``x``, ``y``, with a ``bitmap`` of its points, however many facts lie on them."""
+    pickup, dropoff = "unix_seconds(pickup_timestamp)", "unix_seconds(dropoff_timestamp)"
+    placed = facts.selectExpr(
+        *_SAME_RIDE,
+        "pickup_timestamp",
+        f"floor({pickup} / {width}) AS x",
+        f"floor({dropoff} / {width}) AS y",
+        f"int(pmod({pickup}, {width}) * {width} + pmod({dropoff}, {width})) AS point",
+    )
+    words = [
+        F.expr(f"bit_or(if(point div 64 = {word}, shiftleft(1L, point % 64), 0L))")
+        for word in range(math.ceil(width * width / 64))
+    ]
+    return placed.groupBy(*_SAME_RIDE, "x", "y").agg(
+        rows("copies"),
+        F.min("pickup_timestamp").alias("first_pickup"),
+        F.max("pickup_timestamp").alias("last_pickup"),
+        F.array(words).alias("bitmap"),
+    )
+
+
 def _without_loners(cells: DataFrame) -> DataFrame:
     """Drop the single facts with no other cell in reach along the pickup axis, which is nearly all of them.
 

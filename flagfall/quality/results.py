@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from flagfall.session import concurrently
 from flagfall.sources.layers import FactTable
 from flagfall.sources.layouts import by_month, month_of_time, named_month
 from flagfall.sources.scratch import materialize
-from flagfall.sources.storage import Location
+from flagfall.sources.storage import Location, PathLike
 from flagfall.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -62,16 +61,16 @@ UNUSABLE_MAPPINGS = schema(schemas.CODE_MAPPINGS, reason=STRING)
 class QualityResults:
     """The quality tables under ``root``. Recording a month again replaces its earlier results."""
 
-    def __init__(self, spark: SparkSession, root: Any):
+    def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
         root = Location(spark, root)
         loaded, begun = named_month("ingestion_month"), month_of_time("window_start")
-        self.row_counts = Table(spark, root / "row_counts", ROW_COUNTS, by_month(loaded))
+        self.row_counts = Table(spark, root / "row_counts", ROW_COUNTS, by_month(loaded, gather_into=0))
         self.column_rates = Table(spark, root / "column_rates", COLUMN_RATES, by_month(loaded, ["column_name"]))
         self.breaches = Table(spark, root / "breaches", BREACHES, by_month(loaded, ["rule_id"]))
         self.reject_windows = Table(spark, root / "reject_windows", REJECT_WINDOWS, by_month(begun, ["vendor_id"]))
-        self.rejects = Table(spark, root / "rejects", REJECTS, by_month(loaded, ["reasons"]))
-        self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", ["reason"]))
+        self.rejects = Table(spark, root / "rejects", REJECTS, by_month(loaded, gather_into=0))
+        self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", gather_into=0))
         self.held_facts = FactTable(spark, root / "held_facts")
         self.run_log = Table(spark, root / "run_log", RUN_LOG)
         self.unknown_rules = Table(spark, root / "unknown_rules", schemas.QUALITY_THRESHOLDS)

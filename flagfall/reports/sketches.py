@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from flagfall.functions.times import month_label, month_sql, month_start
 from flagfall.reports.routes import routed
 from flagfall.schemas import BIGINT, DATE, ROUTE, TRIP_IDENTITY, schema
 from flagfall.sources.layouts import by_month
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 
 MEASURES = ("total_amount", "trip_distance", "trip_duration_minutes")
@@ -58,9 +58,9 @@ def monthly_quantiles(facts: DataFrame, percents: tuple[int, ...] = (25, 50, 75,
     return restored.selectExpr("period", "measure", "key AS percent", "trips", "value AS estimate")
 
 
-def sketch_table(spark: SparkSession, path: Any) -> Table:
+def sketch_table(spark: SparkSession, path: PathLike) -> Table:
     """The table that keeps :func:`distinct_sketches`, so that a reloaded month only replaces its own row."""
-    return Table(spark, path, DISTINCT_SKETCHES, by_month(month_sql("month")))
+    return Table(spark, path, DISTINCT_SKETCHES, by_month(month_sql("month"), gather_into=0))
 
 
 def distinct_sketches(facts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import Any, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from flagfall.functions.casts import full_match
 from flagfall.months import MONTH_PATTERN
 from flagfall.session import concurrently, configure
-from flagfall.sources.storage import Location
+from flagfall.sources.storage import Location, PathLike
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def month_of_file(name: str) -> str | None:
 class Files:
     """A given list of monthly files. A large month may be a folder of parts under the file's name."""
 
-    def __init__(self, spark: SparkSession, paths: Iterable[Any]):
+    def __init__(self, spark: SparkSession, paths: Iterable[PathLike]):
         self.spark = configure(spark)
         self.files = [Location(spark, path) for path in paths]
 
@@ -91,7 +91,7 @@ class Files:
 class Landing:
     """A folder where monthly files arrive, directly or in one subfolder per feed. Files are read in place."""
 
-    def __init__(self, spark: SparkSession, path: Any):
+    def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.location = Location(spark, path)
 
@@ -106,7 +106,7 @@ class Landing:
 class Archive:
     """Published files kept as tables: one per layout, with each row's file in the column ``file_name``."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[str, Any]):
+    def __init__(self, spark: SparkSession, tables: Mapping[str, PathLike]):
         self.spark = configure(spark)
         self.tables = {name: Location(spark, path) for name, path in tables.items()}
 

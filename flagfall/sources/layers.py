@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from flagfall import schemas
 from flagfall.codes import CODE_SETS
 from flagfall.months import check_months
 from flagfall.sources.layouts import Layout, by_year_and_month, month_of_time, named_month
-from flagfall.sources.storage import Location
+from flagfall.sources.storage import Location, PathLike
 from flagfall.sources.tables import Table
 
 
@@ -23,7 +22,7 @@ class Bronze(Table):
     One copy serves both as a lake of self-contained Parquet files and as a table partitioned by month.
     """
 
-    def __init__(self, spark: SparkSession, path: Any):
+    def __init__(self, spark: SparkSession, path: PathLike):
         editions = (Location(spark, path) / "_schema").children()
         schema = StructType.fromJson(editions[-1].read_json()) if editions else schemas.BRONZE
         super().__init__(spark, path, schema, by_year_and_month(named_month("ingestion_month")))
@@ -47,28 +46,32 @@ class Bronze(Table):
 class FactTable(Table):
     """Facts by pickup month, which queries filter on, and within it by ingestion month, which loads replace.
 
-    The two are nearly always the same month, so the second level adds no files.
+    The two are nearly always the same month, so the second level adds no files. Every file is sorted by route and
+    vendor, so a lookup skips the other routes' pages; :func:`~flagfall.jobs.upkeep.recluster` lets it skip whole
+    files as well. Loads from bronze write :meth:`unshuffled`.
     """
 
-    def __init__(self, spark: SparkSession, path: Any):
+    def __init__(self, spark: SparkSession, path: PathLike):
         layout = Layout(
             folders={"pickup_month": month_of_time("pickup_timestamp"), "load_month": named_month("ingestion_month")},
             month=["load_month"],
             cluster_by=["pickup_location_id", "dropoff_location_id", "vendor_id"],
-            holds_trips=True,
+            gather_into=1,
             defaults={"trip_id": "uuid()"},
         )
         super().__init__(spark, path, schemas.FACT, layout)
 
     def picked_up_in(self, months: Sequence[str]) -> DataFrame:
         """The facts that start in the given months, whichever load brought them."""
-        return self.scan().filter(F.col("pickup_month").isin(check_months(months))).drop(*self.layout.folders)
+        months = check_months(months)
+        folders = [folder.location for folder in self.month_folders() if folder.values["pickup_month"] in months]
+        return self.scan(folders).filter(F.col("pickup_month").isin(months)).drop(*self.layout.folders)
 
 
 class Gold:
     """The star schema, a folder per table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: Any):
+    def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
         self.root = Location(spark, root)
         self.code_dims = {codes.name: Table(spark, self.root / codes.table, codes.schema) for codes in CODE_SETS}

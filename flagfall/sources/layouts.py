@@ -6,6 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from flagfall.functions.casts import full_match
 from flagfall.functions.times import date_sql, month_sql
 from flagfall.months import MONTH_PATTERN
@@ -22,17 +25,27 @@ class Layout:
         folders: partition columns, outermost first, each with the SQL that derives it from a row. They exist only
             in paths, so the columns they come from are stored exactly as written.
         month: the partition columns that, joined by ``-``, spell the month by which rows are read and replaced.
-        cluster_by: columns that rows are gathered and sorted by. Without any, a write needs no shuffle.
-        holds_trips: whether a month can be too large for one file. It is then cut up by the first clustering column.
-        defaults: SQL for columns that rows may come without. It runs after the shuffle, in the writing task.
+        cluster_by: columns that every file is sorted by, so that a filter on them skips row groups and pages.
+        gather_into: into how many shares per folder a write will :func:`gather` its rows, so that scattered rows
+            don't leave a small file per task and folder. With 0, each task writes the rows that it holds.
+        defaults: SQL for columns that rows may come without. It runs last, in the writing task.
     """
 
     folders: Mapping[str, str] = field(default_factory=dict)
     month: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
-    holds_trips: bool = False
+    gather_into: int = 0
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def month_sql(self) -> str:
+        """SQL for the month of a row that has its partition columns."""
+        return " || '-' || ".join(self.month)
+
+    def with_folders(self, rows: DataFrame) -> DataFrame:
+        """Add the partition columns."""
+        return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.folders.items()))
+
 
 def named_month(column: str) -> str:
     """SQL for the month in a text column. Nulls and other spellings give null, and so share one folder."""
@@ -44,9 +57,9 @@ def month_of_time(column: str) -> str:
     return month_sql(date_sql(column))
 
 
-def by_month(month: str, cluster_by: Sequence[str] = (), holds_trips: bool = False) -> Layout:
+def by_month(month: str, cluster_by: Sequence[str] = (), gather_into: int = 1) -> Layout:
     """Folders ``part_month=YYYY-MM``, where ``month`` is SQL for a row's month."""
-    return Layout({"part_month": month}, ["part_month"], cluster_by, holds_trips)
+    return Layout({"part_month": month}, ["part_month"], cluster_by, gather_into)
 
 
 def by_year_and_month(month: str) -> Layout:
@@ -55,6 +68,14 @@ def by_year_and_month(month: str) -> Layout:
     return Layout(folders, list(folders))
 
 
+def gather(rows: DataFrame, by: Sequence[str], shares: int = DEFAULT_FILES_PER_MONTH) -> DataFrame:
+    """Shuffle rows together into a few shares per value of ``by``. Spark splits a share too large for one task."""
+    if shares == 1:
+        return rows.hint("rebalance", *by)
+    dealt = rows.withColumn("_share", F.expr(f"spark_partition_id() % {shares}"))
+    return dealt.hint("rebalance", *by, "_share").drop("_share")
+
+
 def file_limit(size: int, max_files: int | None = None) -> int:
     """How many files ``size`` bytes of a month may be written as.
 

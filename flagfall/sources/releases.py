@@ -15,15 +15,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-from typing import Any
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.operators.rowsets import union_all
 from flagfall.sources.layers import Gold
-from flagfall.sources.storage import Location, OwnFolder
+from flagfall.sources.storage import Location, OwnFolder, PathLike
 
 
 class PublishConflict(RuntimeError):
@@ -55,7 +54,7 @@ class Load:
 class ReleasedGold:
     """The releases under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: Any):
+    def __init__(self, spark: SparkSession, root: PathLike):
         self.spark = spark
         self.root = Location(spark, root)
 
@@ -80,8 +79,8 @@ class ReleasedGold:
         facts = [stars[load].fact_trips.read(months) for load, months in months_by_load.items()]
         dates = [star.dim_date.read() for star in stars.values()]
         return stars[release.newest].read() | {
-            "dim_date": reduce(DataFrame.union, dates).distinct(),
-            "fact_trips": reduce(DataFrame.union, facts),
+            "dim_date": union_all(dates).distinct(),
+            "fact_trips": union_all(facts),
         }
 
     def begin(self, months: Sequence[str | None]) -> Load:
@@ -100,14 +99,26 @@ class ReleasedGold:
             contested = [month for month in load.months if current.holders.get(month) != load.base.holders.get(month)]
             if contested:
                 raise PublishConflict(f"{contested} changed after release {load.base.number}")
-            holders = current.holders | dict.fromkeys(load.months, load.name)
-            draft = OwnFolder(self.root / "drafts", "release")
-            (draft / "manifest.json").write_json({"holders": list(holders.items()), "newest": load.name})
-            # Only the first rename to a number becomes that release. A later one fails or lands inside it, where
-            # no reader looks. Either way the next pass of the loop finds out who won.
-            target = self._folder(current.number + 1)
-            if not draft.try_move(target) and not target.exists():
-                raise OSError(f"could not publish {target}")
+            # The next pass of the loop finds out whether this offer won.
+            self._offer(Release(current.number + 1, current.holders | dict.fromkeys(load.months, load.name), load.name))
+
+    def roll_back(self, number: int) -> Release:
+        """Publish the content of an earlier release again, under a new number."""
+        restored = replace(self.release(number), number=self.release().number + 1)
+        if restored.newest is None:
+            raise LookupError("release 0 has no tables to go back to")
+        self._offer(restored)
+        if self.release(restored.number) != restored:
+            raise PublishConflict(f"a load became release {restored.number} meanwhile")
+        return restored
+
+    def _offer(self, release: Release) -> None:
+        """Only the first rename to a number becomes that release. A later one fails or lands inside it, unseen."""
+        draft = OwnFolder(self.root / "drafts", "release")
+        (draft / "manifest.json").write_json({"holders": list(release.holders.items()), "newest": release.newest})
+        target = self._folder(release.number)
+        if not draft.try_move(target) and not target.exists():
+            raise OSError(f"could not publish {target}")
 
     def _folder(self, number: int) -> Location:
         return self.root / "releases" / f"{number:08d}"

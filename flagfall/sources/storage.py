@@ -1,21 +1,28 @@
 """Listing, moving and small text files on whatever file system Spark itself can reach.
 
-Rows never pass through here; they are read and written by Spark jobs.
+Rows never pass through here; they are read and written by Spark jobs. PySpark has no file API of its own, so this
+module, and no other, calls Hadoop's through the JVM gateway.
 """
 
 from __future__ import annotations
 
 import json
+import os
+from functools import lru_cache
 from typing import Any
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+# Spark passes over files and folders whose names start like this.
+_HIDDEN = ("_", ".")
+
 
 class Location:
     """A file or folder, named by any path or URI that Hadoop understands."""
 
-    def __init__(self, spark: SparkSession, path: Any):
+    def __init__(self, spark: SparkSession, path: PathLike):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -57,12 +64,14 @@ class Location:
         return system.getContentSummary(path).getLength()
 
     def children(self) -> list[Location]:
-        """The folder's entries in name order, without those that Spark hides (``_`` or ``.`` first)."""
+        """The folder's entries in name order, without hidden ones."""
         system, path = self._resolve()
-        if not system.exists(path):
-            return []
-        names = sorted(status.getPath().getName() for status in system.listStatus(path))
-        return [self / name for name in names if not name.startswith(("_", "."))]
+        return self._below(system.listStatus(path), depth=1) if system.exists(path) else []
+
+    def glob(self, pattern: str) -> list[Location]:
+        """What matches a pattern such as ``year=*/month=*`` below this folder, in name order, without hidden ones."""
+        system, path = (self / pattern)._resolve()
+        return self._below(system.globStatus(path), depth=pattern.count("/") + 1)
 
     def make_folder(self) -> None:
         system, path = self._resolve()
@@ -79,6 +88,13 @@ class Location:
         if not self.try_move(target):
             raise OSError(f"could not move {self} to {target}")
 
+    def move_files(self, target: Location, depth: int) -> None:
+        """Move the files ``depth`` folders down to the same place under ``target``. Safe to repeat after a stop."""
+        for file in self.glob("*/" * depth + "*"):
+            destination = target / file.path.removeprefix(f"{self}/")
+            if not destination.exists():
+                file.move(destination)
+
     def read_json(self) -> Any:
         system, path = self._resolve()
         stream = system.open(path)
@@ -99,8 +115,16 @@ class Location:
         draft.move(self)
 
     def _resolve(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        path_class, configuration = _hadoop(self.spark.sparkContext)
+        path = path_class(self.path)
+        return path.getFileSystem(configuration), path
+
+    def _below(self, statuses: Any, depth: int) -> list[Location]:
+        endings = sorted(status.getPath().toString().split("/")[-depth:] for status in statuses or ())
+        return [self / "/".join(names) for names in endings if not any(name.startswith(_HIDDEN) for name in names)]
+
+
+PathLike = str | os.PathLike[str] | Location
 
 
 class OwnFolder(Location):
@@ -117,3 +141,9 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         system, path = self._resolve()
         system.deleteOnExit(path)
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and configuration, looked up once because every lookup is a round trip to the JVM."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

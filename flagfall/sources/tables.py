@@ -7,32 +7,31 @@ time; for overlapping loads see :mod:`flagfall.sources.releases`.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from dataclasses import replace
 from enum import StrEnum
-from functools import partial
-from typing import Any, NamedTuple
+from functools import cached_property, partial
+from typing import NamedTuple, Self
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flagfall import schemas
 from flagfall.functions.casts import quoted
 from flagfall.session import concurrently, configure
-from flagfall.sources.layouts import Layout
-from flagfall.sources.storage import Location, OwnFolder
+from flagfall.sources.constraints import Constraints
+from flagfall.sources.journal import Journal
+from flagfall.sources.layouts import Layout, gather
+from flagfall.sources.storage import Location, PathLike
 
 # None stands for the folder of rows whose month is null or misspelled.
 Months = Collection[str | None]
-FileLimits = Mapping[str | None, int]
 Transform = Callable[[DataFrame], DataFrame]
 
-_REFUSAL = "null in required column"
-_BYTES_PER_BAND = 512 * 2**20
-_MOST_BANDS = 4096
+# How Spark spells a null partition value in a path.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class WriteMode(StrEnum):
@@ -43,61 +42,67 @@ class WriteMode(StrEnum):
     REPLACE_MONTHS = "replace_months"
 
 
-class RequiredValueMissing(ValueError):
-    """A write was refused because a required column held a null."""
-
-
 class MonthFolder(NamedTuple):
+    """An innermost folder of a table, with the values of its partition columns."""
+
     month: str | None
     location: Location
+    values: dict[str, str]
 
 
 class Table:
     """A table at ``path``. It reads as empty until it is first written."""
 
-    def __init__(self, spark: SparkSession, path: Any, schema: StructType, layout: Layout | None = None):
+    def __init__(self, spark: SparkSession, path: PathLike, schema: StructType, layout: Layout | None = None):
         self.spark = configure(spark)
         self.location = Location(spark, path)
         self.schema = schema
         self.layout = layout or Layout()
 
-    def scan(self) -> DataFrame:
-        """All rows with their partition columns, for filters that should skip whole folders."""
+    def read(self, months: Months | None = None) -> DataFrame:
+        """The rows of the given months, or all rows. No file of another month is opened, or even listed."""
+        if months is None:
+            return self.scan().drop(*self.layout.folders)
+        wanted = F.expr(f"coalesce({self.layout.month_sql}, '?')").isin([month or "?" for month in months])
+        return self.scan(self._folders_of(months)).filter(wanted).drop(*self.layout.folders)
+
+    def scan(self, folders: Sequence[Location] | None = None) -> DataFrame:
+        """The rows of the given innermost folders, or all rows, with their partition columns."""
         stored = schemas.schema(self.schema, **dict.fromkeys(self.layout.folders, schemas.STRING))
-        if not self.location.exists():
+        if folders is None:
+            folders = [self.location] if self.location.exists() else []
+        if not folders:
             return _no_rows(self.spark, stored)
-        return self.spark.read.schema(stored).parquet(str(self.location))
-
-    def read(self, months: Months | None = None) -> DataFrame:
-        """The rows of the given months, or all rows. No file of another month is opened."""
-        rows = self.scan()
-        if months is not None:
-            wanted = self._month().isin([month for month in months if month is not None])
-            rows = rows.filter(wanted | self._month().isNull() if None in months else wanted)
-        return rows.drop(*self.layout.folders)
+        return self.spark.read.schema(stored).option("basePath", str(self.location)).parquet(*map(str, folders))
 
     def month_folders(self) -> list[MonthFolder]:
-        """The innermost folders and the month that each belongs to."""
-        found: list[tuple[dict[str, str], Location]] = [({}, self.location)]
-        for column in self.layout.folders:
-            found = [
-                (values | {column: child.name.partition("=")[2]}, child)
-                for values, parent in found
-                for child in parent.children()
-                if child.name.startswith(f"{column}=")
-            ]
-        labelled = [("-".join(values[column] for column in self.layout.month), folder) for values, folder in found]
-        return [MonthFolder(None if "__HIVE_DEFAULT_PARTITION__" in month else month, at) for month, at in labelled]
+        """The innermost folders, in name order."""
+        self._check_partitioned()
+        found = []
+        for folder in self.location.glob("/".join(f"{column}=*" for column in self.layout.folders)):
+            values = dict(name.split("=", 1) for name in folder.path.split("/")[-len(self.layout.folders) :])
+            month = "-".join(values[column] for column in self.layout.month)
+            found.append(MonthFolder(None if _NULL_FOLDER in month else month, folder, values))
+        return found
 
     def month_sizes(self, rows: DataFrame) -> dict[str | None, int]:
         """How many of ``rows`` would be written to each month. The calendar bounds the number of months."""
         folders = [F.expr(f"{self.layout.folders[name]} AS {name}") for name in self.layout.month]
-        return dict(rows.groupBy(*folders).count().select(self._month(), "count").collect())
+        return dict(rows.groupBy(*folders).count().selectExpr(self.layout.month_sql, "count").collect())
 
     def months_of(self, rows: DataFrame) -> list[str | None]:
         """The months that ``rows`` would be written to."""
         return list(self.month_sizes(rows))
 
+    def unshuffled(self) -> Self:
+        """This table for rows that already lie by month, such as those straight from bronze.
+
+        Each task then writes the rows that it holds. That needs no shuffle, and no hot key can unbalance it.
+        """
+        table = copy(self)
+        table.layout = replace(self.layout, gather_into=0)
+        return table
+
     def write(self, rows: DataFrame, mode: WriteMode | str, months: Months = ()) -> None:
         """Write under ``mode``; ``months`` are those to replace under ``replace_months``."""
         match WriteMode(mode):
@@ -111,8 +116,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
         self.recover()
-        with self._refusing_nulls():
-            self._writer(rows).mode("append").save(str(self.location))
+        self._save(rows, self.location, "append")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -120,12 +124,10 @@ class Table:
             self.recover()
             self._swap_in(rows, {folder.month for folder in self.month_folders()})
             return
-        with self._refusing_nulls():
-            unproven = self._unproven(rows)
-            if unproven and self.location.exists():
-                # Spark empties an unpartitioned table before it writes, so a refusal has to come first.
-                self._checked(rows).select(*unproven).write.format("noop").mode("append").save()
-            self._writer(rows).mode("overwrite").save(str(self.location))
+        if self.location.exists():
+            # Spark empties an unpartitioned table before it writes, so a refusal has to come first.
+            self._constraints.verify(rows)
+        self._save(rows, self.location, "overwrite")
 
     def replace_months(self, rows: DataFrame, months: Months = ()) -> None:
         """Replace every folder that ``rows`` fall into, and empty the other folders of ``months``."""
@@ -139,71 +141,65 @@ class Table:
 
     def append_once(self, rows: DataFrame, token: str) -> None:
         """Append, unless a write with this ``token`` has been made, wholly or in part."""
-        self._journaled(lambda path: self._writer(rows).save(path), token, months=None)
+        self.recover()
+        self._journal.write(partial(self._save, rows, mode="error"), self._take_in, None, token)
 
     def rewrite(
-        self, months: Months, change: Transform, token: str | None = None, file_limits: FileLimits | None = None
+        self, months: Months, change: Transform, token: str | None = None, distribute: Transform | None = None
     ) -> None:
         """Replace ``months`` by ``change(their rows)`` so that no stop can lose any; with a ``token``, only once.
 
-        Rows that come from the table itself can't be computed again once a swap has begun, so they are first kept
-        in a journal beside the table. ``file_limits`` gives, for every month, the most files a folder of it may get.
+        Rows that come from the table itself can't be computed again once a swap has begun, so they go through the
+        :mod:`~flagfall.sources.journal`. ``distribute`` gets them with their partition columns, and decides in place
+        of the layout which task writes which.
         """
 
         def stage(path: str) -> None:
-            self._checked(change(self.read(months))).write.parquet(path)
+            with self._constraints.enforcing():
+                self._constraints.guard(change(self.read(months))).write.parquet(path)
 
+        self.recover()
         if months:
-            self._journaled(stage, token, list(months), file_limits)
+            self._journal.write(stage, partial(self._take_in, distribute=distribute), list(months), token)
 
     def recover(self) -> None:
         """Finish a journaled write that stopped halfway. Every write does this first."""
-        for entry in (self._journal() / "entries").children():
-            if (entry / "intent.json").exists():
-                self._apply(entry)
+        self._journal.recover(self._take_in)
 
-    def _journal(self) -> Location:
-        return self.location.parent / f"_{self.location.name}.journal"
+    @property
+    def _constraints(self) -> Constraints:
+        return Constraints(str(self.location), self.schema, self.layout.defaults)
 
-    def _journaled(
-        self, stage: Callable[[str], None], token: str | None, months: Months | None, limits: FileLimits | None = None
-    ) -> None:
-        self.recover()
-        if token and (self._journal() / "done" / token).exists():
-            return
-        entry = OwnFolder(self._journal() / "entries", "write")
-        try:
-            with self._refusing_nulls():
-                stage(str(entry / "rows"))
-        except Exception:
-            entry.remove()
-            raise
-        (entry / "intent.json").write_json({"token": token or entry.name, "replace": months})
-        self._apply(entry, limits)
-        entry.remove()
-
-    def _apply(self, entry: Location, limits: FileLimits | None = None) -> None:
-        intent = (entry / "intent.json").read_json()
-        done = self._journal() / "done" / intent["token"]
-        if done.exists():
-            return
-        if intent["replace"] is None:
-            _move_files(entry / "rows", self.location, depth=len(self.layout.folders))
+    @cached_property
+    def _journal(self) -> Journal:
+        return Journal(self.location)
+
+    def _take_in(self, staged: Location, replaced: Months | None, distribute: Transform | None = None) -> None:
+        if replaced is None:
+            staged.move_files(self.location, depth=len(self.layout.folders))
         else:
-            staged = self.spark.read.schema(self.schema).parquet(str(entry / "rows"))
-            self._swap_in(staged, intent["replace"], limits)
-        done.write_json(intent)
+            self._swap_in(self.spark.read.schema(self.schema).parquet(str(staged)), replaced, distribute)
 
-    def _swap_in(self, rows: DataFrame, months: Months, limits: FileLimits | None = None) -> None:
-        if not self.layout.month:
-            raise ValueError(f"{self.location} is not partitioned by month")
+    def _swap_in(self, rows: DataFrame, months: Months, distribute: Transform | None = None) -> None:
+        self._check_partitioned()
         # A dynamic overwrite passes over folders that get no rows. Such a folder still has its old files afterwards.
         old_files = [(folder, file) for folder in self._folders_of(months) for file in folder.children()[:1]]
-        with self._refusing_nulls():
-            writer = self._writer(rows, limits).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").save(str(self.location))
+        self._save(rows, self.location, "overwrite", distribute)
         self._empty([folder for folder, file in old_files if file.exists()])
 
+    def _save(self, rows: DataFrame, path: PathLike, mode: str, distribute: Transform | None = None) -> None:
+        layout, folders = self.layout, list(self.layout.folders)
+        rows = layout.with_folders(rows)
+        if distribute:
+            rows = distribute(rows)
+        elif layout.gather_into:
+            rows = gather(rows, folders, layout.gather_into)
+        if layout.cluster_by:
+            rows = rows.sortWithinPartitions(*folders, *layout.cluster_by)
+        with self._constraints.enforcing():
+            writer = self._constraints.guard(rows, also=folders).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(str(path), mode, partitionBy=folders)
+
     def _folders_of(self, months: Months) -> list[Location]:
         return [folder.location for folder in self.month_folders() if folder.month in months] if months else []
 
@@ -213,82 +209,11 @@ class Table:
 
         concurrently(self.spark, [partial(overwrite_with_nothing, folder) for folder in folders])
 
-    def _writer(self, rows: DataFrame, limits: FileLimits | None = None) -> DataFrameWriter:
-        folders = self.layout.folders
-        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in folders.items()))
-        rows = self._limited(rows, limits) if limits else self._gathered(rows)
-        if self.layout.cluster_by:
-            rows = rows.sortWithinPartitions(*folders, *self.layout.cluster_by)
-        return self._checked(rows, *folders).write.format("parquet").partitionBy(*folders)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows together by folder and by bands of the first clustering column.
-
-        A small write is one band, hence about a file per folder; a large one has a band per value. A rebalance
-        splits whatever band is too big for one task and, unlike range partitioning, doesn't read its input twice.
-        """
-        if not self.layout.cluster_by:
-            return rows
-        bands = min(_estimated_bytes(rows) // _BYTES_PER_BAND + 1, _MOST_BANDS) if self.layout.holds_trips else 1
-        banded = rows.withColumn("_band", F.expr(f"pmod(hash({self.layout.cluster_by[0]}), {bands})"))
-        return banded.hint("rebalance", *self.layout.folders, "_band").drop("_band")
-
-    def _limited(self, rows: DataFrame, limits: FileLimits) -> DataFrame:
-        """Deal each month's input splits out to as many tasks as it may have files."""
-        limit = F.create_map(*(F.lit(value) for month, files in limits.items() for value in (month or "", files)))
-        share = F.spark_partition_id() % limit[F.coalesce(self._month(), F.lit(""))]
-        return rows.withColumn("_share", share).repartition(*self.layout.folders, "_share").drop("_share")
-
-    def _unproven(self, rows: DataFrame) -> list[str]:
-        """The required columns in which Spark can't rule out nulls."""
-        nullable = {field.name for field in rows.schema if field.nullable}
-        return [field.name for field in self.schema if not field.nullable and field.name in nullable]
-
-    def _checked(self, rows: DataFrame, *also: str) -> DataFrame:
-        """The declared columns in order, with defaults filled in; a null in a required one fails the job."""
-        given = {field.name: field.dataType for field in rows.schema}
-        unproven = self._unproven(rows)
-        columns = []
-        for field in self.schema:
-            value = quoted(field.name)
-            if field.name not in given and field.name in self.layout.defaults:
-                value = self.layout.defaults[field.name]
-            elif given.get(field.name) != field.dataType:
-                raise TypeError(f"{self.location} needs a column {field.name} of type {field.dataType.simpleString()}")
-            elif field.name in unproven:
-                value = f"coalesce({value}, raise_error('{_REFUSAL} {field.name}.'))"
-            columns.append(f"{value} AS {quoted(field.name)}")
-        return rows.selectExpr(*columns, *also)
-
-    @contextmanager
-    def _refusing_nulls(self) -> Iterator[None]:
-        try:
-            yield
-        except (PySparkException, Py4JJavaError) as error:
-            message = str(error)
-            for name in self.schema.names:
-                if f"[USER_RAISED_EXCEPTION] {_REFUSAL} {name}." in message:
-                    raise RequiredValueMissing(f"{self.location}: {_REFUSAL} {name}") from error
-            raise
-
-    def _month(self) -> Column:
-        return F.expr(" || '-' || ".join(self.layout.month))
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows. It only shapes files, so a wrong estimate changes no row."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    def _check_partitioned(self) -> None:
+        if not self.layout.month:
+            raise ValueError(f"{self.location} is not partitioned by month")
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = (f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-    return spark.range(0).selectExpr(*columns).limit(0)
-
-
-def _move_files(source: Location, target: Location, depth: int) -> None:
-    """Move the files ``depth`` folders down to the same place under ``target``. Safe to repeat after a stop."""
-    for child in source.children():
-        if depth:
-            _move_files(child, target / child.name, depth - 1)
-        elif not (target / child.name).exists():
-            child.move(target / child.name)
+    columns = ", ".join(f"cast(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return spark.sql(f"SELECT {columns} LIMIT 0")

@@ -4,7 +4,6 @@ Their state is a row per key and time slot. It grows with the calendar, not with
 """
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from flagfall.quality.thresholds import strictest_error_limit
 from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema
 from flagfall.session import cached
 from flagfall.sources.layouts import by_month, month_of_time
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch
 
@@ -26,12 +26,14 @@ HOURLY_DEMAND = schema(
 )
 
 
-def hourly_demand_table(spark: SparkSession, path: Any) -> Table:
+def hourly_demand_table(spark: SparkSession, path: PathLike) -> Table:
     layout = by_month(month_of_time("hour_start"), cluster_by=["pickup_location_id", "hour_start"])
     return Table(spark, path, HOURLY_DEMAND, layout)
 
 
-def track_hourly_demand(bronze: DataFrame, demand: Table, checkpoint: Any, every: str | None = None) -> StreamingQuery:
+def track_hourly_demand(
+    bronze: DataFrame, demand: Table, checkpoint: PathLike, every: str | None = None
+) -> StreamingQuery:
     """Keep trips and revenue per zone and clock hour current in an :func:`hourly_demand_table`."""
     hours = (
         to_facts(bronze)
@@ -43,7 +45,7 @@ def track_hourly_demand(bronze: DataFrame, demand: Table, checkpoint: Any, every
 
 
 def track_reject_rates(
-    bronze: DataFrame, thresholds: DataFrame, results: QualityResults, checkpoint: Any, every: str | None = None
+    bronze: DataFrame, thresholds: DataFrame, results: QualityResults, checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
     """Keep each vendor's reject rate per sliding seven days current, with an alert above any ``error`` limit.
 
@@ -61,7 +63,7 @@ def track_reject_rates(
 
 
 def _upsert_changes(
-    totals: DataFrame, table: Table, key: Sequence[str], checkpoint: Any, every: str | None
+    totals: DataFrame, table: Table, key: Sequence[str], checkpoint: PathLike, every: str | None
 ) -> StreamingQuery:
     """Spark emits the new total of every group that changed. Storing a total again does no harm, so replays don't."""
 

@@ -1,7 +1,6 @@
 """What all streams share: the bronze source, and a sink that hands each batch to a table write."""
 
 from collections.abc import Callable
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -9,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from flagfall.schemas import BRONZE
 from flagfall.session import configure
-from flagfall.sources.storage import Location
+from flagfall.sources.storage import Location, PathLike
 
 
 def watch_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
@@ -18,14 +17,14 @@ def watch_files(spark: SparkSession, schema: StructType | str) -> DataStreamRead
     return configure(spark).readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-def read_bronze(spark: SparkSession, path: Any, max_bytes: int | None = None) -> DataFrame:
+def read_bronze(spark: SparkSession, path: PathLike, max_bytes: int | None = None) -> DataFrame:
     """Bronze files as they are appended below ``path``, in batches of about ``max_bytes`` at most."""
     reader = watch_files(spark, BRONZE)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(str(path))
 
 
 def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: Any, every: str | None = None
+    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
     """Start calling ``write(batch, token)``. A replayed batch gets the same token, and no other batch ever does.
 

@@ -1,7 +1,5 @@
 """The two loads as streams, and a stream of trips without repeats."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +11,8 @@ from flagfall.operators.rowsets import count_both_sides, join_alike
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import FILE_PATTERN, Landing
 from flagfall.sources.layers import Bronze, Gold
-from flagfall.sources.layouts import by_month, month_of_time
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_month, month_of_time
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch, watch_files
 
@@ -23,7 +22,7 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 SMALL_BATCH = 500_000
 
 
-def follow_landing(landing: Landing, bronze: Bronze, checkpoint: Any, every: str | None = None) -> StreamingQuery:
+def follow_landing(landing: Landing, bronze: Bronze, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
     """Ingest monthly files as they arrive.
 
     A stream has one schema and the files have many, so this streams only their paths and gives the months to the
@@ -40,22 +39,24 @@ def follow_landing(landing: Landing, bronze: Bronze, checkpoint: Any, every: str
     return for_each_batch(months, ingest_arrivals, checkpoint, every)
 
 
-def follow_bronze(bronze: DataFrame, gold: Gold, checkpoint: Any, every: str | None = None) -> StreamingQuery:
+def follow_bronze(bronze: DataFrame, gold: Gold, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
     """Add each batch's unseen dates to the calendar dimension, and then its facts to the fact table exactly once."""
 
     def load(batch: DataFrame, token: str) -> None:
         merge_dates(batch, gold.dim_date)
-        gold.fact_trips.append_once(to_facts(batch), token)
+        gold.fact_trips.unshuffled().append_once(to_facts(batch), token)
 
     return for_each_batch(bronze, load, checkpoint, every)
 
 
-def unique_trips_table(spark: SparkSession, path: Any) -> Table:
-    layout = by_month(month_of_time(PICKUP), cluster_by=["PULocationID", PICKUP], holds_trips=True)
+def unique_trips_table(spark: SparkSession, path: PathLike) -> Table:
+    layout = by_month(month_of_time(PICKUP), cluster_by=["PULocationID", PICKUP], gather_into=DEFAULT_FILES_PER_MONTH)
     return Table(spark, path, TRIP, layout)
 
 
-def keep_unique_trips(bronze: DataFrame, unique: Table, checkpoint: Any, every: str | None = None) -> StreamingQuery:
+def keep_unique_trips(
+    bronze: DataFrame, unique: Table, checkpoint: PathLike, every: str | None = None
+) -> StreamingQuery:
     """Append each different trip to a :func:`unique_trips_table` once, however much later a copy arrives.
 
     ``dropDuplicates`` would have to hold every trip ever seen in the state store. The table already holds them, and

@@ -4,8 +4,6 @@ Spark's session windows need a watermark, past which a late pickup could no long
 open or not, are kept in a table, and each batch is merged into the months that it can touch.
 """
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +14,7 @@ from flagfall.operators.facts import to_facts
 from flagfall.schemas import BIGINT, INT, MONEY_SUM, TIMESTAMP, schema
 from flagfall.session import cached
 from flagfall.sources.layouts import by_month, month_of_time
+from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch
 
@@ -24,7 +23,7 @@ SPELLS = schema(pickup_location_id=INT, spell_start=TIMESTAMP, spell_end=TIMESTA
 _ZONE = "pickup_location_id"
 
 
-def spells_table(spark: SparkSession, path: Any) -> Table:
+def spells_table(spark: SparkSession, path: PathLike) -> Table:
     """All spells by the month they end in. Lone pickups are kept too, since a late one may yet join them."""
     return Table(spark, path, SPELLS, by_month(month_of_time("spell_end"), cluster_by=[_ZONE, "spell_start"]))
 
@@ -35,7 +34,7 @@ def busy_spells(spells: Table) -> DataFrame:
 
 
 def track_spells(
-    bronze: DataFrame, spells: Table, checkpoint: Any, every: str | None = None, max_pause: int = 900
+    bronze: DataFrame, spells: Table, checkpoint: PathLike, every: str | None = None, max_pause: int = 900
 ) -> StreamingQuery:
     """Keep a :func:`spells_table` current. A pickup at most ``max_pause`` seconds after another continues its spell."""
 

@@ -5,27 +5,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from flagfall.session import configure
+from flagfall.session import build_session
 from flagfall.sources.deliveries import Landing
 from flagfall.sources.layers import Bronze, Gold
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
+    settings = {
+        # Each task may fail once, so that tests can lose one on purpose.
+        "spark.master": "local[*,2]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
         # Tests run many tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield session
     session.stop()
 
 

@@ -1,26 +1,47 @@
 import pytest
 
 from flagfall.cli import build_parser, main
-from flagfall.commands import COMMANDS, REPORTS
+from flagfall.commands import COMMANDS
+from flagfall.commands.reports import REPORTS
 from flagfall.quality.results import QualityResults
 from flagfall.schemas import ZONE_LOOKUP
 from flagfall.sources.inputs import read_input
 from tests.comparing import assert_same_rows
 from tests.samples import months_in, publish, trip, values, zones
 
+JANUARY = "--start 2025-01 --end 2025-01"
+LISTS = {
+    "zones": 'LocationID,Borough,Zone,service_zone\n1,Harbour,"Quay, ""Old""",Core\n',
+    "thresholds": "rule_id,metric,min_value,max_value,severity\n1,reject_rate,,0.6,error\n2,reject_rate,,0.1,warn\n",
+    "labels": "entry_id,code_set,code,label,valid_from\n1,vendor,2,Meters,2020-01-01\n2,vendor,2,Later,2999-01-01\n",
+}
+
 
 @pytest.fixture
 def flagfall(spark, tmp_path, landing):
     """Run a command. Each of its ``folders`` is passed as the option of that name, with a path in the test's folder."""
-    (tmp_path / "zones.csv").write_text('LocationID,Borough,Zone,service_zone\n1,Harbour,"Quay, ""Old""",Core\n')
+    for name, text in LISTS.items():
+        (tmp_path / f"{name}.csv").write_text(text)
 
     def run(command: str, folders: str = "") -> None:
-        paths = {name: tmp_path / name for name in folders.split()} | {"zones": tmp_path / "zones.csv"}
+        paths = {name: tmp_path / (f"{name}.csv" if name in LISTS else name) for name in folders.split()}
         main([*command.split(), *(f"--{name}={paths[name]}" for name in folders.split())])
 
     return run
 
 
+@pytest.fixture
+def result_of(spark, flagfall, tmp_path_factory):
+    """Run a command that has a result, and return that result."""
+
+    def run(command: str, folders: str):
+        output = tmp_path_factory.mktemp("result") / "rows"
+        flagfall(f"{command} --output {output}", folders)
+        return spark.read.parquet(str(output))
+
+    return run
+
+
 def test_the_monthly_run_fills_both_layers_the_log_and_the_catalog(spark, tmp_path, flagfall, landing):
     publish(landing, "2025-01", [trip(), trip(total_amount=0.0), trip("2009-01-01 00:00:00")])
     publish(landing, "2025-02", [trip("2025-02-02 10:00:00")])
@@ -41,14 +62,60 @@ def test_the_monthly_run_fills_both_layers_the_log_and_the_catalog(spark, tmp_pa
 
 def test_the_layers_can_be_loaded_repaired_and_followed_one_by_one(flagfall, landing, bronze, gold):
     publish(landing, "2025-01", [trip()])
-    january = "--start 2025-01 --end 2025-01"
     flagfall("follow-landing", "landing bronze checkpoint")
-    flagfall(f"load {january} --stable-ids", "bronze zones gold")
-    flagfall(f"ingest {january} --mode append", "landing bronze")
+    flagfall(f"load {JANUARY} --stable-ids", "bronze zones gold")
+    flagfall(f"ingest {JANUARY} --mode append", "landing bronze")
     flagfall("reload-stale", "bronze gold")
     assert months_in(bronze) == months_in(gold.fact_trips) == {"2025-01": 2}
 
 
+def test_a_load_can_take_its_labels_from_a_dated_list(flagfall, result_of, landing):
+    publish(landing, "2025-01", [trip()])
+    flagfall(f"run {JANUARY}", "landing zones bronze gold labels")
+    assert values(result_of("report --report labelled-trips", "gold"), "vendor_name") == {"Meters": 1}
+
+
+def test_files_and_bronze_are_audited_and_gated(spark, tmp_path, flagfall, result_of, landing, gold):
+    publish(landing, "2025-01", [trip(), trip(total_amount=0.0), trip("2009-01-01 00:00:00")])
+    flagfall(f"ingest {JANUARY}", "landing bronze")
+    flagfall(f"audit-files {JANUARY}", "landing quality")
+    flagfall(f"audit-bronze {JANUARY}", "bronze zones thresholds quality")
+    flagfall("watch-rejects", "bronze thresholds quality checkpoint")
+    results = QualityResults(spark, tmp_path / "quality")
+    stored = [results.strays, results.rejects, results.breaches, results.column_rates, results.reject_windows]
+    assert [table.read().count() for table in stored] == [1, 1, 1, 19, 7]
+
+    assert values(result_of(f"inspect-bronze --check reject-counts {JANUARY}", "bronze"), "bad_total") == {1: 1}
+    assert result_of(f"inspect-files --file-check schema-drift {JANUARY}", "landing").isEmpty()
+    publish(landing, "2025-01", [trip(), trip()])
+    changes = result_of(f"diff-files {JANUARY}", "landing bronze")
+    assert_same_rows(changes.select("total_amount", "old_copies", "new_copies"), [(10.0, 1, 2), (0.0, 1, 0)])
+
+    flagfall(f"publish-gated {JANUARY}", "bronze zones thresholds gold quality")
+    assert [table.count() for table in gold.read().values()] == [4, 7, 7, 1, 1, 1]
+
+
+def test_reports_follow_a_release_and_its_rollback(flagfall, result_of, landing):
+    for copies in (1, 2):
+        publish(landing, "2025-01", [trip()] * copies)
+        flagfall(f"ingest {JANUARY}", "landing bronze")
+        flagfall(f"publish-release {JANUARY}", "bronze zones releases")
+    report = f"report --report route-matrix --gold {landing.location.parent / 'releases'}"
+    assert values(result_of(report, ""), "trips") == {2: 1}
+    flagfall("roll-back --release 1", "releases")
+    assert values(result_of(report, ""), "trips") == {1: 1}
+
+
+def test_a_model_is_trained_stored_and_applied(flagfall, result_of, landing):
+    publish(landing, "2025-01", [trip(seconds=900)])
+    flagfall(f"run {JANUARY}", "landing zones bronze gold")
+    flagfall(f"train --model duration {JANUARY}", "gold model-file")
+    predicted = result_of(f"predict --model duration {JANUARY}", "gold model-file")
+    assert_same_rows(predicted.select("predicted_minutes"), [(15.0,)])
+    with pytest.raises(FileExistsError):
+        flagfall(f"train --model duration {JANUARY}", "gold model-file")
+
+
 @pytest.mark.parametrize(
     "options", ["--start 2025-1", "--start 2025-03 --end 2025-01", "--mode ignore", "--run-date tomorrow"]
 )

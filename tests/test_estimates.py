@@ -16,7 +16,8 @@ def test_quantiles_are_values_that_occur_near_the_right_rank(spark):
     rides = spark.range(0, 90_000, 1, 6).selectExpr(
         "timestamp_seconds(1735689600 + id * 50) AS pickup_timestamp",
         "cast(pmod(hash(id), 20000) / 100 + 1 AS decimal(10,2)) AS total_amount",
-        "float(CASE WHEN id % 50 = 0 THEN 'NaN' WHEN id % 25 = 0 THEN 'Infinity' ELSE string(id % 977) END) trip_distance",
+        """float(CASE WHEN id % 50 = 0 THEN 'NaN' WHEN id % 25 = 0 THEN 'Infinity' ELSE string(id % 977) END)
+           AS trip_distance""",
         "float(exp(pmod(hash(id, 1), 5000) / 1000)) AS trip_duration_minutes",
     )
     exact = rides.selectExpr("*", "date_format(pickup_timestamp, 'yyyy-MM') AS period").toPandas()
@@ -32,7 +33,8 @@ def test_quantiles_are_values_that_occur_near_the_right_rank(spark):
 
 def test_the_quantiles_of_one_trip_are_its_own_values(spark):
     estimates = monthly_quantiles(facts(spark, [trip(trip_distance=math.inf)])).select("measure", "estimate")
-    assert set(fetch(estimates)) == {("total_amount", 10.0), ("trip_distance", math.inf), ("trip_duration_minutes", 10.0)}
+    own_values = {("total_amount", 10.0), ("trip_distance", math.inf), ("trip_duration_minutes", 10.0)}
+    assert set(fetch(estimates)) == own_values
 
 
 def test_distinct_counts_of_longer_periods_come_from_monthly_sketches(spark, snapshots):

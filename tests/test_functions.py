@@ -91,7 +91,7 @@ def test_hashes_tell_which_column_is_null(spark):
     fields = schema(a=STRING, b=STRING)
     pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x|", ""), ("x", "|"), (None, None)]
     rows = frame(spark, [{"a": a, "b": b} for a, b in pairs], fields)
-    for hashes in zip(*fetch(rows.select(row_hash(fields.names), row_digest(fields))), strict=True):
+    for hashes in zip(*fetch(rows.select(row_hash(fields.names), row_digest(fields.names))), strict=True):
         assert len(set(hashes)) == len(pairs)
 
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 from uuid import UUID
 
 import pytest
+from pyspark import TaskContext
 
 from flagfall.jobs.gold import LoadedMonth, load_star, merge_dates
 from flagfall.jobs.publish import publish_gated
@@ -14,7 +15,7 @@ from flagfall.plans.star.queries import fact_stable_keys, gold_fact_trips
 from flagfall.quality.integrity import check_star
 from flagfall.quality.results import QualityResults
 from flagfall.schemas import DROPOFF, FACT, FACT_VALUES, PICKUP, QUALITY_THRESHOLDS, ZONE_LOOKUP
-from flagfall.sources.tables import RequiredValueMissing
+from flagfall.sources.constraints import RequiredValueMissing
 from tests.comparing import assert_same_rows, duck, fetch
 from tests.samples import data_files, facts, frame, months_in, trip, values, zones
 
@@ -112,6 +113,26 @@ def test_stable_ids_depend_only_on_values_and_copy_number(spark):
     assert values(together, "copy_number") == {1: 4, 2: 1, 3: 1}
 
 
+def test_stable_ids_are_refused_for_an_append(spark, gold):
+    with pytest.raises(ValueError, match="stable ids"):
+        load_star(frame(spark, [trip()]), None, gold, mode="append", stable_ids=True)
+    assert not gold.root.exists()
+
+
+def test_a_load_whose_tasks_are_lost_halfway_stores_each_fact_once(spark, gold):
+    def fail_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this task is lost on purpose")
+
+    bronze = frame(spark, [trip(), trip(FEBRUARY)] * 20).coalesce(2)
+    report = load_star(bronze.mapInArrow(fail_the_first_attempt, bronze.schema), zones(spark), gold)
+
+    assert report == [LoadedMonth("2025-01", 20, 20), LoadedMonth("2025-02", 20, 20)]
+    assert months_in(gold.fact_trips) == {"2025-01": 20, "2025-02": 20}
+    assert check_star(gold.read()).filter("violations > 0").isEmpty()
+
+
 def test_a_held_month_reaches_gold_once_it_passes(spark, tmp_path, gold):
     results = QualityResults(spark, tmp_path / "quality")
     rule = {"rule_id": 1, "metric": "reject_rate", "max_value": 0.4, "severity": "error"}

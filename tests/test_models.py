@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from flagfall.models import anomalies, clusters, duration, forecast, tariff, tipping
+from flagfall.models.additive import AdditiveModel, category
 from flagfall.plans.learning import queries
 from flagfall.plans.snapshot import Snapshot
+from flagfall.sources.storage import Location
 from tests.comparing import assert_same_rows, fetch
 from tests.samples import facts, trip, values
 
@@ -60,12 +62,21 @@ def test_unseen_and_null_inputs_get_a_probability(spark, tips):
     assert all(0 < chance < 1 for chance in values(tipping.predict(model, facts(spark, STRANGERS)), "probability"))
 
 
+def test_a_stored_model_scores_like_the_fitted_one(spark, tmp_path):
+    model = AdditiveModel(1.0, {category("vendor_id", 16): [0.5, 0.0, 0.0, -2e-7]}, {"trip_distance": 0.25})
+    model.save(Location(spark, tmp_path / "model.json"))
+    stored = AdditiveModel.load(Location(spark, tmp_path / "model.json"))
+    scored = facts(spark, [trip(), trip(VendorID=None), trip(VendorID=9)]).select(stored.score())
+    assert_same_rows(scored, [(1.5 - 2e-7,), (2.0,), (1.5,)])
+
+
 def test_the_forecast_beats_its_baseline_without_seeing_the_month(spark, snapshots):
     known = Snapshot(spark, str(snapshots / "sf0.01")).facts()
     march = forecast.forecast_month(known, "2025-03")
     days = march.toPandas()
     assert len(days) == 31 * days.pickup_location_id.nunique() and days.forecast_trips.between(0, 1e6).all()
-    assert ((days.forecast_trips - days.actual_trips) ** 2).sum() < ((days.baseline_trips - days.actual_trips) ** 2).sum()
+    actual = days.actual_trips
+    assert ((days.forecast_trips - actual) ** 2).sum() < ((days.baseline_trips - actual) ** 2).sum()
     blind = forecast.forecast_month(known.filter("pickup_timestamp < '2025-03-01'"), "2025-03")
     assert_same_rows(march.drop("actual_trips"), blind.drop("actual_trips"))
 

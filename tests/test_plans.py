@@ -57,5 +57,5 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, snapshot
 def test_months_are_chosen_by_folder(spark, bronze, gold, explain):
     bronze.append(frame(spark, [trip()]))
     gold.fact_trips.append(facts(spark, [trip()]))
-    for rows in (bronze.read(["2025-01"]), gold.fact_trips.read(["2025-01"]), gold.fact_trips.picked_up_in(["2025-01"])):
-        assert re.search(r"PartitionFilters: \[[^]]*2025-01", explain(rows))
+    for read in (bronze.read, gold.fact_trips.read, gold.fact_trips.picked_up_in):
+        assert re.search(r"PartitionFilters: \[[^]]*2025-01", explain(read(["2025-01"])))

@@ -1,9 +1,13 @@
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
-from flagfall.jobs import repairs
+from pyspark.sql import functions as F
+
+from flagfall.jobs import repairs, upkeep
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
+from flagfall.operators import merge
 from flagfall.plans.ingestion.queries import bronze_compaction
 from flagfall.schemas import FACT_VALUES
 from flagfall.sources.deliveries import FILE_NAME
@@ -23,12 +27,12 @@ def test_compaction_keeps_all_rows_and_leaves_tidy_months_alone(spark, bronze):
     bronze.append(frame(spark, [trip(FEBRUARY)]))
     february = files_of(bronze, "month=02")
 
-    assert set(repairs.compact(bronze, max_files=2)) == {"2025-01", None}
+    assert set(upkeep.compact(bronze, max_files=2)) == {"2025-01", None}
     assert_same_rows(bronze.read(), frame(spark, [*scattered, trip(FEBRUARY)]))
     assert all(len(folder.location.children()) <= 2 for folder in bronze.month_folders())
     assert files_of(bronze, "month=02") == february
     assert all(entry.name.startswith("year=") for entry in Path(bronze.location.path).iterdir() if entry.is_dir())
-    assert repairs.compact(bronze, max_files=2) == []
+    assert upkeep.compact(bronze, max_files=2) == []
 
 
 def test_a_compacted_snapshot_has_its_rows_in_at_most_four_files_a_month(spark, snapshots):
@@ -64,6 +68,36 @@ def test_strays_are_recovered_once_under_the_file_they_came_in(landing, bronze):
     assert values(bronze.read(), "source_file") == {FILE_NAME.format(month=m): 1 for m in ("2025-01", "2025-02")}
 
 
+def test_reclustering_gives_each_file_its_own_routes_and_splits_a_hot_one(spark, gold):
+    table = gold.fact_trips
+    rows = [trip(PULocationID=zone) for zone in [*range(100), *[50] * 100, None]]
+    table.append(facts(spark, [*rows, trip(FEBRUARY)]).repartition(4))
+    before, february = fetch(table.read()), files_of(table, "2025-02")
+
+    upkeep.recluster(table, ["2025-01"], file_bytes=table.location.size() // 8)
+    assert_same_rows(table.read(), before)
+    assert files_of(table, "2025-02") == february
+    by_file = table.scan().filter("load_month = '2025-01'").groupBy("_metadata.file_name")
+    spans = sorted(row[1:] for row in fetch(by_file.agg(F.min("pickup_location_id"), F.max("pickup_location_id"))))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert sum(first <= 50 <= last for first, last in spans) > 2
+
+
+def test_trips_with_too_many_facts_for_a_task_are_paired_like_any_other(spark, gold, monkeypatch):
+    monkeypatch.setattr(merge, "MAX_FACTS_PER_TASK", 20)
+    old = [trip(tip_amount=tip) for tip in [1.0] * 30 + [2.0] * 5 + [None] * 3] + [trip(PULocationID=7)]
+    new = [trip(tip_amount=tip) for tip in [1.0] * 20 + [2.0] * 9 + [3.0] * 2] + [trip(PULocationID=8)]
+    gold.fact_trips.append(facts(spark, old))
+    stored = gold.fact_trips.read()
+
+    changes = merge.fact_changes(stored, facts(spark, new))
+    assert values(changes, "action") == {"updated": 6, "deleted": 8, "inserted": 1}
+    merged = merge.apply_changes(stored, changes)
+    assert_same_rows(merged.select(FACT_VALUES), facts(spark, new))
+    assert len(values(merged, "trip_id")) == len(new)
+    assert len(values(merged, "trip_id") - values(stored, "trip_id")) == 1
+
+
 def test_a_merge_keeps_the_ids_of_trips_that_stay_or_are_corrected(spark, gold):
     table = gold.fact_trips
     stays, corrected, withdrawn, added = (trip(PULocationID=zone, VendorID=None) for zone in (1, 2, 3, 4))

@@ -80,10 +80,12 @@ def test_requests_fold_into_one_load_a_month_and_are_answered_once(spark, tmp_pa
     ]
     requests, answers = frame(spark, queue, RUN_REQUESTS), answers_table(spark, tmp_path / "answers")
 
-    assert_same_rows(
-        serve_requests(requests, answers, *job),
-        [("bronze", "2025-01", "overwrite", 3), ("bronze", "2025-02", "append", 2), ("gold", "2025-01", "replace_months", 1)],
-    )
+    loads = [
+        ("bronze", "2025-01", "overwrite", 3),
+        ("bronze", "2025-02", "append", 2),
+        ("gold", "2025-01", "replace_months", 1),
+    ]
+    assert_same_rows(serve_requests(requests, answers, *job), loads)
     assert serve_requests(requests, answers, *job).isEmpty()
     assert (months_in(bronze), months_in(gold.fact_trips)) == ({"2025-01": 1, "2025-02": 1}, {"2025-01": 1})
     assert values(answers.read(), "status") == {"ok": 4, "bad_mode": 1, "bad_layer": 1}

@@ -94,6 +94,5 @@ def test_a_late_trip_fuses_two_spells_across_a_month_end(spark, tmp_path, feed):
     feed(spells.track_spells, table, map(trip, ["2025-01-31 23:45:00", "2025-02-01 00:15:00.9", "2025-02-01 00:30:01"]))
     assert spells.busy_spells(table).isEmpty()
     feed(spells.track_spells, table, [trip("2025-02-01 00:00:00")], crash=True)
-    assert_same_rows(
-        spells.busy_spells(table), [(1, datetime(2025, 1, 31, 23, 45), datetime(2025, 2, 1, 0, 15), 3, Decimal("30.00"))]
-    )
+    fused = (1, datetime(2025, 1, 31, 23, 45), datetime(2025, 2, 1, 0, 15), 3, Decimal("30.00"))
+    assert_same_rows(spells.busy_spells(table), [fused])

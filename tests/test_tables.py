@@ -4,10 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from flagfall.schemas import INT, STRING, schema
+from flagfall.sources.constraints import RequiredValueMissing
 from flagfall.sources.layouts import by_month, file_limit, named_month
 from flagfall.sources.scratch import materialize
 from flagfall.sources.storage import Location
-from flagfall.sources.tables import RequiredValueMissing, Table
+from flagfall.sources.tables import Table
 from tests.samples import data_files, facts, frame, trip, values
 
 ITEMS = schema(id=INT, month=STRING, required=["id"])
@@ -97,7 +98,7 @@ def test_a_rewrite_that_stops_midway_is_finished_by_the_next_write(spark, table,
 
 def test_a_token_makes_an_append_happen_once_even_across_a_stop(table, items, monkeypatch):
     with monkeypatch.context() as patch:
-        patch.setattr(table, "_apply", stop)
+        patch.setattr(table, "_take_in", stop)
         with pytest.raises(InterruptedError):
             table.append_once(items((5, "2025-01"), (6, "2025-04")), "batch-1")
     for _ in range(2):
@@ -116,6 +117,17 @@ def test_fact_files_are_partitioned_by_pickup_month_and_sorted(spark, gold):
     assert list(zip(*stored.to_pydict().values(), strict=True)) == sorted(routes)
 
 
+def test_unshuffled_facts_are_written_by_the_tasks_that_hold_them_however_alike_they_are(spark, gold):
+    gold.fact_trips.unshuffled().append(facts(spark, [trip()] * 400).repartition(4))
+    sizes = values(gold.fact_trips.scan(), "_metadata.file_name").values()
+    assert len(sizes) == 4 and max(sizes) < 110
+
+
+def test_reading_months_lists_no_file_of_another(table):
+    folders = {Path(file).parent.name for file in table.read(["2025-02", "2030-01", "*"]).inputFiles()}
+    assert folders == {"part_month=2025-02"}
+
+
 def test_only_large_months_exceed_four_files():
     assert file_limit(10**6) == 4
     assert file_limit(10**12) > 1_000
