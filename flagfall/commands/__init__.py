@@ -20,6 +20,7 @@ COMMANDS = (
     repairs.recover_strays,
     repairs.merge_facts,
     repairs.reload_stale,
+    repairs.infer_members,
     audits.audit_files,
     audits.audit_bronze,
     audits.inspect_files,

@@ -46,3 +46,8 @@ def merge_facts(spark: SparkSession, bronze: str, gold: str, months: Months) ->
 def reload_stale(spark: SparkSession, bronze: str, gold: str) -> DataFrame:
     """Compare gold with bronze, and reload the months in which they differ."""
     return repairs.reload_stale_months(stored_bronze(spark, bronze), stored_gold(spark, gold))
+
+
+def infer_members(spark: SparkSession, gold: str) -> DataFrame:
+    """Add a placeholder to the dimensions for every code and location that only facts know."""
+    return repairs.add_inferred_members(stored_gold(spark, gold))

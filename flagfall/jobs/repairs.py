@@ -18,11 +18,13 @@ from flagfall.operators.facts import to_facts
 from flagfall.operators.merge import apply_changes, fact_changes
 from flagfall.operators.rowsets import absent_from, join_alike
 from flagfall.quality.audits import reconcile
+from flagfall.quality.integrity import FOREIGN_KEYS, key_usage
 from flagfall.session import concurrently
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, FactTable, Gold
 from flagfall.sources.layouts import gather
 from flagfall.sources.scratch import materialize
+from flagfall.sources.tables import Table
 
 
 def keep_latest_load(bronze: Bronze) -> DataFrame:
@@ -83,6 +85,30 @@ def reload_stale_months(bronze: Bronze, gold: Gold) -> DataFrame:
     return findings
 
 
+def add_inferred_members(gold: Gold) -> DataFrame:
+    """Give each code and location that facts use and its dimension lacks a placeholder row, labelled ``(unlisted)``.
+
+    A reporting tool's inner join then keeps those facts. Loads overwrite these dimensions, so run it after one.
+    Returns the members added, as ``table_name`` and ``member_id``, with the ``uses`` that facts make of each.
+    """
+    dimension_of = F.create_map(*(F.lit(name) for pair in FOREIGN_KEYS.items() for name in pair))
+    unknown = key_usage(gold.read()).filter("NOT is_member").withColumn("table_name", dimension_of[F.col("column")])
+    inferred = materialize(
+        unknown.filter("table_name != 'dim_date'")
+        .groupBy("table_name", F.col("value").alias("member_id"))
+        .agg(F.sum("count").alias("uses"))
+    )
+
+    def add_to(table: Table) -> None:
+        members = inferred.filter(F.col("table_name") == table.location.name)
+        key, *labels = table.schema.names
+        if not members.isEmpty():
+            table.append(members.selectExpr(f"member_id AS {key}", *(f"'(unlisted)' AS {name}" for name in labels)))
+
+    concurrently(gold.spark, [partial(add_to, table) for table in (*gold.code_dims.values(), gold.dim_location)])
+    return inferred
+
+
 def merge_facts(new: DataFrame, table: FactTable, months: Sequence[str]) -> DataFrame:
     """Make the stored ``months`` equal the unkeyed facts ``new``, keeping the ids of trips that stay or are corrected.
 

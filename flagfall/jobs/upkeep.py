@@ -11,6 +11,8 @@ from flagfall.sources.layers import FactTable
 from flagfall.sources.layouts import TARGET_FILE_BYTES, file_limit
 from flagfall.sources.tables import Table
 
+_ROWS_PER_RUN = 65_536
+
 
 def compact(table: Table, max_files: int | None = None) -> list[str | None]:
     """Rewrite the months that have more files in a folder than their limit, and return those months.
@@ -21,13 +23,14 @@ def compact(table: Table, max_files: int | None = None) -> list[str | None]:
     limits: dict[str | None, int] = {}
     for folder in table.month_folders():
         limit = file_limit(folder.location.size(), max_files)
-        if len(folder.location.children()) > limit:
+        if folder.location.count_children() > limit:
             limits[folder.month] = min(limit, limits.get(folder.month, limit))
 
     def deal_out(rows: DataFrame) -> DataFrame:
-        """Deal each month's input splits out to as many tasks as it may have files."""
+        """Deal each month's rows out, in runs that keep neighbours together, to as many tasks as it may have files."""
         by_month = F.create_map(*(F.lit(value) for month, files in limits.items() for value in (month or "", files)))
-        share = F.spark_partition_id() % by_month[F.expr(f"coalesce({table.layout.month_sql}, '')")]
+        run = F.expr(f"spark_partition_id() + monotonically_increasing_id() div {_ROWS_PER_RUN}")
+        share = run % by_month[F.expr(f"coalesce({table.layout.month_sql}, '')")]
         return rows.withColumn("_share", share).repartition(*table.layout.folders, "_share")
 
     table.rewrite(list(limits), _unchanged, distribute=deal_out)

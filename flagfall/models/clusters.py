@@ -47,9 +47,9 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= clusters:
         return profiles.withColumn("cluster", F.col("profile"))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    # Without a tolerance k-means runs until no zone moves. Now and then it ends with an empty cluster.
+    # The tolerance only absorbs rounding, so k-means runs until no zone moves. It may end with an empty cluster.
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=1_000, predictionCol="cluster").fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=1e-12, maxIter=1_000, predictionCol="cluster").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             return model.transform(points)
     raise RuntimeError(f"no split into {clusters} non-empty clusters was found")

@@ -15,7 +15,7 @@ from flagfall.jobs.backfill import Progress, backfill
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star, merge_dates
 from flagfall.jobs.publish import publish_release, stage_release
-from flagfall.jobs.repairs import merge_facts, reload_stale_months
+from flagfall.jobs.repairs import add_inferred_members, merge_facts, reload_stale_months
 from flagfall.jobs.requests import answers_table, serve_requests
 from flagfall.jobs.runs import log_run, run_months, scheduled_run
 from flagfall.jobs.summary import refresh_summary, summary_table
@@ -53,6 +53,13 @@ def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_star(sandbox.gold.read())
 
 
+def gold_inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all of bronze, add a placeholder for every code and location that no dimension has, and list those."""
+    sandbox = Sandbox(spark, data_dir)
+    load_star(sandbox.data.bronze(), sandbox.data.zones(), sandbox.gold, mode=WriteMode.OVERWRITE)
+    return add_inferred_members(sandbox.gold)
+
+
 def gold_fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all valid bronze rows as the fact table, and return it."""
     sandbox = Sandbox(spark, data_dir)

@@ -48,16 +48,23 @@ def check_star(star: Mapping[str, DataFrame]) -> DataFrame:
     return own_keys.union(_dangling_keys(star))
 
 
-def _dangling_keys(star: Mapping[str, DataFrame]) -> DataFrame:
-    """The facts are counted per key value in one scan, and only those counts meet the dimensions."""
-    facts = star["fact_trips"]
-    used = facts.unpivot([], list(FOREIGN_KEYS), "column", "value").dropna().groupBy("column", "value").count()
+def key_usage(star: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` of each foreign key ``column`` with its ``count`` of facts, and whether it ``is_member``.
+
+    The facts are counted per value in one scan, and only those counts meet the dimensions.
+    """
+    values = star["fact_trips"].unpivot([], list(FOREIGN_KEYS), "column", "value").dropna()
     members = union_all(
         star[table].selectExpr(f"'{column}' AS column", f"{star[table].columns[0]} AS value", "true AS is_member")
         for column, table in FOREIGN_KEYS.items()
     )
-    columns = facts.sparkSession.tvf.explode(F.lit(list(FOREIGN_KEYS))).toDF("column")
-    judged = columns.join(used.join(members.distinct(), ["column", "value"], "left"), "column", "left").fillna(0)
+    used = values.groupBy("column", "value").count()
+    return used.join(members.distinct(), ["column", "value"], "left").fillna(False, "is_member")
+
+
+def _dangling_keys(star: Mapping[str, DataFrame]) -> DataFrame:
+    columns = star["fact_trips"].sparkSession.tvf.explode(F.lit(list(FOREIGN_KEYS))).toDF("column")
+    judged = columns.join(key_usage(star), "column", "left").fillna(0)
     totals = judged.groupBy("column").agg(
         F.sum("count").alias("checked_rows"), F.expr("sum(if(is_member, 0, count)) AS violations")
     )

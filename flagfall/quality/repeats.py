@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.digests import fingerprint
+from flagfall.functions.digests import fingerprint, row_hash
 from flagfall.functions.measures import rows
 from flagfall.functions.money import or_zero
 from flagfall.operators.facts import in_fact_form, is_fact
@@ -107,9 +107,10 @@ def _grid_cells(facts: DataFrame, width: int) -> DataFrame:
 def _without_loners(cells: DataFrame) -> DataFrame:
     """Drop the single facts with no other cell in reach along the pickup axis, which is nearly all of them.
 
-    The check looks at one strip of the grid at a time, and keeps the strip's border columns unexamined.
+    The check looks at one strip of a ride's grid at a time, and keeps the strip's border columns unexamined. Strips
+    are told apart by a hash, which sorts fast; two that share one would merely keep a few more cells.
     """
-    strip = Window.partitionBy(*_SAME_RIDE, F.expr(f"floor(x / {_COLUMNS_PER_STRIP})")).orderBy("x")
+    strip = Window.partitionBy(row_hash([*_SAME_RIDE, f"floor(x / {_COLUMNS_PER_STRIP})"])).orderBy("x")
     beside = cells.withColumns({"x_before": F.lag("x").over(strip), "x_after": F.lead("x").over(strip)})
     on_border = f"pmod(x + 1, {_COLUMNS_PER_STRIP}) < 2"
     return beside.filter(f"copies > 1 OR {on_border} OR x - x_before <= 1 OR x_after - x <= 1").select(cells.columns)

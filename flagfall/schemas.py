@@ -50,6 +50,7 @@ TRIP = schema(
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
 
+# A trip, and when, from which file and for which month it was loaded.
 BRONZE = schema(
     TRIP,
     ingestion_timestamp=TIMESTAMP,
@@ -59,11 +60,13 @@ BRONZE = schema(
 )
 LOAD_COLUMNS = BRONZE.names[len(TRIP) :]
 
+# The inputs beside the trips.
 ZONE_LOOKUP = schema(LocationID=INT, Borough=STRING, Zone=STRING, service_zone=STRING, required=["LocationID"])
 CODE_MAPPINGS = schema(entry_id=BIGINT, code_set=STRING, code=INT, label=STRING, valid_from=DATE)
 QUALITY_THRESHOLDS = schema(rule_id=BIGINT, metric=STRING, min_value=DOUBLE, max_value=DOUBLE, severity=STRING)
 RUN_REQUESTS = schema(request_id=BIGINT, received_at=TIMESTAMP, layer=STRING, body=STRING)
 
+# The columns of the star schema, as its readers know them. The three code dimensions are in :mod:`flagfall.codes`.
 DIM_LOCATION = schema(location_id=INT, borough=STRING, zone=STRING, service_zone=STRING, required=["location_id"])
 
 DIM_DATE = schema(

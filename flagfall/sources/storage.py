@@ -73,6 +73,14 @@ class Location:
         system, path = (self / pattern)._resolve()
         return self._below(system.globStatus(path), depth=pattern.count("/") + 1)
 
+    def count_children(self) -> int:
+        """The number of :meth:`children`, without fetching each from the JVM."""
+        return len(self._visible())
+
+    def any_child(self) -> Location | None:
+        """One of the :meth:`children`, without fetching the others from the JVM."""
+        return next((self / status.getPath().getName() for status in self._visible()), None)
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -119,6 +127,10 @@ class Location:
         path = path_class(self.path)
         return path.getFileSystem(configuration), path
 
+    def _visible(self) -> Any:
+        system, path = (self / f"[!{''.join(_HIDDEN)}]*")._resolve()
+        return system.globStatus(path) or ()
+
     def _below(self, statuses: Any, depth: int) -> list[Location]:
         endings = sorted(status.getPath().toString().split("/")[-depth:] for status in statuses or ())
         return [self / "/".join(names) for names in endings if not any(name.startswith(_HIDDEN) for name in names)]

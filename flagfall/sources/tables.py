@@ -183,9 +183,9 @@ class Table:
     def _swap_in(self, rows: DataFrame, months: Months, distribute: Transform | None = None) -> None:
         self._check_partitioned()
         # A dynamic overwrite passes over folders that get no rows. Such a folder still has its old files afterwards.
-        old_files = [(folder, file) for folder in self._folders_of(months) for file in folder.children()[:1]]
+        old_files = [(folder, folder.any_child()) for folder in self._folders_of(months)]
         self._save(rows, self.location, "overwrite", distribute)
-        self._empty([folder for folder, file in old_files if file.exists()])
+        self._empty([folder for folder, file in old_files if file and file.exists()])
 
     def _save(self, rows: DataFrame, path: PathLike, mode: str, distribute: Transform | None = None) -> None:
         layout, folders = self.layout, list(self.layout.folders)

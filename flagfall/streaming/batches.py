@@ -10,6 +10,9 @@ from flagfall.schemas import BRONZE
 from flagfall.session import configure
 from flagfall.sources.storage import Location, PathLike
 
+# A stream that starts on a long history takes it in pieces of this size, so that a stop loses only one of them.
+MAX_BATCH_BYTES = 256 * 2**30
+
 
 def watch_files(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader of the files that appear anywhere below a folder."""
@@ -17,10 +20,12 @@ def watch_files(spark: SparkSession, schema: StructType | str) -> DataStreamRead
     return configure(spark).readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-def read_bronze(spark: SparkSession, path: PathLike, max_bytes: int | None = None) -> DataFrame:
-    """Bronze files as they are appended below ``path``, in batches of about ``max_bytes`` at most."""
-    reader = watch_files(spark, BRONZE)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(str(path))
+def read_bronze(spark: SparkSession, path: PathLike, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Bronze files as they are appended below ``path``, in batches of about ``max_bytes`` at most.
+
+    Every new file counts as new rows, also one that replaces or compacts a month.
+    """
+    return watch_files(spark, BRONZE).option("maxBytesPerTrigger", max_bytes).parquet(str(path))
 
 
 def for_each_batch(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.measures import trips
 from flagfall.jobs.bronze import check_separate, ingest
 from flagfall.jobs.gold import merge_dates
 from flagfall.operators.facts import to_facts
@@ -50,7 +51,7 @@ def follow_bronze(bronze: DataFrame, gold: Gold, checkpoint: PathLike, every: st
 
 
 def unique_trips_table(spark: SparkSession, path: PathLike) -> Table:
-    layout = by_month(month_of_time(PICKUP), cluster_by=["PULocationID", PICKUP], gather_into=DEFAULT_FILES_PER_MONTH)
+    layout = by_month(month_of_time(PICKUP), cluster_by=[PICKUP], gather_into=DEFAULT_FILES_PER_MONTH)
     return Table(spark, path, TRIP, layout)
 
 
@@ -65,11 +66,26 @@ def keep_unique_trips(
     """
 
     def append_unseen(batch: DataFrame, _token: str) -> None:
-        sizes = unique.month_sizes(batch)
-        stored = unique.read(sizes)
-        if sum(sizes.values()) <= SMALL_BATCH:
-            # The stored trips that start at another instant can't be copies, and stay out of the shuffle.
-            stored = join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
-        unique.append(count_both_sides(stored, batch, TRIP.names).filter("old_copies = 0"))
+        unique.append(count_both_sides(_possible_copies(batch, unique), batch, TRIP.names).filter("old_copies = 0"))
 
     return for_each_batch(bronze.select(TRIP.names), append_unseen, checkpoint, every)
+
+
+def _possible_copies(batch: DataFrame, unique: Table) -> DataFrame:
+    """The stored trips that a batch has to be compared with: at most those of its months and its span of time."""
+    second = F.unix_seconds(PICKUP)
+    spans = (
+        batch.groupBy(F.expr(month_of_time(PICKUP)).alias("month"))
+        .agg(trips(), F.min(second).alias("first"), F.max(second).alias("last"))
+        .collect()
+    )
+    stored = unique.read([span.month for span in spans])
+    if dated := [span for span in spans if span.month]:
+        # The files are sorted by pickup, so this skips most of a month that has been filling up for weeks.
+        first, last = min(span.first for span in dated), max(span.last for span in dated)
+        in_span = f"{PICKUP} >= timestamp_seconds({first}) AND {PICKUP} < timestamp_seconds({last + 1})"
+        stored = stored.filter(f"{PICKUP} IS NULL OR {in_span}")
+    if sum(span.trips for span in spans) <= SMALL_BATCH:
+        # The stored trips that start at another instant can't be copies, and stay out of the shuffle.
+        stored = join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
+    return stored

@@ -9,10 +9,11 @@ from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
 from flagfall.operators import merge
 from flagfall.plans.ingestion.queries import bronze_compaction
+from flagfall.quality.integrity import check_star
 from flagfall.schemas import FACT_VALUES
 from flagfall.sources.deliveries import FILE_NAME
 from tests.comparing import assert_same_rows, duck, fetch
-from tests.samples import data_files, facts, frame, months_in, publish, trip, values
+from tests.samples import data_files, facts, frame, months_in, publish, trip, values, zones
 
 FEBRUARY = "2025-02-03 09:00:00"
 
@@ -117,6 +118,15 @@ def test_a_merge_keeps_the_ids_of_trips_that_stay_or_are_corrected(spark, gold):
     assert data_files(table) == merged
 
 
+def test_inferred_members_leave_no_unknown_key_and_are_added_once(spark, gold):
+    rows = [trip(VendorID=5, PULocationID=9, DOLocationID=9), trip(payment_type=None, DOLocationID=9)]
+    load_star(frame(spark, rows), zones(spark), gold)
+
+    assert_same_rows(repairs.add_inferred_members(gold), [("dim_vendor", 5, 1), ("dim_location", 9, 3)])
+    assert repairs.add_inferred_members(gold).isEmpty()
+    assert check_star(gold.read()).filter("violations > 0").isEmpty()
+
+
 def test_only_the_gold_months_that_differ_are_reloaded(spark, bronze, gold):
     same, gone, new = trip("2024-11-02 10:00:00"), trip("2024-12-02 10:00:00"), trip(FEBRUARY)
     load_star(frame(spark, [same, gone, trip(extra=None)]), None, gold)
