@@ -126,15 +126,14 @@ def merge_facts(new: DataFrame, table: FactTable, months: Sequence[str]) -> Data
     counted = table.read().selectExpr("ingestion_month", "'stored' AS action").union(
         first_time.selectExpr("ingestion_month", "'inserted'")
     )
-    tally, changes = concurrently(
-        table.spark,
-        [
-            partial(materialize, counted.groupBy("ingestion_month", "action").count()),
-            partial(fact_changes, table.read(reloaded), republished),
-        ],
-    )
+    # The reads have listed their files by now, so the append can run beside them.
+    steps = [
+        partial(materialize, counted.groupBy("ingestion_month", "action").count()),
+        partial(fact_changes, table.read(reloaded), republished),
+        partial(table.unshuffled().append, first_time),
+    ]
+    tally, changes, _ = concurrently(table.spark, steps)
     table.unshuffled().rewrite(table.months_of(changes), lambda old: apply_changes(old, changes))
-    table.unshuffled().append(first_time)
 
     actions = tally.union(changes.selectExpr("ingestion_month", "action", "1L"))
     counts = actions.groupBy("ingestion_month").pivot("action", ["stored", "updated", "inserted", "deleted"]).sum()

@@ -1,4 +1,4 @@
-"""A fitted model as plain numbers, which is stored as JSON and applied as one SQL expression."""
+"""Additive models: fitted to cells of trips, stored as plain numbers, and applied as one SQL expression."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from flagfall.sources.storage import Location
 
+# How alike the trips of one cell are taken to be. No cell weighs more than the inverse of this, in trips.
+_CORRELATION_IN_CELL = 0.01
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -59,6 +62,13 @@ def effect_sql(feature: str, effects: Sequence[float]) -> str:
     return f"coalesce(get({table}, {feature}), 0D)"
 
 
-def as_examples(facts: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
-    """Facts as a column per feature and a ``label``, all given as SQL."""
-    return facts.selectExpr(*(f"{sql} AS {name}" for name, sql in features.items()), f"double({label}) AS label")
+def as_cells(facts: DataFrame, categories: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
+    """Facts reduced to one row per combination of ``categories``, with the means of ``numbers`` and a ``weight``.
+
+    Both are given as SQL by name. The number of cells stops growing as trips are added, so a model is fitted to
+    them after one pass over the trips. Trips of a cell are alike, and may be copies, so each further one adds less
+    weight. Without that, a trip that was stored a million times would bend the whole model.
+    """
+    cells = facts.groupBy(*(F.expr(f"{sql} AS {name}") for name, sql in categories.items()))
+    weight = F.expr(f"count(*) / (1 + {_CORRELATION_IN_CELL}D * (count(*) - 1)) AS weight")
+    return cells.agg(weight, *(F.expr(f"avg(double({sql})) AS {name}") for name, sql in numbers.items()))

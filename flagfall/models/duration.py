@@ -12,9 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.measures import is_plausible_ride, trips
+from flagfall.functions.measures import is_plausible_ride
 from flagfall.functions.times import date_sql, hour_sql
-from flagfall.models.additive import AdditiveModel, as_examples, by_index, category, effect_sql
+from flagfall.models.additive import AdditiveModel, as_cells, by_index, category, effect_sql
+from flagfall.sources.scratch import materialize
 
 _CATEGORIES = {
     "time_slot": f"{hour_sql('pickup_timestamp')} + if(weekday({date_sql('pickup_timestamp')}) >= 5, 24, 0)",
@@ -38,16 +39,17 @@ def labelled(facts: DataFrame) -> DataFrame:
 
 
 def fit(rides: DataFrame) -> AdditiveModel:
-    """Learn from :func:`labelled` rides in two aggregations, with nothing cached and nothing iterated.
+    """Learn from :func:`labelled` rides in one pass.
 
-    The first gives the mean pace of each time slot and zone, and the second the normal equations that weigh those
+    From its cells come the mean pace of each time slot and zone, and then the normal equations that weigh those
     against distance.
     """
-    examples = as_examples(rides, _CATEGORIES | _CURVE, label=f"ln(trip_duration_minutes) - {_LOG_MILES}")
-    paces = _category_paces(examples)
+    label = f"ln(trip_duration_minutes) - {_LOG_MILES}"
+    cells = materialize(as_cells(rides, _CATEGORIES, _CURVE | {"label": label}))
+    paces = _category_paces(cells)
     if not paces:
         return AdditiveModel(math.log(_DEFAULT_PACE))
-    encoded = examples.withColumns({name: F.expr(effect_sql(name, paces[name])) for name in _CATEGORIES})
+    encoded = cells.withColumns({name: F.expr(effect_sql(name, paces[name])) for name in _CATEGORIES})
     intercept, weights = _least_squares(encoded, [*_CATEGORIES, *_CURVE])
     return AdditiveModel(
         intercept,
@@ -62,23 +64,24 @@ def predict(model: AdditiveModel, rides: DataFrame) -> DataFrame:
     return rides.withColumn("predicted_minutes", F.greatest(F.lit(1.0), F.least(minutes, F.lit(180.0))))
 
 
-def _category_paces(examples: DataFrame) -> dict[str, list[float]]:
+def _category_paces(cells: DataFrame) -> dict[str, list[float]]:
     """How far each category's mean lies from the overall mean. The slots bound this at about 2,100 rows."""
-    cells = examples.unpivot("label", list(_CATEGORIES), "feature", "category").groupBy("feature", "category")
-    totals = cells.agg(trips(), F.sum("label").alias("label")).collect()
+    categories = cells.unpivot(["label", "weight"], list(_CATEGORIES), "feature", "category")
+    sums = [F.sum("weight").alias("weight"), F.expr("sum(weight * label) AS label")]
+    totals = categories.groupBy("feature", "category").agg(*sums).collect()
     if not totals:
         return {}
-    overall = math.fsum(cell.label for cell in totals) / sum(cell.trips for cell in totals)
+    overall = math.fsum(total.label for total in totals) / math.fsum(total.weight for total in totals)
     paces = defaultdict(dict)
-    for cell in totals:
-        paces[cell.feature][cell.category] = (cell.label - overall * cell.trips) / (cell.trips + _SMOOTHING)
+    for total in totals:
+        paces[total.feature][total.category] = (total.label - overall * total.weight) / (total.weight + _SMOOTHING)
     return {feature: by_index(effects) for feature, effects in paces.items()}
 
 
-def _least_squares(examples: DataFrame, inputs: Sequence[str]) -> tuple[float, dict[str, float]]:
+def _least_squares(cells: DataFrame, inputs: Sequence[str]) -> tuple[float, dict[str, float]]:
     """The intercept and weights of ``inputs`` for ``label``. Spark sums the products; only those sums are solved."""
     terms = ["1D", *inputs, "label"]
-    sums = examples.selectExpr(*(f"sum({a} * {b})" for a, b in combinations_with_replacement(terms, 2))).first()
+    sums = cells.selectExpr(*(f"sum(weight * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))).first()
     upper = np.zeros((len(terms), len(terms)))
     upper[np.triu_indices(len(terms))] = list(sums)
     moments = (upper + np.triu(upper, 1).T) / upper[0, 0]

@@ -6,15 +6,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.measures import trips
 from flagfall.functions.times import hour_sql
-from flagfall.models.additive import AdditiveModel, as_examples, by_index, category
+from flagfall.models.additive import AdditiveModel, as_cells, by_index, category
 from flagfall.reports.revenue import card_trips
 from flagfall.session import cached
 from flagfall.sources.scratch import materialize_measured
 
-# All features are categories, so trips fall into a number of cells that stops growing as trips are added. The
-# dropoff zone is left out: it would multiply the cells by the number of zones and tells next to nothing more.
+# The dropoff zone is left out: it would multiply the cells by the number of zones and tells next to nothing more.
 _FEATURES = {
     "vendor": category("vendor_id", 16),
     "origin": category("pickup_location_id", 1024),
@@ -34,14 +32,14 @@ def labelled(facts: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> AdditiveModel:
-    """Fit the log odds of :func:`labelled` trips by logistic regression; they are even unless both outcomes occur.
-
-    One pass counts the trips per cell and outcome. The solver's few Newton steps run over those weighted cells,
-    which gives the same fit as running over the trips.
-    """
-    counts = as_examples(examples, _FEATURES, label="is_generous").groupBy(*_FEATURES, "label").agg(trips())
-    cells, seen = materialize_measured(counts, trips=F.sum("trips"), generous=F.expr("sum(trips * label)"))
-    if not 0 < seen["generous"] < seen["trips"]:
+    """Fit the log odds of :func:`labelled` trips by logistic regression; they are even unless both outcomes occur."""
+    cells, shares = materialize_measured(
+        as_cells(examples, _FEATURES, {"label": "is_generous"}),
+        weight=F.sum("weight"),
+        lowest=F.min("label"),
+        highest=F.max("label"),
+    )
+    if shares["highest"] == 0 or shares["lowest"] == 1:
         return AdditiveModel()
     indexed, encoded = ([f"{name}_{form}" for name in _FEATURES] for form in ("index", "flags"))
     stages = [
@@ -52,8 +50,9 @@ def fit(examples: DataFrame) -> AdditiveModel:
         VectorAssembler(inputCols=encoded, outputCol="features"),
     ]
     encoder = Pipeline(stages=stages).fit(cells)
-    solver = GeneralizedLinearRegression(family="binomial", weightCol="trips", regParam=_PRIOR_STRENGTH / seen["trips"])
-    with cached(encoder.transform(cells).select("features", "label", "trips")) as points:
+    penalty = _PRIOR_STRENGTH / shares["weight"]
+    solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty)
+    with cached(encoder.transform(cells).select("features", "label", "weight")) as points:
         fitted = solver.fit(points)
 
     effects = {sql: {} for sql in _FEATURES.values()}

@@ -7,6 +7,7 @@ time; for overlapping loads see :mod:`flagfall.sources.releases`.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from copy import copy
 from dataclasses import replace
@@ -196,8 +197,13 @@ class Table:
             rows = gather(rows, folders, layout.gather_into)
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*folders, *layout.cluster_by)
+        options = {
+            "partitionOverwriteMode": "dynamic",
+            # Under the usual attempt number 0, an append would also commit the finished tasks of a killed one.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
         with self._constraints.enforcing():
-            writer = self._constraints.guard(rows, also=folders).write.option("partitionOverwriteMode", "dynamic")
+            writer = self._constraints.guard(rows, also=folders).write.options(**options)
             writer.parquet(str(path), mode, partitionBy=folders)
 
     def _folders_of(self, months: Months) -> list[Location]:

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.models import anomalies, clusters, duration, forecast, tariff, tipping
 from flagfall.models.additive import AdditiveModel, category
@@ -29,6 +30,12 @@ def rides(count, seed=0):
         yield trip(start, 60 * minutes, trip_distance=miles, fare_amount=fare, total_amount=fare + 2)
 
 
+def area_under_curve(scored):
+    generous, others = scored.is_generous.sum(), (~scored.is_generous).sum()
+    wins = scored.probability.rank()[scored.is_generous].sum() - generous * (generous + 1) / 2
+    return wins / (generous * others)
+
+
 def test_the_tariff_is_recovered_where_it_is_determined(spark):
     fixed_speed = [trip("2025-02-01 10:00:00", 300 * miles, trip_distance=float(miles)) for miles in range(1, 35)]
     [(month, trips, *prices)] = fetch(tariff.monthly_tariffs(facts(spark, [*rides(60), *fixed_speed])))
@@ -50,9 +57,7 @@ def test_unseen_and_null_zones_get_a_plausible_duration(spark, known_trips):
 
 def test_generous_tips_are_ranked_above_others(spark, snapshots):
     later = queries.generous_tip_model(spark, str(snapshots / "sf0.1")).toPandas()
-    generous, others = later.is_generous.sum(), (~later.is_generous).sum()
-    wins = later.probability.rank()[later.is_generous].sum() - generous * (generous + 1) / 2
-    assert wins / (generous * others) >= 0.7
+    assert area_under_curve(later) >= 0.7
     assert later.probability.mean() == pytest.approx(later.is_generous.mean(), abs=0.02)
 
 
@@ -62,6 +67,23 @@ def test_unseen_and_null_inputs_get_a_probability(spark, tips):
     assert all(0 < chance < 1 for chance in values(tipping.predict(model, facts(spark, STRANGERS)), "probability"))
 
 
+def test_a_trip_that_is_stored_over_and_over_does_not_bend_the_models(spark, snapshots):
+    known = Snapshot(spark, str(snapshots / "sf0.01")).facts()
+    crawl = facts(spark, [trip(seconds=2 * 3_600, tip_amount=0.0)])
+    flooded = known.union(crawl.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(50_000)))).drop("copy"))
+
+    plausible = duration.labelled(known)
+    errors = [
+        duration.predict(duration.fit(duration.labelled(learned)), plausible)
+        .selectExpr("avg(abs(predicted_minutes - trip_duration_minutes))")
+        .first()[0]
+        for learned in (known, flooded)
+    ]
+    assert errors[1] < 1.25 * errors[0]
+    scored = tipping.predict(tipping.fit(tipping.labelled(flooded)), tipping.labelled(known))
+    assert area_under_curve(scored.select("probability", "is_generous").toPandas()) >= 0.7
+
+
 def test_a_stored_model_scores_like_the_fitted_one(spark, tmp_path):
     model = AdditiveModel(1.0, {category("vendor_id", 16): [0.5, 0.0, 0.0, -2e-7]}, {"trip_distance": 0.25})
     model.save(Location(spark, tmp_path / "model.json"))

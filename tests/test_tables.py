@@ -9,7 +9,7 @@ from flagfall.sources.layouts import by_month, file_limit, named_month
 from flagfall.sources.scratch import materialize
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
-from tests.samples import data_files, facts, frame, trip, values
+from tests.samples import arrow_table, data_files, facts, frame, trip, values
 
 ITEMS = schema(id=INT, month=STRING, required=["id"])
 
@@ -96,6 +96,15 @@ def test_a_rewrite_that_stops_midway_is_finished_by_the_next_write(spark, table,
     assert ids(reopened) == [3, 4, 5, 10, 20]
 
 
+def test_an_append_does_not_adopt_the_files_of_one_that_was_killed(table):
+    # This is where a finished task leaves its files until its job commits.
+    leftover = Path(table.location.path, "_temporary/0/task_202501010000_0001_m_000000/part_month=2025-01")
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table([{"id": 5, "month": "2025-01"}], ITEMS), leftover / "part-00000.parquet")
+    table.append(frame(table.spark, [{"id": 5, "month": "2025-01"}], ITEMS))
+    assert ids(table) == [1, 2, 3, 4, 5]
+
+
 def test_a_token_makes_an_append_happen_once_even_across_a_stop(table, items, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(table, "_take_in", stop)
