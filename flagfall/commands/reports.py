@@ -6,7 +6,7 @@ from flagfall.commands.opening import stored_gold
 from flagfall.models import anomalies, clusters, tariff
 from flagfall.operators.star import labelled_trips
 from flagfall.plans.registry import named_queries
-from flagfall.quality import audits, integrity, lookups, monitors, repeats
+from flagfall.quality import audits, integrity, lookups, monitors, resends
 from flagfall.reports import demand, fleet, network, revenue, routes, sketches
 from flagfall.sources.releases import ReleasedGold
 
@@ -19,7 +19,7 @@ REPORTS = {
     "zone-findings": (lookups.zone_findings, _FACTS_AND_ZONES),
     "component-gaps": (audits.component_gaps, _FACTS),
     "fare-outliers": (audits.fare_outliers, _FACTS),
-    "resent-trips": (repeats.resent_groups, _FACTS),
+    "resent-trips": (resends.resent_groups, _FACTS),
     "volume-anomalies": (monitors.volume_anomalies, _FACTS),
     "distribution-drift": (monitors.distribution_drift, _FACTS),
     "monthly-growth": (revenue.monthly_growth, _FACTS),

@@ -6,7 +6,7 @@ among a trip's peers, by their median and quartiles, which the faults being look
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.digests import row_hash
@@ -47,15 +47,10 @@ SIGNALS = (
 )
 
 
-def _measured(facts: DataFrame) -> DataFrame:
-    readings = {f"{signal.name}_value": F.expr(signal.value) for signal in SIGNALS}
-    # A NaN or infinite reading has no place on the scale, and is as odd as a reading can be.
-    units = f"if({{0}} IS NULL, NULL, coalesce(try_cast(rint({_UNITS} * {{0}}) AS int), {_OFF_THE_SCALE}))"
-    return (
-        facts.withColumn("unexplained", unexplained_amount())
-        .withColumns(readings | {f"{signal.name}_peers": row_hash(signal.peers) for signal in SIGNALS})
-        .withColumns({name: F.expr(units.format(name)) for name in readings})
-    )
+def _in_units(reading: str) -> Column:
+    """A reading in whole units. A NaN or infinite one has no place on the scale, and is as odd as one can be."""
+    units = f"coalesce(try_cast(rint({_UNITS} * {reading}) AS int), {_OFF_THE_SCALE})"
+    return F.expr(f"if({reading} IS NULL, NULL, {units})")
 
 
 def score_among_peers(facts: DataFrame) -> DataFrame:
@@ -65,8 +60,14 @@ def score_among_peers(facts: DataFrame) -> DataFrame:
 
 def learn_norms(facts: DataFrame, min_peers: int = 8) -> DataFrame:
     """The ``centre`` and ``spread`` of every signal in every peer group that is large enough, from one scan."""
-    readings = ", ".join(f"{number}, {signal.name}_peers, {signal.name}_value" for number, signal in enumerate(SIGNALS))
-    values = _measured(facts).selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, peers, value)").dropna()
+    columns = [
+        column
+        for number, signal in enumerate(SIGNALS)
+        for column in (F.lit(number), row_hash(signal.peers), F.expr(signal.value))
+    ]
+    stacked = F.stack(F.lit(len(SIGNALS)), *columns).alias("signal", "peers", "reading")
+    readings = facts.withColumn("unexplained", unexplained_amount()).select(stacked)
+    values = readings.filter("reading IS NOT NULL").withColumn("value", _in_units("reading"))
     quartiles = exact_percentiles(
         values, ["signal", "peers"], "value", linear_blocks("value"), {"low": 25, "centre": 50, "high": 75}
     )
@@ -82,26 +83,20 @@ def learn_norms(facts: DataFrame, min_peers: int = 8) -> DataFrame:
 def score(facts: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Add ``anomaly_score``, the most spreads by which any signal departs from its peers, and ``is_anomaly``.
 
-    ``reason`` names that signal and its direction, such as ``high_fare``; it is null for a trip without peers.
+    ``reason`` names that signal and its direction, such as ``high_fare``; it is null if no signal departs at all.
     """
-    scored = _measured(facts)
-    departures = []
-    for signal in SIGNALS:
-        name = signal.name
-        norm = norms.filter(F.col("signal") == name).select("peers", "centre", "spread")
-        scored = scored.join(norm.toDF(*(f"{name}_{column}" for column in norm.columns)), f"{name}_peers", "left")
-        departure = f"({name}_value - {name}_centre) / greatest({name}_spread, {signal.least_spread}D)"
-        departures.append(f"{departure} AS {name}_departure")
-    scored = scored.selectExpr(*facts.columns, *departures)
-    worst = F.expr(f"greatest({', '.join(f'abs({signal.name}_departure)' for signal in SIGNALS)})")
-    reasons = " ".join(
-        f"WHEN {sign}{signal.name}_departure THEN '{side}_{signal.name}'"
-        for signal in SIGNALS
-        for sign, side in (("", "high"), ("-", "low"))
-    )
-    return scored.withColumn("worst", worst).selectExpr(
-        *facts.columns,
-        "coalesce(worst, 0D) AS anomaly_score",
-        f"CASE worst {reasons} END AS reason",
-        f"coalesce(worst, 0D) > {threshold} AS is_anomaly",
+    scored = facts.withColumns(
+        {"unexplained": unexplained_amount(), "anomaly_score": F.lit(0.0), "reason": F.lit(None).cast("string")}
     )
+    for signal in SIGNALS:
+        norm = norms.filter(F.col("signal") == signal.name)
+        beside = scored.join(norm, row_hash(signal.peers) == F.col("peers"), "left")
+        departure = (_in_units("reading") - F.col("centre")) / F.greatest("spread", F.lit(signal.least_spread))
+        judged = beside.withColumn("reading", F.expr(signal.value)).withColumn("departure", departure)
+        scored = judged.selectExpr(
+            *facts.columns,
+            "unexplained",
+            "greatest(anomaly_score, abs(departure)) AS anomaly_score",
+            f"if(abs(departure) > anomaly_score, if(departure > 0, 'high', 'low') || '_{signal.name}', reason) reason",
+        )
+    return scored.drop("unexplained").withColumn("is_anomaly", F.col("anomaly_score") > threshold)

@@ -1,4 +1,4 @@
-"""Graph algorithms on edge tables with columns ``src`` and ``dst``.
+"""Graph algorithms on edge tables with whole-number columns ``src`` and ``dst``.
 
 Each runs until it has converged, however long the chains are. Its state is written to shared scratch space after
 every few steps, which keeps plans short and lets a lost executor's work be redone from there.
@@ -26,8 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for step in itertools.count():
         both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-        first = f"least(struct(xxhash64({step}, src) AS rank, src), struct(xxhash64({step}, dst) AS rank, dst AS src))"
-        leaders = both_ways.groupBy("src").agg(F.expr(f"min({first}).src AS a"), F.expr("count(*) = 1 AS a_is_leaf"))
+        own, other = f"xxhash64({step}, src)", f"xxhash64({step}, dst)"
+        first = f"min_by(if({own} < {other}, src, dst), least({own}, {other}))"
+        leaders = both_ways.groupBy("src").agg(F.expr(f"{first} AS a"), F.expr("count(*) = 1 AS a_is_leaf"))
         # A leaf goes wherever its only neighbour goes, so that a star collapses at once.
         led, found = materialize_measured(
             edges.join(leaders, "src")

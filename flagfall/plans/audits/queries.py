@@ -9,7 +9,7 @@ from flagfall.operators.conform import conform
 from flagfall.operators.facts import to_facts
 from flagfall.plans.sandbox import Sandbox
 from flagfall.plans.snapshot import Snapshot
-from flagfall.quality import audits, columns, files, lookups, monitors, repeats
+from flagfall.quality import audits, columns, files, lookups, monitors, repeats, resends
 
 
 def dq_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that look like one trip sent several times by a drifting clock, and the revenue counted too often."""
-    return repeats.resent_groups(Snapshot(spark, data_dir).facts())
+    return resends.resent_groups(Snapshot(spark, data_dir).facts())
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,14 @@
-"""Trips that appear more than once: repeated, sent again, refunded or republished."""
+"""Trips that appear more than once: repeated, refunded or republished."""
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.digests import fingerprint, row_hash
+from flagfall.functions.digests import fingerprint
 from flagfall.functions.measures import rows
 from flagfall.functions.money import or_zero
 from flagfall.operators.facts import in_fact_form, is_fact
-from flagfall.operators.graphs import connected_components
 from flagfall.operators.rowsets import count_both_sides
-from flagfall.schemas import ROUTE, TRIP, TRIP_IDENTITY
-from flagfall.sources.scratch import materialize
-
-_SAME_RIDE = ["vendor_id", *ROUTE, "total_amount"]
-_COLUMNS_PER_STRIP = 256
+from flagfall.schemas import TRIP, TRIP_IDENTITY
 
 
 def duplicate_counts(bronze: DataFrame) -> DataFrame:
@@ -59,72 +52,3 @@ def net_of_reversals(bronze: DataFrame) -> DataFrame:
             *(or_zero(F.expr(f"sum(cents * ({count})) * 0.01BD")).alias(name) for name, count in amounts.items()),
         )
     )
-
-
-def resent_groups(facts: DataFrame, drift: int = 15) -> DataFrame:
-    """Groups of facts with one vendor, route and total, chained by times at most ``drift`` seconds apart at both ends.
-
-    Facts are points in a plane of pickup and dropoff seconds, on a grid of cells ``drift + 1`` wide. All facts of a
-    cell are linked, and links only reach adjacent cells. So copies collapse into their cell before the shuffle,
-    each cell is compared with four others at most, and the groups are the connected components of the cells.
-    """
-    width = drift + 1
-    occupied = f"filter(sequence(0, {width * width - 1}), point -> bit_get(bitmap[int(point / 64)], point % 64) = 1)"
-    candidates = _without_loners(_grid_cells(facts, width))
-    cells = materialize(candidates.withColumns({"points": F.expr(occupied), "node": F.monotonically_increasing_id()}))
-    groups = cells.join(connected_components(_cell_links(cells, width)), "node", "left")
-    totals = groups.groupBy(*_SAME_RIDE, F.coalesce("component", "node").alias("component")).agg(
-        F.min("first_pickup").alias("first_pickup"),
-        F.max("last_pickup").alias("last_pickup"),
-        F.sum("copies").alias("copies"),
-    )
-    excess = or_zero(F.expr("total_amount * (copies - 1)"))
-    return totals.filter("copies > 1").withColumn("excess_revenue", excess).drop("component")
-
-
-def _grid_cells(facts: DataFrame, width: int) -> DataFrame:
-    """A row per ride and cell ``x``, ``y``, with a ``bitmap`` of its points, however many facts lie on them."""
-    pickup, dropoff = "unix_seconds(pickup_timestamp)", "unix_seconds(dropoff_timestamp)"
-    placed = facts.selectExpr(
-        *_SAME_RIDE,
-        "pickup_timestamp",
-        f"floor({pickup} / {width}) AS x",
-        f"floor({dropoff} / {width}) AS y",
-        f"int(pmod({pickup}, {width}) * {width} + pmod({dropoff}, {width})) AS point",
-    )
-    words = [
-        F.expr(f"bit_or(if(point div 64 = {word}, shiftleft(1L, point % 64), 0L))")
-        for word in range(math.ceil(width * width / 64))
-    ]
-    return placed.groupBy(*_SAME_RIDE, "x", "y").agg(
-        rows("copies"),
-        F.min("pickup_timestamp").alias("first_pickup"),
-        F.max("pickup_timestamp").alias("last_pickup"),
-        F.array(words).alias("bitmap"),
-    )
-
-
-def _without_loners(cells: DataFrame) -> DataFrame:
-    """Drop the single facts with no other cell in reach along the pickup axis, which is nearly all of them.
-
-    The check looks at one strip of a ride's grid at a time, and keeps the strip's border columns unexamined. Strips
-    are told apart by a hash, which sorts fast; two that share one would merely keep a few more cells.
-    """
-    strip = Window.partitionBy(row_hash([*_SAME_RIDE, f"floor(x / {_COLUMNS_PER_STRIP})"])).orderBy("x")
-    beside = cells.withColumns({"x_before": F.lag("x").over(strip), "x_after": F.lead("x").over(strip)})
-    on_border = f"pmod(x + 1, {_COLUMNS_PER_STRIP}) < 2"
-    return beside.filter(f"copies > 1 OR {on_border} OR x - x_before <= 1 OR x_after - x <= 1").select(cells.columns)
-
-
-def _cell_links(cells: DataFrame, width: int) -> DataFrame:
-    """Edges between adjacent cells that hold two points less than ``width`` apart on both axes."""
-    ride = ", ".join(_SAME_RIDE)
-    probes = cells.selectExpr("*", "stack(4, 0, 1, 1, -1, 1, 0, 1, 1) AS (dx, dy)").selectExpr(
-        "node AS src", "points AS ours", "dx", "dy", f"struct({ride}, x + dx AS x, y + dy AS y) AS place"
-    )
-    targets = cells.selectExpr("node AS dst", "points AS theirs", f"struct({ride}, x, y) AS place")
-    near = (
-        f"abs(dx * {width} + b div {width} - a div {width}) < {width} "
-        f"AND abs(dy * {width} + b % {width} - a % {width}) < {width}"
-    )
-    return probes.join(targets, "place").filter(f"exists(ours, a -> exists(theirs, b -> {near}))").select("src", "dst")

@@ -15,12 +15,15 @@ from flagfall.operators.rowsets import join_alike
 from flagfall.quality.results import QualityResults
 from flagfall.quality.thresholds import strictest_error_limit
 from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema
-from flagfall.session import cached
+from flagfall.session import cached, shuffle_width
 from flagfall.sources.layouts import by_month, month_of_time
 from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table
 from flagfall.streaming.batches import for_each_batch
 
+# Each partition of the state writes a file per batch, so a cluster's usual thousands would cost more than the work.
+STATE_PARTITIONS = 8
+
 HOURLY_DEMAND = schema(
     pickup_location_id=INT, hour_start=TIMESTAMP, trips=BIGINT, revenue=MONEY_SUM, last_pickup=TIMESTAMP
 )
@@ -72,4 +75,5 @@ def _upsert_changes(
             months = table.months_of(changed)
             table.rewrite(months, lambda stored: join_alike(stored, changed, key, "left_anti").unionByName(changed))
 
-    return for_each_batch(totals.select(table.schema.names), upsert, checkpoint, every)
+    with shuffle_width(totals.sparkSession, STATE_PARTITIONS):
+        return for_each_batch(totals.select(table.schema.names), upsert, checkpoint, every)

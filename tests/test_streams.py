@@ -89,6 +89,16 @@ def test_a_late_trip_corrects_its_hour_once(spark, tmp_path, feed):
     )
 
 
+def test_state_has_few_partitions_however_wide_the_session_shuffles(spark, tmp_path, bronze):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "5000")
+    bronze.append(frame(spark, [trip()]))
+    demand = aggregates.hourly_demand_table(spark, tmp_path / "demand")
+    aggregates.track_hourly_demand(read_bronze(wide, bronze.location), demand, tmp_path / "progress").awaitTermination()
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == aggregates.STATE_PARTITIONS
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_late_trip_fuses_two_spells_across_a_month_end(spark, tmp_path, feed):
     table = spells.spells_table(spark, tmp_path / "spells")
     feed(spells.track_spells, table, map(trip, ["2025-01-31 23:45:00", "2025-02-01 00:15:00.9", "2025-02-01 00:30:01"]))
