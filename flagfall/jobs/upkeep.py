@@ -1,9 +1,11 @@
 """Jobs that rearrange a table's files and leave its rows as they are. A stop at any point loses none."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.months import check_months
@@ -11,7 +13,7 @@ from flagfall.sources.layers import FactTable
 from flagfall.sources.layouts import TARGET_FILE_BYTES, file_limit
 from flagfall.sources.tables import Table
 
-_ROWS_PER_RUN = 65_536
+ROWS_PER_RUN = 65_536
 
 
 def compact(table: Table, max_files: int | None = None) -> list[str | None]:
@@ -25,15 +27,7 @@ def compact(table: Table, max_files: int | None = None) -> list[str | None]:
         limit = file_limit(folder.location.size(), max_files)
         if folder.location.count_children() > limit:
             limits[folder.month] = min(limit, limits.get(folder.month, limit))
-
-    def deal_out(rows: DataFrame) -> DataFrame:
-        """Deal each month's rows out, in runs that keep neighbours together, to as many tasks as it may have files."""
-        by_month = F.create_map(*(F.lit(value) for month, files in limits.items() for value in (month or "", files)))
-        run = F.expr(f"spark_partition_id() + monotonically_increasing_id() div {_ROWS_PER_RUN}")
-        share = run % by_month[F.expr(f"coalesce({table.layout.month_sql}, '')")]
-        return rows.withColumn("_share", share).repartition(*table.layout.folders, "_share")
-
-    table.rewrite(list(limits), _unchanged, distribute=deal_out)
+    table.rewrite(list(limits), _unchanged, distribute=partial(_deal_out, month=table.layout.month_sql, limits=limits))
     return list(limits)
 
 
@@ -55,5 +49,17 @@ def recluster(facts: FactTable, months: Sequence[str], file_bytes: int = TARGET_
         facts.rewrite(months, _unchanged, distribute=in_ranges)
 
 
+def _deal_out(rows: DataFrame, month: str, limits: Mapping[str | None, int]) -> DataFrame:
+    """Give each month as many tasks as it may have files, and deal its rows out to them in runs of neighbours."""
+
+    def of_month(numbers: Iterable[int]) -> Column:
+        labels = F.lit([label or "" for label in limits])
+        return F.map_from_arrays(labels, F.lit(list(numbers)))[F.expr(f"coalesce({month}, '')")]
+
+    run = F.expr(f"spark_partition_id() + monotonically_increasing_id() div {ROWS_PER_RUN}")
+    task = of_month(accumulate(limits.values())) - 1 - run % of_month(limits.values())
+    return rows.withColumn("_task", task.cast("int")).repartitionById(sum(limits.values()), "_task").drop("_task")
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows

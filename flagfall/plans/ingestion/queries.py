@@ -16,7 +16,7 @@ from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
 from flagfall.schemas import BRONZE, DOUBLE, PICKUP
 from flagfall.sources.layers import Bronze
-from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_year_and_month, month_of_time
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_year_and_month, file_limit, month_of_time
 from flagfall.sources.tables import Table, WriteMode
 
 
@@ -90,7 +90,7 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a lake that many writers have left in small files, and show each folder's rows and files."""
     sandbox = Sandbox(spark, data_dir)
     lake = Table(spark, sandbox.root / "lake", BRONZE, by_year_and_month(month_of_time(PICKUP)))
-    writers = max(2 * DEFAULT_FILES_PER_MONTH, spark.sparkContext.defaultParallelism)
+    writers = 2 * file_limit(sandbox.data.bronze_bytes())
     lake.append(sandbox.data.bronze().repartition(writers))
     upkeep.compact(lake, max_files=DEFAULT_FILES_PER_MONTH)
     files = lake.scan().selectExpr("int(year) AS year", "int(month) AS month", "total_amount", "_metadata.file_name")

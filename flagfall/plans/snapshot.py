@@ -12,6 +12,7 @@ from flagfall.operators.conform import admit, conform, delivered_months
 from flagfall.operators.facts import to_facts
 from flagfall.session import configure
 from flagfall.sources.deliveries import Archive, Delivery
+from flagfall.sources.storage import Location
 
 CURRENT_LAYOUT = "raw_trips"
 ALL_LAYOUTS = (CURRENT_LAYOUT, "raw_trips_legacy", "raw_trips_text")
@@ -43,6 +44,9 @@ class Snapshot:
     def bronze(self) -> DataFrame:
         return self._read("bronze_trips", schemas.BRONZE)
 
+    def bronze_bytes(self) -> int:
+        return Location(self.spark, self._path("bronze_trips")).size()
+
     def facts(self) -> DataFrame:
         """The bronze rows as facts, without ``trip_id``. Columns that a report doesn't use are never read."""
         return to_facts(self.bronze())

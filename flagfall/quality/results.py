@@ -12,7 +12,7 @@ from flagfall.quality import columns, files, thresholds
 from flagfall.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema
 from flagfall.session import concurrently
 from flagfall.sources.layers import FactTable
-from flagfall.sources.layouts import by_month, month_of_time, named_month
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_month, month_of_time, named_month
 from flagfall.sources.scratch import materialize
 from flagfall.sources.storage import Location, PathLike
 from flagfall.sources.tables import Table
@@ -70,7 +70,7 @@ class QualityResults:
         self.breaches = Table(spark, root / "breaches", BREACHES, by_month(loaded, ["rule_id"]))
         self.reject_windows = Table(spark, root / "reject_windows", REJECT_WINDOWS, by_month(begun, ["vendor_id"]))
         self.rejects = Table(spark, root / "rejects", REJECTS, by_month(loaded, gather_into=0))
-        self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", gather_into=0))
+        self.strays = Table(spark, root / "strays", STRAYS, by_month("file_month", gather_into=DEFAULT_FILES_PER_MONTH))
         self.held_facts = FactTable(spark, root / "held_facts")
         self.run_log = Table(spark, root / "run_log", RUN_LOG)
         self.unknown_rules = Table(spark, root / "unknown_rules", schemas.QUALITY_THRESHOLDS)

@@ -58,6 +58,7 @@ class FactTable(Table):
             cluster_by=["pickup_location_id", "dropoff_location_id", "vendor_id"],
             gather_into=1,
             defaults={"trip_id": "uuid()"},
+            nearly_unique=["trip_id", "pickup_timestamp", "dropoff_timestamp"],
         )
         super().__init__(spark, path, schemas.FACT, layout)
 

@@ -29,6 +29,7 @@ class Layout:
         gather_into: into how many shares per folder a write will :func:`gather` its rows, so that scattered rows
             don't leave a small file per task and folder. With 0, each task writes the rows that it holds.
         defaults: SQL for columns that rows may come without. It runs last, in the writing task.
+        nearly_unique: columns for which Parquet needn't try a dictionary, only to give it up in every file.
     """
 
     folders: Mapping[str, str] = field(default_factory=dict)
@@ -36,12 +37,19 @@ class Layout:
     cluster_by: Sequence[str] = ()
     gather_into: int = 0
     defaults: Mapping[str, str] = field(default_factory=dict)
+    nearly_unique: Sequence[str] = ()
 
     @property
     def month_sql(self) -> str:
         """SQL for the month of a row that has its partition columns."""
         return " || '-' || ".join(self.month)
 
+    @property
+    def parquet_options(self) -> dict[str, bool]:
+        """Writer options that skip needless work. Size statistics go too, since Spark never reads them."""
+        skipped = ["size.statistics.enabled", *(f"enable.dictionary#{column}" for column in self.nearly_unique)]
+        return {f"parquet.{option}": False for option in skipped}
+
     def with_folders(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns."""
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in self.folders.items()))

@@ -64,6 +64,7 @@ class Table:
         """The rows of the given months, or all rows. No file of another month is opened, or even listed."""
         if months is None:
             return self.scan().drop(*self.layout.folders)
+        # The filter only repeats the choice of folders, so that the plan shows it.
         wanted = F.expr(f"coalesce({self.layout.month_sql}, '?')").isin([month or "?" for month in months])
         return self.scan(self._folders_of(months)).filter(wanted).drop(*self.layout.folders)
 
@@ -197,7 +198,7 @@ class Table:
             rows = gather(rows, folders, layout.gather_into)
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*folders, *layout.cluster_by)
-        options = {
+        options = layout.parquet_options | {
             "partitionOverwriteMode": "dynamic",
             # Under the usual attempt number 0, an append would also commit the finished tasks of a killed one.
             "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),

@@ -1,5 +1,6 @@
 """Every named query against the plain SQL beside it: on ordinary data, on awkward rows, and on no rows at all."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -38,6 +39,11 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, folders: dict[s
     pool.shutdown(cancel_futures=True)
 
 
+def test_the_documentation_lists_every_query() -> None:
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize(("snapshot", "name"), CASES)
 def test_query(snapshot: str, name: str, results: dict[tuple[str, str], Future], folders: dict[str, Path]) -> None:
     """A query without SQL only has to run here; its own tests check what it returns."""

@@ -36,6 +36,15 @@ def test_compaction_keeps_all_rows_and_leaves_tidy_months_alone(spark, bronze):
     assert upkeep.compact(bronze, max_files=2) == []
 
 
+def test_compaction_spreads_a_month_of_copies_evenly(spark, bronze, monkeypatch):
+    monkeypatch.setattr(upkeep, "ROWS_PER_RUN", 10)
+    bronze.append(frame(spark, [trip()] * 800).coalesce(1))
+    bronze.append(frame(spark, [trip()] * 200).repartition(5))
+    assert upkeep.compact(bronze, max_files=4) == ["2025-01"]
+    sizes = values(bronze.scan(), "_metadata.file_name").values()
+    assert sum(sizes) == 1_000 and len(sizes) == 4 and max(sizes) < 300
+
+
 def test_a_compacted_snapshot_has_its_rows_in_at_most_four_files_a_month(spark, snapshots):
     folders = fetch(bronze_compaction(spark, str(snapshots / "sf0.001")))
     expected = duck(snapshots / "sf0.001").execute(
