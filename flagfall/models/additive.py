@@ -1,74 +1,98 @@
-"""Additive models: fitted to cells of trips, stored as plain numbers, and applied as one SQL expression."""
+"""Additive models: fitted to cells of trips, stored as a table of effects and a few numbers, and applied by joins."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.digests import row_hash
+from flagfall.schemas import TRIP_IDENTITY
+from flagfall.sources.scratch import materialize, materialize_measured
 from flagfall.sources.storage import Location
 
-# How alike the trips of one cell are taken to be. No cell weighs more than the inverse of this, in trips.
-_CORRELATION_IN_CELL = 0.01
-
 
 @dataclass(frozen=True)
 class AdditiveModel:
     """An intercept plus one term per feature.
 
     Features are named by their SQL over facts, so a stored model can't be applied to inputs defined differently.
-    Scoring is an array lookup and an addition per feature, with no join and no feature vector.
 
     Attributes:
-        effects: for each :func:`category`, the term of category 0, 1, 2, ...; others contribute nothing.
-        slopes: for each number, the factor that makes it a term.
+        effects: a row per ``feature`` and ``category`` that was seen, null included, with its ``effect``.
+        factors: for each categorical feature, what turns an effect into a term. An unseen category adds nothing.
+        slopes: for each number, what turns it into a term.
     """
 
+    effects: DataFrame
     intercept: float = 0.0
-    effects: Mapping[str, Sequence[float]] = field(default_factory=dict)
+    factors: Mapping[str, float] = field(default_factory=dict)
     slopes: Mapping[str, float] = field(default_factory=dict)
 
-    def score(self) -> Column:
-        terms = [effect_sql(feature, effects) for feature, effects in self.effects.items()]
+    def with_score(self, facts: DataFrame, name: str) -> DataFrame:
+        """Add the sum of the terms as the column ``name``."""
+        effects = {f"_effect_{number}": feature for number, feature in enumerate(self.factors)}
+        terms = [f"{self.factors[feature]}D * {effect}" for effect, feature in effects.items()]
         terms += [f"{slope}D * ({feature})" for feature, slope in self.slopes.items()]
-        return F.expr(" + ".join([f"{self.intercept}D", *terms]))
+        score = F.expr(" + ".join([f"{self.intercept}D", *terms]))
+        categories = facts.withColumns({effect: F.expr(feature) for effect, feature in effects.items()})
+        return with_effects(categories, effects, self.effects).withColumn(name, score).drop(*effects)
 
-    def save(self, file: Location) -> None:
-        """Write the model to a new file. An existing one is kept, since predictions may have been made with it."""
-        if file.exists():
-            raise FileExistsError(f"there already is a model at {file}")
-        file.write_json(asdict(self))
+    def save(self, folder: Location) -> None:
+        """Write the model to a new folder. An existing one is kept, since predictions may have been made with it."""
+        if folder.exists():
+            raise FileExistsError(f"there already is a model at {folder}")
+        self.effects.write.parquet(str(folder / "effects"))
+        (folder / "terms.json").write_json({name: getattr(self, name) for name in ("intercept", "factors", "slopes")})
 
     @classmethod
-    def load(cls, file: Location) -> AdditiveModel:
-        return cls(**file.read_json())
+    def load(cls, folder: Location) -> AdditiveModel:
+        return cls(folder.spark.read.parquet(str(folder / "effects")), **(folder / "terms.json").read_json())
 
 
-def category(column: str, slots: int) -> str:
-    """SQL for an id as a small non-negative index, 0 for null. ``slots`` bounds the model whatever ids occur."""
-    return f"coalesce(pmod({column}, {slots}) + 1, 0)"
+def as_cells(facts: DataFrame, categories: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
+    """Facts reduced to one row per combination of ``categories``, with the means of ``numbers`` and a ``weight``.
 
+    Both are given as SQL by name. The number of cells stops growing as trips are added, so a model is fitted to them
+    after one pass over the trips. A cell weighs as much as it has different trips: one that was stored a million times
+    counts once, and doesn't bend the model.
+    """
+    values = [f"{sql} AS {name}" for name, sql in categories.items()]
+    values += [f"double({sql}) AS {name}" for name, sql in numbers.items()]
+    cells = facts.select(row_hash(TRIP_IDENTITY), *map(F.expr, values)).distinct().groupBy(*categories)
+    return cells.agg(F.expr("double(count(*)) AS weight"), *(F.avg(name).alias(name) for name in numbers))
 
-def by_index(effects: Mapping[int, float]) -> list[float]:
-    """Effects by category as a list, with 0 for the categories that have none."""
-    return [float(effects.get(index, 0)) for index in range(max(effects, default=0) + 1)]
 
+@dataclass(frozen=True)
+class EncodedCells:
+    """``cells`` of a total ``weight``, in which each category is replaced by its row of ``effects``."""
 
-def effect_sql(feature: str, effects: Sequence[float]) -> str:
-    """SQL for the effect of a row's category. The table is given as text, which Spark folds into one constant."""
-    table = f"cast(split('{','.join(map(str, effects))}', ',') AS array<double>)"
-    return f"coalesce(get({table}, {feature}), 0D)"
+    cells: DataFrame
+    effects: DataFrame
+    weight: float
+    mean_label: float
 
 
-def as_cells(facts: DataFrame, categories: Mapping[str, str], numbers: Mapping[str, str]) -> DataFrame:
-    """Facts reduced to one row per combination of ``categories``, with the means of ``numbers`` and a ``weight``.
+def encode(cells: DataFrame, categories: Mapping[str, str], prior: float, link: Callable[[str], str]) -> EncodedCells:
+    """Give each category the distance of its mean ``label`` from the overall mean, on the scale of the SQL ``link``.
 
-    Both are given as SQL by name. The number of cells stops growing as trips are added, so a model is fitted to
-    them after one pass over the trips. Trips of a cell are alike, and may be copies, so each further one adds less
-    weight. Without that, a trip that was stored a million times would bend the whole model.
+    A category's mean leans on the overall mean as if it had ``prior`` more trips.
     """
-    cells = facts.groupBy(*(F.expr(f"{sql} AS {name}") for name, sql in categories.items()))
-    weight = F.expr(f"count(*) / (1 + {_CORRELATION_IN_CELL}D * (count(*) - 1)) AS weight")
-    return cells.agg(weight, *(F.expr(f"avg(double({sql})) AS {name}") for name, sql in numbers.items()))
+    cells, totals = materialize_measured(cells, weight=F.sum("weight"), label=F.expr("sum(weight * label)"))
+    overall = totals["label"] / (totals["weight"] or 1)
+    stacked = F.stack(F.lit(len(categories)), *(c for name, sql in categories.items() for c in (F.lit(sql), name)))
+    features = cells.select("weight", "label", stacked.alias("feature", "category")).groupBy("feature", "category")
+    means = features.agg(F.expr(f"(sum(weight * label) + {prior * overall}D) / (sum(weight) + {prior}D) AS mean"))
+    effects = materialize(means.selectExpr("feature", "category", f"{link('mean')} - {link(f'{overall}D')} AS effect"))
+    return EncodedCells(with_effects(cells, categories, effects), effects, totals["weight"], overall)
+
+
+def with_effects(rows: DataFrame, features: Mapping[str, str], effects: DataFrame) -> DataFrame:
+    """Replace the category in each named column by its effect under that column's feature, or by 0 if it has none."""
+    for name, feature in features.items():
+        own = effects.filter(F.col("feature") == feature).selectExpr("category AS _category", "effect AS _effect")
+        joined = rows.join(own, F.expr(f"{name} <=> _category"), "left")
+        rows = joined.withColumn(name, F.expr("coalesce(_effect, 0D)")).drop("_category", "_effect")
+    return rows

@@ -1,7 +1,8 @@
 """Scoring every fact by how far it lies from comparable trips.
 
 Fixed rules pass a 90 dollar fare and a 40 mile ride, because both are normal somewhere. Here each signal is judged
-among a trip's peers, by their median and quartiles, which the faults being looked for can't drag along.
+among a trip's peers, by their median and quartiles, which the faults being looked for can't drag along. A trip
+with too few close peers is judged among more distant ones, and at the last among all trips.
 """
 
 from dataclasses import dataclass
@@ -10,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.digests import row_hash
-from flagfall.functions.measures import unexplained_amount
+from flagfall.functions.measures import rows, unexplained_amount
 from flagfall.functions.times import hour_sql
-from flagfall.operators.ranking import exact_percentiles, linear_blocks
+from flagfall.operators.ranking import linear_blocks, percentile_picks, running_count
 from flagfall.sources.scratch import materialize
 
 # Signals are held in hundredths of a natural logarithm, so 10 is about 10%. That also keeps their histograms short.
@@ -25,19 +26,25 @@ _QUARTILE_SPAN = 1.349
 
 @dataclass(frozen=True)
 class Signal:
-    """A ``value`` on a log scale, the SQL that makes trips ``peers``, and the least spread that counts as normal."""
+    """A ``value`` on a log scale, the SQL that makes trips ``peers``, and the least spread that counts as normal.
+
+    Trips that agree in the first ``n`` of ``peers`` are peers of closeness ``n``.
+    """
 
     name: str
     value: str
     peers: tuple[str, ...]
     least_spread: int
 
+    def group(self, closeness: int) -> Column:
+        return row_hash(self.peers[:closeness]) if closeness else F.expr("0L")
+
 
 def _band(column: str, per_doubling: int) -> str:
     return f"try_cast({per_doubling} * log2(1 + {column}) AS int)"
 
 
-_SIMILAR_RIDES = ("rate_code_id", _band("trip_distance", 4), _band("trip_duration_minutes", 2))
+_SIMILAR_RIDES = (_band("trip_distance", 4), _band("trip_duration_minutes", 2), "rate_code_id")
 SIGNALS = (
     Signal("fare", "asinh(fare_amount)", _SIMILAR_RIDES, 10),
     Signal("speed", "ln(trip_distance / trip_duration_minutes)", (hour_sql("pickup_timestamp"),), 20),
@@ -59,20 +66,24 @@ def score_among_peers(facts: DataFrame) -> DataFrame:
 
 
 def learn_norms(facts: DataFrame, min_peers: int = 8) -> DataFrame:
-    """The ``centre`` and ``spread`` of every signal in every peer group that is large enough, from one scan."""
+    """The ``centre`` and ``spread`` of every signal among all trips and in each large enough peer group."""
     columns = [
         column
         for number, signal in enumerate(SIGNALS)
-        for column in (F.lit(number), row_hash(signal.peers), F.expr(signal.value))
+        for column in (F.lit(number), F.array(*map(signal.group, range(len(signal.peers) + 1))), F.expr(signal.value))
     ]
-    stacked = F.stack(F.lit(len(SIGNALS)), *columns).alias("signal", "peers", "reading")
-    readings = facts.withColumn("unexplained", unexplained_amount()).select(stacked)
-    values = readings.filter("reading IS NOT NULL").withColumn("value", _in_units("reading"))
-    quartiles = exact_percentiles(
-        values, ["signal", "peers"], "value", linear_blocks("value"), {"low": 25, "centre": 50, "high": 75}
-    )
-    norms = quartiles.filter(F.col("total") >= min_peers).select(
+    stacked = F.stack(F.lit(len(SIGNALS)), *columns).alias("signal", "groups", "reading")
+    readings = facts.withColumn("unexplained", unexplained_amount()).select(stacked).filter("reading IS NOT NULL")
+    # Only the histograms of the closest peers are copied to the wider groups, not the trips.
+    closest = readings.groupBy("signal", "groups", _in_units("reading").alias("value")).agg(rows("copies"))
+    group = ["signal", "closeness", "peers"]
+    widened = closest.select("*", F.posexplode("groups").alias(*group[1:]))
+    values = widened.groupBy(*group, "value").agg(F.sum("copies").alias("copies"))
+    ranked = running_count(values, group, linear_blocks("value"), "value", "copies")
+    quartiles = ranked.groupBy(*group).agg(*percentile_picks("value", {"low": 25, "centre": 50, "high": 75}))
+    norms = quartiles.filter(f"total >= {min_peers} OR closeness = 0").select(
         F.get(F.lit([signal.name for signal in SIGNALS]), "signal").alias("signal"),
+        "closeness",
         "peers",
         "centre",
         F.expr(f"(high - low) / {_QUARTILE_SPAN}D AS spread"),
@@ -88,9 +99,9 @@ def score(facts: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFra
     scored = facts.withColumns(
         {"unexplained": unexplained_amount(), "anomaly_score": F.lit(0.0), "reason": F.lit(None).cast("string")}
     )
+    among_all = {norm.signal: (norm.centre, norm.spread) for norm in norms.filter("closeness = 0").collect()}
     for signal in SIGNALS:
-        norm = norms.filter(F.col("signal") == signal.name)
-        beside = scored.join(norm, row_hash(signal.peers) == F.col("peers"), "left")
+        beside = _with_closest_norm(scored, signal, norms, *among_all.get(signal.name, (None, None)))
         departure = (_in_units("reading") - F.col("centre")) / F.greatest("spread", F.lit(signal.least_spread))
         judged = beside.withColumn("reading", F.expr(signal.value)).withColumn("departure", departure)
         scored = judged.selectExpr(
@@ -100,3 +111,17 @@ def score(facts: DataFrame, norms: DataFrame, threshold: float = 6.0) -> DataFra
             f"if(abs(departure) > anomaly_score, if(departure > 0, 'high', 'low') || '_{signal.name}', reason) reason",
         )
     return scored.drop("unexplained").withColumn("is_anomaly", F.col("anomaly_score") > threshold)
+
+
+def _with_closest_norm(
+    facts: DataFrame, signal: Signal, norms: DataFrame, centre: int | None, spread: float | None
+) -> DataFrame:
+    """Add the ``centre`` and ``spread`` of each fact's closest peers that have a norm, or else the ones given."""
+    beside = facts.withColumns({"centre": F.lit(centre).cast("int"), "spread": F.lit(spread).cast("double")})
+    for closeness in range(1, len(signal.peers) + 1):
+        closer = norms.filter(f"signal = '{signal.name}' AND closeness = {closeness}")
+        closer = closer.selectExpr("peers", "centre AS closer_centre", "spread AS closer_spread")
+        beside = beside.join(closer, signal.group(closeness) == F.col("peers"), "left").selectExpr(
+            *facts.columns, "coalesce(closer_centre, centre) AS centre", "coalesce(closer_spread, spread) AS spread"
+        )
+    return beside

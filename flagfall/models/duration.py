@@ -4,7 +4,6 @@ Congestion multiplies travel time, so the model is additive in the logarithm of
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
@@ -14,13 +13,12 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.measures import is_plausible_ride
 from flagfall.functions.times import date_sql, hour_sql
-from flagfall.models.additive import AdditiveModel, as_cells, by_index, category, effect_sql
-from flagfall.sources.scratch import materialize
+from flagfall.models.additive import AdditiveModel, as_cells, encode
 
 _CATEGORIES = {
     "time_slot": f"{hour_sql('pickup_timestamp')} + if(weekday({date_sql('pickup_timestamp')}) >= 5, 24, 0)",
-    "origin": category("pickup_location_id", 1024),
-    "destination": category("dropoff_location_id", 1024),
+    "origin": "pickup_location_id",
+    "destination": "dropoff_location_id",
 }
 _LOG_MILES = "log1p(trip_distance)"
 _CURVE = {"log_miles": _LOG_MILES, "root_log_miles": f"sqrt({_LOG_MILES})"}
@@ -45,37 +43,22 @@ def fit(rides: DataFrame) -> AdditiveModel:
     against distance.
     """
     label = f"ln(trip_duration_minutes) - {_LOG_MILES}"
-    cells = materialize(as_cells(rides, _CATEGORIES, _CURVE | {"label": label}))
-    paces = _category_paces(cells)
-    if not paces:
-        return AdditiveModel(math.log(_DEFAULT_PACE))
-    encoded = cells.withColumns({name: F.expr(effect_sql(name, paces[name])) for name in _CATEGORIES})
-    intercept, weights = _least_squares(encoded, [*_CATEGORIES, *_CURVE])
+    encoded = encode(as_cells(rides, _CATEGORIES, _CURVE | {"label": label}), _CATEGORIES, _SMOOTHING, link=str)
+    if not encoded.weight:
+        return AdditiveModel(encoded.effects, math.log(_DEFAULT_PACE))
+    intercept, weights = _least_squares(encoded.cells, [*_CATEGORIES, *_CURVE])
     return AdditiveModel(
+        encoded.effects,
         intercept,
-        effects={sql: [weights[name] * pace for pace in paces[name]] for name, sql in _CATEGORIES.items()},
+        factors={sql: weights[name] for name, sql in _CATEGORIES.items()},
         slopes={sql: weights[name] for name, sql in _CURVE.items()},
     )
 
 
 def predict(model: AdditiveModel, rides: DataFrame) -> DataFrame:
     """Add ``predicted_minutes``, kept within the 1 to 180 minutes of a plausible ride."""
-    minutes = F.exp(model.score() + F.expr(_LOG_MILES))
-    return rides.withColumn("predicted_minutes", F.greatest(F.lit(1.0), F.least(minutes, F.lit(180.0))))
-
-
-def _category_paces(cells: DataFrame) -> dict[str, list[float]]:
-    """How far each category's mean lies from the overall mean. The slots bound this at about 2,100 rows."""
-    categories = cells.unpivot(["label", "weight"], list(_CATEGORIES), "feature", "category")
-    sums = [F.sum("weight").alias("weight"), F.expr("sum(weight * label) AS label")]
-    totals = categories.groupBy("feature", "category").agg(*sums).collect()
-    if not totals:
-        return {}
-    overall = math.fsum(total.label for total in totals) / math.fsum(total.weight for total in totals)
-    paces = defaultdict(dict)
-    for total in totals:
-        paces[total.feature][total.category] = (total.label - overall * total.weight) / (total.weight + _SMOOTHING)
-    return {feature: by_index(effects) for feature, effects in paces.items()}
+    minutes = F.expr(f"greatest(1D, least(exp(_log_pace + {_LOG_MILES}), 180D))")
+    return model.with_score(rides, "_log_pace").withColumn("predicted_minutes", minutes).drop("_log_pace")
 
 
 def _least_squares(cells: DataFrame, inputs: Sequence[str]) -> tuple[float, dict[str, float]]:

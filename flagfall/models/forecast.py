@@ -47,19 +47,13 @@ def forecast_month(facts: DataFrame, month: str) -> DataFrame:
 
 
 def _weekday_history(history: DataFrame) -> DataFrame:
-    """Seven rows per zone: the weekday's ``recent`` trips, and its ``usual`` trips over the whole history.
-
-    For the latter a day counts at most about three times the rest of its week's mean, so that one event, or one
-    load that was stored many times over, doesn't bend the pattern.
-    """
-    week_total = F.sum("trips").over(Window.partitionBy(_ZONE, F.expr("(age - 1) div 7")))
-    tamed = history.withColumn("week", week_total).withColumn("usual", F.expr("least(trips, 5 + (week - trips) / 2)"))
+    """Seven rows per zone: the weekday's ``recent`` trips, and its ``usual`` trips over the whole history."""
     return (
-        tamed.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
+        history.withColumn("weekday", F.expr("explode(sequence(0, 6))"))
         .groupBy(_ZONE, "weekday")
         .agg(
             F.expr(f"sum(if(weekday(day) = weekday AND age <= {_RECENT_DAYS}, trips, 0)) AS recent"),
-            F.expr("sum(if(weekday(day) = weekday, usual, 0)) AS usual"),
+            F.expr("sum(if(weekday(day) = weekday, trips, 0)) AS usual"),
             F.max("age").alias("oldest"),
         )
     )

@@ -1,26 +1,26 @@
 """Which card trips will tip at least a fifth of the fare."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.times import hour_sql
-from flagfall.models.additive import AdditiveModel, as_cells, by_index, category
+from flagfall.models.additive import AdditiveModel, as_cells, encode
 from flagfall.reports.revenue import card_trips
 from flagfall.session import cached
-from flagfall.sources.scratch import materialize_measured
 
 # The dropoff zone is left out: it would multiply the cells by the number of zones and tells next to nothing more.
 _FEATURES = {
-    "vendor": category("vendor_id", 16),
-    "origin": category("pickup_location_id", 1024),
+    "vendor": "vendor_id",
+    "origin": "pickup_location_id",
     "hour": hour_sql("pickup_timestamp"),
     "distance_band": "int(2 * log2(1 + least(trip_distance, 100)))",
     "party": "CASE WHEN passenger_count > 3 THEN 4 WHEN passenger_count >= 0 THEN passenger_count ELSE 5 END",
 }
 
+# A category's rate leans on the overall rate as if it had this many more trips.
+_SMOOTHING = 20
 # The pull of each coefficient towards 0, as a penalty on the summed loss. It fades as trips accumulate.
 _PRIOR_STRENGTH = 4.0
 
@@ -32,37 +32,27 @@ def labelled(facts: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame) -> AdditiveModel:
-    """Fit the log odds of :func:`labelled` trips by logistic regression; they are even unless both outcomes occur."""
-    cells, shares = materialize_measured(
-        as_cells(examples, _FEATURES, {"label": "is_generous"}),
-        weight=F.sum("weight"),
-        lowest=F.min("label"),
-        highest=F.max("label"),
-    )
-    if shares["highest"] == 0 or shares["lowest"] == 1:
-        return AdditiveModel()
-    indexed, encoded = ([f"{name}_{form}" for name in _FEATURES] for form in ("index", "flags"))
-    stages = [
-        # A Newton step is cubic in the number of flags, so only the categories that occur get one. The index that is
-        # kept for unseen categories comes last, and is the one that the encoder drops.
-        StringIndexer(inputCols=list(_FEATURES), outputCols=indexed, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexed, outputCols=encoded, dropLast=True),
-        VectorAssembler(inputCols=encoded, outputCol="features"),
-    ]
-    encoder = Pipeline(stages=stages).fit(cells)
-    penalty = _PRIOR_STRENGTH / shares["weight"]
+    """Fit the log odds of :func:`labelled` trips; they are even unless both outcomes occur.
+
+    Each category gets its own log odds, and a logistic regression weighs those of the five features.
+    """
+    encoded = encode(as_cells(examples, _FEATURES, {"label": "is_generous"}), _FEATURES, _SMOOTHING, _log_odds)
+    if not 0 < encoded.mean_label < 1:
+        return AdditiveModel(encoded.effects)
+    assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(encoded.cells)
+    penalty = _PRIOR_STRENGTH / encoded.weight
     solver = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=penalty)
-    with cached(encoder.transform(cells).select("features", "label", "weight")) as points:
+    with cached(assembled.select("features", "label", "weight")) as points:
         fitted = solver.fit(points)
-
-    effects = {sql: {} for sql in _FEATURES.values()}
-    seen_categories = zip(effects, encoder.stages[0].labelsArray, strict=True)
-    flags = [(sql, int(label)) for sql, labels in seen_categories for label in labels]
-    for (sql, index), coefficient in zip(flags, fitted.coefficients, strict=True):
-        effects[sql][index] = coefficient
-    return AdditiveModel(fitted.intercept, {sql: by_index(found) for sql, found in effects.items()})
+    factors = dict(zip(_FEATURES.values(), fitted.coefficients.toArray().tolist(), strict=True))
+    return AdditiveModel(encoded.effects, fitted.intercept, factors)
 
 
 def predict(model: AdditiveModel, facts: DataFrame) -> DataFrame:
     """Add the ``probability`` of a generous tip. An unseen category contributes nothing."""
-    return facts.withColumn("probability", 1 / (1 + F.exp(-model.score())))
+    scored = model.with_score(facts, "_log_odds")
+    return scored.withColumn("probability", F.expr("1 / (1 + exp(-_log_odds))")).drop("_log_odds")
+
+
+def _log_odds(rate: str) -> str:
+    return f"ln(try_divide({rate}, 1 - {rate}))"

@@ -60,12 +60,17 @@ def value_at(value: str, position: str) -> Column:
     return F.expr(f"min(if(before + copies >= {position}, {value}, NULL))")
 
 
+def percentile_picks(value: str, percents: Mapping[str, int]) -> list[Column]:
+    """Aggregates over a :func:`distribution`: its ``total``, and the value at each named percent."""
+    picks = [value_at(value, f"(total * {percent} + 99) div 100").alias(name) for name, percent in percents.items()]
+    return [F.max("total").alias("total"), *picks]
+
+
 def exact_percentiles(
     frame: DataFrame, keys: Sequence[str], value: str, block: Column, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group its ``total`` rows and, for each named percent p, the value at position ``ceil(total * p / 100)``."""
-    picks = [value_at(value, f"(total * {percent} + 99) div 100").alias(name) for name, percent in percents.items()]
-    return distribution(frame, keys, value, block).groupBy(*keys).agg(F.max("total").alias("total"), *picks)
+    return distribution(frame, keys, value, block).groupBy(*keys).agg(*percentile_picks(value, percents))
 
 
 def number_rows(frame: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:

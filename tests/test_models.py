@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.models import anomalies, clusters, duration, forecast, tariff, tipping
-from flagfall.models.additive import AdditiveModel, category
+from flagfall.models.additive import AdditiveModel, as_cells
 from flagfall.plans.learning import queries
 from flagfall.plans.snapshot import Snapshot
 from flagfall.sources.storage import Location
@@ -84,12 +84,42 @@ def test_a_trip_that_is_stored_over_and_over_does_not_bend_the_models(spark, sna
     assert area_under_curve(scored.select("probability", "is_generous").toPandas()) >= 0.7
 
 
+def test_a_cell_weighs_as_much_as_it_has_different_trips(spark):
+    numbered = facts(spark, [trip()]).selectExpr("*", "explode(sequence(1, 10100)) AS number")
+    different = numbered.withColumn("pickup_timestamp", F.timestamp_seconds("number"))
+    cells = as_cells(different.union(different), {"is_busy": "number > 100"}, {})
+    assert_same_rows(cells, [(False, 100.0), (True, 10_000.0)])
+
+
+def test_every_zone_has_its_own_effect_and_an_unseen_one_has_none(spark):
+    habits = {117: (9.0, 3_000), 117 + 2**20: (0.0, 300)}
+    known = [
+        trip(datetime(2025, 1, 1 + day), seconds, PULocationID=zone, tip_amount=tip)
+        for zone, (tip, seconds) in habits.items()
+        for day in range(30)
+    ]
+    asked = facts(spark, [trip(PULocationID=zone) for zone in (*habits, 1141, 5)])
+    for module, column in ((tipping, "probability"), (duration, "predicted_minutes")):
+        predicted = module.predict(module.fit(module.labelled(facts(spark, known))), asked)
+        by_zone = dict(fetch(predicted.select("pickup_location_id", column)))
+        assert by_zone[117] > by_zone[1141] == by_zone[5] > by_zone[117 + 2**20]
+
+
 def test_a_stored_model_scores_like_the_fitted_one(spark, tmp_path):
-    model = AdditiveModel(1.0, {category("vendor_id", 16): [0.5, 0.0, 0.0, -2e-7]}, {"trip_distance": 0.25})
-    model.save(Location(spark, tmp_path / "model.json"))
-    stored = AdditiveModel.load(Location(spark, tmp_path / "model.json"))
-    scored = facts(spark, [trip(), trip(VendorID=None), trip(VendorID=9)]).select(stored.score())
-    assert_same_rows(scored, [(1.5 - 2e-7,), (2.0,), (1.5,)])
+    effects = [("vendor_id", None, 0.25), ("vendor_id", 2, -1e-7), ("hour", 9, 5.0)]
+    effects = spark.createDataFrame(effects, "feature string, category int, effect double")
+    AdditiveModel(effects, 1.0, {"vendor_id": 2.0}, {"trip_distance": 0.25}).save(Location(spark, tmp_path / "model"))
+    stored = AdditiveModel.load(Location(spark, tmp_path / "model"))
+    scored = stored.with_score(facts(spark, [trip(), trip(VendorID=None), trip(VendorID=9)]), "score")
+    assert_same_rows(scored.select("score"), [(1.5 - 2e-7,), (2.0,), (1.5,)])
+
+
+def test_a_zone_that_is_busy_one_day_a_week_is_forecast_so(spark):
+    first = datetime(2024, 3, 2, 12)
+    saturdays = [trip(first + timedelta(weeks=week), PULocationID=9) for week in range(52)] * 100
+    steady = [trip(first + timedelta(days=day)) for day in range(364)] * 20
+    march = forecast.forecast_month(facts(spark, saturdays + steady), "2025-03").filter("pickup_location_id = 9")
+    assert all(abs(day.forecast_trips - day.baseline_trips) < 5 for day in march.collect())
 
 
 def test_the_forecast_beats_its_baseline_without_seeing_the_month(spark, snapshots):
@@ -145,3 +175,14 @@ def test_planted_faults_are_flagged_with_their_reason_and_normal_trips_are_not(s
 
     assert scored.filter("anomaly_score >= 0").count() == 306
     assert dict(fetch(scored.filter("is_anomaly").select("store_and_fwd_flag", "reason"))) == {r: r for r in planted}
+
+
+def test_a_trip_without_close_peers_is_judged_among_more_distant_ones(spark):
+    loners = [
+        trip(RatecodeID=42.0, fare_amount=900.0, total_amount=902.0),
+        trip(seconds=60 * 60, PULocationID=77, trip_distance=16.0, fare_amount=13.0, total_amount=15.0),
+        trip(RatecodeID=43.0, PULocationID=78, fare_amount=13.0, total_amount=15.0),
+    ]
+    scored = anomalies.score_among_peers(facts(spark, [*rides(300), *loners])).filter("is_anomaly")
+    flagged = scored.select("rate_code_id", "pickup_location_id", "reason")
+    assert_same_rows(flagged, [(42, 1, "high_fare"), (1, 77, "high_distance")])
