@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 from typing import Any
 
@@ -51,6 +52,10 @@ def trip(pickup: str | datetime = "2025-01-15 08:00:00", seconds: float = 600, *
     } | changes
 
 
+def dollars(amount: int) -> Decimal:
+    return Decimal(f"{amount}.00")
+
+
 def arrow_table(rows: Iterable[Mapping[str, Any]], schema: StructType) -> pa.Table:
     """The schema's columns of the rows, with times that carry no zone, as the publisher writes them."""
     fields = to_arrow_schema(schema.toNullable())
@@ -66,10 +71,18 @@ def facts(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
     return to_facts(frame(spark, rows))
 
 
-def zones(spark: SparkSession) -> DataFrame:
+def listing(spark: SparkSession, schema: StructType, *rows: tuple) -> DataFrame:
+    return frame(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def zones(spark: SparkSession, *more: tuple) -> DataFrame:
     places = [(1, "Harbour", "Quay", "Core"), (2, "Hills", "Airfield", "Airport")]
-    names = schemas.ZONE_LOOKUP.names
-    return frame(spark, [dict(zip(names, place, strict=True)) for place in places], schemas.ZONE_LOOKUP)
+    return listing(spark, schemas.ZONE_LOOKUP, *places, *more)
+
+
+def reject_limit(spark: SparkSession, limit: float) -> DataFrame:
+    """Quality thresholds under which a higher reject rate is an error."""
+    return listing(spark, schemas.QUALITY_THRESHOLDS, (1, "reject_rate", None, limit, "error"))
 
 
 def publish(landing: Landing, month: str, rows: Iterable[Row] | pa.Table, schema: StructType = schemas.TRIP) -> None:
