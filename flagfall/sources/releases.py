@@ -18,11 +18,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flagfall.operators.rowsets import union_all
 from flagfall.sources.layers import Gold
 from flagfall.sources.storage import Location, OwnFolder, PathLike
+from flagfall.sources.tables import Table
 
 
 class PublishConflict(RuntimeError):
@@ -31,7 +33,7 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Release:
-    """``holders`` names the load of each month, and ``newest`` the load whose small dimensions count."""
+    """``holders`` names the load of each month, in the order of their commits, and ``newest`` the last load of all."""
 
     number: int
     holders: dict[str | None, str]
@@ -68,19 +70,21 @@ class ReleasedGold:
         return Release(number, dict(manifest["holders"]), manifest["newest"])
 
     def read(self, number: int | None = None) -> dict[str, DataFrame]:
-        """The six tables of one release, by name. They don't change when later releases appear."""
+        """The six tables of one release, by name. They don't change when later releases appear.
+
+        A dimension has the members of every load that holds a month, as the latest of them that has the key wrote it.
+        """
         release = self.release(number)
         if release.newest is None:
             raise LookupError(f"nothing has been published under {self.root}")
-        months_by_load = defaultdict(list, {release.newest: []})
+        months_by_load = defaultdict(list)
         for month, load in release.holders.items():
             months_by_load[load].append(month)
-        stars = {load: Gold(self.spark, self.root / "loads" / load) for load in months_by_load}
-        facts = [stars[load].fact_trips.read(months) for load, months in months_by_load.items()]
-        dates = [star.dim_date.read() for star in stars.values()]
-        return stars[release.newest].read() | {
-            "dim_date": union_all(dates).distinct(),
-            "fact_trips": union_all(facts),
+        stars = {load: Gold(self.spark, self.root / "loads" / load) for load in [*months_by_load, release.newest]}
+        facts = union_all(star.fact_trips.read(months_by_load[load]) for load, star in stars.items())
+        return {
+            name: facts if name == "fact_trips" else _latest_members([star.tables[name] for star in stars.values()])
+            for name in stars[release.newest].tables
         }
 
     def begin(self, months: Sequence[str | None]) -> Load:
@@ -99,8 +103,9 @@ class ReleasedGold:
             contested = [month for month in load.months if current.holders.get(month) != load.base.holders.get(month)]
             if contested:
                 raise PublishConflict(f"{contested} changed after release {load.base.number}")
+            others = {month: holder for month, holder in current.holders.items() if month not in load.months}
             # The next pass of the loop finds out whether this offer won.
-            self._offer(Release(current.number + 1, current.holders | dict.fromkeys(load.months, load.name), load.name))
+            self._offer(Release(current.number + 1, others | dict.fromkeys(load.months, load.name), load.name))
 
     def roll_back(self, number: int) -> Release:
         """Publish the content of an earlier release again, under a new number."""
@@ -122,3 +127,10 @@ class ReleasedGold:
 
     def _folder(self, number: int) -> Location:
         return self.root / "releases" / f"{number:08d}"
+
+
+def _latest_members(editions: Sequence[Table]) -> DataFrame:
+    """For each key of a dimension, the rows of the last edition that has it."""
+    members = union_all(table.read().withColumn("_edition", F.lit(number)) for number, table in enumerate(editions))
+    latest = F.max("_edition").over(Window.partitionBy(members.columns[0]))
+    return members.withColumn("_latest", latest).filter("_edition = _latest").drop("_edition", "_latest")
