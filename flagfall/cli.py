@@ -36,11 +36,13 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "target": {"help": "folder that is written to"},
     "snapshot": {"help": "folder with an export of every input, a Parquet table each"},
     "zones": {"help": f"the zone lookup: {_INPUT}"},
+    "editions": {"help": f"dated editions of the zone lookup: {_INPUT}"},
     "labels": {"help": f"dated code labels: {_INPUT}"},
     "thresholds": {"help": f"quality limits: {_INPUT}"},
     "requests": {"help": f"load requests: {_INPUT}"},
     "mode": {"type": WriteMode, "choices": list(WriteMode), "help": "what happens to old rows (default: %(default)s)"},
-    "max_files": {"type": int, "help": "a hard limit on the files of a month"},
+    "max_files": {"type": int, "help": "the most files of a bronze month (default: %(default)s)"},
+    "file_bytes": {"type": int, "help": "for clusters: a bronze file per so many bytes, in place of a fixed number"},
     "stable_ids": {"action": "store_true", "help": "derive trip ids from the values, so that reloads keep them"},
     "database": {"help": "catalog database in which the written tables are registered"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 minutes'; otherwise catch up and stop"},
@@ -50,7 +52,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "release": {"type": int, "help": "number of the release"},
     "month": {"metavar": "YYYY-MM", "help": "the month to forecast"},
     "model": {"choices": list(MODELS), "help": "what is predicted"},
-    "model_file": {"help": "JSON file of the fitted model"},
+    "model_folder": {"help": "folder of the fitted model"},
     "file_check": {"choices": list(FILE_CHECKS), "help": "what to look for"},
     "check": {"choices": list(BRONZE_CHECKS), "help": "what to look for"},
     "stream": {"choices": list(STREAMS), "help": "what to keep current"},

@@ -8,6 +8,8 @@ COMMANDS = (
     loads.run,
     loads.backfill,
     loads.serve,
+    loads.request_status,
+    loads.load_zone_history,
     loads.load_labels,
     loads.publish_gated,
     loads.publish_release,
@@ -15,6 +17,7 @@ COMMANDS = (
     loads.refresh_summary,
     repairs.add_column,
     repairs.compact,
+    repairs.run_upkeep,
     repairs.recluster,
     repairs.keep_latest_load,
     repairs.recover_strays,
@@ -29,6 +32,7 @@ COMMANDS = (
     streams.follow_landing,
     streams.follow_bronze,
     streams.watch_rejects,
+    streams.reject_alerts,
     reports.report,
     reports.query,
     models.train,

@@ -8,15 +8,16 @@ from flagfall.commands.opening import Months, read_mappings, read_thresholds, re
 from flagfall.jobs import backfill as backfill_job
 from flagfall.jobs import bronze as bronze_job
 from flagfall.jobs import gold as gold_job
-from flagfall.jobs import publish, runs, summary
-from flagfall.jobs.requests import answers_table, serve_requests
+from flagfall.jobs import location_history, publish, runs, summary
+from flagfall.jobs.requests import answers_table, request_outcomes, serve_requests
 from flagfall.operators.dimensions import labels_as_of
 from flagfall.quality.results import QualityResults
-from flagfall.schemas import RUN_REQUESTS
+from flagfall.schemas import RUN_REQUESTS, ZONE_EDITIONS
 from flagfall.sources.catalog import register
 from flagfall.sources.deliveries import Landing
 from flagfall.sources.inputs import read_input
 from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, FileLimit
 from flagfall.sources.releases import ReleasedGold
 from flagfall.sources.tables import WriteMode
 
@@ -27,12 +28,13 @@ def ingest(
     bronze: str,
     months: Months,
     mode: WriteMode = WriteMode.OVERWRITE,
-    max_files: int | None = None,
+    max_files: int = DEFAULT_FILES_PER_MONTH,
+    file_bytes: int | None = None,
     database: str | None = None,
 ) -> None:
     """Load monthly files into bronze. Unless the mode is append, each month that has a file is replaced."""
     table = Bronze(spark, bronze)
-    bronze_job.ingest(Landing(spark, landing), table, months, mode, max_files=max_files)
+    bronze_job.ingest(Landing(spark, landing), table, months, mode, limit=FileLimit(max_files, file_bytes))
     if database:
         register([table], database)
 
@@ -65,6 +67,7 @@ def run(
     mode: WriteMode = WriteMode.REPLACE_MONTHS,
     labels: str | None = None,
     quality: str | None = None,
+    file_bytes: int | None = None,
     database: str | None = None,
 ) -> None:
     """Ingest months and then load them into the star schema. This is the job to schedule every month.
@@ -73,7 +76,8 @@ def run(
     """
     table, star = Bronze(spark, bronze), Gold(spark, gold)
     inputs = Landing(spark, landing), read_zones(spark, zones)
-    outcome = runs.run_months(*inputs, table, star, months, mode, labels=_labels_of_today(spark, labels))
+    limit = FileLimit(file_bytes=file_bytes)
+    outcome = runs.run_months(*inputs, table, star, months, mode, labels=_labels_of_today(spark, labels), limit=limit)
     if quality:
         runs.log_run(outcome, QualityResults(spark, quality).run_log)
     if database:
@@ -81,21 +85,46 @@ def run(
 
 
 def backfill(
-    spark: SparkSession, landing: str, zones: str, bronze: str, gold: str, months: Months, progress: str
+    spark: SparkSession,
+    landing: str,
+    zones: str,
+    bronze: str,
+    gold: str,
+    months: Months,
+    progress: str,
+    file_bytes: int | None = None,
 ) -> None:
     """Take many months through both layers. Run it again after a stop, and it goes on where it was."""
     layers = Bronze(spark, bronze), Gold(spark, gold)
-    record = backfill_job.Progress(spark, progress)
-    backfill_job.backfill(Landing(spark, landing), read_zones(spark, zones), *layers, months, record)
+    record, limit = backfill_job.Progress(spark, progress), FileLimit(file_bytes=file_bytes)
+    backfill_job.backfill(Landing(spark, landing), read_zones(spark, zones), *layers, months, record, limit=limit)
 
 
 def serve(
-    spark: SparkSession, requests: str, answers: str, landing: str, zones: str, bronze: str, gold: str
+    spark: SparkSession,
+    requests: str,
+    answers: str,
+    landing: str,
+    zones: str,
+    bronze: str,
+    gold: str,
+    file_bytes: int | None = None,
 ) -> DataFrame:
     """Make the loads that unanswered requests ask for, each month once."""
     queue = read_input(spark, requests, RUN_REQUESTS), answers_table(spark, answers)
-    layers = Bronze(spark, bronze), Gold(spark, gold)
-    return serve_requests(*queue, Landing(spark, landing), read_zones(spark, zones), *layers)
+    layers, limit = (Bronze(spark, bronze), Gold(spark, gold)), FileLimit(file_bytes=file_bytes)
+    return serve_requests(*queue, Landing(spark, landing), read_zones(spark, zones), *layers, limit=limit)
+
+
+def request_status(spark: SparkSession, requests: str, answers: str) -> DataFrame:
+    """Show each request's months and mode, and whether it is loaded, still pending or refused."""
+    return request_outcomes(read_input(spark, requests, RUN_REQUESTS), answers_table(spark, answers).read())
+
+
+def load_zone_history(spark: SparkSession, zones: str, editions: str, target: str) -> None:
+    """Take new editions of the zone lookup into the history of the location dimension."""
+    listed = read_zones(spark, zones), read_input(spark, editions, ZONE_EDITIONS)
+    location_history.take_editions(*listed, location_history.history_table(spark, target))
 
 
 def load_labels(spark: SparkSession, labels: str, as_of: date, gold: str, quality: str) -> None:

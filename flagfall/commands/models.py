@@ -12,14 +12,15 @@ from flagfall.sources.storage import Location
 MODELS = {"duration": duration, "tipping": tipping}
 
 
-def train(spark: SparkSession, model: str, gold: str, model_file: str, months: Months) -> None:
+def train(spark: SparkSession, model: str, gold: str, model_folder: str, months: Months) -> None:
     """Fit a model to the trips of these months and store it."""
-    MODELS[model].fit(_trips(spark, model, gold, months)).save(Location(spark, model_file))
+    MODELS[model].fit(_trips(spark, model, gold, months)).save(Location(spark, model_folder))
 
 
-def predict(spark: SparkSession, model: str, gold: str, model_file: str, months: Months) -> DataFrame:
+def predict(spark: SparkSession, model: str, gold: str, model_folder: str, months: Months) -> DataFrame:
     """Apply a stored model to the trips of these months."""
-    return MODELS[model].predict(AdditiveModel.load(Location(spark, model_file)), _trips(spark, model, gold, months))
+    fitted = AdditiveModel.load(Location(spark, model_folder))
+    return MODELS[model].predict(fitted, _trips(spark, model, gold, months))
 
 
 def forecast(spark: SparkSession, gold: str, month: str) -> DataFrame:

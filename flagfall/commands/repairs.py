@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType
 
-from flagfall.commands.opening import Months, stored_bronze, stored_gold
-from flagfall.jobs import repairs, upkeep
-from flagfall.jobs.gold import merge_dates
+from flagfall.commands.opening import Months, read_thresholds, read_zones, stored_bronze, stored_gold
+from flagfall.jobs import repairs, routine, upkeep
+from flagfall.jobs.gold import load_code_dims, load_locations, merge_dates
 from flagfall.operators.facts import to_facts
+from flagfall.quality.results import QualityResults
 from flagfall.sources.deliveries import Landing
-from flagfall.sources.layers import Bronze
+from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, FileLimit
 
 
 def add_column(spark: SparkSession, bronze: str, column: str, column_type: str = "double") -> None:
@@ -16,9 +18,30 @@ def add_column(spark: SparkSession, bronze: str, column: str, column_type: str =
     Bronze(spark, bronze).add_column(column, DataType.fromDDL(column_type))
 
 
-def compact(spark: SparkSession, bronze: str, max_files: int | None = None) -> None:
+def compact(
+    spark: SparkSession, bronze: str, max_files: int = DEFAULT_FILES_PER_MONTH, file_bytes: int | None = None
+) -> None:
     """Rewrite the bronze months that lie in too many files."""
-    upkeep.compact(stored_bronze(spark, bronze), max_files)
+    upkeep.compact(stored_bronze(spark, bronze), FileLimit(max_files, file_bytes))
+
+
+def run_upkeep(
+    spark: SparkSession,
+    landing: str,
+    zones: str,
+    thresholds: str,
+    bronze: str,
+    gold: str,
+    quality: str,
+    months: Months,
+    file_bytes: int | None = None,
+) -> DataFrame:
+    """Append months, recover strays, drop older loads, compact, and publish all of bronze through the quality gate."""
+    inputs, star = (Landing(spark, landing), read_thresholds(spark, thresholds)), Gold(spark, gold)
+    load_locations(read_zones(spark, zones), star)
+    load_code_dims(star)
+    tables = Bronze(spark, bronze), star, QualityResults(spark, quality)
+    return routine.run_upkeep(*inputs, *tables, months, limit=FileLimit(file_bytes=file_bytes))
 
 
 def recluster(spark: SparkSession, gold: str, months: Months) -> None:
@@ -44,7 +67,7 @@ def merge_facts(spark: SparkSession, bronze: str, gold: str, months: Months) ->
 
 
 def reload_stale(spark: SparkSession, bronze: str, gold: str) -> DataFrame:
-    """Compare gold with bronze, and reload the months in which they differ."""
+    """Compare gold with bronze, and reload the months in which they differ, unless the quality gate holds them."""
     return repairs.reload_stale_months(stored_bronze(spark, bronze), stored_gold(spark, gold))
 
 

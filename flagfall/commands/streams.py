@@ -1,11 +1,12 @@
 """Commands that run a stream, until it has caught up or for good."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.commands.opening import read_thresholds
 from flagfall.quality.results import QualityResults
 from flagfall.sources.deliveries import Landing
 from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import FileLimit
 from flagfall.streaming import aggregates, loads, spells
 from flagfall.streaming.batches import read_bronze
 
@@ -18,22 +19,33 @@ STREAMS = {
 }
 
 
-def follow_landing(spark: SparkSession, landing: str, bronze: str, checkpoint: str, every: str | None = None) -> None:
-    """Ingest monthly files as they arrive."""
-    loads.follow_landing(Landing(spark, landing), Bronze(spark, bronze), checkpoint, every).awaitTermination()
+def follow_landing(
+    spark: SparkSession,
+    landing: str,
+    bronze: str,
+    checkpoint: str,
+    every: str | None = None,
+    file_bytes: int | None = None,
+) -> None:
+    """Ingest monthly files as they arrive, and again when they are published anew."""
+    layers = Landing(spark, landing), Bronze(spark, bronze)
+    loads.follow_landing(*layers, checkpoint, every, FileLimit(file_bytes=file_bytes)).awaitTermination()
 
 
 def follow_bronze(
     spark: SparkSession, bronze: str, stream: str, target: str, checkpoint: str, every: str | None = None
 ) -> None:
-    """Keep the star schema or a derived table current with the rows that are appended to bronze."""
+    """Keep the star schema or a derived table current with bronze."""
     start, open_target = STREAMS[stream]
     start(read_bronze(spark, bronze), open_target(spark, target), checkpoint, every).awaitTermination()
 
 
-def watch_rejects(
-    spark: SparkSession, bronze: str, thresholds: str, quality: str, checkpoint: str, every: str | None = None
-) -> None:
-    """Keep each vendor's reject rate per sliding week current, with an alert where it breaks a limit."""
-    rules, results = read_thresholds(spark, thresholds), QualityResults(spark, quality)
-    aggregates.track_reject_rates(read_bronze(spark, bronze), rules, results, checkpoint, every).awaitTermination()
+def watch_rejects(spark: SparkSession, bronze: str, quality: str, checkpoint: str, every: str | None = None) -> None:
+    """Keep each vendor's rows and rejects per sliding week current."""
+    results = QualityResults(spark, quality)
+    aggregates.track_reject_rates(read_bronze(spark, bronze), results, checkpoint, every).awaitTermination()
+
+
+def reject_alerts(spark: SparkSession, thresholds: str, quality: str) -> DataFrame:
+    """Show the weeks from watch-rejects in which a vendor's reject rate breaks one of these limits."""
+    return aggregates.reject_alerts(QualityResults(spark, quality), read_thresholds(spark, thresholds)).filter("alert")

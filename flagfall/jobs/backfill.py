@@ -11,6 +11,7 @@ from flagfall.jobs.gold import load_star
 from flagfall.months import check_months
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import FileLimit
 from flagfall.sources.storage import Location, PathLike
 from flagfall.sources.tables import WriteMode
 
@@ -51,10 +52,11 @@ def backfill(
     progress: Progress,
     ingest_step: int = 12,
     load_step: int = 6,
+    limit: FileLimit = FileLimit(),
 ) -> int:
     """Bring the months that ``progress`` doesn't list as finished through both layers; return the attempt's number.
 
-    Months are ingested ``ingest_step`` at a time and loaded into gold, which shuffles and costs more, ``load_step``
+    Months are ingested ``ingest_step`` at a time and loaded into gold, which costs more, ``load_step``
     at a time. Larger steps fill a cluster better, and smaller ones lose less to a stop. A month is recorded only
     after it is written, and always written by replacement, so whatever a stopped attempt left of it is swept away.
     """
@@ -67,7 +69,7 @@ def backfill(
         loading = to_load[start : start + load_step]
         while to_ingest and to_ingest[0] <= loading[-1]:
             ingesting, to_ingest = to_ingest[:ingest_step], to_ingest[ingest_step:]
-            ingest(source, bronze, ingesting, WriteMode.REPLACE_MONTHS)
+            ingest(source, bronze, ingesting, WriteMode.REPLACE_MONTHS, limit=limit)
             for month in ingesting:
                 progress.finish("bronze", month, attempt)
         load_star(bronze.read(loading), zones if start == 0 else None, gold, loading, WriteMode.REPLACE_MONTHS)

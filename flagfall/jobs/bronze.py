@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flagfall.functions.measures import rows
@@ -19,7 +19,7 @@ from flagfall.operators.rowsets import union_all
 from flagfall.schemas import PICKUP
 from flagfall.sources.deliveries import Delivery, Landing, Source
 from flagfall.sources.layers import Bronze
-from flagfall.sources.layouts import file_limit
+from flagfall.sources.layouts import FileLimit, deal_out
 from flagfall.sources.tables import WriteMode
 
 log = logging.getLogger(__name__)
@@ -42,28 +42,37 @@ def ingest(
     months: Sequence[str],
     mode: WriteMode | str = WriteMode.OVERWRITE,
     run_time: datetime | None = None,
-    max_files: int | None = None,
+    limit: FileLimit = FileLimit(),
+    token: str | None = None,
 ) -> list[IngestedMonth]:
     """Load the files of ``months`` into bronze, and report on each month.
 
-    However many months and layouts there are, this is one Spark job that reads each file once, counts as it
-    writes, and shuffles nothing.
+    However many months and layouts there are, one job counts the rows by their pickup times alone, and one reads them
+    whole and writes them.
 
     Args:
         mode: ``append`` keeps earlier loads. Both other modes replace exactly the months whose file has rows, and
             empty such a month if none of its rows belongs to it. Ingestion never drops any other month.
         run_time: the load's stamp; by default now.
-        max_files: a hard limit on files per month; see :func:`~flagfall.sources.layouts.file_limit`.
+        limit: the files that this load may write per month; by default four.
+        token: under ``append``, a load with the same token is added only once.
     """
     months, mode = check_months(months), WriteMode(mode)
     if isinstance(source, Landing):
         check_separate(source, bronze)
-    intakes = [_Intake(delivery, bronze) for delivery in source.deliveries(months)] if months else []
-    if intakes:
-        write = bronze.append if mode is WriteMode.APPEND else bronze.replace_months
-        write(stamp(_within_file_limits(intakes, max_files), run_time))
-
-    report = _report(intakes, months)
+    deliveries = source.deliveries(months) if months else []
+    conformed = [conform([delivery], bronze.trip_schema) for delivery in deliveries]
+    tallies = _tally(conformed)
+    report = _report(deliveries, tallies, bronze, months)
+
+    if limits := _file_limits(deliveries, tallies, limit):
+        admitted = stamp(deal_out(union_all(conformed).filter(in_own_month()), "file_month", limits), run_time)
+        if mode is not WriteMode.APPEND:
+            bronze.replace_months(admitted)
+        elif token:
+            bronze.append_once(admitted, token)
+        else:
+            bronze.append(admitted)
     if mode is not WriteMode.APPEND:
         bronze.clear([entry.month for entry in report if entry.raw_rows and not entry.bronze_rows])
     return report
@@ -88,53 +97,44 @@ def check_separate(landing: Landing, bronze: Bronze) -> None:
         raise ValueError(f"landing {landing.location} and bronze {bronze.location} must be separate folders")
 
 
-class _Intake:
-    """A delivery's admitted rows, with counters that fill while those are being written."""
+def _tally(conformed: Sequence[DataFrame]) -> list[Row]:
+    """``raw_rows`` and ``bronze_rows`` for each ``delivery``, by its position, and each ``file_month`` that it has."""
+    if not conformed:
+        return []
+    marked = union_all(
+        delivered.select(F.lit(position).alias("delivery"), "file_month", in_own_month().alias("admitted"))
+        for position, delivered in enumerate(conformed)
+    )
+    counts = rows("raw_rows"), F.count_if("admitted").alias("bronze_rows")
+    return marked.groupBy("delivery", "file_month").agg(*counts).collect()
 
-    def __init__(self, delivery: Delivery, bronze: Bronze):
-        self.delivery = delivery
-        self.columns = match_columns(delivery.published, bronze.trip_schema)
-        self.counts = Observation()
-        counters = [
-            F.expr(f"count_if(file_month = '{month}' AND {condition}) AS `{stage} {month}`")
-            for month in delivery.months
-            for stage, condition in (("raw", "true"), ("bronze", "_admitted"))
-        ]
-        marked = conform([delivery], bronze.trip_schema).withColumn("_admitted", in_own_month())
-        self.admitted: DataFrame = marked.observe(self.counts, *counters).filter("_admitted").drop("_admitted")
 
+def _file_limits(deliveries: Sequence[Delivery], tallies: Sequence[Row], limit: FileLimit) -> dict[str, int]:
+    """The files allowed for each month that keeps any row. Its size is estimated from that of the published rows."""
+    row_bytes = [delivery.row_bytes() if limit.file_bytes else 0 for delivery in deliveries]
+    sizes: dict[str, float] = defaultdict(float)
+    for tally in tallies:
+        if tally.bronze_rows:
+            sizes[tally.file_month] += tally.bronze_rows * row_bytes[tally.delivery]
+    return {month: limit.for_size(size) for month, size in sorted(sizes.items())}
 
-def _within_file_limits(intakes: Sequence[_Intake], max_files: int | None) -> DataFrame:
-    """All admitted rows, with each month in no more writing tasks than it may have files.
 
-    An archive mixes its months, so limiting one would limit them all. It is held to ``max_files`` only.
-    """
-    by_months = defaultdict(list)
-    for intake in intakes:
-        by_months[intake.delivery.months].append(intake)
-    parts = []
-    for months, group in by_months.items():
-        admitted = union_all(intake.admitted for intake in group)
-        if len(months) == 1 or max_files is not None:
-            admitted = admitted.coalesce(file_limit(sum(intake.delivery.size for intake in group), max_files))
-        parts.append(admitted)
-    return union_all(parts)
-
-
-def _report(intakes: Sequence[_Intake], months: Sequence[str]) -> list[IngestedMonth]:
-    counted = [(intake.columns, Counter({k: n or 0 for k, n in intake.counts.get.items()})) for intake in intakes]
+def _report(
+    deliveries: Sequence[Delivery], tallies: Sequence[Row], bronze: Bronze, months: Sequence[str]
+) -> list[IngestedMonth]:
     report = []
     for month in months:
-        matches = [columns for columns, counts in counted if counts[f"raw {month}"]]
+        own = [tally for tally in tallies if tally.file_month == month]
+        matches = [match_columns(deliveries[tally.delivery].published, bronze.trip_schema) for tally in own]
         entry = IngestedMonth(
             month,
-            raw_rows=sum(counts[f"raw {month}"] for _, counts in counted),
-            bronze_rows=sum(counts[f"bronze {month}"] for _, counts in counted),
+            raw_rows=sum(tally.raw_rows for tally in own),
+            bronze_rows=sum(tally.bronze_rows for tally in own),
             missing_columns=sorted({name for match in matches for name in match.missing}),
             dropped_columns=sorted({name for match in matches for name in match.dropped}),
         )
         if entry.raw_rows:
-            log.info("ingested %s", entry)
+            log.info("ingesting %s", entry)
         else:
             log.warning("%s has no file or no rows and is skipped", month)
         report.append(entry)

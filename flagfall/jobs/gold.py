@@ -60,6 +60,7 @@ def load_star(
     if months is not None:
         months = check_months(months)
         bronze = bronze.filter(F.col("ingestion_month").isin(months))
+    gold.dim_date.recover()
     had_dates = gold.dim_date.location.exists()
 
     # One narrow pass gives both the dates and the report. Its result is as small as the calendar.
@@ -67,7 +68,7 @@ def load_star(
     census = spans.agg(rows("bronze_rows"), F.count_if(is_fact()).alias("fact_rows"))
     dates = dimensions.distinct_dates(census)
     with cached(census):
-        steps = [partial(_report, census, months), partial(_insert_absent, dates, gold.dim_date)]
+        steps = [partial(_report, census, months, mode), partial(_insert_absent, dates, gold.dim_date)]
         if zones is not None:
             steps += [partial(load_code_dims, gold, labels), partial(load_locations, zones, gold)]
         report = concurrently(gold.spark, steps)[0]
@@ -119,6 +120,7 @@ def load_mapped_code_dims(mappings: DataFrame, as_of: date, gold: Gold, unusable
 
 
 def _insert_absent(dates: DataFrame, dim_date: Table) -> None:
+    dim_date.recover()
     if not dim_date.location.exists():
         dim_date.append(dimensions.calendar(dates))
         return
@@ -128,13 +130,15 @@ def _insert_absent(dates: DataFrame, dim_date: Table) -> None:
             dim_date.append(dimensions.calendar(absent))
 
 
-def _report(census: DataFrame, months: Sequence[str] | None) -> list[LoadedMonth]:
+def _report(census: DataFrame, months: Sequence[str] | None, mode: WriteMode) -> list[LoadedMonth]:
     per_month = census.groupBy("ingestion_month").sum("bronze_rows", "fact_rows")
     found = {row[0]: LoadedMonth(*row) for row in per_month.collect()}
     report = [found.get(month, LoadedMonth(month)) for month in (sorted(found, key=str) if months is None else months)]
     for entry in report:
         if entry.bronze_rows:
             log.info("loading %s", entry)
-        else:
+        elif mode is WriteMode.APPEND:
             log.warning("%s has no bronze rows and is skipped", entry.month)
+        else:
+            log.warning("%s has no bronze rows, so any facts that it had are removed", entry.month)
     return report

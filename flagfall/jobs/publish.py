@@ -35,7 +35,8 @@ def publish_gated(bronze: DataFrame, thresholds: DataFrame, gold: Gold, results:
     Gold keeps what it had of a held month, and a month that now passes leaves the holding table. Rows without a
     month can't be judged and go nowhere. Returns ``errors``, ``warnings`` and ``published`` per ``ingestion_month``.
     """
-    metrics = results.record_breaches(bronze, thresholds)
+    records = [partial(results.record_breaches, bronze, thresholds), partial(gold.gate_limits.overwrite, thresholds)]
+    metrics = concurrently(gold.spark, records)[0]
     severities = results.breaches.read().groupBy("ingestion_month").agg(
         F.expr("count_if(severity <=> 'error') AS errors"), F.expr("count_if(NOT severity <=> 'error') AS warnings")
     )

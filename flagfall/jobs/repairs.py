@@ -15,10 +15,12 @@ from flagfall.jobs.gold import merge_dates
 from flagfall.months import check_months
 from flagfall.operators.conform import conform, stamp, strays
 from flagfall.operators.facts import to_facts
+from flagfall.operators.keys import has_stable_ids, with_stable_ids
 from flagfall.operators.merge import apply_changes, fact_changes
 from flagfall.operators.rowsets import absent_from, join_alike
 from flagfall.quality.audits import reconcile
 from flagfall.quality.integrity import FOREIGN_KEYS, key_usage
+from flagfall.quality.thresholds import ERROR, breaches, monthly_metrics
 from flagfall.session import concurrently
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, FactTable, Gold
@@ -48,13 +50,18 @@ def keep_latest_load(bronze: Bronze) -> DataFrame:
 def recover_strays(
     source: Source, bronze: Bronze, months: Sequence[str], run_time: datetime | None = None
 ) -> DataFrame:
-    """Add trips of ``months`` that came in another month's file, once each, unless their month has them already.
+    """Add trips of ``months`` that came in another month's file to their month's latest load, unless it has them.
+
+    A recovered row is added once and takes that load's stamp, so :func:`keep_latest_load` keeps the two together, in
+    whichever order the repairs run. Only in a month without rows is it stamped ``run_time``. It keeps the file it came
+    in as ``source_file``; if it came in several, the earliest.
 
-    A recovered row keeps the file it came in as ``source_file``; if it came in several, the earliest.
     Returns ``stray_rows`` (repeats too) and ``recovered_rows`` per ``ingestion_month`` that has strays.
     """
     months, columns = check_months(months), bronze.trip_schema.names
     bronze.recover()
+    stored = bronze.read(months)
+    latest = stored.groupBy("ingestion_month").agg(F.max("ingestion_timestamp").alias("latest_load"))
     misfiled = strays(conform(source.deliveries(), bronze.trip_schema))
     rehomed = misfiled.withColumn("file_month", month_label("tpep_pickup_datetime"))
     candidates = materialize(
@@ -62,8 +69,11 @@ def recover_strays(
         .groupBy("file_month", *columns)
         .agg(F.min("file_name").alias("file_name"), rows("copies"))
         .transform(stamp, run_time)
+        # There is at most one latest load for each of the months.
+        .join(F.broadcast(latest), "ingestion_month", "left")
+        .withColumn("ingestion_timestamp", F.coalesce("latest_load", "ingestion_timestamp"))
     )
-    absent = materialize(absent_from(bronze.read(months), candidates, ["ingestion_month", *columns]))
+    absent = materialize(absent_from(stored, candidates, ["ingestion_month", "ingestion_timestamp", *columns]))
     bronze.append(gather(absent, ["ingestion_month"], shares=1))
     tallies = candidates.selectExpr("ingestion_month", "copies", "0L AS added").union(
         absent.selectExpr("ingestion_month", "0L", "1L")
@@ -74,14 +84,29 @@ def recover_strays(
 
 
 def reload_stale_months(bronze: Bronze, gold: Gold) -> DataFrame:
-    """Reload the gold months whose facts aren't those of bronze, and return the comparison that found them."""
+    """Reload the gold months whose facts aren't those of bronze, and return the comparison that found them.
+
+    Once gold has been published through the quality gate, a month that breaks the gate's limits stays as it is, with
+    the status ``held``. If the facts have stable ids, so do the reloaded ones.
+    """
     facts = gold.fact_trips
     facts.recover()
     findings = materialize(reconcile(facts.read(), to_facts(bronze.read())))
-    if months := facts.months_of(findings.filter("status != 'ok'")):
+    months = facts.months_of(findings.filter("status != 'ok'"))
+    if months and not (limits := gold.gate_limits.read()).isEmpty():
+        failing = breaches(monthly_metrics(bronze.read(months)), limits).filter(F.col("severity") == ERROR)
+        # The gate lets no row without a month through, so their folder waits as well.
+        held = {None, *facts.months_of(failing)}
+        months = [month for month in months if month not in held]
+        is_settled = (F.col("status") == "ok") | F.col("ingestion_month").isin(months)
+        findings = findings.withColumn("status", F.when(is_settled, F.col("status")).otherwise("held"))
+    if months:
         current = bronze.read(months)
         merge_dates(current, gold.dim_date)
-        facts.unshuffled().replace_months(to_facts(current), months)
+        if has_stable_ids(facts.read() if facts.read(months).isEmpty() else facts.read(months)):
+            facts.replace_months(with_stable_ids(to_facts(current)), months)
+        else:
+            facts.unshuffled().replace_months(to_facts(current), months)
     return findings
 
 

@@ -2,27 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.measures import rows
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
 from flagfall.operators.conform import delivered_months
-from flagfall.operators.requests import requested_loads, resolve_requests
+from flagfall.operators.requests import months_among, resolve_requests
 from flagfall.schemas import BIGINT, STRING, schema
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import FileLimit
 from flagfall.sources.scratch import materialize
 from flagfall.sources.storage import PathLike
 from flagfall.sources.tables import Table, WriteMode
 
-ANSWERS = schema(request_id=BIGINT, layer=STRING, status=STRING, required=["request_id"])
+ANSWERS = schema(
+    request_id=BIGINT, layer=STRING, month=STRING, write_mode=STRING, status=STRING, required=["request_id"]
+)
 
 
 def answers_table(spark: SparkSession, path: PathLike) -> Table:
-    """The requests that have been dealt with, each with its status."""
+    """A row per request and ``month`` that was ``loaded``, with the mode used, and one per refusal, without a month."""
     return Table(spark, path, ANSWERS)
 
 
@@ -34,31 +40,63 @@ def serve_requests(
     bronze: Bronze,
     gold: Gold,
     run_time: datetime | None = None,
+    limit: FileLimit = FileLimit(),
 ) -> DataFrame:
-    """Do what the unanswered requests ask for, bronze first, and then answer them all, the invalid ones too.
+    """Load the months that requests still wait for and that can be had, bronze first, and answer for those.
 
     Retries and overlapping ranges fold into one load per layer and month. A bronze month is replaced if any request
-    says ``overwrite``, and otherwise appended to. A gold month is always replaced, so that it mirrors bronze.
-    Months without a file, or without a place in bronze, are passed over. After a stop the same requests are served
-    again, which repeats an append; :func:`~flagfall.jobs.repairs.keep_latest_load` undoes that.
+    says ``overwrite``, and otherwise appended to, only once even if the job stops before it has answered. A gold month
+    is always replaced, so that it mirrors bronze. A month without a file, or without a place in bronze, stays pending
+    until a later run finds it.
 
     Returns the loads made: ``layer``, ``month``, ``write_mode``, and the number of ``requests`` behind each.
     """
-    pending = materialize(resolve_requests(requests.join(answers.read(), "request_id", "left_anti")))
-    deliveries = source.deliveries()
-    published = delivered_months(deliveries) if deliveries else []
+    answers.recover()
+    answered = answers.read()
+    unsettled = materialize(request_outcomes(requests, answered).filter("NOT is_settled"))
+
+    def due(layer: str, available: Sequence[str]) -> DataFrame:
+        asked = months_among(unsettled.filter(F.col("layer") == layer), available)
+        return materialize(asked.join(answered, ["request_id", "month"], "left_anti"))
 
-    loads = materialize(requested_loads(pending))
-    ingests = loads.filter((F.col("layer") == "bronze") & F.col("month").isin(published))
-    modes = dict(ingests.select("month", "write_mode").collect())
-    for mode in (WriteMode.OVERWRITE, WriteMode.APPEND):
-        ingest(source, bronze, [month for month in modes if modes[month] == mode], mode, run_time)
+    deliveries = source.deliveries()
+    ingests = due("bronze", delivered_months(deliveries) if deliveries else [])
+    overwrites = dict(ingests.groupBy("month").agg(F.expr("bool_or(write_mode = 'overwrite')")).collect())
+    replaced = [month for month, is_replaced in overwrites.items() if is_replaced]
+    ingest(source, bronze, replaced, WriteMode.OVERWRITE, run_time, limit)
+    for month in sorted(overwrites.keys() - replaced):
+        ingest(source, bronze, [month], WriteMode.APPEND, run_time, limit, _append_token(answers, month))
 
-    stored = [folder.month for folder in bronze.month_folders() if folder.month]
-    reloads = loads.filter((F.col("layer") == "gold") & F.col("month").isin(stored))
-    if months := [row.month for row in reloads.select("month").collect()]:
+    reloads = due("gold", [folder.month for folder in bronze.month_folders() if folder.month])
+    if months := [row.month for row in reloads.select("month").distinct().collect()]:
         load_star(bronze.read(months), zones, gold, months, WriteMode.REPLACE_MONTHS)
 
-    status = "if(layer IN ('bronze', 'gold'), status, 'bad_layer') AS status"
-    answers.append(pending.selectExpr("request_id", "layer", status))
-    return ingests.union(reloads.withColumn("write_mode", F.lit(WriteMode.REPLACE_MONTHS.value)))
+    bronze_mode = F.when(F.col("month").isin(replaced), WriteMode.OVERWRITE.value).otherwise(WriteMode.APPEND.value)
+    mode = F.when(F.col("layer") == "bronze", bronze_mode).otherwise(WriteMode.REPLACE_MONTHS.value)
+    served = ingests.unionByName(reloads).withColumns({"write_mode": mode, "status": F.lit("loaded")})
+    refused = unsettled.filter("status != 'pending'").select("request_id", "layer", "status")
+    answers.append_once(served.unionByName(refused, allowMissingColumns=True), token=uuid4().hex)
+    return served.groupBy("layer", "month", "write_mode").agg(rows("requests"))
+
+
+def request_outcomes(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Each request with its months and mode after defaults, its ``loaded_months`` so far, and its ``status``.
+
+    That is ``loaded`` once every month is, ``pending`` until then, or the reason for a refusal. ``is_settled`` says
+    that the answers need no further row for it.
+    """
+    given = answers.groupBy("request_id").agg(
+        F.count("month").alias("loaded_months"), F.expr("bool_or(month IS NULL) AS is_closed")
+    )
+    status = """CASE WHEN layer IS NULL OR layer NOT IN ('bronze', 'gold') THEN 'bad_layer'
+                     WHEN status != 'ok' THEN status
+                     WHEN loaded_months = month_count THEN 'loaded' ELSE 'pending' END"""
+    known = resolve_requests(requests).join(given, "request_id", "left").fillna(0, "loaded_months")
+    judged = known.withColumn("status", F.expr(status))
+    return judged.withColumn("is_settled", F.expr("is_closed IS TRUE OR status = 'loaded'")).drop("is_closed")
+
+
+def _append_token(answers: Table, month: str) -> str:
+    """Names the next append to a month. It stays the same until that append has been answered for."""
+    earlier = answers.read().filter((F.col("layer") == "bronze") & (F.col("month") == month)).count()
+    return f"{uuid5(NAMESPACE_URL, str(answers.location.qualified())).hex}-{month}-{earlier}"

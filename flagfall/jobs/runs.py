@@ -18,6 +18,7 @@ from flagfall.months import check_months, resolve_months
 from flagfall.operators.conform import load_time
 from flagfall.sources.deliveries import Source
 from flagfall.sources.layers import Bronze, Gold
+from flagfall.sources.layouts import FileLimit
 from flagfall.sources.tables import Table, WriteMode
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,7 @@ def run_months(
     mode: WriteMode | str = WriteMode.REPLACE_MONTHS,
     run_time: datetime | None = None,
     labels: DataFrame | None = None,
+    limit: FileLimit = FileLimit(),
 ) -> list[MonthRun]:
     """Ingest months and, only once that has succeeded, load them from the stored bronze into gold.
 
@@ -52,7 +54,7 @@ def run_months(
     appending the whole month would count its earlier loads twice; ``overwrite`` also drops gold's other months.
     """
     months, mode = check_months(months), WriteMode(mode)
-    ingested = ingest(source, bronze, months, mode, run_time)
+    ingested = ingest(source, bronze, months, mode, run_time, limit)
     gold_mode = mode if mode is WriteMode.OVERWRITE else WriteMode.REPLACE_MONTHS
     loaded = load_star(bronze.read(months), zones, gold, months, gold_mode, labels=labels)
     report = [

@@ -1,33 +1,26 @@
 """Jobs that rearrange a table's files and leave its rows as they are. A stop at any point loses none."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flagfall.months import check_months
 from flagfall.sources.layers import FactTable
-from flagfall.sources.layouts import TARGET_FILE_BYTES, file_limit
+from flagfall.sources.layouts import TARGET_FILE_BYTES, FileLimit, deal_out
 from flagfall.sources.tables import Table
 
-ROWS_PER_RUN = 65_536
 
-
-def compact(table: Table, max_files: int | None = None) -> list[str | None]:
-    """Rewrite the months that have more files in a folder than their limit, and return those months.
-
-    See :func:`~flagfall.sources.layouts.file_limit` for the limit without ``max_files``.
-    """
+def compact(table: Table, limit: FileLimit = FileLimit()) -> list[str | None]:
+    """Rewrite the months that have more files in a folder than ``limit`` allows, and return those months."""
     table.recover()
     limits: dict[str | None, int] = {}
     for folder in table.month_folders():
-        limit = file_limit(folder.location.size(), max_files)
-        if folder.location.count_children() > limit:
-            limits[folder.month] = min(limit, limits.get(folder.month, limit))
-    table.rewrite(list(limits), _unchanged, distribute=partial(_deal_out, month=table.layout.month_sql, limits=limits))
+        files = limit.for_size(folder.location.size())
+        if folder.location.count_children() > files:
+            limits[folder.month] = min(files, limits.get(folder.month, files))
+    table.rewrite(list(limits), _unchanged, distribute=partial(deal_out, month=table.layout.month_sql, limits=limits))
     return list(limits)
 
 
@@ -49,17 +42,5 @@ def recluster(facts: FactTable, months: Sequence[str], file_bytes: int = TARGET_
         facts.rewrite(months, _unchanged, distribute=in_ranges)
 
 
-def _deal_out(rows: DataFrame, month: str, limits: Mapping[str | None, int]) -> DataFrame:
-    """Give each month as many tasks as it may have files, and deal its rows out to them in runs of neighbours."""
-
-    def of_month(numbers: Iterable[int]) -> Column:
-        labels = F.lit([label or "" for label in limits])
-        return F.map_from_arrays(labels, F.lit(list(numbers)))[F.expr(f"coalesce({month}, '')")]
-
-    run = F.expr(f"spark_partition_id() + monotonically_increasing_id() div {ROWS_PER_RUN}")
-    task = of_month(accumulate(limits.values())) - 1 - run % of_month(limits.values())
-    return rows.withColumn("_task", task.cast("int")).repartitionById(sum(limits.values()), "_task").drop("_task")
-
-
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows

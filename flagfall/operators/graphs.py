@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import materialize_measured
+from flagfall.sources.scratch import materialize, materialize_measured
 
 # Ranks take dozens of steps to settle, and paths only as many as the longest has legs.
 _RANK_STEPS_PER_JOB = 8
@@ -123,3 +123,16 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             break
     unpacked = paths.selectExpr("src", "dst", f"length div {scale} AS cost", f"int(length % {scale}) AS legs")
     return unpacked.join(edges.withColumnRenamed("cost", "direct_cost"), ["src", "dst"], "left")
+
+
+def chain_ends(edges: DataFrame) -> DataFrame:
+    """For edges with one ``dst`` per ``src``: each ``src`` with the ``dst`` where its chain ends, or null in a circle.
+
+    Every step doubles how far the nodes have jumped, and no chain has more legs than there are edges.
+    """
+    jumps, size = materialize_measured(edges.select("src", "dst"), edges=F.count("src"))
+    for _ in range(size["edges"].bit_length()):
+        onward = jumps.join(jumps.toDF("dst", "further"), "dst", "left")
+        jumps = materialize(onward.selectExpr("src", "coalesce(further, dst) AS dst"))
+    onward = jumps.join(jumps.toDF("dst", "further"), "dst", "left")
+    return onward.selectExpr("src", "if(further IS NULL, dst, NULL) AS dst")

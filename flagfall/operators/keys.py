@@ -18,3 +18,8 @@ def with_stable_ids(facts: DataFrame) -> DataFrame:
     return expand_copies(digested, "copies").selectExpr(
         "concat(digest, '-', copy_number) AS trip_id", *FACT_VALUES, "int(copy_number) AS copy_number"
     )
+
+
+def has_stable_ids(facts: DataFrame) -> bool:
+    """Whether stored facts were keyed by :func:`with_stable_ids`, judging by the first of them."""
+    return any(row[0] for row in facts.selectExpr("trip_id RLIKE '^[0-9A-F]{32}-'").take(1))

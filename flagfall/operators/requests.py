@@ -1,5 +1,7 @@
 """Load requests: JSON bodies that may name ``start_date``, ``end_date`` and ``write_mode``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +59,11 @@ def _per_month(resolved: DataFrame) -> DataFrame:
     return resolved.withColumn("month", first_days).withColumn("month", month_label("month"))
 
 
-def requested_loads(resolved: DataFrame) -> DataFrame:
-    """Resolved requests folded into one load per layer and month, in which ``overwrite`` wins over ``append``."""
-    ranges = resolved.groupBy("layer", "start_month", "end_month", "write_mode").count()
-    write_mode = F.expr("if(bool_or(write_mode = 'overwrite'), 'overwrite', 'append') AS write_mode")
-    return _per_month(ranges).groupBy("layer", "month").agg(write_mode, F.sum("count").alias("requests"))
+def months_among(resolved: DataFrame, months: Sequence[str]) -> DataFrame:
+    """A copy of each request for every ``month`` of its range that is one of ``months``, however long the range is."""
+    listed = F.lit(list(months)).cast("array<string>")
+    in_range = F.filter(listed, lambda month: month.between(F.col("start_month"), F.col("end_month")))
+    return resolved.withColumn("month", F.explode(in_range))
 
 
 def month_coverage(requests: DataFrame, bronze: DataFrame) -> DataFrame:
@@ -69,9 +71,10 @@ def month_coverage(requests: DataFrame, bronze: DataFrame) -> DataFrame:
     loads = bronze.groupBy(F.col("ingestion_month").alias("month")).agg(
         rows("bronze_rows"), F.max("ingestion_timestamp").alias("last_loaded_at")
     )
+    # There are only 120,000 well-spelled months. Broadcasting them lets requests be expanded and summed in place.
     return (
         _per_month(resolve_requests(requests))
-        .join(loads, "month", "left")
+        .join(F.broadcast(loads.filter(is_month("month"))), "month", "left")
         .groupBy("layer", "month")
         .agg(
             rows("requests"),

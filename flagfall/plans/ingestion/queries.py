@@ -15,8 +15,9 @@ from flagfall.operators.rowsets import join_alike
 from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
 from flagfall.schemas import BRONZE, DOUBLE, PICKUP
+from flagfall.sources.deliveries import FILE_NAME
 from flagfall.sources.layers import Bronze
-from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_year_and_month, file_limit, month_of_time
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, TARGET_FILE_BYTES, by_year_and_month, month_of_time
 from flagfall.sources.tables import Table, WriteMode
 
 
@@ -74,8 +75,9 @@ def late_row_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox, months = Sandbox(spark, data_dir), month_span("2025-02", "2025-08")
     files = sandbox.data.current_files()
     ingest(files, sandbox.bronze, months, WriteMode.OVERWRITE, RUN_TIME)
-    recovered = repairs.recover_strays(files, sandbox.bronze, months, datetime(2025, 11, 2, tzinfo=UTC))
-    regular = F.count_if(F.col("ingestion_timestamp") == RUN_TIME).alias("regular_rows")
+    recovered = repairs.recover_strays(files, sandbox.bronze, months, RUN_TIME)
+    own_file = F.format_string(FILE_NAME.format(month="%s"), "ingestion_month")
+    regular = F.count_if(F.col("source_file") == own_file).alias("regular_rows")
     stored = sandbox.bronze.read().groupBy("ingestion_month").agg(regular, rows("stored_rows"))
     counts = stored.join(recovered, "ingestion_month", "left").fillna(0)
     return counts.select("ingestion_month", "regular_rows", "stray_rows", "recovered_rows", "stored_rows")
@@ -90,9 +92,9 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a lake that many writers have left in small files, and show each folder's rows and files."""
     sandbox = Sandbox(spark, data_dir)
     lake = Table(spark, sandbox.root / "lake", BRONZE, by_year_and_month(month_of_time(PICKUP)))
-    writers = 2 * file_limit(sandbox.data.bronze_bytes())
+    writers = 2 * (DEFAULT_FILES_PER_MONTH + sandbox.data.bronze_bytes() // TARGET_FILE_BYTES)
     lake.append(sandbox.data.bronze().repartition(writers))
-    upkeep.compact(lake, max_files=DEFAULT_FILES_PER_MONTH)
+    upkeep.compact(lake)
     files = lake.scan().selectExpr("int(year) AS year", "int(month) AS month", "total_amount", "_metadata.file_name")
     return files.groupBy("year", "month").agg(
         rows("row_count"), _amount("total_amount").alias("amount"), F.expr("int(count(DISTINCT file_name)) file_count")

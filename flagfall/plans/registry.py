@@ -40,7 +40,14 @@ _VIEWS = {
     "boroughs": ("boroughs", None),
     "code_labels": ("code_labels", None),
     "code_usage": ("code_usage", None),
-    "breaches": ("breaches", None),
+    "breaches": ("breaches", "judged"),
+    "upkept": ("upkept", None),
+    "judged_upkept": ("judged", "upkept WHERE stays"),
+    "upkept_facts": ("facts", "judged_upkept"),
+    "upkept_breaches": ("breaches", "judged_upkept"),
+    "last_editions": ("last_editions", None),
+    "ingested_editions": ("ingested", "last_editions"),
+    "judged_editions": ("judged", "ingested_editions"),
     "file_columns": ("file_columns", None),
     "resolved_requests": ("resolved_requests", None),
     "requested_months": ("requested_months", None),

@@ -54,6 +54,9 @@ class Snapshot:
     def zones(self) -> DataFrame:
         return self._read("zone_lookup", schemas.ZONE_LOOKUP)
 
+    def zone_editions(self) -> DataFrame:
+        return self._read("zone_editions", schemas.ZONE_EDITIONS)
+
     def locations(self) -> DataFrame:
         """The zone lookup as the location dimension."""
         return dimensions.locations(self.zones())

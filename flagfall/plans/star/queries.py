@@ -4,19 +4,21 @@ from contextlib import suppress
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.codes import CODE_SETS
 from flagfall.functions.measures import revenue, rows
 from flagfall.functions.money import or_zero
 from flagfall.jobs import gold as gold_jobs
+from flagfall.jobs import location_history
 from flagfall.jobs.backfill import Progress, backfill
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star, merge_dates
 from flagfall.jobs.publish import publish_release, stage_release
 from flagfall.jobs.repairs import add_inferred_members, merge_facts, reload_stale_months
 from flagfall.jobs.requests import answers_table, serve_requests
+from flagfall.jobs.routine import run_upkeep
 from flagfall.jobs.runs import log_run, run_months, scheduled_run
 from flagfall.jobs.summary import refresh_summary, summary_table
 from flagfall.months import month_span
@@ -27,7 +29,7 @@ from flagfall.operators.rowsets import union_all
 from flagfall.operators.star import labelled_trips
 from flagfall.plans.sandbox import RUN_TIME, Sandbox
 from flagfall.plans.snapshot import Snapshot
-from flagfall.quality.integrity import check_star, key_counts
+from flagfall.quality.integrity import FOREIGN_KEYS, check_star, key_counts
 from flagfall.schemas import ROUTE
 from flagfall.session import concurrently
 from flagfall.sources.layers import Gold
@@ -41,9 +43,7 @@ def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     months = month_span("2024-01", "2025-03")
     load_star(sandbox.data.bronze(), sandbox.data.zones(), sandbox.gold, months, WriteMode.OVERWRITE)
-    star = sandbox.gold.read()
-    takings = star["fact_trips"].agg(revenue()).select(or_zero("revenue")).scalar()
-    return key_counts(star).withColumn("revenue", F.when(F.col("table_name") == "fact_trips", takings))
+    return key_counts(sandbox.gold.read())
 
 
 def gold_integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,8 +249,9 @@ def backfill_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_consistent_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history, then run three reloads at once of which one never commits.
 
-    Returns what a reader of each release sees per month: facts, revenue, and facts whose dates are missing from that
-    release's calendar, which must be none.
+    Returns what a reader of each release sees per month: facts, revenue, facts whose dates are missing from that
+    release's calendar, which must be none, and facts with a code or zone that its dimensions lack. Those must be just
+    the ones that no lookup ever listed.
     """
     sandbox = Sandbox(spark, data_dir)
     released, zones = ReleasedGold(spark, sandbox.root / "released"), sandbox.data.zones()
@@ -262,21 +263,52 @@ def gold_consistent_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reader_view(number: int) -> DataFrame:
         star = released.read(number)
-        spans = star["fact_trips"].groupBy("ingestion_month", "pickup_date_id", "dropoff_date_id")
-        seen = spans.agg(rows("facts"), revenue())
-        for end in ("pickup", "dropoff"):
-            known = star["dim_date"].selectExpr(f"date_id AS {end}_date_id", f"true AS {end}")
-            seen = seen.join(known, f"{end}_date_id", "left")
+        seen = star["fact_trips"].select("ingestion_month", "total_amount", *FOREIGN_KEYS)
+        for key, table in FOREIGN_KEYS.items():
+            members = star[table].selectExpr(f"{star[table].columns[0]} AS known_{key}").distinct()
+            seen = seen.join(members, F.expr(f"{key} = known_{key}"), "left")
         return seen.withColumn("release", F.lit(number))
 
+    def lacking(in_calendar: bool) -> Column:
+        keys = [key for key, table in FOREIGN_KEYS.items() if (table == "dim_date") == in_calendar]
+        return F.count_if(F.expr(" OR ".join(f"NOT {key} <=> known_{key}" for key in keys)))
+
     views = union_all(concurrently(spark, [partial(reader_view, release.number) for release in releases]))
     return views.groupBy("release", "ingestion_month").agg(
-        F.sum("facts").alias("fact_rows"),
-        or_zero(F.sum("revenue")).alias("revenue"),
-        F.expr("sum(if(pickup AND dropoff, 0, facts)) AS facts_without_dates"),
+        rows("fact_rows"),
+        revenue(),
+        lacking(in_calendar=True).alias("facts_without_dates"),
+        lacking(in_calendar=False).alias("facts_without_members"),
+    )
+
+
+def lake_upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the routine upkeep on top of the existing history, and show what each step did to each month."""
+    sandbox = Sandbox(spark, data_dir)
+    data, gold, quality = sandbox.data, sandbox.gold, sandbox.quality
+    tables = sandbox.restore_bronze(), gold, quality
+    report = run_upkeep(data.current_files(), data.thresholds(), *tables, month_span("2024-10", "2025-08"), RUN_TIME)
+    takings = gold.fact_trips.read().union(quality.held_facts.read()).groupBy("ingestion_month").agg(revenue())
+    return report.join(takings, "ingestion_month", "left").select(
+        "ingestion_month",
+        F.expr("after_append - at_start AS appended_rows"),
+        F.expr("after_recovery - after_append AS recovered_rows"),
+        F.expr("after_recovery - after_clean_up AS removed_rows"),
+        F.expr("after_compaction AS bronze_rows"),
+        "gold_rows",
+        "held_rows",
+        or_zero("revenue").alias("revenue"),
     )
 
 
+def dim_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the lookup and its later editions into a history; show each version's successor and the facts under it."""
+    sandbox = Sandbox(spark, data_dir)
+    history = location_history.history_table(spark, sandbox.root / "dim_location_history")
+    location_history.take_editions(sandbox.data.zones(), sandbox.data.zone_editions(), history)
+    return location_history.version_totals(sandbox.data.facts(), history.read())
+
+
 def _members_in_use(sandbox: Sandbox) -> DataFrame:
     """The members of the three stored code dimensions, each with the number of facts that use it."""
     members = union_all(

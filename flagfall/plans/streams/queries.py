@@ -7,23 +7,26 @@ and stops, so every replay is also a drill of restarts.
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.measures import revenue, rows
+from flagfall.functions.money import or_zero
 from flagfall.functions.times import date_of
-from flagfall.operators.facts import VALIDATED_COLUMNS
+from flagfall.jobs.upkeep import compact
 from flagfall.plans.sandbox import Sandbox
-from flagfall.schemas import BRONZE, DROPOFF, TRIP
-from flagfall.sources.deliveries import Landing
+from flagfall.schemas import BRONZE, DROPOFF, PICKUP, TRIP
+from flagfall.session import concurrently
+from flagfall.sources.deliveries import Landing, lay_out_files
+from flagfall.sources.layouts import FileLimit
 from flagfall.sources.storage import Location
+from flagfall.sources.tables import Table
 from flagfall.streaming import aggregates, loads, spells
 from flagfall.streaming.batches import read_bronze
 
 _BRONZE_WAVES = 3
 _FILE_WAVES = 2
-_ZONE_COLUMNS = (*VALIDATED_COLUMNS, "PULocationID")
-_VENDOR_COLUMNS = (*VALIDATED_COLUMNS, "VendorID")
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,26 +59,67 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into hourly totals per zone, and return them."""
     sandbox = Sandbox(spark, data_dir)
     demand = aggregates.hourly_demand_table(spark, sandbox.root / "hourly_demand")
-    _replay_bronze(sandbox, aggregates.track_hourly_demand, demand, columns=_ZONE_COLUMNS)
-    return demand.read()
+    _replay_bronze(sandbox, aggregates.track_hourly_demand, demand, columns=aggregates.DEMAND_COLUMNS)
+    return demand.read().drop("shares")
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into reject rates and alerts per vendor and sliding week, and return them."""
     sandbox = Sandbox(spark, data_dir)
-    thresholds = sandbox.data.thresholds()
-    _replay_bronze(sandbox, aggregates.track_reject_rates, thresholds, sandbox.quality, columns=_VENDOR_COLUMNS)
-    return sandbox.quality.reject_windows.read()
+    _replay_bronze(sandbox, aggregates.track_reject_rates, sandbox.quality, columns=aggregates.REJECT_COLUMNS)
+    return aggregates.reject_alerts(sandbox.quality, sandbox.data.thresholds())
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into spells of pickups per zone, and return those of at least two."""
     sandbox = Sandbox(spark, data_dir)
     table = spells.spells_table(spark, sandbox.root / "spells")
-    _replay_bronze(sandbox, spells.track_spells, table, columns=_ZONE_COLUMNS)
+    _replay_bronze(sandbox, spells.track_spells, table, columns=spells.SPELL_COLUMNS)
     return spells.busy_spells(table)
 
 
+def stream_republished_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the files behind bronze, then the current ones over them, then a compaction, to facts and hourly demand.
+
+    Returns per pickup date what bronze, the fact table and the hourly demand hold in the end.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    root, bronze, gold = sandbox.root, sandbox.bronze, sandbox.gold
+    landing, demand = Landing(spark, root / "landing"), aggregates.hourly_demand_table(spark, root / "hourly_demand")
+
+    def follow(job: Callable[..., StreamingQuery], target: object) -> None:
+        job(read_bronze(spark, bronze.location), target, root / job.__name__).awaitTermination()
+
+    def catch_up() -> None:
+        loads.follow_landing(landing, bronze, root / "follow_landing").awaitTermination()
+        followers = partial(follow, loads.follow_bronze, gold), partial(follow, aggregates.track_hourly_demand, demand)
+        concurrently(spark, followers)
+
+    bronze.location.make_folder()
+    loaded = sandbox.data.bronze().selectExpr(*TRIP.names, "source_file AS file_name")
+    lay_out_files(loaded.dropna(subset="file_name"), landing.location)
+    catch_up()
+    for file in sandbox.data.current_files().restore(Landing(spark, root / "waiting")):
+        if (landing.location / file.name).exists():
+            spark.read.parquet(str(file)).write.parquet(str(landing.location / file.name), "overwrite")
+        else:
+            file.move(landing.location / file.name)
+    catch_up()
+    compact(bronze, FileLimit(max_files=1))
+    catch_up()
+
+    def daily(table: Table, time: str, *totals: Column) -> DataFrame:
+        return table.read().groupBy(date_of(time).alias("pickup_date")).agg(*totals)
+
+    return (
+        daily(bronze, PICKUP, rows("bronze_rows"))
+        .join(daily(gold.fact_trips, "pickup_timestamp", rows("fact_rows"), revenue()), "pickup_date", "full")
+        .join(daily(demand, "hour_start", F.sum("trips").alias("demand_trips")), "pickup_date", "full")
+        .fillna(0, ["bronze_rows", "fact_rows", "demand_trips"])
+        .withColumn("revenue", or_zero("revenue"))
+    )
+
+
 def _replay_bronze(
     sandbox: Sandbox, job: Callable[..., StreamingQuery], *arguments: object, columns: Sequence[str] = BRONZE.names
 ) -> None:

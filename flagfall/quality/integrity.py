@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flagfall.codes import CODE_SETS
 from flagfall.functions.measures import rows
+from flagfall.functions.money import or_zero
 from flagfall.operators.rowsets import union_all
 
 # Each foreign key of the fact table, and the dimension whose first column it refers to.
@@ -19,19 +20,28 @@ FOREIGN_KEYS = {codes.key: codes.table for codes in CODE_SETS} | {
 
 
 def key_counts(star: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table, empty ones too: its rows, the different values of its first column, and the rows that lack one."""
+    """Per table, empty ones too: its rows, the different values of its first column, and the rows that lack one.
+
+    The same scan gives the facts' ``revenue``; it is null for the other tables.
+    """
     keys = union_all(
-        table.selectExpr(f"'{name}' AS table_name", f"string({table.columns[0]}) AS key")
+        table.selectExpr(
+            f"'{name}' AS table_name",
+            f"string({table.columns[0]}) AS key",
+            f"{'bigint(total_amount * 100)' if name == 'fact_trips' else '0L'} AS cents",
+        )
         for name, table in star.items()
     )
-    per_key = keys.groupBy("table_name", "key").agg(rows("copies"))
+    per_key = keys.groupBy("table_name", "key").agg(rows("copies"), F.sum("cents").alias("cents"))
     counts = per_key.groupBy("table_name").agg(
         F.sum("copies").alias("row_count"),
         F.count("key").alias("distinct_keys"),
         F.expr("sum(if(key IS NULL, copies, 0)) AS null_keys"),
+        F.sum("cents").alias("cents"),
     )
     names = keys.sparkSession.tvf.explode(F.lit(list(star))).toDF("table_name")
-    return names.join(counts, "table_name", "left").fillna(0)
+    takings = F.when(F.col("table_name") == "fact_trips", or_zero(F.expr("cents * 0.01BD")))
+    return names.join(counts, "table_name", "left").fillna(0).withColumn("revenue", takings).drop("cents")
 
 
 def check_star(star: Mapping[str, DataFrame]) -> DataFrame:

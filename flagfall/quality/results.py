@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import schemas
 from flagfall.quality import columns, files, thresholds
-from flagfall.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, TIMESTAMP, schema
+from flagfall.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema, totals_schema
 from flagfall.session import concurrently
 from flagfall.sources.layers import FactTable
 from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_month, month_of_time, named_month
@@ -40,9 +40,7 @@ COLUMN_RATES = schema(
 BREACHES = schema(
     ingestion_month=STRING, rule_id=BIGINT, metric=STRING, severity=STRING, metric_value=DOUBLE, side=STRING
 )
-REJECT_WINDOWS = schema(
-    vendor_id=INT, window_start=TIMESTAMP, row_count=BIGINT, rejected_rows=BIGINT, reject_rate=DOUBLE, alert=BOOLEAN
-)
+REJECT_WINDOWS = totals_schema(schema(vendor_id=INT, window_start=TIMESTAMP), row_count=BIGINT, rejected_rows=BIGINT)
 RUN_LOG = schema(
     run_time=TIMESTAMP,
     ingestion_month=STRING,

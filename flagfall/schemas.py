@@ -25,6 +25,11 @@ def schema(base: T.StructType | None = None, required: Collection[str] = (), **c
     return T.StructType([*(base or []), *added])
 
 
+def totals_schema(key: T.StructType, **measures: T.DataType) -> T.StructType:
+    """A key and its totals, then the ``shares`` of them that came from each bronze month."""
+    return schema(key, **measures, shares=T.ArrayType(schema(load_month=STRING, **measures)))
+
+
 # The trip record as the publisher names it, with the types that every file layout is conformed to.
 TRIP = schema(
     VendorID=INT,
@@ -62,6 +67,7 @@ LOAD_COLUMNS = BRONZE.names[len(TRIP) :]
 
 # The inputs beside the trips.
 ZONE_LOOKUP = schema(LocationID=INT, Borough=STRING, Zone=STRING, service_zone=STRING, required=["LocationID"])
+ZONE_EDITIONS = schema(ZONE_LOOKUP, merged_into=INT, edition_date=DATE, entry_id=BIGINT)
 CODE_MAPPINGS = schema(entry_id=BIGINT, code_set=STRING, code=INT, label=STRING, valid_from=DATE)
 QUALITY_THRESHOLDS = schema(rule_id=BIGINT, metric=STRING, min_value=DOUBLE, max_value=DOUBLE, severity=STRING)
 RUN_REQUESTS = schema(request_id=BIGINT, received_at=TIMESTAMP, layer=STRING, body=STRING)
@@ -69,6 +75,8 @@ RUN_REQUESTS = schema(request_id=BIGINT, received_at=TIMESTAMP, layer=STRING, bo
 # The columns of the star schema, as its readers know them. The three code dimensions are in :mod:`flagfall.codes`.
 DIM_LOCATION = schema(location_id=INT, borough=STRING, zone=STRING, service_zone=STRING, required=["location_id"])
 
+LOCATION_HISTORY = schema(DIM_LOCATION, merged_into=INT, version=INT, valid_from=DATE, valid_to=DATE)
+
 DIM_DATE = schema(
     date_id=INT,
     full_date=DATE,

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import Lock
 from typing import TypeVar
 from weakref import WeakSet
 
@@ -45,7 +44,6 @@ STARTUP_TUNING = {
 
 _JOBS_AT_ONCE = 8
 _tuned_sessions: WeakSet[SparkSession] = WeakSet()
-_changing_width = Lock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -65,18 +63,6 @@ def build_session(app_name: str = "flagfall", settings: Mapping[str, str] | None
     return configure(builder.getOrCreate())
 
 
-@contextmanager
-def shuffle_width(spark: SparkSession, partitions: int) -> Iterator[None]:
-    """Change the number of shuffle partitions for a moment. A stream that starts meanwhile keeps it for good."""
-    with _changing_width:
-        usual = spark.conf.get("spark.sql.shuffle.partitions")
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        try:
-            yield
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that several actions need. Its lineage stays, so a lost executor only costs time."""

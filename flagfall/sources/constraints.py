@@ -44,12 +44,6 @@ class Constraints:
             columns.append(f"{value} AS {quoted(field.name)}")
         return rows.selectExpr(*columns, *also)
 
-    def verify(self, rows: DataFrame) -> None:
-        """Check the required columns now, for a write that would do harm before it fails."""
-        if unproven := self._unproven(rows):
-            with self.enforcing():
-                self.guard(rows).select(*unproven).write.format("noop").mode("append").save()
-
     @contextmanager
     def enforcing(self) -> Iterator[None]:
         """Turn the failure of a guarded job into :class:`RequiredValueMissing`."""

@@ -39,20 +39,22 @@ class Delivery:
     Attributes:
         origin: the feed folder or archive table that they come from.
         rows: the published columns as they are, and :data:`FILE_COLUMNS`.
-        size: stored bytes, at most.
-        months: the months whose files can be among them; ``None`` for any.
+        location: the file or table that holds them.
     """
 
     origin: str
     rows: DataFrame
-    size: int
-    months: tuple[str, ...] | None
+    location: Location
 
     @property
     def published(self) -> StructType:
         """The files' own schema."""
         return StructType([field for field in self.rows.schema if field.name not in FILE_COLUMNS])
 
+    def row_bytes(self) -> float:
+        """The mean stored size of a row, from file sizes and footers."""
+        return self.location.size() / max(self.rows.sparkSession.read.parquet(str(self.location)).count(), 1)
+
 
 class Source(Protocol):
     def deliveries(self, months: Sequence[str] | None = None) -> list[Delivery]:
@@ -79,13 +81,12 @@ class Files:
         return [delivery for delivery in opened if delivery]
 
     def _open(self, file: Location, month: str) -> Delivery | None:
-        size = file.size()
-        if not size:
+        if not file.size():
             log.warning("%s has no bytes and is skipped", file)
             return None
         rows = self.spark.read.parquet(str(file))
         named = rows.withColumns({"file_name": F.lit(file.name), "file_month": F.lit(month)})
-        return Delivery(file.parent.name, named, size, (month,))
+        return Delivery(file.parent.name, named, file)
 
 
 class Landing:
@@ -130,13 +131,18 @@ class Archive:
         if months is None:
             rows = rows.filter(F.col("file_name").rlike(full_match(FILE_PATTERN)))
         rows = rows.withColumn("file_month", F.substring("file_name", FILE_NAME.index("{") + 1, len("YYYY-MM")))
-        return Delivery(table, rows, self.tables[table].size(), None if months is None else tuple(months))
+        return Delivery(table, rows, self.tables[table])
 
     def _restore(self, table: str, feed: Location, months: Sequence[str] | None) -> list[Location]:
-        # Names come from the data. One that could leave the folder or hide in it is replaced by its digest.
-        harmless = F.col("file_name").rlike(full_match("[A-Za-z0-9][A-Za-z0-9._-]{0,199}"))
-        name = F.when(harmless, F.col("file_name")).otherwise(F.md5("file_name"))
-        self._read(table, months).withColumn("file_name", name).write.partitionBy("file_name").parquet(str(feed))
-        for folder in feed.children():
-            folder.move(feed / folder.name.removeprefix("file_name="))
-        return feed.children()
+        return lay_out_files(self._read(table, months), feed)
+
+
+def lay_out_files(rows: DataFrame, feed: Location) -> list[Location]:
+    """Write rows into a new feed folder, each into the file that its ``file_name`` names, and return the files."""
+    # Names come from the data. One that could leave the folder or hide in it is replaced by its digest.
+    harmless = F.col("file_name").rlike(full_match("[A-Za-z0-9][A-Za-z0-9._-]{0,199}"))
+    name = F.when(harmless, F.col("file_name")).otherwise(F.md5("file_name"))
+    rows.withColumn("file_name", name).write.partitionBy("file_name").parquet(str(feed))
+    for folder in feed.children():
+        folder.move(feed / folder.name.removeprefix("file_name="))
+    return feed.children()

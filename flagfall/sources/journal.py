@@ -39,9 +39,19 @@ class Journal:
 
     def recover(self, apply: Apply) -> None:
         """Finish the writes that stopped after declaring their intent. Their folders are left for an operator."""
-        for entry in (self.root / "entries").children():
-            if (entry / "intent.json").exists():
-                self._finish(entry, (entry / "intent.json").read_json(), apply)
+        for entry, intent in self._declared():
+            self._finish(entry, intent, apply)
+
+    def unfinished(self, details: Any) -> Location | None:
+        """The staged rows of a write with these details that has been declared and not finished."""
+        for entry, intent in self._declared():
+            if intent["details"] == details and not (self.root / "done" / intent["token"]).exists():
+                return entry / "rows"
+        return None
+
+    def _declared(self) -> list[tuple[Location, dict[str, Any]]]:
+        intents = [(entry, entry / "intent.json") for entry in (self.root / "entries").children()]
+        return [(entry, intent.read_json()) for entry, intent in intents if intent.exists()]
 
     def _finish(self, entry: Location, intent: dict[str, Any], apply: Apply) -> None:
         done = self.root / "done" / intent["token"]

@@ -79,6 +79,8 @@ class Gold:
         self.dim_location = Table(spark, self.root / "dim_location", schemas.DIM_LOCATION)
         self.dim_date = Table(spark, self.root / "dim_date", schemas.DIM_DATE)
         self.fact_trips = FactTable(spark, self.root / "fact_trips")
+        # Not part of the star: the limits of the latest gated publication, which repairs have to respect.
+        self.gate_limits = Table(spark, self.root / "gate_limits", schemas.QUALITY_THRESHOLDS)
 
     @property
     def tables(self) -> dict[str, Table]:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.casts import full_match
@@ -15,6 +16,7 @@ from flagfall.months import MONTH_PATTERN
 
 DEFAULT_FILES_PER_MONTH = 4
 TARGET_FILE_BYTES = 128 * 2**20
+ROWS_PER_RUN = 65_536
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,11 @@ def month_of_time(column: str) -> str:
     return month_sql(date_sql(column))
 
 
+def is_among(month: str, months: Iterable[str | None]) -> Column:
+    """Whether the SQL ``month`` is one of ``months``, where ``None`` stands for null. It is never null itself."""
+    return F.expr(f"coalesce({month}, '?')").isin([wanted or "?" for wanted in months])
+
+
 def by_month(month: str, cluster_by: Sequence[str] = (), gather_into: int = 1) -> Layout:
     """Folders ``part_month=YYYY-MM``, where ``month`` is SQL for a row's month."""
     return Layout({"part_month": month}, ["part_month"], cluster_by, gather_into)
@@ -84,14 +91,35 @@ def gather(rows: DataFrame, by: Sequence[str], shares: int = DEFAULT_FILES_PER_M
     return dealt.hint("rebalance", *by, "_share").drop("_share")
 
 
-def file_limit(size: int, max_files: int | None = None) -> int:
-    """How many files ``size`` bytes of a month may be written as.
+def deal_out(rows: DataFrame, month: str, limits: Mapping[str | None, int]) -> DataFrame:
+    """Give each month as many tasks as it may have files, and deal its rows out to them in runs of neighbours.
+
+    This is a shuffle, so reading and converting the rows stays as parallel as their source.
+    """
+
+    def of_month(numbers: Iterable[int]) -> str:
+        pairs = ", ".join(f"'{label or ''}', {number}" for label, number in zip(limits, numbers, strict=True))
+        return f"map({pairs})[coalesce({month}, '')]"
+
+    run = f"(spark_partition_id() + monotonically_increasing_id() % {1 << 33} div {ROWS_PER_RUN})"
+    task = F.expr(f"int({of_month(accumulate(limits.values()))} - 1 - {run} % {of_month(limits.values())})")
+    return rows.withColumn("_task", task).repartitionById(sum(limits.values()), "_task").drop("_task")
 
-    ``max_files`` is a hard limit. Without it the limit is four, and grows only for months so large that four files
-    would each exceed :data:`TARGET_FILE_BYTES`, because a file is written by a single task.
+
+@dataclass(frozen=True)
+class FileLimit:
+    """How many files a month may be written as: ``max_files``, whatever its size and source.
+
+    A file is written by a single task. On a cluster, set ``file_bytes`` instead, and each month gets a file for about
+    every so many bytes.
     """
-    if max_files is None:
-        return max(DEFAULT_FILES_PER_MONTH, math.ceil(size / TARGET_FILE_BYTES))
-    if max_files < 1:
-        raise ValueError(f"a month needs at least one file, got {max_files}")
-    return max_files
+
+    max_files: int = DEFAULT_FILES_PER_MONTH
+    file_bytes: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.max_files < 1 or (self.file_bytes is not None and self.file_bytes < 1):
+            raise ValueError(f"a month needs at least one file of at least one byte, got {self}")
+
+    def for_size(self, size: float) -> int:
+        return max(math.ceil(size / self.file_bytes), 1) if self.file_bytes else self.max_files

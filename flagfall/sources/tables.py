@@ -24,7 +24,7 @@ from flagfall.functions.casts import quoted
 from flagfall.session import concurrently, configure
 from flagfall.sources.constraints import Constraints
 from flagfall.sources.journal import Journal
-from flagfall.sources.layouts import Layout, gather
+from flagfall.sources.layouts import Layout, gather, is_among
 from flagfall.sources.storage import Location, PathLike
 
 # None stands for the folder of rows whose month is null or misspelled.
@@ -33,6 +33,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # How Spark spells a null partition value in a path.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# What the journal notes, in place of months, for the overwrite of an unpartitioned table.
+_WHOLE_TABLE = "whole table"
 
 
 class WriteMode(StrEnum):
@@ -65,12 +67,14 @@ class Table:
         if months is None:
             return self.scan().drop(*self.layout.folders)
         # The filter only repeats the choice of folders, so that the plan shows it.
-        wanted = F.expr(f"coalesce({self.layout.month_sql}, '?')").isin([month or "?" for month in months])
+        wanted = is_among(self.layout.month_sql, months)
         return self.scan(self._folders_of(months)).filter(wanted).drop(*self.layout.folders)
 
     def scan(self, folders: Sequence[Location] | None = None) -> DataFrame:
         """The rows of the given innermost folders, or all rows, with their partition columns."""
         stored = schemas.schema(self.schema, **dict.fromkeys(self.layout.folders, schemas.STRING))
+        if not self.layout.folders and (staged := self._journal.unfinished(_WHOLE_TABLE)):
+            return self.spark.read.schema(stored).parquet(str(staged))
         if folders is None:
             folders = [self.location] if self.location.exists() else []
         if not folders:
@@ -122,14 +126,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
+        self.recover()
         if self.layout.folders:
-            self.recover()
             self._swap_in(rows, {folder.month for folder in self.month_folders()})
-            return
-        if self.location.exists():
-            # Spark empties an unpartitioned table before it writes, so a refusal has to come first.
-            self._constraints.verify(rows)
-        self._save(rows, self.location, "overwrite")
+        elif self.location.exists():
+            # Spark empties an unpartitioned table before it writes, so the new rows have to be safe by then.
+            self._journal.write(partial(self._save, rows, mode="error"), self._take_in, _WHOLE_TABLE)
+        else:
+            self._save(rows, self.location, "overwrite")
 
     def replace_months(self, rows: DataFrame, months: Months = ()) -> None:
         """Replace every folder that ``rows`` fall into, and empty the other folders of ``months``."""
@@ -179,8 +183,12 @@ class Table:
     def _take_in(self, staged: Location, replaced: Months | None, distribute: Transform | None = None) -> None:
         if replaced is None:
             staged.move_files(self.location, depth=len(self.layout.folders))
+            return
+        rows = self.spark.read.schema(self.schema).parquet(str(staged))
+        if replaced == _WHOLE_TABLE:
+            rows.write.parquet(str(self.location), "overwrite")
         else:
-            self._swap_in(self.spark.read.schema(self.schema).parquet(str(staged)), replaced, distribute)
+            self._swap_in(rows, replaced, distribute)
 
     def _swap_in(self, rows: DataFrame, months: Months, distribute: Transform | None = None) -> None:
         self._check_partitioned()

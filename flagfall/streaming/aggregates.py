@@ -1,33 +1,39 @@
 """Aggregates that stay current as trips stream in.
 
-Their state is a row per key and time slot. It grows with the calendar, not with the number of trips.
+The streams hold no state. Each batch is summed up on its own and added to the stored totals, once under its token. A
+stored row also lists what each bronze month gave to it, so that a replaced month's share can be taken out again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.measures import revenue, rows, trips
-from flagfall.operators.facts import is_rejected, to_facts
-from flagfall.operators.rowsets import join_alike
+from flagfall.functions.money import add_up, to_money
+from flagfall.functions.times import DAY, HOUR
+from flagfall.operators.facts import VALIDATED_COLUMNS, is_fact, is_rejected
 from flagfall.quality.results import QualityResults
 from flagfall.quality.thresholds import strictest_error_limit
-from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema
-from flagfall.session import cached, shuffle_width
-from flagfall.sources.layouts import by_month, month_of_time
+from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema, totals_schema
+from flagfall.session import cached
+from flagfall.sources.layouts import by_month, is_among, month_of_time, named_month
 from flagfall.sources.storage import PathLike
-from flagfall.sources.tables import Table
-from flagfall.streaming.batches import for_each_batch
+from flagfall.sources.tables import Months, Table
+from flagfall.streaming.batches import Batch, BronzeStream, for_each_change
 
-# Each partition of the state writes a file per batch, so a cluster's usual thousands would cost more than the work.
-STATE_PARTITIONS = 8
+# The bronze columns that the two streams read.
+DEMAND_COLUMNS = (*VALIDATED_COLUMNS, "PULocationID", "ingestion_month")
+REJECT_COLUMNS = (*VALIDATED_COLUMNS, "VendorID", "ingestion_month")
 
-HOURLY_DEMAND = schema(
-    pickup_location_id=INT, hour_start=TIMESTAMP, trips=BIGINT, revenue=MONEY_SUM, last_pickup=TIMESTAMP
+HOURLY_DEMAND = totals_schema(
+    schema(pickup_location_id=INT, hour_start=TIMESTAMP), trips=BIGINT, revenue=MONEY_SUM, last_pickup=TIMESTAMP
 )
 
+_LOAD_MONTH = f"{named_month('ingestion_month')} AS load_month"
+_WINDOW_DAYS = 7
+
 
 def hourly_demand_table(spark: SparkSession, path: PathLike) -> Table:
     layout = by_month(month_of_time("hour_start"), cluster_by=["pickup_location_id", "hour_start"])
@@ -35,45 +41,67 @@ def hourly_demand_table(spark: SparkSession, path: PathLike) -> Table:
 
 
 def track_hourly_demand(
-    bronze: DataFrame, demand: Table, checkpoint: PathLike, every: str | None = None
+    bronze: BronzeStream, demand: Table, checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
     """Keep trips and revenue per zone and clock hour current in an :func:`hourly_demand_table`."""
-    hours = (
-        to_facts(bronze)
-        .groupBy("pickup_location_id", F.window("pickup_timestamp", "1 hour"))
-        .agg(trips(), revenue(), F.max("pickup_timestamp").alias("last_pickup"))
-        .withColumn("hour_start", F.col("window.start"))
-    )
-    return _upsert_changes(hours, demand, ["pickup_location_id", "hour_start"], checkpoint, every)
+
+    def per_hour(batch: DataFrame) -> DataFrame:
+        hour = f"timestamp_seconds(floor(unix_seconds({PICKUP}) / {HOUR}) * {HOUR}) AS hour_start"
+        facts = batch.filter(is_fact()).withColumn("total_amount", to_money("total_amount"))
+        hours = facts.groupBy(*map(F.expr, ["PULocationID AS pickup_location_id", hour, _LOAD_MONTH]))
+        return hours.agg(trips(), revenue(), F.max(PICKUP).alias("last_pickup"))
+
+    totals = [F.sum("trips").alias("trips"), add_up("revenue"), F.max("last_pickup").alias("last_pickup")]
+    write = _adding_to(demand, ["pickup_location_id", "hour_start"], totals, per_hour)
+    return for_each_change(bronze, DEMAND_COLUMNS, write, checkpoint, every)
 
 
 def track_reject_rates(
-    bronze: DataFrame, thresholds: DataFrame, results: QualityResults, checkpoint: PathLike, every: str | None = None
+    bronze: BronzeStream, results: QualityResults, checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each vendor's reject rate per sliding seven days current, with an alert above any ``error`` limit.
+    """Keep each vendor's rows and rejects per sliding seven days current. Read them with :func:`reject_alerts`."""
 
-    The limits are read when the stream starts.
-    """
-    limit = F.lit(strictest_error_limit(thresholds, "reject_rate")).cast("double")
-    windows = (
-        bronze.select(F.col("VendorID").alias("vendor_id"), PICKUP, is_rejected().alias("rejected"))
-        .groupBy("vendor_id", F.window(PICKUP, "7 days", "1 day"))
-        .agg(rows("row_count"), F.count_if("rejected").alias("rejected_rows"))
-        .selectExpr("*", "window.start AS window_start", "rejected_rows / row_count AS reject_rate")
-        .withColumn("alert", F.coalesce(F.col("reject_rate") > limit, F.lit(False)))
-    )
-    return _upsert_changes(windows, results.reject_windows, ["vendor_id", "window_start"], checkpoint, every)
-
-
-def _upsert_changes(
-    totals: DataFrame, table: Table, key: Sequence[str], checkpoint: PathLike, every: str | None
-) -> StreamingQuery:
-    """Spark emits the new total of every group that changed. Storing a total again does no harm, so replays don't."""
+    def per_window(batch: DataFrame) -> DataFrame:
+        day = f"floor(unix_seconds({PICKUP}) / {DAY}) AS day"
+        days = batch.dropna(subset=PICKUP).groupBy(*map(F.expr, ["VendorID AS vendor_id", day, _LOAD_MONTH]))
+        # Only the daily counts are copied to their seven windows, not the trips.
+        daily = days.agg(rows("row_count"), F.count_if(is_rejected()).alias("rejected_rows"))
+        windows = daily.withColumn("first_day", F.expr(f"explode(sequence(day - {_WINDOW_DAYS - 1}, day))"))
+        return windows.withColumn("window_start", F.expr(f"timestamp_seconds(first_day * {DAY})"))
+
+    totals = [F.sum(name).alias(name) for name in ("row_count", "rejected_rows")]
+    write = _adding_to(results.reject_windows, ["vendor_id", "window_start"], totals, per_window)
+    return for_each_change(bronze, REJECT_COLUMNS, write, checkpoint, every)
 
-    def upsert(changed: DataFrame, _token: str) -> None:
-        with cached(changed):
-            months = table.months_of(changed)
-            table.rewrite(months, lambda stored: join_alike(stored, changed, key, "left_anti").unionByName(changed))
 
-    with shuffle_width(totals.sparkSession, STATE_PARTITIONS):
-        return for_each_batch(totals.select(table.schema.names), upsert, checkpoint, every)
+def reject_alerts(results: QualityResults, thresholds: DataFrame) -> DataFrame:
+    """The stored windows with their ``reject_rate``, and an ``alert`` where it is above an ``error`` limit of today."""
+    limit = F.lit(strictest_error_limit(thresholds, "reject_rate")).cast("double")
+    rates = results.reject_windows.read().drop("shares").withColumn("reject_rate", F.expr("rejected_rows / row_count"))
+    return rates.withColumn("alert", F.coalesce(F.col("reject_rate") > limit, F.lit(False)))
+
+
+def _adding_to(
+    table: Table, key: Sequence[str], totals: Sequence[Column], summarise: Callable[[DataFrame], DataFrame]
+) -> Callable[[Batch, Months], None]:
+    """A sink that adds ``summarise(batch)`` to a table. ``totals`` are the aggregates that combine its measures."""
+    share = F.struct(*table.schema["shares"].dataType.elementType.names)
+
+    def shares_of(stored: DataFrame) -> DataFrame:
+        return stored.select(*key, F.inline("shares"))
+
+    def write(batch: Batch, replaced: Months) -> None:
+        def updated(stored: DataFrame) -> DataFrame:
+            kept = shares_of(stored).filter(~is_among("load_month", replaced))
+            shares = kept.union(new.select(kept.columns)).groupBy(*key, "load_month").agg(*totals)
+            listed = F.collect_list(share).cast(table.schema["shares"].dataType).alias("shares")
+            return shares.groupBy(*key).agg(*totals, listed)
+
+        table.recover()
+        with cached(summarise(batch.rows)) as new:
+            touched = new.select(*key)
+            if replaced:
+                touched = touched.union(shares_of(table.read()).filter(is_among("load_month", replaced)).select(*key))
+            table.rewrite(table.months_of(touched), updated, batch.token)
+
+    return write

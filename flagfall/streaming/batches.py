@@ -1,6 +1,7 @@
 """What all streams share: the bronze source, and a sink that hands each batch to a table write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from flagfall.schemas import BRONZE
 from flagfall.session import configure
+from flagfall.sources.layers import Bronze
 from flagfall.sources.storage import Location, PathLike
 
 # A stream that starts on a long history takes it in pieces of this size, so that a stop loses only one of them.
@@ -20,27 +22,79 @@ def watch_files(spark: SparkSession, schema: StructType | str) -> DataStreamRead
     return configure(spark).readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
-def read_bronze(spark: SparkSession, path: PathLike, max_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Bronze files as they are appended below ``path``, in batches of about ``max_bytes`` at most.
+@dataclass(frozen=True)
+class BronzeStream:
+    """The ``rows`` of every file that appears in the bronze ``table``."""
+
+    rows: DataFrame
+    table: Bronze
+
+
+@dataclass(frozen=True)
+class Batch:
+    """New ``rows``. A replayed batch has the same ``number`` and ``token``, and no other batch ever has that token."""
+
+    rows: DataFrame
+    number: int
+    token: str
 
-    Every new file counts as new rows, also one that replaces or compacts a month.
-    """
-    return watch_files(spark, BRONZE).option("maxBytesPerTrigger", max_bytes).parquet(str(path))
+
+def read_bronze(spark: SparkSession, path: PathLike, max_bytes: int = MAX_BATCH_BYTES) -> BronzeStream:
+    """The bronze files below ``path`` as they appear, in batches of about ``max_bytes`` at most."""
+    # A file that is gone before it is read has been replaced, and a later batch brings its successors.
+    files = watch_files(spark, BRONZE).options(maxBytesPerTrigger=max_bytes, ignoreMissingFiles=True)
+    return BronzeStream(files.parquet(str(path)), Bronze(spark, path))
 
 
 def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, str], None], checkpoint: PathLike, every: str | None = None
+    stream: DataFrame, write: Callable[[Batch], None], checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
-    """Start calling ``write(batch, token)``. A replayed batch gets the same token, and no other batch ever does.
+    """Start calling ``write`` for each batch.
 
     With ``every`` (such as ``"5 minutes"``) the stream keeps running; without, it stops once it has caught up.
     """
     checkpoint = Location(stream.sparkSession, checkpoint)
 
-    def write_batch(batch: DataFrame, number: int) -> None:
+    def write_batch(rows: DataFrame, number: int) -> None:
         # Numbers start again with a new checkpoint, so the token also holds the id that Spark keeps in it.
-        write(batch, f"{(checkpoint / 'metadata').read_json()['id']}-{number}")
+        write(Batch(rows, number, f"{(checkpoint / 'metadata').read_json()['id']}-{number}"))
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(checkpoint))
+    writer = stream.writeStream.option("checkpointLocation", str(checkpoint))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(write_batch).trigger(**trigger).start()
+
+
+def for_each_change(
+    bronze: BronzeStream,
+    columns: Sequence[str],
+    write: Callable[[Batch, list[str | None]], None],
+    checkpoint: PathLike,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start calling ``write(batch, replaced)``, with the batch's rows cut down to ``columns``.
+
+    ``replaced`` names the bronze months that were reloaded, repaired, compacted or emptied since the batch before. All
+    that earlier batches brought of them is void, and this batch and later ones bring what they hold now.
+    """
+    notes = Location(bronze.table.spark, checkpoint) / "months"
+
+    def write_change(batch: Batch) -> None:
+        write(batch, _replaced_months(bronze.table, notes, batch.number))
+
+    return for_each_batch(bronze.rows.select(*columns), write_change, checkpoint, every)
+
+
+def _replaced_months(bronze: Bronze, notes: Location, number: int) -> list[str | None]:
+    """A month's files only ever go all at once, so it is enough to note one of each and look whether it is still there.
+
+    The finding is stored before the batch is written, so that a replay does the same.
+    """
+    note, previous = notes / f"{number}.json", notes / f"{number - 1}.json"
+    if not note.exists():
+        # Listing comes first: a month that is swapped in between then counts as replaced twice, rather than never.
+        files = [(folder.month, folder.location.any_child()) for folder in bronze.month_folders()]
+        witnesses = {month: file.path.removeprefix(f"{bronze.location}/") for month, file in files if file}
+        before = dict(previous.read_json()["witnesses"]) if previous.exists() else {}
+        replaced = [month for month, file in before.items() if not (bronze.location / file).exists()]
+        note.write_json({"witnesses": list(witnesses.items()), "replaced": replaced})
+    return note.read_json()["replaced"]

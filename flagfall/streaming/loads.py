@@ -1,21 +1,26 @@
 """The two loads as streams, and a stream of trips without repeats."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.functions.digests import fingerprint
 from flagfall.functions.measures import trips
+from flagfall.functions.times import HOUR
 from flagfall.jobs.bronze import check_separate, ingest
 from flagfall.jobs.gold import merge_dates
 from flagfall.operators.facts import to_facts
-from flagfall.operators.rowsets import count_both_sides, join_alike
+from flagfall.operators.rowsets import join_alike
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import FILE_PATTERN, Landing
 from flagfall.sources.layers import Bronze, Gold
-from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, by_month, month_of_time
-from flagfall.sources.storage import PathLike
-from flagfall.sources.tables import Table
-from flagfall.streaming.batches import for_each_batch, watch_files
+from flagfall.sources.layouts import DEFAULT_FILES_PER_MONTH, FileLimit, by_month, is_among, month_of_time, named_month
+from flagfall.sources.scratch import materialize
+from flagfall.sources.storage import Location, PathLike
+from flagfall.sources.tables import Months, Table
+from flagfall.streaming.batches import Batch, BronzeStream, for_each_batch, for_each_change, watch_files
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -23,31 +28,49 @@ _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 SMALL_BATCH = 500_000
 
 
-def follow_landing(landing: Landing, bronze: Bronze, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
-    """Ingest monthly files as they arrive.
+def follow_landing(
+    landing: Landing, bronze: Bronze, checkpoint: PathLike, every: str | None = None, limit: FileLimit = FileLimit()
+) -> StreamingQuery:
+    """Ingest monthly files as they arrive, and again when they are published anew.
 
     A stream has one schema and the files have many, so this streams only their paths and gives the months to the
-    batch ingestion. That replaces whole months, which makes a replayed batch harmless. Spark knows a file by its
-    path: one that is published again under the same name needs a batch run.
+    batch ingestion. That replaces whole months, which makes a replayed batch harmless. Spark reports a path only once,
+    so the sizes and times of ingested files are noted, and compared in every batch.
     """
     check_separate(landing, bronze)
-    listing = watch_files(landing.spark, _FILE_LISTING).format("binaryFile").load(str(landing.location))
-    months = listing.select(F.regexp_extract("path", f"/{FILE_PATTERN}(?:/[^/]+)?$", 1).alias("month"))
+    spark, notes = landing.spark, Location(landing.spark, checkpoint) / "editions"
 
-    def ingest_arrivals(batch: DataFrame, _token: str) -> None:
-        ingest(landing, bronze, [row.month for row in batch.distinct().collect() if row.month])
+    def ingest_changes(batch: Batch) -> None:
+        arrived, earlier = [row.month for row in batch.rows.distinct().collect() if row.month], notes.children()
+        ingested = earlier[-1].read_json() if earlier else {}
+        editions = _editions(landing, {*arrived, *ingested})
+        if changed := [month for month, edition in editions.items() if ingested.get(month) != edition]:
+            ingest(landing, bronze, changed, limit=limit)
+            (notes / f"{len(earlier):08d}.json").write_json(ingested | editions)
 
-    return for_each_batch(months, ingest_arrivals, checkpoint, every)
+    months = watch_files(spark, _FILE_LISTING).format("binaryFile").load(str(landing.location)).select(_file_month())
+    # An overwritten file starts no batch, so a source that always has one more row does.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return for_each_batch(months.union(ticks.selectExpr("'' AS month")), ingest_changes, checkpoint, every)
 
 
-def follow_bronze(bronze: DataFrame, gold: Gold, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
-    """Add each batch's unseen dates to the calendar dimension, and then its facts to the fact table exactly once."""
+def follow_bronze(bronze: BronzeStream, gold: Gold, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
+    """Add each batch's unseen dates to the calendar dimension, and then its facts to the fact table exactly once.
+
+    A month that was replaced in bronze is replaced in the fact table too.
+    """
+    table = gold.fact_trips.unshuffled()
 
-    def load(batch: DataFrame, token: str) -> None:
-        merge_dates(batch, gold.dim_date)
-        gold.fact_trips.unshuffled().append_once(to_facts(batch), token)
+    def load(batch: Batch, replaced: Months) -> None:
+        merge_dates(batch.rows, gold.dim_date)
+        facts = to_facts(batch.rows)
+        if replaced:
+            is_reloaded = is_among(named_month("ingestion_month"), replaced)
+            reloaded, facts = facts.filter(is_reloaded), facts.filter(~is_reloaded)
+            table.rewrite(replaced, lambda _stored: reloaded, f"{batch.token}-reloaded")
+        table.append_once(facts, batch.token)
 
-    return for_each_batch(bronze, load, checkpoint, every)
+    return for_each_change(bronze, [*TRIP.names, "ingestion_month"], load, checkpoint, every)
 
 
 def unique_trips_table(spark: SparkSession, path: PathLike) -> Table:
@@ -56,36 +79,57 @@ def unique_trips_table(spark: SparkSession, path: PathLike) -> Table:
 
 
 def keep_unique_trips(
-    bronze: DataFrame, unique: Table, checkpoint: PathLike, every: str | None = None
+    bronze: BronzeStream, unique: Table, checkpoint: PathLike, every: str | None = None
 ) -> StreamingQuery:
     """Append each different trip to a :func:`unique_trips_table` once, however much later a copy arrives.
 
-    ``dropDuplicates`` would have to hold every trip ever seen in the state store. The table already holds them, and
-    a copy can only be in the month of its pickup, so each batch is checked against just those months. A replayed
-    batch finds its own rows there.
+    ``dropDuplicates`` on the stream would have to hold every trip ever seen in the state store. The table already
+    holds them, so each batch is checked against the fingerprints of the stored trips from its own hours. A replayed
+    batch finds its own rows there. The trips picked up in a replaced month are taken from bronze afresh.
     """
 
-    def append_unseen(batch: DataFrame, _token: str) -> None:
-        unique.append(count_both_sides(_possible_copies(batch, unique), batch, TRIP.names).filter("old_copies = 0"))
+    def append_unseen(batch: Batch, replaced: Months) -> None:
+        if replaced:
+            current = bronze.table.read().filter(is_among(month_of_time(PICKUP), replaced))
+            unique.replace_months(current.select(TRIP.names).distinct(), replaced)
+        known = _possible_copies(batch.rows, unique).select(fingerprint(TRIP.names))
+        arrived = batch.rows.select("*", *fingerprint(TRIP.names)).dropDuplicates(known.columns)
+        unique.append(arrived.join(known, known.columns, "left_anti"))
+
+    return for_each_change(bronze, TRIP.names, append_unseen, checkpoint, every)
+
+
+def _file_month() -> Column:
+    """The month of the file, or folder of parts, in ``path``; empty unless it is well named."""
+    return F.regexp_extract("path", f"/{FILE_PATTERN}(?:/[^/]+)?$", 1).alias("month")
+
 
-    return for_each_batch(bronze.select(TRIP.names), append_unseen, checkpoint, every)
+def _editions(landing: Landing, months: Collection[str]) -> dict[str, int]:
+    """For each of the months that has a file, a hash of the paths, sizes and times of its parts. None is opened."""
+    if not months:
+        return {}
+    listing = landing.spark.read.load(str(landing.location), format="binaryFile", recursiveFileLookup=True)
+    hashes = listing.groupBy(_file_month()).agg(F.expr("bit_xor(xxhash64(path, length, modificationTime))"))
+    return {month: edition for month, edition in hashes.collect() if month in months}
 
 
 def _possible_copies(batch: DataFrame, unique: Table) -> DataFrame:
-    """The stored trips that a batch has to be compared with: at most those of its months and its span of time."""
-    second = F.unix_seconds(PICKUP)
+    """The stored trips that a batch has to be compared with: at most those picked up in the same hours."""
+    hour = f"timestamp_seconds(floor(unix_seconds({PICKUP}) / {HOUR}) * {HOUR}) AS hour"
+    hours = materialize(batch.groupBy(F.expr(hour)).agg(trips()))
+    second = F.unix_seconds("hour")
     spans = (
-        batch.groupBy(F.expr(month_of_time(PICKUP)).alias("month"))
-        .agg(trips(), F.min(second).alias("first"), F.max(second).alias("last"))
+        hours.groupBy(F.expr(month_of_time("hour")).alias("month"))
+        .agg(F.sum("trips").alias("trips"), F.min(second).alias("first"), F.max(second).alias("last"))
         .collect()
     )
-    stored = unique.read([span.month for span in spans])
-    if dated := [span for span in spans if span.month]:
-        # The files are sorted by pickup, so this skips most of a month that has been filling up for weeks.
-        first, last = min(span.first for span in dated), max(span.last for span in dated)
-        in_span = f"{PICKUP} >= timestamp_seconds({first}) AND {PICKUP} < timestamp_seconds({last + 1})"
-        stored = stored.filter(f"{PICKUP} IS NULL OR {in_span}")
+    # The files are sorted by pickup, so each month's own span skips most of a month that got only a few late rows.
+    in_spans = [
+        f"{PICKUP} >= timestamp_seconds({span.first}) AND {PICKUP} < timestamp_seconds({span.last + HOUR})"
+        for span in spans
+        if span.month
+    ]
+    stored = unique.read([span.month for span in spans]).filter(" OR ".join([f"{PICKUP} IS NULL", *in_spans]))
     if sum(span.trips for span in spans) <= SMALL_BATCH:
-        # The stored trips that start at another instant can't be copies, and stay out of the shuffle.
-        stored = join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
-    return stored
+        return join_alike(stored, F.broadcast(batch.select(PICKUP)), [PICKUP], "left_semi")
+    return join_alike(stored.selectExpr("*", hour), hours.select("hour"), ["hour"], "left_semi")

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.measures import revenue, trips
-from flagfall.functions.money import add_up
-from flagfall.operators.facts import to_facts
-from flagfall.schemas import BIGINT, INT, MONEY_SUM, TIMESTAMP, schema
+from flagfall.functions.money import add_up, to_money
+from flagfall.operators.facts import VALIDATED_COLUMNS, is_fact
+from flagfall.schemas import BIGINT, INT, MONEY_SUM, PICKUP, TIMESTAMP, schema
 from flagfall.session import cached
 from flagfall.sources.layouts import by_month, month_of_time
 from flagfall.sources.storage import PathLike
-from flagfall.sources.tables import Table
-from flagfall.streaming.batches import for_each_batch
+from flagfall.sources.tables import Months, Table
+from flagfall.streaming.batches import Batch, BronzeStream, for_each_change
 
 SPELLS = schema(pickup_location_id=INT, spell_start=TIMESTAMP, spell_end=TIMESTAMP, trips=BIGINT, revenue=MONEY_SUM)
 
+# The bronze columns that the stream reads.
+SPELL_COLUMNS = (*VALIDATED_COLUMNS, "PULocationID")
+
 _ZONE = "pickup_location_id"
 
 
@@ -34,13 +37,20 @@ def busy_spells(spells: Table) -> DataFrame:
 
 
 def track_spells(
-    bronze: DataFrame, spells: Table, checkpoint: PathLike, every: str | None = None, max_pause: int = 900
+    bronze: BronzeStream, spells: Table, checkpoint: PathLike, every: str | None = None, max_pause: int = 900
 ) -> StreamingQuery:
-    """Keep a :func:`spells_table` current. A pickup at most ``max_pause`` seconds after another continues its spell."""
+    """Keep a :func:`spells_table` current. A pickup at most ``max_pause`` seconds after another continues its spell.
+
+    A fused spell can't be taken apart again. So when a bronze month is replaced, the stream stops before it writes.
+    """
 
-    def merge(batch: DataFrame, token: str) -> None:
+    def merge(batch: Batch, replaced: Months) -> None:
+        if replaced:
+            raise RuntimeError(f"bronze months {replaced} were replaced; build the spells anew, with a new checkpoint")
         spells.recover()
-        with cached(spell_pieces(batch, max_pause)) as pieces:
+        located = batch.rows.filter(is_fact()).dropna(subset="PULocationID")
+        pickups = located.select("PULocationID", PICKUP, to_money("total_amount"))
+        with cached(spell_pieces(pickups.toDF(_ZONE, "pickup_timestamp", "total_amount"), max_pause)) as pieces:
             first, last = pieces.selectExpr("unix_seconds(min(spell_start))", "unix_seconds(max(spell_end))").first()
             if first is None:
                 return
@@ -48,10 +58,9 @@ def track_spells(
             in_reach = spells.read().filter((F.col("spell_end") >= earliest) & (F.col("spell_start") <= latest))
             # A fused spell ends where one of its parts ended, so it stays within these months.
             months = spells.months_of(in_reach.unionByName(pieces))
-            spells.rewrite(months, lambda stored: fuse(stored.unionByName(pieces), max_pause), token)
+            spells.rewrite(months, lambda stored: fuse(stored.unionByName(pieces), max_pause), batch.token)
 
-    pickups = to_facts(bronze).select(_ZONE, "pickup_timestamp", "total_amount").filter(f"{_ZONE} IS NOT NULL")
-    return for_each_batch(pickups, merge, checkpoint, every)
+    return for_each_change(bronze, SPELL_COLUMNS, merge, checkpoint, every)
 
 
 def spell_pieces(facts: DataFrame, max_pause: int) -> DataFrame:

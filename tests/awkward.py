@@ -31,6 +31,7 @@ SCHEMAS: dict[str, StructType] = {
     "raw_trips_legacy": _LEGACY,
     "raw_trips_text": _TEXT,
     "zone_lookup": schemas.ZONE_LOOKUP,
+    "zone_editions": schemas.ZONE_EDITIONS,
     "code_mappings": schemas.CODE_MAPPINGS,
     "quality_thresholds": schemas.QUALITY_THRESHOLDS,
     "run_requests": schemas.RUN_REQUESTS,
@@ -83,6 +84,7 @@ def _tables(random: Random) -> dict[str, list[Row]]:
         "raw_trips_legacy": [row | _file("2023-12") for row in legacy],
         "raw_trips_text": [_as_text(random, row) | _file("2023-08") for row in _trips(random, "2023-08")],
         "zone_lookup": _named("zone_lookup", _ZONES),
+        "zone_editions": _named("zone_editions", [(*entry, number) for number, entry in enumerate(_EDITIONS)]),
         "code_mappings": _named("code_mappings", [(number, *entry) for number, entry in enumerate(_LABELS)]),
         "quality_thresholds": _named("quality_thresholds", [(number, *rule) for number, rule in enumerate(_RULES)]),
         "run_requests": _named(
@@ -159,6 +161,17 @@ _ZONES = [
     (4, None, None, None),
     (6, "Hills", "Reservoir", "airport"),
 ]
+_EDITIONS = [
+    (1, "Harbour", "Old Quay", "Core", None, date(2024, 10, 15)),
+    (1, "Harbour", "Quay", "Core", None, date(2024, 10, 15)),
+    (2, "Hills", "Airfield", "Airport", None, date(2024, 10, 15)),
+    (4, None, None, None, None, date(2024, 10, 15)),
+    (1, "Harbour", "Quay", "Core", 2, date(2025, 1, 1)),
+    (2, "Hills", None, "Outer", 77, date(2025, 1, 1)),
+    (3, "HARBOUR ", "Ærø Point", "Airport", None, date(2025, 1, 1)),
+    (5, "Hills", "Ring", "Outer", 6, date(2025, 1, 1)),
+    (6, "Hills", "Reservoir", "airport", 6, date(2025, 1, 1)),
+]
 _LABELS = [
     ("payment_type", 1, "Card", date(2020, 1, 1)),
     ("payment_type", 1, "Card (typo)", date(2025, 1, 15)),

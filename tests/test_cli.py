@@ -80,7 +80,8 @@ def test_files_and_bronze_are_audited_and_gated(spark, tmp_path, flagfall, resul
     flagfall(f"ingest {JANUARY}", "landing bronze")
     flagfall(f"audit-files {JANUARY}", "landing quality")
     flagfall(f"audit-bronze {JANUARY}", "bronze zones thresholds quality")
-    flagfall("watch-rejects", "bronze thresholds quality checkpoint")
+    flagfall("watch-rejects", "bronze quality checkpoint")
+    assert result_of("reject-alerts", "thresholds quality").isEmpty()
     results = QualityResults(spark, tmp_path / "quality")
     stored = [results.strays, results.rejects, results.breaches, results.column_rates, results.reject_windows]
     assert [table.read().count() for table in stored] == [1, 1, 1, 19, 7]
@@ -109,11 +110,11 @@ def test_reports_follow_a_release_and_its_rollback(flagfall, result_of, landing)
 def test_a_model_is_trained_stored_and_applied(flagfall, result_of, landing):
     publish(landing, "2025-01", [trip(seconds=900)])
     flagfall(f"run {JANUARY}", "landing zones bronze gold")
-    flagfall(f"train --model duration {JANUARY}", "gold model-file")
-    predicted = result_of(f"predict --model duration {JANUARY}", "gold model-file")
+    flagfall(f"train --model duration {JANUARY}", "gold model-folder")
+    predicted = result_of(f"predict --model duration {JANUARY}", "gold model-folder")
     assert_same_rows(predicted.select("predicted_minutes"), [(15.0,)])
     with pytest.raises(FileExistsError):
-        flagfall(f"train --model duration {JANUARY}", "gold model-file")
+        flagfall(f"train --model duration {JANUARY}", "gold model-folder")
 
 
 @pytest.mark.parametrize(

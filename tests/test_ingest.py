@@ -7,8 +7,10 @@ import pytest
 from flagfall.jobs.bronze import IngestedMonth, ingest
 from flagfall.operators.conform import match_columns
 from flagfall.schemas import BRONZE, DOUBLE, INT, PICKUP, STRING, TRIP, schema
-from flagfall.sources.deliveries import FILE_NAME, Landing
+from flagfall.sources import layouts
+from flagfall.sources.deliveries import FILE_NAME, Archive, Landing
 from flagfall.sources.layers import Bronze
+from flagfall.sources.layouts import FileLimit
 from tests.comparing import assert_same_rows, fetch
 from tests.samples import LOADED_AT, data_files, frame, months_in, publish, trip, values
 
@@ -68,15 +70,31 @@ def test_an_append_keeps_earlier_loads_and_their_files(landing, bronze):
     assert sorted(fetch(bronze.read().select("ingestion_timestamp"))) == [(datetime(2025, m, 1),) for m in (4, 5)]
 
 
-@pytest.mark.parametrize(("max_files", "most"), [(None, 4), (1, 1)])
-def test_a_month_in_many_parts_is_written_as_few_files(spark, landing, bronze, max_files, most):
+@pytest.mark.parametrize(("limit", "most"), [(FileLimit(), 4), (FileLimit(max_files=1), 1)])
+def test_a_month_in_many_parts_is_written_as_few_files(spark, landing, bronze, limit, most):
     parts = frame(spark, [trip()] * 64, TRIP).repartition(16)
     parts.write.parquet(str(landing.location / FILE_NAME.format(month="2025-01")))
-    ingest(landing, bronze, JANUARY, max_files=max_files)
+    ingest(landing, bronze, JANUARY, limit=limit)
     assert months_in(bronze) == {"2025-01": 64}
     assert len(data_files(bronze)) <= most
 
 
+def test_each_month_of_an_archive_has_its_own_file_limit(spark, tmp_path, bronze, monkeypatch):
+    def files_per_month():
+        return [folder.location.count_children() for folder in bronze.month_folders()]
+
+    monkeypatch.setattr(layouts, "ROWS_PER_RUN", 1)
+    rows = frame(spark, [trip()] * 900 + [trip("2025-02-02 10:00:00")] * 100)
+    rows.selectExpr(*TRIP.names, "source_file AS file_name").repartition(16).write.parquet(str(tmp_path / "archive"))
+    archive = Archive(spark, {"all": tmp_path / "archive"})
+
+    ingest(archive, bronze, BOTH)
+    assert files_per_month() == [4, 4]
+    ingest(archive, bronze, BOTH, limit=FileLimit(file_bytes=archive.tables["all"].size() // 8))
+    assert files_per_month() == [8, 1]
+    assert months_in(bronze) == {"2025-01": 900, "2025-02": 100}
+
+
 def test_an_added_column_is_null_in_old_files_and_known_to_later_readers(spark, landing, bronze):
     bronze.append(frame(spark, [trip()]))
     old_files = data_files(bronze)

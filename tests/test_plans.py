@@ -59,3 +59,12 @@ def test_months_are_chosen_by_folder(spark, bronze, gold, explain):
     gold.fact_trips.append(facts(spark, [trip()]))
     for read in (bronze.read, gold.fact_trips.read, gold.fact_trips.picked_up_in):
         assert re.search(r"PartitionFilters: \[[^]]*2025-01", explain(read(["2025-01"])))
+
+
+def test_requests_are_expanded_into_months_and_summed_without_a_shuffle_between(spark, snapshots, explain):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = explain(named_queries()["requested_month_coverage"](spark, str(snapshots / "sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan[plan.index("partial_count") : plan.index("Generate")]

@@ -2,18 +2,23 @@ from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from flagfall.jobs import repairs, upkeep
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
+from flagfall.jobs.publish import publish_gated
 from flagfall.operators import merge
 from flagfall.plans.ingestion.queries import bronze_compaction
 from flagfall.quality.integrity import check_star
+from flagfall.quality.results import QualityResults
 from flagfall.schemas import FACT_VALUES
+from flagfall.sources import layouts
 from flagfall.sources.deliveries import FILE_NAME
+from flagfall.sources.layouts import FileLimit
 from tests.comparing import assert_same_rows, duck, fetch
-from tests.samples import data_files, facts, frame, months_in, publish, trip, values, zones
+from tests.samples import data_files, facts, frame, months_in, publish, reject_limit, trip, values, zones
 
 FEBRUARY = "2025-02-03 09:00:00"
 
@@ -28,19 +33,19 @@ def test_compaction_keeps_all_rows_and_leaves_tidy_months_alone(spark, bronze):
     bronze.append(frame(spark, [trip(FEBRUARY)]))
     february = files_of(bronze, "month=02")
 
-    assert set(upkeep.compact(bronze, max_files=2)) == {"2025-01", None}
+    assert set(upkeep.compact(bronze, FileLimit(2))) == {"2025-01", None}
     assert_same_rows(bronze.read(), frame(spark, [*scattered, trip(FEBRUARY)]))
     assert all(len(folder.location.children()) <= 2 for folder in bronze.month_folders())
     assert files_of(bronze, "month=02") == february
     assert all(entry.name.startswith("year=") for entry in Path(bronze.location.path).iterdir() if entry.is_dir())
-    assert upkeep.compact(bronze, max_files=2) == []
+    assert upkeep.compact(bronze, FileLimit(2)) == []
 
 
 def test_compaction_spreads_a_month_of_copies_evenly(spark, bronze, monkeypatch):
-    monkeypatch.setattr(upkeep, "ROWS_PER_RUN", 10)
+    monkeypatch.setattr(layouts, "ROWS_PER_RUN", 10)
     bronze.append(frame(spark, [trip()] * 800).coalesce(1))
     bronze.append(frame(spark, [trip()] * 200).repartition(5))
-    assert upkeep.compact(bronze, max_files=4) == ["2025-01"]
+    assert upkeep.compact(bronze) == ["2025-01"]
     sizes = values(bronze.scan(), "_metadata.file_name").values()
     assert sum(sizes) == 1_000 and len(sizes) == 4 and max(sizes) < 300
 
@@ -78,6 +83,23 @@ def test_strays_are_recovered_once_under_the_file_they_came_in(landing, bronze):
     assert values(bronze.read(), "source_file") == {FILE_NAME.format(month=m): 1 for m in ("2025-01", "2025-02")}
 
 
+@pytest.mark.parametrize("order", ["recover keep", "keep recover", "recover keep recover keep"])
+def test_recovered_strays_join_the_latest_load_in_any_order_of_repairs(landing, bronze, order):
+    moved = trip(PULocationID=7)
+    publish(landing, "2025-01", [trip(), moved])
+    ingest(landing, bronze, ["2025-01"], run_time=datetime(2025, 4, 1))
+    publish(landing, "2025-01", [trip()] * 3)
+    ingest(landing, bronze, ["2025-01"], "append", datetime(2025, 5, 1))
+    publish(landing, "2025-02", [moved])
+
+    for repair in order.split():
+        if repair == "keep":
+            repairs.keep_latest_load(bronze)
+        else:
+            repairs.recover_strays(landing, bronze, ["2025-01"])
+    assert values(bronze.read(), "PULocationID") == {1: 3, 7: 1}
+
+
 def test_reclustering_gives_each_file_its_own_routes_and_splits_a_hot_one(spark, gold):
     table = gold.fact_trips
     rows = [trip(PULocationID=zone) for zone in [*range(100), *[50] * 100, None]]
@@ -148,3 +170,26 @@ def test_only_the_gold_months_that_differ_are_reloaded(spark, bronze, gold):
     assert months_in(gold.fact_trips) == {"2024-11": 1, "2025-01": 1, "2025-02": 1}
     assert files_of(gold.fact_trips, "2024-11") == november
     assert values(repairs.reload_stale_months(bronze, gold), "status") == {"ok": 3}
+
+
+def test_the_repair_lets_no_month_past_the_quality_gate(spark, tmp_path, bronze, gold):
+    december, invalid = "2024-12-02 10:00:00", {"total_amount": 0.0}
+    bronze.append(frame(spark, [trip(), trip(**invalid), trip(december)]))
+    publish_gated(bronze.read(), reject_limit(spark, 0.3), gold, QualityResults(spark, tmp_path / "quality"))
+    bronze.append(frame(spark, [trip(december), trip(december, **invalid), trip(FEBRUARY), trip(ingestion_month=None)]))
+
+    findings = dict(fetch(repairs.reload_stale_months(bronze, gold).select("ingestion_month", "status")))
+    assert findings == {"2024-12": "held", "2025-01": "held", "2025-02": "missing", None: "held"}
+    assert months_in(gold.fact_trips) == {"2024-12": 1, "2025-02": 1}
+
+
+def test_the_repair_keeps_stable_ids(spark, bronze, gold):
+    bronze.append(frame(spark, [trip(), trip()]))
+    load_star(bronze.read(), None, gold, stable_ids=True)
+    before = set(values(gold.fact_trips.read(), "trip_id"))
+    bronze.append(frame(spark, [trip(seconds=5), trip(FEBRUARY)]))
+
+    repairs.reload_stale_months(bronze, gold)
+    repaired = set(values(gold.fact_trips.read(), "trip_id"))
+    load_star(bronze.read(), None, gold, stable_ids=True)
+    assert before < repaired == set(values(gold.fact_trips.read(), "trip_id"))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from flagfall.jobs.backfill import Progress, backfill
 from flagfall.jobs.publish import publish_release, stage_release
-from flagfall.jobs.requests import answers_table, serve_requests
+from flagfall.jobs.requests import answers_table, request_outcomes, serve_requests
 from flagfall.jobs.runs import scheduled_run
 from flagfall.quality.integrity import check_star
 from flagfall.schemas import RUN_REQUESTS
@@ -16,7 +16,7 @@ from flagfall.session import concurrently
 from flagfall.sources.deliveries import FILE_NAME
 from flagfall.sources.releases import PublishConflict, ReleasedGold
 from tests.comparing import assert_same_rows
-from tests.samples import data_files, frame, months_in, publish, trip, values, zones
+from tests.samples import data_files, frame, listing, months_in, publish, trip, values, zones
 
 MONTHS = ["2024-12", "2025-01", "2025-02"]
 
@@ -25,6 +25,11 @@ def trip_in(month):
     return trip(f"{month}-10 10:00:00")
 
 
+def queue_of(spark, *asked):
+    rows = [(number, datetime(2025, 4, 2), layer, json.dumps(body)) for number, (layer, body) in enumerate(asked)]
+    return listing(spark, RUN_REQUESTS, *rows)
+
+
 @pytest.fixture
 def job(spark, landing, bronze, gold):
     """The arguments that all runs start with, and a file of one trip for each of the months."""
@@ -74,11 +79,7 @@ def test_requests_fold_into_one_load_a_month_and_are_answered_once(spark, tmp_pa
         ("gold", {"write_mode": "merge"}),
         ("silver", {}),
     ]
-    queue = [
-        {"request_id": number, "received_at": datetime(2025, 4, 2), "layer": layer, "body": json.dumps(body)}
-        for number, (layer, body) in enumerate(asked)
-    ]
-    requests, answers = frame(spark, queue, RUN_REQUESTS), answers_table(spark, tmp_path / "answers")
+    requests, answers = queue_of(spark, *asked), answers_table(spark, tmp_path / "answers")
 
     loads = [
         ("bronze", "2025-01", "overwrite", 3),
@@ -88,7 +89,43 @@ def test_requests_fold_into_one_load_a_month_and_are_answered_once(spark, tmp_pa
     assert_same_rows(serve_requests(requests, answers, *job), loads)
     assert serve_requests(requests, answers, *job).isEmpty()
     assert (months_in(bronze), months_in(gold.fact_trips)) == ({"2025-01": 1, "2025-02": 1}, {"2025-01": 1})
-    assert values(answers.read(), "status") == {"ok": 4, "bad_mode": 1, "bad_layer": 1}
+    given = [
+        *[(request, "bronze", "2025-01", "overwrite", "loaded") for request in (0, 1, 2)],
+        *[(request, "bronze", "2025-02", "append", "loaded") for request in (0, 1)],
+        (3, "gold", "2025-01", "replace_months", "loaded"),
+        (4, "gold", None, None, "bad_mode"),
+        (5, "silver", None, None, "bad_layer"),
+    ]
+    assert_same_rows(answers.read(), given)
+    outcomes = request_outcomes(requests, answers.read()).select("request_id", "status")
+    assert_same_rows(outcomes, enumerate(["pending", "pending", "loaded", "pending", "bad_mode", "bad_layer"]))
+
+
+def test_a_month_whose_file_comes_later_is_loaded_then(spark, tmp_path, job, landing, gold):
+    autumn = {"start_date": "2024-11", "end_date": "2024-12"}
+    requests = queue_of(spark, ("bronze", autumn), ("gold", autumn))
+    answers = answers_table(spark, tmp_path / "answers")
+    assert values(serve_requests(requests, answers, *job), "month") == {"2024-12": 2}
+    assert_same_rows(request_outcomes(requests, answers.read()).select("status", "loaded_months"), [("pending", 1)] * 2)
+
+    publish(landing, "2024-11", [trip_in("2024-11")])
+    assert values(serve_requests(requests, answers, *job), "month") == {"2024-11": 2}
+    assert values(request_outcomes(requests, answers.read()), "status") == {"loaded": 2}
+    assert months_in(gold.fact_trips) == {"2024-11": 1, "2024-12": 1}
+
+
+def test_a_stop_before_the_answer_doubles_no_append(spark, tmp_path, job, bronze, monkeypatch):
+    def stop(*_arguments, **_options):
+        raise InterruptedError
+
+    append, answers = ("bronze", {"write_mode": "append"}), answers_table(spark, tmp_path / "answers")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(answers, "append_once", stop)
+        serve_requests(queue_of(spark, append), answers, *job)
+    serve_requests(queue_of(spark, append, append), answers, *job)
+    assert months_in(bronze) == {"2025-01": 1}
+    serve_requests(queue_of(spark, append, append, append), answers, *job)
+    assert months_in(bronze) == {"2025-01": 2}
 
 
 def test_readers_see_a_release_whole_or_not_at_all(spark, tmp_path):
@@ -103,6 +140,25 @@ def test_readers_see_a_release_whole_or_not_at_all(spark, tmp_path):
     assert set(values(released.read(first.number)["fact_trips"], "ingestion_month")) == {"2024-12", "2025-01"}
 
 
+@pytest.mark.parametrize("last", ["older", "newer"])
+def test_loads_with_different_lookups_leave_no_fact_without_a_member(spark, tmp_path, last):
+    released = ReleasedGold(spark, tmp_path / "released")
+    staged = {
+        edition: stage_release(
+            frame(spark, [trip_in(month) | {"PULocationID": own_zone, "DOLocationID": 3}]),
+            zones(spark, (own_zone, "Hills", "Own", "Outer"), (3, "Hills", edition, "Outer")),
+            released,
+        )
+        for edition, month, own_zone in (("older", "2025-01", 8), ("newer", "2025-02", 9))
+    }
+    for edition in sorted(staged, key=lambda edition: edition == last):
+        released.commit(staged[edition])
+
+    star = released.read()
+    assert check_star(star).filter("violations > 0").isEmpty()
+    assert values(star["dim_location"], "zone") == {"Quay": 1, "Airfield": 1, "Own": 2, last: 1}
+
+
 def test_overlapping_loads_all_land_unless_they_share_a_month(spark, tmp_path):
     released = ReleasedGold(spark, tmp_path / "released")
     *loads, rival = (released.begin([month]) for month in [*MONTHS, MONTHS[0]])

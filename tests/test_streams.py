@@ -1,37 +1,45 @@
 """Streams across restarts. Each start catches up and stops, so every batch after the first follows a restart."""
 
 import math
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flagfall.jobs.upkeep import compact
 from flagfall.plans.registry import with_views
 from flagfall.plans.streams.queries import stream_landing_to_bronze
+from flagfall.quality.results import QualityResults
 from flagfall.schemas import PICKUP, TRIP
-from flagfall.streaming import aggregates, loads, spells
+from flagfall.sources.layers import Gold
+from flagfall.sources.layouts import FileLimit
+from flagfall.streaming import aggregates, batches, loads, spells
 from flagfall.streaming.batches import for_each_batch, read_bronze
 from tests.comparing import assert_same_rows, duck
-from tests.samples import data_files, frame, months_in, publish, trip, values
+from tests.samples import data_files, frame, months_in, publish, reject_limit, trip, values
 
 
 @pytest.fixture
 def feed(spark, tmp_path, bronze, monkeypatch):
-    """Append rows to bronze and let a job catch up. With ``crash`` it first dies between its write and its commit."""
+    """Append rows to bronze, or have them ``replace`` months, and let a job catch up.
+
+    With ``crash`` it first dies between its write and its commit.
+    """
 
     def dying(stream, write, *arguments):
-        def write_and_die(batch, token):
-            write(batch, token)
+        def write_and_die(batch):
+            write(batch)
             raise InterruptedError
 
         return for_each_batch(stream, write_and_die, *arguments)
 
-    def run(job, target, rows, crash=False):
-        bronze.append(frame(spark, rows))
+    def run(job, target, rows, crash=False, replace=()):
+        bronze.write(frame(spark, rows), "replace_months" if replace else "append", replace)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(f"{job.__module__}.for_each_batch", dying)
+                patch.setattr(batches, "for_each_batch", dying)
                 job(read_bronze(spark, bronze.location), target, tmp_path / "checkpoint").awaitTermination()
         job(read_bronze(spark, bronze.location), target, tmp_path / "checkpoint").awaitTermination()
 
@@ -52,6 +60,23 @@ def test_files_are_ingested_once_as_they_arrive(tmp_path, landing, bronze):
     assert months_in(bronze) == {"2024-12": 1, "2025-01": 2}
 
 
+def test_a_file_that_is_published_again_replaces_its_month(tmp_path, landing, bronze):
+    for copies in (1, 3):
+        publish(landing, "2025-01", [trip()] * copies)
+        loads.follow_landing(landing, bronze, tmp_path / "checkpoint").awaitTermination()
+        assert months_in(bronze) == {"2025-01": copies}
+
+    running = loads.follow_landing(landing, bronze, tmp_path / "checkpoint", every="200 milliseconds")
+    try:
+        publish(landing, "2025-01", [trip()] * 2)
+        deadline = time.monotonic() + 120
+        while len(list(tmp_path.glob("checkpoint/editions/*.json"))) < 3 and time.monotonic() < deadline:
+            assert not running.awaitTermination(1)
+    finally:
+        running.stop()
+    assert months_in(bronze) == {"2025-01": 2}
+
+
 def test_streamed_files_of_all_layouts_equal_a_batch_load(spark, snapshots):
     stored = stream_landing_to_bronze(spark, str(snapshots / "sf0.001"))
     expected = duck(snapshots / "sf0.001").execute(with_views("SELECT * EXCLUDE (ingestion_timestamp) FROM ingested"))
@@ -81,7 +106,7 @@ def test_a_late_trip_corrects_its_hour_once(spark, tmp_path, feed):
     feed(aggregates.track_hourly_demand, demand, [trip(PULocationID=None), trip("2025-06-01 00:00:00")])
     feed(aggregates.track_hourly_demand, demand, [trip("2025-01-15 08:59:59", PULocationID=None)], crash=True)
     assert_same_rows(
-        demand.read(),
+        demand.read().drop("shares"),
         [
             (None, datetime(2025, 1, 15, 8), 2, Decimal("20.00"), datetime(2025, 1, 15, 8, 59, 59)),
             (1, datetime(2025, 6, 1), 1, Decimal("10.00"), datetime(2025, 6, 1)),
@@ -89,14 +114,67 @@ def test_a_late_trip_corrects_its_hour_once(spark, tmp_path, feed):
     )
 
 
-def test_state_has_few_partitions_however_wide_the_session_shuffles(spark, tmp_path, bronze):
-    wide = spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", "5000")
-    bronze.append(frame(spark, [trip()]))
-    demand = aggregates.hourly_demand_table(spark, tmp_path / "demand")
-    aggregates.track_hourly_demand(read_bronze(wide, bronze.location), demand, tmp_path / "progress").awaitTermination()
-    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == aggregates.STATE_PARTITIONS
-    assert wide.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_alerts_follow_the_limits_of_the_day_and_the_stream_holds_no_state(spark, tmp_path, feed):
+    results = QualityResults(spark, tmp_path / "quality")
+    feed(aggregates.track_reject_rates, results, [trip(), trip(**{PICKUP: None})])
+    feed(aggregates.track_reject_rates, results, [trip("2025-01-20 23:59:59", total_amount=0.0)], crash=True)
+
+    rates = [0.0] * 5 + [0.5] * 2 + [1.0] * 5
+    for limit in (0.2, 0.5):
+        windows = aggregates.reject_alerts(results, reject_limit(spark, limit))
+        expected = [(datetime(2025, 1, 9 + day), rate, rate > limit) for day, rate in enumerate(rates)]
+        assert_same_rows(windows.select("window_start", "reject_rate", "alert"), expected)
+    assert not list(tmp_path.glob("checkpoint/state/*"))
+
+
+@pytest.mark.parametrize(
+    ("job", "open_target", "content"),
+    [
+        (loads.follow_bronze, Gold, lambda gold: gold.fact_trips.read().drop("trip_id")),
+        (loads.keep_unique_trips, loads.unique_trips_table, lambda table: table.read()),
+        (aggregates.track_hourly_demand, aggregates.hourly_demand_table, lambda table: table.read().drop("shares")),
+        (aggregates.track_reject_rates, QualityResults, lambda results: results.reject_windows.read().drop("shares")),
+    ],
+)
+def test_after_months_are_replaced_a_stream_equals_a_new_one(spark, tmp_path, bronze, feed, job, open_target, content):
+    target, fresh = open_target(spark, tmp_path / "target"), open_target(spark, tmp_path / "fresh")
+    february, misfiled = trip("2025-02-02 10:00:00"), trip("2025-01-15 08:10:00", ingestion_month="2025-02")
+    feed(job, target, [trip(), trip("2025-01-15 08:30:00"), trip("2024-12-31 10:00:00"), february, misfiled])
+    bronze.append(frame(spark, [february]))
+    assert "2025-02" in compact(bronze, FileLimit(max_files=1))
+    feed(job, target, [trip(), trip(PULocationID=5)], crash=True, replace=["2024-12", "2025-01"])
+
+    job(read_bronze(spark, bronze.location), fresh, tmp_path / "new checkpoint").awaitTermination()
+    assert not content(fresh).isEmpty()
+    assert_same_rows(content(target), content(fresh))
+
+
+def test_a_batch_whose_files_are_replaced_before_its_replay_does_no_harm(bronze, gold, feed, monkeypatch):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(loads, "merge_dates", stop)
+        feed(loads.follow_bronze, gold, [trip(), trip("2025-02-02 10:00:00")])
+    feed(loads.follow_bronze, gold, [trip()] * 3, replace=["2025-01"])
+    assert months_in(gold.fact_trips) == months_in(bronze) == {"2025-01": 3, "2025-02": 1}
+
+
+def test_spells_refuse_a_replaced_month_before_writing(spark, tmp_path, feed):
+    table = spells.spells_table(spark, tmp_path / "spells")
+    feed(spells.track_spells, table, [trip()])
+    before = data_files(table)
+    with pytest.raises(StreamingQueryException, match="were replaced"):
+        feed(spells.track_spells, table, [trip()], replace=["2025-01"])
+    assert data_files(table) == before
+
+
+def test_a_large_batch_with_late_rows_meets_only_the_stored_trips_of_their_hours(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "SMALL_BATCH", 0)
+    unique = loads.unique_trips_table(spark, tmp_path / "unique")
+    unique.append(frame(spark, [trip(datetime(2025, 1, 1) + timedelta(minutes=30 * n)) for n in range(2_000)], TRIP))
+    late = ["2025-01-01 00:10:00", "2025-01-31 23:59:59", "2025-02-03 07:00:00", "2025-06-01 10:00:00"]
+    assert loads._possible_copies(frame(spark, map(trip, late), TRIP), unique).count() == 6
 
 
 def test_a_late_trip_fuses_two_spells_across_a_month_end(spark, tmp_path, feed):

@@ -5,7 +5,7 @@ import pytest
 
 from flagfall.schemas import INT, STRING, schema
 from flagfall.sources.constraints import RequiredValueMissing
-from flagfall.sources.layouts import by_month, file_limit, named_month
+from flagfall.sources.layouts import FileLimit, by_month, named_month
 from flagfall.sources.scratch import materialize
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
@@ -76,6 +76,23 @@ def test_a_refused_overwrite_spares_an_unpartitioned_table(spark, tmp_path, item
     assert ids(plain) == [1]
 
 
+def test_an_overwrite_that_stops_midway_never_shows_an_empty_table(spark, tmp_path, items, monkeypatch):
+    def empty_the_table_and_stop(*_arguments):
+        items().write.mode("overwrite").parquet(str(plain.location))
+        raise InterruptedError
+
+    plain = Table(spark, tmp_path / "plain", ITEMS)
+    plain.overwrite(items((1, None)))
+    monkeypatch.setattr(plain, "_take_in", empty_the_table_and_stop)
+    with pytest.raises(InterruptedError):
+        plain.overwrite(items((2, None)))
+
+    reopened = Table(spark, plain.location, ITEMS)
+    assert ids(reopened) == [2]
+    reopened.append(items((3, None)))
+    assert ids(reopened) == [2, 3]
+
+
 def test_a_column_of_the_wrong_type_is_refused(table, spark):
     with pytest.raises(TypeError, match="id of type int"):
         table.append(spark.sql("SELECT 5L AS id, '2025-01' AS month"))
@@ -137,12 +154,11 @@ def test_reading_months_lists_no_file_of_another(table):
     assert folders == {"part_month=2025-02"}
 
 
-def test_only_large_months_exceed_four_files():
-    assert file_limit(10**6) == 4
-    assert file_limit(10**12) > 1_000
-    assert file_limit(10**12, max_files=4) == 4
+def test_the_file_limit_follows_the_size_only_when_asked_to():
+    assert FileLimit().for_size(10**6) == FileLimit().for_size(10**12) == 4
+    assert [FileLimit(file_bytes=10**9).for_size(size) for size in (0, 10**9 + 1, 10**12)] == [1, 2, 1_000]
     with pytest.raises(ValueError, match="at least one"):
-        file_limit(1, max_files=0)
+        FileLimit(max_files=0)
 
 
 def test_scratch_rows_lie_in_the_shared_checkpoint_folder(spark):
