@@ -12,6 +12,7 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 
@@ -58,6 +59,7 @@ _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
     r"|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+_PIECE_BYTES = 1_024
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(zlib.MAX_WBITS | 16),
     "zlib": zlib.decompressobj,
@@ -159,24 +161,29 @@ def _utf16_runs(layer: Layer) -> Iterator[Layer]:
 
 
 def _compressed_streams(layer: Layer) -> Iterator[Layer]:
-    """What each stream holds, even if it is cut off. Any part of that maps to the whole stream."""
+    """What each stream holds, as far as it can be read. Any part of that maps to the whole stream."""
     data = None
     for header in _COMPRESSED.finditer(layer.text):
         data = data or memoryview(layer.text.encode("latin-1", "replace"))
-        try:
-            content, unused = _decompress(header.lastgroup, data[header.start() :])
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
-        span = (header.start(), len(data) - unused)
+        content, used = _decompress(header.lastgroup, data[header.start() :])
+        span = (header.start(), header.start() + used)
         yield Layer(content.decode("latin-1"), layer, header.lastgroup, lambda *_, span=span: span)
 
 
 def _decompress(kind: str, data: memoryview) -> tuple[bytes, int]:
-    """The content, or a byte more of it than a layer may have, and how many bytes are known to follow the stream."""
-    if kind == "zstd":
-        return zstandard.ZstdDecompressor().stream_reader(data).read(MAX_LAYER_CHARS + 1), 0
-    decompressor = _DECOMPRESSORS[kind]()
-    return decompressor.decompress(data, MAX_LAYER_CHARS + 1), len(decompressor.unused_data)
+    """The content, or a byte more of it than a layer may have, and how many bytes of ``data`` it took at most.
+
+    Plain text often looks like a header, as ``x^2`` does. Feeding small pieces keeps such a false start cheap.
+    """
+    content, used = bytearray(), 0
+    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        if kind == "zstd":
+            return zstandard.ZstdDecompressor().stream_reader(data).read(MAX_LAYER_CHARS + 1), len(data)
+        decompressor = _DECOMPRESSORS[kind]()
+        while (piece := data[used : used + _PIECE_BYTES]) and not decompressor.eof and len(content) <= MAX_LAYER_CHARS:
+            content += decompressor.decompress(piece, MAX_LAYER_CHARS + 1 - len(content))
+            used += len(piece) - len(decompressor.unused_data)
+    return bytes(content), used
 
 
 def _scaled(first: int, limit: int, encoded: int, decoded: int) -> Callable[[int, int], Span]:

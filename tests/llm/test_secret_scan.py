@@ -101,7 +101,7 @@ def test_depth_has_no_limit():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    monkeypatch.setattr(decoding, "_decompress", lambda kind, data: (bytes(data), 0))
+    monkeypatch.setattr(decoding, "_decompress", lambda kind, data: (bytes(data), len(data)))
     assert [layer.encodings() for layer, _ in decoding.layers_of("\x1f\x8b\x08 quine")] == [[], ["gzip"]]
 
 
@@ -116,7 +116,7 @@ def test_broken_encodings_yield_what_they_still_hold():
 
 
 def test_scanning_and_redacting_odd_rows(spark):
-    filler = "plain words " * 200_000
+    filler = "x^2 and words " * 200_000
     rows = [(1, None), (None, ""), *[(2, f"token={'0a' * 8} or {b64(KEY + '1')}.")] * 2, (3, filler + KEY)]
     docs = with_clashing_columns(texts_frame(spark, rows))
     kinds = [(1, []), (None, []), *[(2, ["assign", "hex", "access"])] * 2, (3, ["access"])]
