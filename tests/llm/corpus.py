@@ -4,7 +4,11 @@ import random
 import re
 import string
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +49,21 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def write_variant(source: Path, folder: Path, kind: str) -> Path:
+    """A copy of a snapshot's corpus tables that is ``ordinary``, ``empty`` or ``awkward``.
+
+    The awkward one has nulls in every column, every fifth row twice, and columns with :data:`CLASHING` names.
+    """
+    for name in ("documents", "benchmark", "embeddings", "conversations"):
+        table = pq.read_table(source / f"{name}.parquet").slice(0, 0 if kind == "empty" else None)
+        if kind == "awkward":
+            numbers = np.append(np.arange(len(table)), np.arange(0, len(table), 5))
+            columns = {
+                column: table[column].take(pa.array(numbers, mask=numbers % 17 == at))
+                for at, column in enumerate(table.column_names)
+            }
+            table = pa.table(columns | {column: [f"own {column}"] * len(numbers) for column in CLASHING})
+        pq.write_table(table, folder / f"{name}.parquet")
+    return folder
