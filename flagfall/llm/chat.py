@@ -33,9 +33,9 @@ def expand_prefixes(
     the code points of ``text``, from 0 and end exclusive, that hold the reply to train on.
 
     An example is one row as long as its turn numbers lie below ``turns_per_part``. A longer one is the texts of its
-    rows in the order of ``part``, all but the last with an empty loss span. So no conversation is cut short, and none
-    has to fit into one row or task. With ``keep_unanswered``, a conversation that doesn't end in a reply gets a last
-    example with all its turns and nothing to train on.
+    rows in the order of ``part``, all but the last with an empty loss span. So no conversation is cut short, and only
+    the turns of that many numbers have to fit into a row. With ``keep_unanswered``, a conversation that doesn't end in
+    a reply gets a last example with all its turns and nothing to train on.
 
     A null text or role is empty, and rows without ``conv_id`` are one conversation. Turns go by number, null first,
     then by role and text; a repeated row is a repeated turn. Other columns are ignored, and no rows give no rows.

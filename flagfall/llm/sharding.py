@@ -16,6 +16,8 @@ from flagfall.sources.scratch import materialize, materialize_measured
 
 # One task adds up a row per occupied cell, so the curve has at most this many bits.
 MAX_CURVE_BITS = 24
+# The steps of an axis are constants in the plan.
+MAX_AXIS_BITS = 10
 # The rows of a cell are spread over this many blocks, so a crowded cell is never sorted by one task.
 BLOCKS_PER_CELL = 16_384
 _ADDED = ("curve_index", "shard", "slot")
@@ -38,8 +40,8 @@ def hilbert_shards(
     Null comes first in a dimension, and a weight that is null or below 1 counts as 1. Repeated rows get consecutive
     slots. All columns stay, except that the three new ones replace any of the same name. No rows give no rows.
     """
-    if shards < 1 or not 0 < bits * len(dimensions) <= MAX_CURVE_BITS:
-        raise ValueError(f"give at least one shard, and dimensions of 1 to {MAX_CURVE_BITS} bits in all")
+    if shards < 1 or bits > MAX_AXIS_BITS or not 0 < bits * len(dimensions) <= MAX_CURVE_BITS:
+        raise ValueError(f"give a shard or more, and 1 to {MAX_AXIS_BITS} bits a dimension, {MAX_CURVE_BITS} in all")
     axes = [f"axis_{number}" for number in range(len(dimensions))]
     rows = rows.select(
         whole_row(rows, without=_ADDED),
