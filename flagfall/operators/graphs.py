@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.sources.scratch import materialize, materialize_measured
+from flagfall.sources.scratch import discard, materialize, materialize_measured
 
 # Ranks take dozens of steps to settle, and paths only as many as the longest has legs.
 _RANK_STEPS_PER_JOB = 8
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
         own, other = f"xxhash64({step}, src)", f"xxhash64({step}, dst)"
         first = f"min_by(if({own} < {other}, src, dst), least({own}, {other}))"
-        leaders = both_ways.groupBy("src").agg(F.expr(f"{first} AS a"), F.expr("count(*) = 1 AS a_is_leaf"))
+        # Joined straight from their aggregate, the leaders would keep Spark from splitting up the edges of a hub.
+        leaders = materialize(both_ways.groupBy("src").agg(F.expr(f"{first} a"), F.expr("count(*) = 1 a_is_leaf")))
         # A leaf goes wherever its only neighbour goes, so that a star collapses at once.
         led, found = materialize_measured(
             edges.join(leaders, "src")
@@ -36,6 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("src", "dst", "if(a_is_leaf, b, a) AS src_leader", "if(b_is_leaf, a, b) AS dst_leader"),
             left=F.expr("count_if(src_leader != dst_leader)"),
         )
+        discard(leaders)
         merges.append(led.selectExpr("stack(2, src, src_leader, dst, dst_leader) AS (node, leader)").distinct())
         if not found["left"]:
             break
@@ -79,6 +81,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             F.expr("max(if(node = dst, score, NULL)) AS previous"),
             F.expr("bool_or(is_dead_end) AS is_stuck"),
         ]
+        earlier = scores
         for _ in range(_RANK_STEPS_PER_JOB):
             # Scores come out partitioned as the next join needs them, so a step is one shuffle and no broadcast.
             moved = moves.join(scores.selectExpr("node", "score").hint("shuffle_hash"), "node")
@@ -89,6 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             stuck=F.expr("sum(if(is_stuck, score, 0))"),
             change=F.expr("sum(abs(score - previous))"),
         )
+        discard(earlier)
         # Each step shrinks the error by the damping factor, and normalising can at most double it.
         if 2 * mass["change"] * damping / (1 - damping) <= tolerance * mass["total"]:
             return scores.select("node", (F.col("score") / mass["total"]).alias("score"))
@@ -109,7 +113,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = hops.selectExpr("via AS src", "next AS dst", "hop AS length", "true AS improved")
     tasks = edges.sparkSession.sparkContext.defaultParallelism
     while True:
-        paths = paths.repartition(tasks, "src")
+        earlier, paths = paths, paths.repartition(tasks, "src")
         for _ in range(_PATH_STEPS_PER_JOB):
             # Each path stays as it is (no via) and, if it has just improved, also goes on from its end.
             choices = paths.withColumn("via", F.expr("explode(if(improved, array(NULL, dst), array(NULL)))"))
@@ -119,6 +123,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             )
             paths = paths.selectExpr("src", "dst", "best AS length", "NOT best <=> known AS improved")
         paths, found = materialize_measured(paths, improved=F.count_if("improved"))
+        discard(earlier)
         if not found["improved"]:
             break
     unpacked = paths.selectExpr("src", "dst", f"length div {scale} AS cost", f"int(length % {scale}) AS legs")

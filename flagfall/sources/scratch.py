@@ -1,12 +1,18 @@
 """Scratch space that outlives any executor: folders under the cluster's ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flagfall.sources.storage import Location, OwnFolder
 
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+_intermediates: ContextVar[list[OwnFolder]] = ContextVar("intermediates")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new, empty shared folder. Lazy results may point into it, so it stays until the application ends."""
@@ -22,9 +28,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcasts them only if they are small.
     """
     spark = rows.sparkSession
-    path = str(scratch_folder(spark, "rows") / "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    _intermediates.get([]).append(folder)
+    rows.write.parquet(str(folder / "rows"))
+    stored = spark.read.schema(rows.schema).parquet(str(folder / "rows"))
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -35,6 +44,26 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, {name: observed.get(name) or 0 for name in measures}
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and then free the space of all that it materialized on the way."""
+    made: list[OwnFolder] = []
+    outer = _intermediates.set(made)
+    try:
+        result = compute()
+    finally:
+        _intermediates.reset(outer)
+    stored = materialize(result)
+    for folder in made:
+        folder.remove()
+    return stored
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the space of rows that :func:`materialize` returned and nothing will read again. Others are left alone."""
+    if folder := _folders.pop(rows, None):
+        folder.remove()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

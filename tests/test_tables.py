@@ -6,7 +6,7 @@ import pytest
 from flagfall.schemas import INT, STRING, schema
 from flagfall.sources.constraints import RequiredValueMissing
 from flagfall.sources.layouts import FileLimit, by_month, named_month
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import discard, materialize, materialize_result
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
 from tests.samples import arrow_table, data_files, facts, frame, trip, values
@@ -165,3 +165,19 @@ def test_scratch_rows_lie_in_the_shared_checkpoint_folder(spark):
     shared = Location(spark, spark.conf.get("spark.checkpoint.dir"))
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared.overlaps(Location(spark, file)) for file in files)
+
+
+def test_only_scratch_rows_that_are_done_with_are_freed(spark, table):
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    def doubled():
+        made.append(materialize(given.selectExpr("2 * id AS id")))
+        return made[0].filter("id > 0")
+
+    given, made = materialize(spark.range(3)), []
+    result = materialize_result(doubled)
+    assert values(result, "id") == {2: 1, 4: 1} and is_stored(given) and not is_stored(made[0])
+    for rows in (given, result.select("id"), table.read()):
+        discard(rows)
+    assert not is_stored(given) and is_stored(result) and is_stored(table.read())
