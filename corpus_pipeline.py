@@ -4,6 +4,8 @@ A stage takes the session, the documents that the stage before has kept, and the
 read whole texts, pass extra columns through whatever their names, and give no rows for no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from flagfall.llm.near_duplicates import drop_near_duplicates
 from flagfall.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
 from flagfall.llm.sharding import hilbert_shards, in_shard_order, stored_size
 from flagfall.llm.words import word_count
-from flagfall.sources.scratch import materialize
+from flagfall.sources.scratch import discard, materialize_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to shared scratch space and read again."""
+    """Apply all stages to ``documents``. Each result is written as Parquet to shared scratch space and read again.
+
+    Once it is, the space of the stage's input and working tables is freed, so the copies of the corpus don't add up.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir))
+        discard(given)
     return docs
 
 
