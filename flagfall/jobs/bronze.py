@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -112,11 +112,11 @@ def _tally(conformed: Sequence[DataFrame]) -> list[Row]:
 def _file_limits(deliveries: Sequence[Delivery], tallies: Sequence[Row], limit: FileLimit) -> dict[str, int]:
     """The files allowed for each month that keeps any row. Its size is estimated from that of the published rows."""
     row_bytes = [delivery.row_bytes() if limit.file_bytes else 0 for delivery in deliveries]
-    sizes: dict[str, float] = defaultdict(float)
+    kept, sizes = Counter(), Counter()
     for tally in tallies:
-        if tally.bronze_rows:
-            sizes[tally.file_month] += tally.bronze_rows * row_bytes[tally.delivery]
-    return {month: limit.for_size(size) for month, size in sorted(sizes.items())}
+        kept[tally.file_month] += tally.bronze_rows
+        sizes[tally.file_month] += tally.bronze_rows * row_bytes[tally.delivery]
+    return {month: limit.for_rows(kept[month], sizes[month]) for month in sorted(kept) if kept[month]}
 
 
 def _report(

@@ -25,9 +25,8 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Only small aggregates are cached; this lets them shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Fused code for whole trips, of 19 columns or more, is one huge method that the JVM optimises late or never. As
-    # separate operators they reach the same speed several times sooner. The narrower rows of reports stay fused.
-    "spark.sql.codegen.maxFields": "18",
+    # Fused code for whole trips is one huge method that the JVM optimises late or never. As separate operators they
+    # run several times faster. The narrower rows of reports stay fused.
     "spark.sql.codegen.hugeMethodLimit": "3500",
     # Equal stages, such as the steps of an iteration, then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -123,3 +123,7 @@ class FileLimit:
 
     def for_size(self, size: float) -> int:
         return max(math.ceil(size / self.file_bytes), 1) if self.file_bytes else self.max_files
+
+    def for_rows(self, rows: int, size: float) -> int:
+        """:meth:`for_size`, but no more files than the rows make runs for :func:`deal_out`."""
+        return min(self.for_size(size), math.ceil(rows / ROWS_PER_RUN))

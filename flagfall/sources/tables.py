@@ -145,10 +145,17 @@ class Table:
         self.recover()
         self._empty(self._folders_of(months))
 
-    def append_once(self, rows: DataFrame, token: str) -> None:
-        """Append, unless a write with this ``token`` has been made, wholly or in part."""
+    def append_once(self, rows: DataFrame, token: str, after: Sequence[Callable[[], None]] = ()) -> None:
+        """Append, unless a write with this ``token`` has been made, wholly or in part.
+
+        The actions ``after`` which the rows may appear run while those are being staged.
+        """
+
+        def stage(path: str) -> None:
+            concurrently(self.spark, [partial(self._save, rows, path, "error"), *after])
+
         self.recover()
-        self._journal.write(partial(self._save, rows, mode="error"), self._take_in, None, token)
+        self._journal.write(stage, self._take_in, None, token)
 
     def rewrite(
         self, months: Months, change: Transform, token: str | None = None, distribute: Transform | None = None

@@ -1,6 +1,7 @@
 """The two loads as streams, and a stream of trips without repeats."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +63,10 @@ def follow_bronze(bronze: BronzeStream, gold: Gold, checkpoint: PathLike, every:
     table = gold.fact_trips.unshuffled()
 
     def load(batch: Batch, replaced: Months) -> None:
-        merge_dates(batch.rows, gold.dim_date)
-        facts = to_facts(batch.rows)
-        if replaced:
-            is_reloaded = is_among(named_month("ingestion_month"), replaced)
-            reloaded, facts = facts.filter(is_reloaded), facts.filter(~is_reloaded)
-            table.rewrite(replaced, lambda _stored: reloaded, f"{batch.token}-reloaded")
-        table.append_once(facts, batch.token)
+        facts, add_dates = to_facts(batch.rows), partial(merge_dates, batch.rows, gold.dim_date)
+        is_reloaded = is_among(named_month("ingestion_month"), replaced)
+        table.append_once(facts.filter(~is_reloaded), batch.token, after=[add_dates])
+        table.rewrite(replaced, lambda _stored: facts.filter(is_reloaded), f"{batch.token}-reloaded")
 
     return for_each_change(bronze, [*TRIP.names, "ingestion_month"], load, checkpoint, every)
 
