@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.llm.bloom import BloomFilter, bloom_filter
 from flagfall.llm.frames import broadcast_if_few, doc_id, map_texts, slices, whole_text
 from flagfall.llm.words import Ragged, hash_words, offsets_of
 from flagfall.sources.scratch import materialize, materialize_measured
@@ -161,20 +162,19 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_steps: int = 1_500_
 
     The scores are the log10 probability of the whole ``text`` under the root alone and under the tree. The tasks get
     the ``broadcast_steps`` most common continuations, which takes the hot keys out of the shuffle. Rare words, and any
-    further continuations, are looked up by joins, with the same result.
+    further continuations that a Bloom filter can't rule out, are looked up by joins, with the same result.
 
     A null text is empty. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
-    common, has_more = tree.continuations, tree.continuations.count() > broadcast_steps
-    if has_more:
-        common = common.orderBy(F.desc("count"), "step").limit(broadcast_steps)
+    least, left_over = _least_common_count(tree.continuations, broadcast_steps)
+    common, others = tree.continuations.filter(f"count >= {least}"), tree.continuations.filter(f"count < {least}")
     columns = "n_tokens long, n_known long, log_counts double, gain double, words array<long>, steps array<long>"
-    scorer = _scorer(tree, common.select("step", "gain").toArrow(), has_more)
+    scorer = _scorer(tree, common.select("step", "gain").toArrow(), bloom_filter(others.select("step"), left_over))
     scored = map_texts(docs.select(doc_id(), whole_text()), columns, scorer)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
     words = scored.select("row", F.explode("words").alias("word")).join(tree.vocabulary, "word")
-    steps = scored.select("row", F.explode("steps").alias("step")).join(tree.continuations, "step")
+    steps = scored.select("row", F.explode("steps").alias("step")).join(others, "step")
     terms = scored.drop("words", "steps")
     for more in words.selectExpr("row", "1L AS n_known", "log10(count + 1) AS log_counts"), steps.select("row", "gain"):
         terms = terms.unionByName(more, allowMissingColumns=True)
@@ -192,20 +192,23 @@ def _tokens(texts: pa.Array) -> Ragged:
 def _count(texts: DataFrame, keys_of: Callable[[Ragged], np.ndarray]) -> DataFrame:
     """Each number that ``keys_of`` finds in the tokens of all texts, and how often."""
 
-    def tally(found: list[np.ndarray]) -> list[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(found), return_counts=True)
-        return pa.table({"key": keys, "count": counts}).to_batches(max_chunksize=1 << 16)
+    def tally(keys: np.ndarray) -> list[pa.RecordBatch]:
+        keys.sort()
+        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
+        return pa.table({"key": keys[ends], "count": np.diff(ends, prepend=-1)}).to_batches(max_chunksize=1 << 16)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, waiting = [], 0
+        waiting, filled = np.empty(_TOKENS_PER_TALLY, np.int64), 0
         for batch in slices(batches):
-            found.append(keys_of(_tokens(batch["text"])))
-            waiting += len(found[-1])
-            if waiting >= _TOKENS_PER_TALLY:
-                yield from tally(found)
-                found, waiting = [], 0
-        if waiting:
-            yield from tally(found)
+            keys = keys_of(_tokens(batch["text"]))
+            while len(keys):
+                fitting, keys = np.split(keys, [len(waiting) - filled])
+                waiting[filled : filled + len(fitting)] = fitting
+                filled = (filled + len(fitting)) % len(waiting)
+                if not filled:
+                    yield from tally(waiting)
+        if filled:
+            yield from tally(waiting[:filled])
 
     return texts.mapInArrow(run, "key long, count long").groupBy("key").sum("count")
 
@@ -271,7 +274,14 @@ def _retain(tested: list[pa.Table], nodes: int) -> tuple[np.ndarray, np.ndarray]
     return in_tree, backoff
 
 
-def _scorer(tree: SuffixTree, common: pa.Table, has_more: bool) -> Callable[[pa.Array], dict[str, Any]]:
+def _least_common_count(continuations: DataFrame, limit: int) -> tuple[int, int]:
+    """The least power of two that at most ``limit`` counts reach, and how many continuations stay below it."""
+    by_bits = dict(continuations.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect())
+    below = list(itertools.accumulate(by_bits.get(bits, 0) for bits in range(63)))
+    return next((1 << bits, rarer) for bits, rarer in enumerate(below) if below[-1] - rarer <= limit)
+
+
+def _scorer(tree: SuffixTree, common: pa.Table, others: BloomFilter) -> Callable[[pa.Array], dict[str, Any]]:
     """What a task can score on its own, with the ``words`` and ``steps`` that are left to look up."""
     contexts, depth, in_tree, backoff = tree.contexts, tree.depth, tree.in_tree, tree.backoff
     word_counts = np.where(np.arange(contexts.symbols) == _RARE, 0, tree.symbol_counts)
@@ -289,8 +299,9 @@ def _scorer(tree: SuffixTree, common: pa.Table, has_more: bool) -> Callable[[pa.
             positions, steps, nodes = (column[in_tree[nodes]] for column in (positions, steps, nodes))
             found = common_steps.get_indexer(steps)
             gain[positions] += backoff[nodes] + gains[found]
-            if has_more:
-                missing[positions[found < 0], length] = steps[found < 0]
+            asked = np.flatnonzero(found < 0)
+            asked = asked[others.may_hold(steps[asked])]
+            missing[positions[asked], length] = steps[asked]
         is_rare, is_missing, starts = symbols == _RARE, missing.ravel() > 0, tokens.offsets[:-1]
         return {
             "n_tokens": tokens.lengths,

@@ -74,7 +74,9 @@ TRAINING = [*map(chain_text, range(1_000)), None, "", chain_text(0)]
 
 @pytest.fixture(scope="module")
 def tree(spark):
-    return learn_suffix_tree(with_clashing_columns(texts_frame(spark, enumerate(TRAINING))), **SETTINGS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("flagfall.llm.suffix_tree._TOKENS_PER_TALLY", 1_000)
+        return learn_suffix_tree(with_clashing_columns(texts_frame(spark, enumerate(TRAINING))), **SETTINGS)
 
 
 @pytest.fixture(scope="module")
