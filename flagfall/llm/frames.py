@@ -33,9 +33,13 @@ def whole_row(frame: DataFrame, without: Iterable[str] = ()) -> Column:
     return F.struct(*(F.col(f"`{name}`") for name in kept)).alias("row")
 
 
+def is_few(rows: int) -> bool:
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     """Have a join broadcast ``narrow`` if its counted ``rows`` allow it, and else leave the join to shuffle."""
-    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
+    return F.broadcast(narrow) if is_few(rows) else narrow
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import broadcast_if_few, doc_id, map_texts, whole_row, whole_text
+from flagfall.llm.frames import broadcast_if_few, doc_id, is_few, map_texts, whole_row, whole_text
 from flagfall.llm.minhash import MinHash
 from flagfall.operators.graphs import connected_components
 from flagfall.sources.scratch import materialize, materialize_measured
@@ -112,18 +112,26 @@ def _pairs_with_centres(members: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def _confirm(profiles: DataFrame, minhash: MinHash, pairs: DataFrame) -> DataFrame:
     """The pairs that are links. Whole sets are fetched only for those whose signatures pass the Bayesian test."""
-    plausible = _passing(pairs, profiles.select("node", "signature"), minhash.may_link)
-    return materialize(_passing(plausible, profiles.select("node", "shingles"), minhash.links))
-
-
-def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Array, pa.Array], np.ndarray]) -> DataFrame:
-    """The pairs for which ``test`` holds on the ``values`` of their two nodes."""
+    signatures = profiles.select("node", "signature")
+    plausible = _passing(pairs, signatures, signatures, minhash.may_link)
+    plausible, found = materialize_measured(plausible, count=F.count("*"))
+    sets = [profiles.select("node", "shingles").toDF(end, "shingles") for end in ("node", "other")]
+    if is_few(found["count"]):
+        # The sets that no pair needs then stay out of the shuffle.
+        sets = [side.join(F.broadcast(plausible), side.columns[0], "semi") for side in sets]
+    return materialize(_passing(plausible, *sets, minhash.links))
+
+
+def _passing(
+    pairs: DataFrame, of_nodes: DataFrame, of_others: DataFrame, test: Callable[[pa.Array, pa.Array], np.ndarray]
+) -> DataFrame:
+    """The pairs for which ``test`` holds on the values that the two tables give their ends."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.drop_columns(["left", "right"]).filter(test(batch["left"], batch["right"]))
 
-    both = pairs.join(values.toDF("node", "left"), "node").join(values.toDF("other", "right"), "other")
+    both = pairs.join(of_nodes.toDF("node", "left"), "node").join(of_others.toDF("other", "right"), "other")
     return both.select(*pairs.columns, "left", "right").mapInArrow(run, pairs.schema)
 
 
