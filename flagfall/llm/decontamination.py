@@ -9,7 +9,6 @@ proves little. Any other shingle weighs as much as the rarest.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -26,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from flagfall.llm.frames import doc_id, filter_texts, map_texts, slices, whole_text
 from flagfall.llm.simhash import HammingIndex, fingerprints
-from flagfall.llm.words import Ragged, hash_runs, hash_words, offsets_of, ranges
+from flagfall.llm.words import Ragged, hash_runs, hash_words, mix, offsets_of, ranges
 from flagfall.sources.scratch import materialize_measured
 
 # Everything but letters, their marks and digits separates words. Spaces need no replacing.
@@ -94,26 +93,32 @@ class _Items:
         self.ids = items["item_id"].to_pylist()
         sizes, shingles = items["n_words"].to_numpy(), items["shingles"].combine_chunks()
         self._sizes = np.unique(sizes)
-        self._shingles = Ragged(shingles.values.to_numpy(), shingles.offsets.to_numpy())
         self._index = HammingIndex(items["fingerprint"].to_numpy().view(np.uint64), sizes, test.radius)
         # A shingle that isn't found has index -1, where the full weight is.
         self._known = pd.Index(weights["shingle"].to_numpy())
         self._weights = np.append(weights["weight"].to_numpy(), full_weight)
 
+        owners, shingles = shingles.value_parent_indices().to_numpy(), shingles.flatten().to_numpy()
+        own_weights = self._weights[self._known.get_indexer(shingles)]
+        self._item_weights = np.bincount(owners, own_weights)
+        # An entry is a shingle of one item.
+        entries, first, self._entry_counts = np.unique(_entry(owners, shingles), return_index=True, return_counts=True)
+        self._entries, self._entry_weights = pd.Index(entries), own_weights[first]
+
     def best_windows(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int, float]]:
         """For each text and item that match, by their positions: first word, words and similarity."""
-        words = plain_words(texts)
-        shingles = hash_runs(words.values, self._test.shingle_words).view(np.int64)
+        words, width = plain_words(texts), self._test.shingle_words
+        shingles = hash_runs(words.values, width).view(np.int64)
         best: dict[tuple[int, int], tuple[int, int, float]] = {}
         for starts, lengths, sizes in self._windows(words, shingles):
-            for window, item in self._index.search(fingerprints(words.values, starts, lengths), sizes).tolist():
-                start, length = int(starts[window]), int(lengths[window])
-                text = int(np.searchsorted(words.offsets, start, "right")) - 1
-                so_far = best.get((text, item), (0, 0, 0))[2]
-                if so_far < 1:
-                    similarity = self._similarity(shingles[start : start + length - self._test.shingle_words + 1], item)
-                    if similarity >= self._least and float(similarity) > so_far:
-                        best[text, item] = (start - int(words.offsets[text]), length, float(similarity))
+            windows, items = self._index.search(fingerprints(words.values, starts, lengths), sizes).T
+            starts, lengths, counts = starts[windows], lengths[windows], lengths[windows] - width + 1
+            shared, either = self._overlaps(Ragged(shingles[ranges(starts, counts)], offsets_of(counts)), items)
+            for match in np.flatnonzero(shared * self._least.denominator >= either * self._least.numerator):
+                text = np.searchsorted(words.offsets, starts[match], "right") - 1
+                similarity = shared[match] / either[match]
+                if similarity > best.get((text, items[match]), (0, 0, 0))[2]:
+                    best[text, items[match]] = (starts[match] - words.offsets[text], lengths[match], similarity)
         return best
 
     def are_absent(self, texts: pa.Array) -> np.ndarray:
@@ -140,15 +145,20 @@ class _Items:
                 for at in range(0, ordered.shape[1], _WINDOWS_AT_ONCE):
                     yield ordered[:, at : at + _WINDOWS_AT_ONCE]
 
-    def _similarity(self, window: np.ndarray, item: int) -> Fraction:
-        own = self._shingles.values[self._shingles.offsets[item] : self._shingles.offsets[item + 1]]
-        weights = dict(zip(own.tolist(), self._weights[self._known.get_indexer(own)].tolist(), strict=True))
-        in_item, in_window = Counter(own.tolist()), Counter(window.tolist())
+    def _overlaps(self, windows: Ragged, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each window's shingles and its item, the weight that they share and the weight that either has."""
+        pairs = np.repeat(np.arange(len(items)), windows.lengths)
+        entries = self._entries.get_indexer(_entry(items[pairs], windows.values))
+        found, repeats = np.unique((pairs * len(self._entries) + entries)[entries >= 0], return_counts=True)
+        pairs, entries = np.divmod(found, len(self._entries))
+        weights = self._entry_weights[entries]
+        shared = np.bincount(pairs, weights * np.minimum(repeats, self._entry_counts[entries]), len(items))
+        lighter = np.bincount(pairs, (self._full_weight - weights) * repeats, len(items))
+        return shared, self._item_weights[items] + windows.lengths * self._full_weight - lighter - shared
 
-        def weigh(counts: Counter) -> int:
-            return sum(count * weights.get(shingle, self._full_weight) for shingle, count in counts.items())
 
-        return Fraction(weigh(in_item & in_window), weigh(in_item | in_window))
+def _entry(items: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    return shingles ^ mix(items.astype(np.uint64)).view(np.int64)
 
 
 def _item_blocks(benchmark: DataFrame, test: LeakTest) -> Iterator[_Items]:
