@@ -48,7 +48,7 @@ def take_editions(zones: DataFrame, editions: DataFrame, history: Table) -> None
 def version_totals(facts: DataFrame, history: DataFrame) -> DataFrame:
     """Every version with the ``pickups`` and ``revenue`` of its days, and its zone's ``current_location_id``.
 
-    That is where today's merges lead, and null if they go round in a circle.
+    That is where today's merges lead, and null if they form a circle.
     """
     merges = history.filter("valid_to IS NULL AND merged_into IS NOT NULL").select("location_id", "merged_into")
     ends = chain_ends(merges.toDF("src", "dst")).selectExpr("src AS location_id", "dst", "true AS is_merged")
