@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.bloom import BloomFilter, bloom_filter
 from flagfall.llm.frames import broadcast_if_few, doc_id, map_texts, slices, whole_text
+from flagfall.llm.lookups import CommonValues, split_table
 from flagfall.llm.words import Ragged, hash_words, offsets_of
 from flagfall.sources.scratch import materialize, materialize_measured
 
@@ -77,7 +77,6 @@ class SuffixTree:
         tokens, distinct_tokens: how many there were in training.
         depth: the length of the longest candidate context.
         contexts: all candidates. ``in_tree`` says which were retained; it and ``backoff`` go by node.
-        symbol_counts: the training tokens of each symbol.
         continuations: ``step``, ``count`` and ``gain`` for the nodes in the tree.
     """
 
@@ -88,7 +87,6 @@ class SuffixTree:
     contexts: Contexts
     in_tree: np.ndarray
     backoff: np.ndarray
-    symbol_counts: np.ndarray
     continuations: DataFrame
 
 
@@ -152,31 +150,30 @@ def learn_suffix_tree(
         contexts=contexts,
         in_tree=in_tree,
         backoff=backoff,
-        symbol_counts=symbol_counts,
         continuations=continuations,
     )
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_steps: int = 1_500_000) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_500_000) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
     The scores are the log10 probability of the whole ``text`` under the root alone and under the tree. The tasks get
-    the ``broadcast_steps`` most common continuations, which takes the hot keys out of the shuffle. Rare words, and any
-    further continuations that a Bloom filter can't rule out, are looked up by joins, with the same result.
+    the most common words and continuations, up to ``broadcast_rows`` of each, which takes the hot keys out of the
+    shuffle. Any others that a Bloom filter can't rule out are looked up by joins, with the same result.
 
     A null text is empty. Ids may be null or repeated, other columns are ignored, and no rows give no rows.
     """
-    least, left_over = _least_common_count(tree.continuations, broadcast_steps)
-    common, others = tree.continuations.filter(f"count >= {least}"), tree.continuations.filter(f"count < {least}")
+    word_terms, other_words = split_table(tree.vocabulary, "word", F.expr("log10(count + 1)"), broadcast_rows)
+    step_terms, other_steps = split_table(tree.continuations, "step", F.col("gain"), broadcast_rows)
     columns = "n_tokens long, n_known long, log_counts double, gain double, words array<long>, steps array<long>"
-    scorer = _scorer(tree, common.select("step", "gain").toArrow(), bloom_filter(others.select("step"), left_over))
+    scorer = _scorer(tree, word_terms, step_terms)
     scored = map_texts(docs.select(doc_id(), whole_text()), columns, scorer)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    words = scored.select("row", F.explode("words").alias("word")).join(tree.vocabulary, "word")
-    steps = scored.select("row", F.explode("steps").alias("step")).join(others, "step")
+    words = scored.select("row", F.explode("words").alias("key")).join(other_words, "key")
+    steps = scored.select("row", F.explode("steps").alias("key")).join(other_steps, "key")
     terms = scored.drop("words", "steps")
-    for more in words.selectExpr("row", "1L AS n_known", "log10(count + 1) AS log_counts"), steps.select("row", "gain"):
+    for more in words.selectExpr("row", "1L n_known", "value log_counts"), steps.selectExpr("row", "value gain"):
         terms = terms.unionByName(more, allowMissingColumns=True)
     sums = (F.sum(name).alias(name) for name in ("n_tokens", "n_known", "log_counts", "gain"))
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tree.tokens + tree.distinct_tokens + 1)
@@ -274,42 +271,30 @@ def _retain(tested: list[pa.Table], nodes: int) -> tuple[np.ndarray, np.ndarray]
     return in_tree, backoff
 
 
-def _least_common_count(continuations: DataFrame, limit: int) -> tuple[int, int]:
-    """The least power of two that at most ``limit`` counts reach, and how many continuations stay below it."""
-    by_bits = dict(continuations.groupBy(F.length(F.bin("count"))).agg(F.count("*")).collect())
-    below = list(itertools.accumulate(by_bits.get(bits, 0) for bits in range(63)))
-    return next((1 << bits, rarer) for bits, rarer in enumerate(below) if below[-1] - rarer <= limit)
-
-
-def _scorer(tree: SuffixTree, common: pa.Table, others: BloomFilter) -> Callable[[pa.Array], dict[str, Any]]:
+def _scorer(tree: SuffixTree, words: CommonValues, gains: CommonValues) -> Callable[[pa.Array], dict[str, Any]]:
     """What a task can score on its own, with the ``words`` and ``steps`` that are left to look up."""
     contexts, depth, in_tree, backoff = tree.contexts, tree.depth, tree.in_tree, tree.backoff
-    word_counts = np.where(np.arange(contexts.symbols) == _RARE, 0, tree.symbol_counts)
-    log_counts = np.log10(word_counts + 1)
-    # A step that isn't found has index -1, where the gain is 0.
-    common_steps, gains = pd.Index(common["step"].to_numpy()), np.append(common["gain"].to_numpy(), 0)
 
     def score(texts: pa.Array) -> dict[str, Any]:
         tokens = _tokens(texts)
-        symbols = contexts.encode(tokens)
-        gain, missing = np.zeros(len(symbols)), np.zeros((len(symbols), depth), np.int64)
+        log_counts, open_words = words.look_up(tokens.values)
+        gain, open_steps = np.zeros(len(log_counts)), np.zeros((len(log_counts), depth), np.int64)
         # Adding up from the shortest context to the longest one in the tree gives that longest one's probability.
-        for length, (positions, steps) in enumerate(itertools.islice(contexts.walk(symbols), depth)):
+        for length, (positions, steps) in enumerate(itertools.islice(contexts.walk(contexts.encode(tokens)), depth)):
             nodes = steps // contexts.symbols
-            positions, steps, nodes = (column[in_tree[nodes]] for column in (positions, steps, nodes))
-            found = common_steps.get_indexer(steps)
-            gain[positions] += backoff[nodes] + gains[found]
-            asked = np.flatnonzero(found < 0)
-            asked = asked[others.may_hold(steps[asked])]
-            missing[positions[asked], length] = steps[asked]
-        is_rare, is_missing, starts = symbols == _RARE, missing.ravel() > 0, tokens.offsets[:-1]
+            retained = np.flatnonzero(in_tree[nodes])
+            positions, steps = positions[retained], steps[retained]
+            known_gains, is_open = gains.look_up(steps)
+            gain[positions] += backoff[nodes[retained]] + known_gains
+            open_steps[positions[is_open], length] = steps[is_open]
+        starts = tokens.offsets[:-1]
         return {
             "n_tokens": tokens.lengths,
-            "n_known": np.add.reduceat(word_counts[symbols] > 0, starts, dtype=np.int64),
-            "log_counts": np.add.reduceat(log_counts[symbols], starts),
+            "n_known": np.add.reduceat(log_counts > 0, starts, dtype=np.int64),
+            "log_counts": np.add.reduceat(log_counts, starts),
             "gain": np.add.reduceat(gain, starts),
-            "words": tokens.where(is_rare).to_arrow(),
-            "steps": Ragged(missing.ravel(), tokens.offsets * depth).where(is_missing).to_arrow(),
+            "words": tokens.where(open_words).to_arrow(),
+            "steps": Ragged(open_steps.ravel(), tokens.offsets * depth).where(open_steps.ravel() > 0).to_arrow(),
         }
 
     return score

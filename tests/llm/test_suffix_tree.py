@@ -90,11 +90,11 @@ def test_the_tree_has_the_contexts_of_the_source_and_few_others(tree, plain):
     assert all(math.isclose(sum(distribution.values()), 1) for distribution in plain.next.values())
 
 
-@pytest.mark.parametrize("broadcast_steps", [0, 20, 1_000_000])
-def test_scores_equal_the_plain_model_however_much_is_broadcast(spark, tree, plain, broadcast_steps):
+@pytest.mark.parametrize("broadcast_rows", [0, 20, 1_000_000])
+def test_scores_equal_the_plain_model_however_much_is_broadcast(spark, tree, plain, broadcast_rows):
     odd = [(1, None), (1, None), (None, ""), (2, " \n"), (3, "UNSEEN A b É"), (4, chain_text(-1, 100_000))]
     rows = [*odd, *((seed, chain_text(seed)) for seed in range(980, 1_040))]
-    scored = score_texts(with_clashing_columns(texts_frame(spark, rows)), tree, broadcast_steps)
+    scored = score_texts(with_clashing_columns(texts_frame(spark, rows)), tree, broadcast_rows)
     assert_same_rows(scored, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
