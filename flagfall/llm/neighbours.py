@@ -115,7 +115,7 @@ class _Segment:
         row, position = np.divmod(np.argsort(listed, kind="stable"), prefix)
         self._lengths = np.bincount(listed, minlength=pivots)
         # A pivot's lead is how far it stands before the end of the list, where all unlisted pivots are taken to be.
-        self._leads = np.arange(prefix, 0, -1, dtype=np.int16)
+        self._leads = np.arange(prefix, 0, -1, dtype=np.int32)
         self._posted_rows = Ragged(row, offsets_of(self._lengths)).lists()
         self._posted_leads = Ragged(self._leads[position], offsets_of(self._lengths)).lists()
         self._disjoint = 2.0 * self._leads.sum()
@@ -125,8 +125,9 @@ class _Segment:
         """For every row, the sum over all pivots of how far their positions in its list and in ``pivots`` differ."""
         rows = np.concatenate([self._posted_rows[pivot] for pivot in pivots])
         leads = np.concatenate([self._posted_leads[pivot] for pivot in pivots])
-        shared = np.minimum(leads, np.repeat(self._leads, self._lengths[pivots]))
-        return self._disjoint - 2 * np.bincount(rows, shared, len(self._ids))
+        shared = np.zeros(len(self._ids), leads.dtype)
+        np.add.at(shared, rows, np.minimum(leads, np.repeat(self._leads, self._lengths[pivots]), out=leads))
+        return self._disjoint - 2 * shared
 
     def nearest(
         self, vec_id: int, embedding: list[float], pivots: list[int], k: int, depth: int, tolerance: float
@@ -139,8 +140,8 @@ class _Segment:
             is_last = depth >= len(cutoffs)
             batch = np.flatnonzero(waiting if is_last else waiting & (distances <= cutoffs[depth]))
             waiting[batch] = False
-            # Summing row by row gives equal vectors exactly equal scores, which a matrix product doesn't promise.
-            rows, scores = np.append(best, batch), np.append(scores, (self._vectors[batch] * query).sum(axis=1))
+            # Products taken row by row give equal vectors exactly equal scores, which a matrix product may not.
+            rows, scores = np.append(best, batch), np.append(scores, np.vecdot(self._vectors.take(batch, 0), query))
             top = _top(scores, self._ids[rows], k)
             is_settled = len(batch) and np.count_nonzero(top >= len(best)) <= tolerance * k
             best, scores, depth = rows[top], scores[top], 2 * depth

@@ -31,7 +31,7 @@ def recall(result, vectors: np.ndarray, k: int) -> float:
         found[row.query_id].append(row)
     hits = 0
     for query, rows in found.items():
-        scores = (exact * exact[query]).sum(axis=1)
+        scores = np.vecdot(exact, exact[query])
         scores[query] = -np.inf
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
         assert [row.score for row in rows] == [scores[row.vec_id] for row in rows]
