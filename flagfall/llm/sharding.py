@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.llm.frames import broadcast_if_few, whole_row
+from flagfall.llm.prefix_sums import with_totals_before
 from flagfall.sources.scratch import materialize, materialize_measured
 
-# One task adds up a row per occupied cell, so the curve has at most this many bits.
-MAX_CURVE_BITS = 24
-# The steps of an axis are constants in the plan.
+# The steps of an axis are constants in the plan, so it can't have very many.
 MAX_AXIS_BITS = 10
-# The rows of a cell are spread over this many blocks, so a crowded cell is never sorted by one task.
-BLOCKS_PER_CELL = 16_384
+MAX_CURVE_BITS = 40
+# The rows of a cell are spread over blocks with numbers of this many bits, so no task has to sort a crowded cell.
+BLOCK_BITS = 16
 _ADDED = ("curve_index", "shard", "slot")
 
 
@@ -48,12 +48,12 @@ def hilbert_shards(
         F.greatest(weight.cast("long"), F.lit(1)).alias("weight"),
         key.alias("key"),
         *(dimension.alias(axis) for dimension, axis in zip(dimensions, axes, strict=True)),
-    ).withColumn("block", F.expr(f"pmod(xxhash64(key), {BLOCKS_PER_CELL})"))
+    ).withColumn("block", F.expr(f"pmod(xxhash64(key), {1 << BLOCK_BITS})"))
     # All planning is done on a copy without the rows' own columns. Those are read again and shuffled once.
     outline, total = materialize_measured(rows.drop("row"), weight=F.sum("weight"))
     curve = _curve_index([_quantised(outline, axis, bits) for axis in axes], bits)
     outline = outline.withColumn("curve_index", curve)
-    blocks = materialize(_block_offsets(outline))
+    blocks = _block_offsets(outline, bits * len(axes))
     starts = _place(outline, blocks, shards, total["weight"]).groupBy("shard").agg(F.min("position").alias("start"))
     placed = _place(rows.withColumn("curve_index", curve), blocks, shards, total["weight"])
     slotted = placed.join(broadcast_if_few(materialize(starts), shards), "shard")
@@ -110,17 +110,12 @@ def _quantised(outline: DataFrame, axis: str, bits: int) -> Column:
     return F.floor(passed * (1 << bits) / (len(steps) + 1))
 
 
-def _block_offsets(outline: DataFrame) -> DataFrame:
-    """``rows_before`` and ``weight_before`` for every block: a running sum within cells on top of one over cells."""
-    blocks = outline.groupBy("curve_index", "block").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
-    cells = blocks.groupBy("curve_index").agg(F.sum("rows").alias("rows"), F.sum("weight").alias("weight"))
-    along_curve, within_cell = Window.orderBy("curve_index"), Window.partitionBy("curve_index").orderBy("block")
-    totals = ("rows", "weight")
-    cells = cells.select(
-        "curve_index", *((F.sum(name).over(along_curve) - F.col(name)).alias(f"{name}_before") for name in totals)
-    )
-    offsets = {f"{name}_before": F.expr(f"{name}_before - {name}") + F.sum(name).over(within_cell) for name in totals}
-    return blocks.join(cells, "curve_index").withColumns(offsets).drop(*totals)
+def _block_offsets(outline: DataFrame, curve_bits: int) -> DataFrame:
+    """For every block, the ``rows_before`` and the ``weight_before`` it along the curve."""
+    sizes = outline.groupBy("curve_index", "block").agg(F.count("*").alias("rows"), F.sum("weight").alias("weight"))
+    position, totals = f"shiftleft(curve_index, {BLOCK_BITS}) + block", ["rows", "weight"]
+    offsets = with_totals_before(materialize(sizes), [], position, curve_bits + BLOCK_BITS, totals)
+    return materialize(offsets.drop(*totals))
 
 
 def _place(rows: DataFrame, blocks: DataFrame, shards: int, total_weight: int) -> DataFrame:

@@ -48,9 +48,9 @@ def test_the_curve_visits_every_cell_once_by_steps_to_a_neighbour(dimensions, bi
     assert set(np.abs(np.diff(cells[np.argsort(index)], axis=0)).sum(axis=1)) == {1}
 
 
-@pytest.mark.parametrize("blocks", [2, 16_384])
-def test_shards_are_runs_of_near_equal_weight(points, monkeypatch, blocks):
-    monkeypatch.setattr(sharding, "BLOCKS_PER_CELL", blocks)
+@pytest.mark.parametrize("block_bits", [1, 16])
+def test_shards_are_runs_of_near_equal_weight(points, monkeypatch, block_bits):
+    monkeypatch.setattr(sharding, "BLOCK_BITS", block_bits)
     dimensions = [points.x, points.day, points.site]
     shards = by_shard(hilbert_shards(points, dimensions, 24, weight=points.bytes, key=points.id))
     weights = np.array([sum(row.bytes for row in rows) for rows in shards.values()])
