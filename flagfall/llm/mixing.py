@@ -14,10 +14,11 @@ from pyspark.sql.types import StructType
 
 from flagfall.llm.frames import whole_row
 from flagfall.llm.knapsack import fit_budget
+from flagfall.llm.prefix_sums import with_totals_before
 from flagfall.sources.scratch import materialize
 
-# The documents of one source and length are spread over this many blocks, so no task has to rank them all.
-BLOCKS_PER_LENGTH = 16_384
+# The documents of a source and length are spread over blocks with numbers of this many bits, so no task ranks them all.
+BLOCK_BITS = 16
 _ADDED = ("size", "source_size", "target", "copies")
 
 
@@ -56,7 +57,7 @@ def plan_mix(
         F.expr("named_struct('source', string(source)) AS pool"),
         F.greatest(size.cast("long"), F.lit(0)).alias("size"),
         F.xxhash64(F.lit(seed), key).alias("draw"),
-    ).withColumn("block", F.pmod("draw", F.lit(BLOCKS_PER_LENGTH)))
+    ).withColumn("block", F.pmod("draw", F.lit(1 << BLOCK_BITS)))
     block = ["pool", "size", "block"]
     blocks = materialize(rows.groupBy(*block).agg(F.count("*").alias("documents")))
 
@@ -69,10 +70,9 @@ def plan_mix(
         _fit_source, StructType([*lengths.schema, *StructType.fromDDL("epochs long, quota long")])
     )
 
-    in_order = Window.partitionBy("pool", "size").orderBy("block")
-    left_for_block = F.col("quota") - F.sum("documents").over(in_order) + F.col("documents")
-    plan = blocks.join(quotas.drop("documents"), ["pool", "size"]).withColumn("quota", left_for_block)
-    is_drawn = F.row_number().over(Window.partitionBy(*block).orderBy("draw")) <= F.col("quota")
+    blocks = with_totals_before(blocks, ["pool", "size"], "block", BLOCK_BITS, ["documents"])
+    plan = blocks.join(materialize(quotas.drop("documents")), ["pool", "size"])
+    is_drawn = F.row_number().over(Window.partitionBy(*block).orderBy("draw")) <= F.expr("quota - documents_before")
     planned = rows.join(materialize(plan), block).withColumn("copies", F.col("epochs") + is_drawn.cast("long"))
     return planned.select("row.*", *_ADDED)
 

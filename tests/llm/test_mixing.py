@@ -65,9 +65,9 @@ def test_the_reserve_grows_when_only_long_documents_can_fit_the_budget():
     assert fit_budget(lengths, counts, 4_000_001) @ lengths == 4_000_001
 
 
-@pytest.mark.parametrize("blocks", [3, 16_384])
-def test_every_source_meets_its_reshared_target_to_the_token(sized, monkeypatch, blocks):
-    monkeypatch.setattr(mixing, "BLOCKS_PER_LENGTH", blocks)
+@pytest.mark.parametrize("block_bits", [2, 16])
+def test_every_source_meets_its_reshared_target_to_the_token(sized, monkeypatch, block_bits):
+    monkeypatch.setattr(mixing, "BLOCK_BITS", block_bits)
     rows, sizes, taken = planned(sized).collect(), Counter(), Counter()
     for row in rows:
         sizes[row.source] += row.tokens
