@@ -23,6 +23,8 @@ from flagfall.llm.words import Ragged, offsets_of
 from flagfall.sources.scratch import materialize_measured
 
 _ROWS_AT_ONCE = 512
+# Rows with the same nearest pivot are a crowd once they are this many times as many as a pivot has on average.
+_CROWDING = 4
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,9 @@ class PermutationIndex:
 
 
 def build_index(vectors: DataFrame, *, pivots: int = 2_048, prefix: int = 128, seed: int = 0) -> PermutationIndex:
-    """Index every row of ``vec_id`` and ``embedding``. The pivots are a seeded sample of at most ``pivots`` rows.
+    """Index every row of ``vec_id`` and ``embedding``.
+
+    The pivots are the most distinct ``pivots`` rows of a seeded sample of at most twice as many.
 
     A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component, or differs
     in length from most. Of rows with the same id, the one with the least vector counts. Other columns are ignored.
@@ -46,8 +50,8 @@ def build_index(vectors: DataFrame, *, pivots: int = 2_048, prefix: int = 128, s
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions = next((row.length for row in lengths.orderBy(F.desc("count"), "length").take(1)), 1)
     usable = _one_per_id(vectors, dimensions)
-    sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(pivots).toArrow()
-    directions = _directions(_matrix(sample["embedding"], dimensions))
+    sample = usable.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(2 * pivots).toArrow()
+    directions = _spread(_directions(_matrix(sample["embedding"], dimensions)), pivots)
     # Far pivots say no more about a vector than near ones, so a small index uses its nearer half.
     prefix = min(prefix, len(directions) // 2 + 1)
     rows, found = materialize_measured(_with_permutations(usable, directions, prefix), count=F.count("*"))
@@ -71,7 +75,9 @@ def search(
     either, there is no result.
 
     In each segment, ``first_batch * k`` rows are reranked, and then twice as many, and so on up to all of them, until
-    the added rows replace no more than a share ``tolerance`` of the best ``k``. So the depth adapts to the data.
+    the added rows replace no more than a share ``tolerance`` of the best ``2 * k``; the best ``k`` alone stand
+    still too often by chance. So the depth adapts to the data. A crowd of like rows is reranked with the rest but
+    counts as only a few, so that it can't hide the rows behind it.
     """
     if k < 1 or first_batch < 1:
         raise ValueError("k and first_batch must be positive")
@@ -120,6 +126,10 @@ class _Segment:
         self._posted_leads = Ragged(self._leads[position], offsets_of(self._lengths)).lists()
         self._disjoint = 2.0 * self._leads.sum()
         self._unrelated = self._disjoint - 2 * np.minimum.outer(self._leads, self._leads).sum() / pivots
+        by_nearest_pivot = row[position == 0]
+        nearest_pivots = listed[by_nearest_pivot * prefix]
+        place = np.arange(len(rows)) - np.searchsorted(nearest_pivots, nearest_pivots)
+        self._counted = np.sort(by_nearest_pivot[place < _CROWDING * math.ceil(len(rows) / pivots)])
 
     def footrule(self, pivots: list[int]) -> np.ndarray:
         """For every row, the sum over all pivots of how far their positions in its list and in ``pivots`` differ."""
@@ -134,7 +144,7 @@ class _Segment:
     ) -> dict:
         # The footrule stands for the angle. Scaling it by each row's length makes it stand for the inner product.
         distances = (self.footrule(pivots) - self._unrelated) * self._norms
-        cutoffs, waiting, query = np.sort(distances), self._ids != vec_id, np.array(embedding)
+        cutoffs, waiting, query = np.sort(distances[self._counted]), self._ids != vec_id, np.array(embedding)
         best, scores = np.zeros(0, np.int64), np.zeros(0)
         while True:
             is_last = depth >= len(cutoffs)
@@ -142,11 +152,11 @@ class _Segment:
             waiting[batch] = False
             # Products taken row by row give equal vectors exactly equal scores, which a matrix product may not.
             rows, scores = np.append(best, batch), np.append(scores, np.vecdot(self._vectors.take(batch, 0), query))
-            top = _top(scores, self._ids[rows], k)
-            is_settled = len(batch) and np.count_nonzero(top >= len(best)) <= tolerance * k
+            top = _top(scores, self._ids[rows], 2 * k)
+            is_settled = len(batch) and np.count_nonzero(top >= len(best)) <= tolerance * len(top)
             best, scores, depth = rows[top], scores[top], 2 * depth
             if is_last or is_settled:
-                return {"query_id": vec_id, "vec_id": self._ids[best], "score": scores}
+                return {"query_id": vec_id, "vec_id": self._ids[best[:k]], "score": scores[:k]}
 
 
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -175,6 +185,18 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def _spread(directions: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` directions that are least like any before them.
+
+    A crowd then gives one pivot. Given its share of them, it would fill the whole list of every vector near it.
+    """
+    likeness = np.empty(len(directions))
+    for start in range(0, len(directions), _ROWS_AT_ONCE):
+        some = slice(start, start + _ROWS_AT_ONCE)
+        likeness[some] = np.tril(1 + directions[some] @ directions[: some.stop].T, start - 1).max(axis=1)
+    return directions[np.argsort(likeness, kind="stable")[:count]]
+
+
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

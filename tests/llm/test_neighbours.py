@@ -24,20 +24,20 @@ def vectors_of(kind: str, rows: int = 5_000) -> np.ndarray:
     return vectors.astype(np.float32)
 
 
-def recall(result, vectors: np.ndarray, k: int) -> float:
-    """Against brute force. Also checks that each answer has exact scores in the right order."""
+def recalls(result, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Per query, against brute force. Also checks that each answer has exact scores in the right order."""
     found, exact = defaultdict(list), vectors.astype(np.float64)
     for row in result.orderBy("query_id", "rank").collect():
         found[row.query_id].append(row)
-    hits = 0
+    hits = []
     for query, rows in found.items():
         scores = np.vecdot(exact, exact[query])
         scores[query] = -np.inf
         assert [row["rank"] for row in rows] == list(range(1, k + 1))
         assert [row.score for row in rows] == [scores[row.vec_id] for row in rows]
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        hits += len({row.vec_id for row in rows} & set(np.argsort(-scores, kind="stable")[:k]))
-    return hits / (k * len(found))
+        hits.append(len({row.vec_id for row in rows} & set(np.argsort(-scores, kind="stable")[:k])))
+    return np.array(hits) / k
 
 
 @pytest.mark.parametrize("kind", ["uniform", "varied lengths", "off centre", "a third alike", "a third equal"])
@@ -46,7 +46,9 @@ def test_recall_against_brute_force(spark, kind):
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     result = search(build_index(rows), rows.filter("vec_id % 20 = 0"), 20)
     assert result.count() == 250 * 20
-    assert recall(result, vectors, 20) >= 0.93
+    found = recalls(result, vectors, 20)
+    assert found.mean() >= 0.93
+    assert found.min() >= 0.6
 
 
 def test_many_segments_and_blocks_answer_every_query_once(spark):
@@ -54,7 +56,7 @@ def test_many_segments_and_blocks_answer_every_query_once(spark):
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
     result = search(build_index(rows), rows.filter("vec_id % 20 = 0"), 10, segment_rows=450, block_rows=30)
     assert result.count() == 100 * 10
-    assert recall(result, vectors, 10) >= 0.97
+    assert recalls(result, vectors, 10).mean() >= 0.97
 
 
 def test_the_inverted_files_give_the_footrule_distance(spark):
