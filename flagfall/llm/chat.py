@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
+_PLACE = ("conv_id", "part")
 
 
 def escape(text: Column) -> Column:
@@ -29,24 +30,27 @@ def expand_prefixes(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into examples.
 
-    Returns ``conv_id``, ``example`` (from 0), ``n_examples``, ``part``, ``text``, and ``loss_start`` and ``loss_end``:
-    the code points of ``text``, from 0 and end exclusive, that hold the reply to train on.
+    Returns ``conv_id``, ``example`` (from 0), ``n_examples``, ``part``, the conversation's ``n_parts``, ``text``, and
+    ``loss_start`` and ``loss_end``: the code points of ``text``, from 0 and end exclusive, that hold the reply to train
+    on.
 
     An example is one row as long as its turn numbers lie below ``turns_per_part``. A longer one is the texts of its
     rows in the order of ``part``, all but the last with an empty loss span. So no conversation is cut short, and only
     the turns of that many numbers have to fit into a row. With ``keep_unanswered``, a conversation that doesn't end in
     a reply gets a last example with all its turns and nothing to train on.
 
-    A null text or role is empty, and rows without ``conv_id`` are one conversation. Turns go by number, null first,
-    then by role and text; a repeated row is a repeated turn. Other columns are ignored, and no rows give no rows.
+    A null text or role is empty, and rows without ``conv_id`` are one conversation. Turns go by number, null just
+    before 0, then by role and text; a repeated row is a repeated turn. Other columns are ignored, and no rows give no
+    rows.
     """
-    conv_id, number = F.col("conv_id"), F.col("turn").cast("long")
+    number = F.col("turn").cast("long")
     turns = turns.select(
-        F.struct(conv_id, F.floor(F.coalesce(number, F.lit(0)) / turns_per_part).alias("part")).alias("place"),
+        "conv_id",
+        F.floor(F.coalesce(number, F.lit(0)) / turns_per_part).alias("part"),
         number.alias("turn"),
         *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    parts = _render_parts(turns, trained_role).join(_count_examples(turns, trained_role, keep_unanswered), "place")
+    parts = _render_parts(turns, _count_examples(turns, trained_role, keep_unanswered), trained_role)
 
     # A part ends the examples of its own replies, and lies whole in all later ones.
     rows = parts.filter("first_example < n_examples").withColumn(
@@ -56,10 +60,11 @@ def expand_prefixes(
     rows = rows.withColumn("text", F.expr("array_join(slice(rendered, 1, nvl(reply.position, size(rendered))), '')"))
     rows = rows.withColumn("loss_end", F.expr(f"if(reply IS NULL, 0, length(text) - {len(TURN_END)})"))
     return rows.selectExpr(
-        "place.conv_id",
+        "conv_id",
         "example",
         "n_examples",
-        "place.part",
+        "part",
+        "n_parts",
         "text",
         "loss_end - nvl(reply.length, 0) AS loss_start",
         "loss_end",
@@ -83,32 +88,50 @@ def audit_examples(examples: DataFrame) -> DataFrame:
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text and line feed per turn) describe the last example.
     ``loss_chars`` and ``loss_sha256`` describe the unescaped text under all loss spans, in order.
     ``formatted_chars`` is the length of all ``n_examples`` examples.
+
+    A conversation of one part is digested where it was formatted, so only longer ones have their text shuffled again.
     """
-    parts = examples.select(
+    pieces = examples.select(
         "conv_id",
         "example",
         "part",
+        F.expr("n_parts = 1 AS is_whole"),
         F.length("text").alias("chars"),
         F.when(F.expr("example = n_examples - 1"), read_turns(F.col("text"))).alias("turns"),
         unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)")).alias("loss"),
     ).withColumn("plain", F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '')"))
 
-    def digest(text: str, order: str) -> Column:
-        pieces = F.collect_list(F.when(F.col(text) != "", F.struct(order, text)))
-        return F.sha2(F.array_join(F.sort_array(pieces)[text], ""), 256)
+    def joined(text: str, order: str, is_digested: Column) -> Column:
+        filled = F.collect_list(F.when(F.col(text) != "", F.struct(order, text)))
+        whole = F.array_join(F.sort_array(filled)[text], "")
+        return F.when(is_digested, F.sha2(whole, 256)).otherwise(whole)
 
-    return parts.groupBy("conv_id").agg(
+    is_whole = F.col("is_whole")
+    parts = pieces.groupBy(*_PLACE, "is_whole").agg(
         F.sum(F.array_size("turns")).alias("n_turns"),
-        digest("plain", order="part").alias("turns_sha256"),
+        joined("plain", "example", is_whole).alias("plain"),
         F.sum(F.length("loss")).alias("loss_chars"),
-        digest("loss", order="example").alias("loss_sha256"),
+        joined("loss", "example", is_whole).alias("loss"),
+        F.sum("chars").alias("chars"),
+        F.max("example").alias("example"),
+    )
+    conversations = parts.groupBy("conv_id", "is_whole").agg(
+        F.sum("n_turns").alias("n_turns"),
+        joined("plain", "part", ~is_whole).alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        joined("loss", "part", ~is_whole).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
         F.expr("max(example) + 1 AS n_examples"),
     )
+    return conversations.drop("is_whole")
+
 
+def _render_parts(turns: DataFrame, counts: DataFrame, trained_role: str) -> DataFrame:
+    """Per part: its ``counts``, ``rendered`` turns, and ``replies``, each with its ``position`` and escaped ``length``.
 
-def _render_parts(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Per part, its ``rendered`` turns and the ``position`` (from 1) and escaped ``length`` of its ``replies``."""
+    The counts travel with the turns instead of being joined, which leaves the parts partitioned by conversation and
+    part for whatever follows.
+    """
 
     def render(turn: Column) -> Column:
         return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"), escape(turn.text), F.lit(TURN_END))
@@ -117,26 +140,29 @@ def _render_parts(turns: DataFrame, trained_role: str) -> DataFrame:
         found = F.struct((index + 1).alias("position"), F.length(escape(turn.text)).alias("length"))
         return F.when(turn.role == trained_role, found)
 
+    said = turns.select(*_PLACE, F.struct("turn", "role", "text").alias("said"))
     # Collecting on the map side would shrink nothing, so the rows are dealt out first.
-    parts = turns.repartition("place").groupBy("place")
-    ordered = parts.agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS turns"))
+    parts = said.unionByName(counts, allowMissingColumns=True).repartition(*_PLACE).groupBy(*_PLACE)
+    carried = (F.max(name).alias(name) for name in counts.drop(*_PLACE).columns)
+    ordered = parts.agg(F.expr("sort_array(collect_list(said)) AS turns"), *carried)
     return ordered.select(
-        "place",
+        *counts.columns,
         F.transform("turns", render).alias("rendered"),
         F.array_compact(F.transform("turns", reply)).alias("replies"),
     )
 
 
 def _count_examples(turns: DataFrame, trained_role: str, keep_unanswered: bool) -> DataFrame:
-    """Per part, the ``first_example`` that it belongs to and its conversation's ``n_examples``. Reads no texts."""
-    parts = turns.groupBy("place").agg(
+    """Per part, its ``first_example`` and its conversation's ``n_examples`` and ``n_parts``. Reads no texts."""
+    parts = turns.groupBy(*_PLACE).agg(
         F.count_if(F.col("role") == trained_role).alias("replies"), F.expr("max(struct(turn, role)).role AS last_role")
     )
-    in_order = Window.partitionBy("place.conv_id").orderBy("place.part")
+    in_order = Window.partitionBy("conv_id").orderBy("part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     one_more = F.lit(keep_unanswered) & (F.last("last_role").over(whole) != trained_role)
     return parts.select(
-        "place",
+        *_PLACE,
+        F.count("*").over(whole).alias("n_parts"),
         (F.sum("replies").over(in_order) - F.col("replies")).alias("first_example"),
         (F.sum("replies").over(whole) + one_more.cast("long")).alias("n_examples"),
     )

@@ -82,3 +82,9 @@ def test_no_rows_give_no_rows(spark):
 def test_no_python_runs_in_the_tasks(turns):
     plan = plan_of(audit_examples(expand_prefixes(turns)))
     assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+
+
+def test_parts_are_digested_where_they_were_formatted(turns):
+    after_expansion = plan_of(audit_examples(expand_prefixes(turns))).partition("Generate")[0]
+    assert after_expansion.count("Exchange") == 1
+    assert "Aggregate" in after_expansion.partition("Exchange")[2]
