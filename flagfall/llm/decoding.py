@@ -8,11 +8,11 @@ import base64
 import bz2
 import html
 import lzma
+import math
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass
 from itertools import accumulate, chain, pairwise
 
@@ -65,6 +65,7 @@ _DECOMPRESSORS = {
     "zlib": zlib.decompressobj,
     "bzip2": bz2.BZ2Decompressor,
     "xz": lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
 }
 
 # A text that doesn't match this has no layer but itself. The pattern is valid for RE2 too.
@@ -170,19 +171,22 @@ def _compressed_streams(layer: Layer) -> Iterator[Layer]:
         yield Layer(content.decode("latin-1"), layer, header.lastgroup, lambda *_, span=span: span)
 
 
-def _decompress(kind: str, data: memoryview) -> tuple[bytes, int]:
+def _decompress(kind: str, data: memoryview, damaged_from: float = math.inf) -> tuple[bytes, int]:
     """The content, or a byte more of it than a layer may have, and how many bytes of ``data`` it took at most.
 
-    Plain text often looks like a header, as ``x^2`` does. Feeding small pieces keeps such a false start cheap.
+    Plain text often looks like a header, as ``x^2`` does. Feeding small pieces keeps such a false start cheap. An error
+    loses all that its piece held, so any other stream is then read again, byte by byte from that piece on.
     """
-    content, used = bytearray(), 0
-    with suppress(OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        if kind == "zstd":
-            return zstandard.ZstdDecompressor().stream_reader(data).read(MAX_LAYER_CHARS + 1), len(data)
-        decompressor = _DECOMPRESSORS[kind]()
-        while (piece := data[used : used + _PIECE_BYTES]) and not decompressor.eof and len(content) <= MAX_LAYER_CHARS:
-            content += decompressor.decompress(piece, MAX_LAYER_CHARS + 1 - len(content))
+    decompressor, content, used = _DECOMPRESSORS[kind](), bytearray(), 0
+    try:
+        while used < len(data) and not decompressor.eof and (room := MAX_LAYER_CHARS + 1 - len(content)):
+            piece = data[used : used + (_PIECE_BYTES if used < damaged_from else 1)]
+            # Zstandard takes no limit, but a piece of it can't hold more than about 32 MB.
+            content += decompressor.decompress(piece)[:room] if kind == "zstd" else decompressor.decompress(piece, room)
             used += len(piece) - len(decompressor.unused_data)
+    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+        if used < damaged_from and data[:2] != b"x^":
+            return _decompress(kind, data, damaged_from=used)
     return bytes(content), used
 
 

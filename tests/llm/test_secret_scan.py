@@ -1,4 +1,4 @@
-"""All credentials here are made up for the tests."""
+"""All credentials and damaged streams here are made up for the tests."""
 
 import base64
 import bz2
@@ -43,6 +43,13 @@ WRAPPERS = {
     "xz": lambda text: b64(lzma.compress(text.encode(), preset=0)),
     "zstd": lambda text: b64(zstandard.compress(text.encode())),
 }
+COMPRESSORS = {
+    "gzip": gzip.compress,
+    "zlib": zlib.compress,
+    "bzip2": bz2.compress,
+    "xz": lzma.compress,
+    "zstd": zstandard.ZstdCompressor(write_checksum=True).compress,
+}
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -115,6 +122,20 @@ def test_broken_encodings_yield_what_they_still_hold():
     assert {secret.kind for secret in scanned(f"\\ud800 %zz &#999999; BZh9 x^ {'A' * 17} {cut_off}")} == {"access"}
 
 
+@pytest.mark.parametrize("compress", COMPRESSORS.values(), ids=COMPRESSORS)
+def test_the_span_of_a_compressed_secret_ends_with_its_stream(compress):
+    wrapped = quote(compress(f"{KEY} {'so on ' * 50}".encode()))
+    assert max(secret.end for secret in scanned(f"{wrapped} and clean words")) == len(wrapped)
+
+
+@pytest.mark.parametrize("kind", COMPRESSORS)
+def test_a_damaged_trailer_hides_nothing(kind):
+    stream = bytearray(COMPRESSORS[kind](f"{KEY} {'so on ' * 50}".encode()))
+    stream[-3] ^= 0xFF
+    layers = [layer for layer, _ in decoding.layers_of(b64(stream)) if layer.encoding == kind]
+    assert any(KEY in layer.text for layer in layers)
+
+
 def test_scanning_and_redacting_odd_rows(spark):
     filler = "x^2 and words " * 200_000
     rows = [(1, None), (None, ""), *[(2, f"token={'0a' * 8} or {b64(KEY + '1')}.")] * 2, (3, filler + KEY)]
