@@ -4,6 +4,7 @@ A stage takes the session, the documents that the stage before has kept, and the
 read whole texts, pass extra columns through whatever their names, and give no rows for no rows.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,9 @@ from flagfall.llm.near_duplicates import drop_near_duplicates
 from flagfall.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
 from flagfall.llm.sharding import hilbert_shards, in_shard_order, stored_size
 from flagfall.llm.words import word_count
+from flagfall.session import build_session
 from flagfall.sources.scratch import discard, materialize_result
+from flagfall.sources.storage import Location
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,5 +79,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def write_shards(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write the result of :func:`run` below the new folder ``output``: a folder per shard, each file in slot order."""
+    if Location(spark, output).exists():
+        raise FileExistsError(f"{output} exists already; give a new folder")
+    run(spark, sf_dir).sortWithinPartitions("shard", "slot").write.parquet(output, partitionBy="shard")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        write_shards(spark, arguments.tables, arguments.output)
+
+
 def _identity() -> Column:
     return F.xxhash64("doc_id", "text")
+
+
+if __name__ == "__main__":
+    main()
