@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -48,3 +49,16 @@ def test_the_pipeline_runs_on_odd_tables(spark, snapshots, tmp_path, kind):
     assert bool(shards) == (kind == "awkward")
     assert all(row[name] == f"own {name}" for row in shards for name in CLASHING if name != "Shard")
     assert all(row.text and 0 <= row.shard < 24 for row in shards)
+
+
+def test_shards_are_written_in_slot_order_and_never_over_a_folder(spark, tmp_path, monkeypatch):
+    rows = spark.range(60, 0, -1, 2).selectExpr("id AS doc_id", "int(id % 3) AS shard", "id div 3 AS slot")
+    runs, output = [], tmp_path / "shards"
+    monkeypatch.setattr(corpus_pipeline, "run", lambda _, folder: runs.append(folder) or rows)
+    corpus_pipeline.write_shards(spark, "first", str(output))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write_shards(spark, "second", str(output))
+    assert runs == ["first"]
+    assert_same_rows(spark.read.parquet(str(output)).select(rows.columns), rows)
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in output.glob("shard=*/*.parquet")]
+    assert slots and all(in_file == sorted(in_file) for in_file in slots)
