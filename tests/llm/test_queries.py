@@ -14,7 +14,7 @@ from flagfall.llm import queries
 from flagfall.plans.registry import sql_of
 from tests.comparing import assert_same_rows, duck, sql_dtypes
 from tests.llm.corpus import words_of, write_variant
-from tests.llm.test_neighbours import recall
+from tests.llm.test_neighbours import recalls
 from tests.llm.test_secret_scan import plain_spans
 
 PER_DOCUMENT = [
