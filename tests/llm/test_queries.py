@@ -88,7 +88,7 @@ def test_the_recall_of_the_neighbour_search(spark, folder):
     vectors = np.stack(pd.read_parquet(folder / "embeddings.parquet").sort_values("vec_id").embedding)
     result = queries.nearest_embeddings(spark, str(folder))
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
-    assert result.count() == len(vectors[::20]) * 20 and recall(result, vectors, 20) >= 0.95
+    assert result.count() == len(vectors[::20]) * 20 and recalls(result, vectors, 20).mean() >= 0.95
 
 
 def test_secrets_in_plain_sight_are_counted_and_digested(with_documents):
