@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also where case, punctuation or a few words were changed.
 
-A window as long as an item slides over each document, word by word. Windows whose SimHash lies within a Hamming radius
-of the item's are candidates, and the exact weighted similarity of their shingles decides.
+A window as long as an item slides over each document, word by word. Windows that hold one of the item's rarer
+shingles are candidates, which misses no match, and the exact weighted similarity of their shingles decides.
 
 That similarity is the weight of the shingles that window and item share, over the weight of those that either has,
 repeats counted. An item's shingle weighs less the more items have it, so that a phrase from the benchmark's template
@@ -41,14 +41,15 @@ class LeakTest:
     """When a window counts as a copy of an item.
 
     Attributes:
-        radius: the most bits, of 64, in which their fingerprints may differ. A fingerprint is made of single words;
+        radius: the most bits, of 64, in which their SimHash fingerprints may differ. By default all may, so similarity
+            alone decides. A smaller radius asks for close copies only, and loses truncated or partly rewritten ones:
             replacing one word in twenty changes about 6 bits, and one in ten about 9.
         min_similarity: the least weighted similarity.
         shingle_words: the words in a shingle. Shorter items match nothing, since they would match everywhere.
         block_words: a larger benchmark is searched in blocks of about this many words, each held in memory in turn.
     """
 
-    radius: int = 13
+    radius: int = 64
     min_similarity: float = 0.5
     shingle_words: int = 3
     block_words: int = 1_000_000
@@ -92,8 +93,9 @@ class _Items:
         self._least = Fraction(test.min_similarity).limit_denominator(10_000)
         self.ids = items["item_id"].to_pylist()
         sizes, shingles = items["n_words"].to_numpy(), items["shingles"].combine_chunks()
-        self._sizes = np.unique(sizes)
-        self._index = HammingIndex(items["fingerprint"].to_numpy().view(np.uint64), sizes, test.radius)
+        self._sizes, self._item_sizes = np.unique(sizes), sizes
+        prints = items["fingerprint"].to_numpy().view(np.uint64)
+        self._index = HammingIndex(prints, sizes, test.radius) if test.radius < 64 else None
         # A shingle that isn't found has index -1, where the full weight is.
         self._known = pd.Index(weights["shingle"].to_numpy())
         self._weights = np.append(weights["weight"].to_numpy(), full_weight)
@@ -104,6 +106,7 @@ class _Items:
         # An entry is a shingle of one item.
         entries, first, self._entry_counts = np.unique(_entry(owners, shingles), return_index=True, return_counts=True)
         self._entries, self._entry_weights = pd.Index(entries), own_weights[first]
+        self._anchors, self._anchor_items = self._choose_anchors(owners[first], shingles[first])
 
     def best_windows(self, texts: pa.Array) -> dict[tuple[int, int], tuple[int, int, float]]:
         """For each text and item that match, by their positions: first word, words and similarity."""
@@ -111,7 +114,7 @@ class _Items:
         shingles = hash_runs(words.values, width).view(np.int64)
         best: dict[tuple[int, int], tuple[int, int, float]] = {}
         for starts, lengths, sizes in self._windows(words, shingles):
-            windows, items = self._index.search(fingerprints(words.values, starts, lengths), sizes).T
+            windows, items = self._candidates(words, shingles, starts, lengths, sizes)
             starts, lengths, counts = starts[windows], lengths[windows], lengths[windows] - width + 1
             shared, either = self._overlaps(Ragged(shingles[ranges(starts, counts)], offsets_of(counts)), items)
             for match in np.flatnonzero(shared * self._least.denominator >= either * self._least.numerator):
@@ -124,6 +127,39 @@ class _Items:
     def are_absent(self, texts: pa.Array) -> np.ndarray:
         return ~np.isin(np.arange(len(texts)), [text for text, _ in self.best_windows(texts)])
 
+    def _choose_anchors(self, owners: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted shingles and their items, such that every match of an item holds one of its own.
+
+        A match shares at least ``min_similarity`` of the item's weight. So an item's rarest shingles are taken until
+        the rest weigh less than that.
+        """
+        order = np.lexsort((-self._entry_weights, owners))
+        weight_before = offsets_of((self._entry_weights * self._entry_counts)[order])[:-1]
+        rest, whole = np.cumsum(self._item_weights)[owners[order]] - weight_before, self._item_weights[owners[order]]
+        chosen = order[rest * self._least.denominator >= whole * self._least.numerator]
+        chosen = chosen[np.argsort(shingles[chosen])]
+        return shingles[chosen], owners[chosen]
+
+    def _candidates(
+        self, words: Ragged, shingles: np.ndarray, starts: np.ndarray, lengths: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """The windows to verify, in order, and for each an item of the size that it was cut for."""
+        if self._index is not None:
+            return self._index.search(fingerprints(words.values, starts, lengths), sizes).T
+        ends = starts + lengths - self._test.shingle_words + 1
+        # Windows overlap, so each shingle that any of them covers is looked up once.
+        covered_to = np.maximum.accumulate(ends)
+        new_from = np.maximum(starts, np.insert(covered_to[:-1], 0, 0))
+        covered = ranges(new_from, covered_to - new_from)
+        first, last = (np.searchsorted(self._anchors, shingles[covered], side) for side in ("left", "right"))
+        items = self._anchor_items[ranges(first, last - first)]
+        # By item size and then position, the anchors that count for a window lie side by side.
+        places = self._item_sizes[items] * len(shingles) + np.repeat(covered, last - first)
+        order = np.argsort(places)
+        first, last = np.searchsorted(places[order], sizes * len(shingles) + np.stack([starts, ends]))
+        windows, items = np.repeat(np.arange(len(starts)), last - first), items[order][ranges(first, last - first)]
+        return np.stack(np.divmod(np.unique(windows * len(self.ids) + items), len(self.ids)))
+
     def _windows(self, words: Ragged, shingles: np.ndarray) -> Iterator[np.ndarray]:
         """Starts, lengths and item sizes of windows, a bounded number at a time.
 

@@ -79,6 +79,22 @@ def test_leaks_equal_brute_force_over_all_windows(spark, benchmark, test):
     assert_same_rows(find_leaks(texts_frame(spark, rows), benchmark, test), expected)
 
 
+def test_truncated_and_partly_rewritten_items_are_found_however_far_their_fingerprints_lie(spark, benchmark):
+    texts = []
+    for seed, item in enumerate(ITEMS):
+        kept = math.ceil(0.75 * len(item))
+        rewritten = item[: kept // 2] + prose(500 + seed, len(item) - kept) + item[-kept // 2 :]
+        copies = [item[:kept] + prose(600 + seed, 20), item[:kept] + ["la"] * 20, item[-kept:], rewritten]
+        texts += [" ".join(item[:kept]), *(embedded(copy, seed) for copy in copies)]
+    rows = list(enumerate(texts))
+    expected = brute_force(rows, LeakTest(radius=64))
+    assert len(expected) > len(brute_force(rows, LeakTest(radius=21))) > 30
+    assert_same_rows(find_leaks(texts_frame(spark, rows), benchmark), expected)
+    leaking = {doc_id for doc_id, *_ in expected}
+    clean = [row for row in rows if row[0] not in leaking]
+    assert_same_rows(drop_contaminated(texts_frame(spark, rows), benchmark), clean)
+
+
 def test_disguised_copies_are_caught_and_shared_phrases_are_not(spark, benchmark):
     leaking = [
         embedded(ITEMS[0], 5),
