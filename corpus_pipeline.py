@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.decontamination import drop_contaminated
-from flagfall.llm.language import drop_unidentified, learn_profiles
+from flagfall.llm.language import drop_unidentified, learn_cutoffs, learn_profiles
 from flagfall.llm.mixing import cycling_weights, mix_sources
 from flagfall.llm.near_duplicates import drop_near_duplicates
 from flagfall.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table
@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document needn't have a label to stay, and repeated rows stay or go together.
     """
-    return drop_unidentified(docs, learn_profiles(docs))
+    profiles = learn_profiles(docs)
+    return drop_unidentified(docs, profiles, learn_cutoffs(docs, profiles))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

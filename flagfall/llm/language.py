@@ -7,7 +7,7 @@ the language with the largest cosine (Joshi, Halseth and Kanerva, "Language geom
 A trigram weighs the square root of its count, so that a few common words or repeated lines don't drown the rest.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 _CODE_BITS = 21
 # Trigram vectors are made and added this many at a time, which bounds memory and keeps them in the cache.
 _TRIGRAMS_AT_ONCE = 128
+# A text's grade is the base 2 logarithm of its number of distinct trigrams, rounded down.
+_GRADES = np.arange(64)
 
 
 @dataclass(frozen=True)
@@ -135,19 +137,56 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return map_texts(texts, "lang_pred string, score double, n_trigrams long", profiles.classify)
 
 
+def learn_cutoffs(
+    labelled: DataFrame, profiles: LanguageProfiles, *, quantile: float = 0.05, share: float = 0.6, min_texts: int = 10
+) -> dict[str, np.ndarray]:
+    """For each ``lang``, the least score by grade, from every whole ``text`` that is labelled and identified as it.
+
+    Cosines grow with a text's distinct trigrams, so no one score suits all texts. A grade's cutoff is a ``share`` of a
+    low ``quantile`` of its scores; the quantile itself would reject that many good texts. A grade with fewer than
+    ``min_texts`` goes by the nearest one that has them, and a language without such a grade is left out.
+    """
+    texts = labelled.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
+    scored = map_texts(texts, "lang_pred string, score double, n_trigrams long", profiles.classify)
+    graded = scored.filter("lang = lang_pred AND n_trigrams > 0").groupBy("lang", F.expr("length(bin(n_trigrams)) - 1"))
+    # Rounding leaves the exact quantile a thousand values to count, however many texts there are.
+    lows = graded.agg(F.percentile(F.round("score", 3), quantile), F.count("*").alias("texts"))
+    lows = sorted(lows.filter(F.col("texts") >= min_texts).drop("texts").collect())
+    cutoffs, noise = {}, 3 / np.sqrt(profiles.prototypes.shape[1])
+    for language in {row.lang for row in lows}:
+        grades, scores = np.array([row[1:] for row in lows if row.lang == language]).T
+        nearest = np.abs(_GRADES[:, None] - grades).argmin(axis=1)
+        # With fewer trigrams a cosine falls as their square root. With more it needn't rise.
+        scale = np.sqrt(2) ** np.minimum(_GRADES - grades[nearest], 0)
+        cutoffs[language] = np.maximum(share * scores[nearest] * scale, noise)
+    return cutoffs
+
+
 def drop_unidentified(
-    docs: DataFrame, profiles: LanguageProfiles, *, min_score: float = 0.12, min_trigrams: int = 50
+    docs: DataFrame,
+    profiles: LanguageProfiles,
+    cutoffs: Mapping[str, np.ndarray] | None = None,
+    *,
+    min_score: float = 0.12,
+    min_letters: int = 50,
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, without those that have no letter or resemble no learned language.
 
-    Cosines grow with length, so a text of fewer than ``min_trigrams`` distinct trigrams is not rejected for its score.
-    Nor is any text if no language was learned.
+    A text must reach the ``cutoffs``, from :func:`learn_cutoffs`, of the language that it is closest to. A language
+    without any asks for ``min_score``, which rejects other scripts but hardly other languages in the same script.
+
+    A text of fewer than ``min_letters`` letters is not rejected for its score. Nor is any if no language was learned.
     """
-    least_score = min_score if profiles.languages else 0
+    cutoffs, flat = cutoffs or {}, np.full(len(_GRADES), min_score if profiles.languages else 0)
 
     def are_identified(texts: pa.Array) -> np.ndarray:
         found = profiles.classify(texts)
-        return (found["n_trigrams"] > 0) & ((found["n_trigrams"] < min_trigrams) | (found["score"] >= least_score))
+        grades = np.log2(np.maximum(found["n_trigrams"], 1)).astype(int)
+        least = [cutoffs.get(language, flat)[grade] for language, grade in zip(found["lang_pred"], grades, strict=True)]
+        stays = found["score"] >= least
+        for row in np.flatnonzero(~stays):
+            stays[row] = sum(map(str.isalpha, texts[row].as_py())) < min_letters
+        return stays & (found["n_trigrams"] > 0)
 
     return filter_texts(docs, are_identified)
 

@@ -85,6 +85,11 @@ def test_only_texts_without_letters_or_in_an_unknown_language_are_dropped(spark,
     assert drop_unidentified(docs.limit(0), profiles).isEmpty()
 
 
+def test_a_long_text_is_judged_however_few_its_distinct_trigrams(spark, profiles):
+    kept = [(0, "αλφα"), (1, "kaki tanu " * 500)]
+    assert_same_rows(drop_unidentified(texts_frame(spark, [*kept, (2, "αλφα " * 500)]), profiles), kept)
+
+
 def test_without_labels_nothing_is_named_and_no_text_with_letters_is_dropped(spark):
     profiles, docs = learn_profiles(spark.createDataFrame([], LABELLED)), texts_frame(spark, [(1, TRAINING[0][1])])
     assert identify_languages(docs, profiles).first()[1:3] == ("und", 0)

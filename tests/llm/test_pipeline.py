@@ -1,4 +1,5 @@
 import random
+import string
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -43,6 +44,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, snap
     assert results["sharding"].select("shard", "slot").distinct().count() == mixed.total()
 
 
+def test_an_unlabelled_language_in_the_same_alphabet_and_junk_are_dropped(spark, snapshots):
+    folder = str(snapshots / "sf0.01")
+    given = read_table(spark, folder, "documents").selectExpr("text", "nullif(lang, 'de') AS lang", "lang AS truth")
+    # Made up for the test: random letters, and a long text of few trigrams in another script.
+    junk = ["".join(random.Random(0).choices(string.ascii_lowercase + " ", k=20_000)), "αλφα βητα " * 500]
+    docs = given.union(spark.createDataFrame([(text, None, "junk") for text in junk], given.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    before, after = (Counter(row.truth for row in frame.collect()) for frame in (docs, kept))
+    assert after["de"] < 0.1 * before["de"] and not after["junk"]
+    assert all(after[lang] == before[lang] for lang in ("en", "es", "fr"))
+
+
 @pytest.mark.parametrize("kind", ["awkward", "empty"])
 def test_the_pipeline_runs_on_odd_tables(spark, snapshots, tmp_path, kind):
     shards = corpus_pipeline.run(spark, str(write_variant(snapshots / "sf0.001", tmp_path, kind))).collect()
