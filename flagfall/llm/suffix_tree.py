@@ -5,9 +5,12 @@ of the whole vocabulary. Every other node is a context, kept because what follow
 *parent*, the same context without its oldest word. A token is predicted by the longest suffix of its history that is
 in the tree.
 
-Rare words share one symbol in the tree, and the root tells them apart. The vocabulary and the next-symbol
-distributions grow with the corpus and stay in Spark tables. Only the alphabet and the contexts are held in memory: as
-each has a share of at least ``min_share`` of all tokens, there are at most ``1 / min_share`` of each length.
+Rare words share one symbol in contexts. They are predicted in two parts: that symbol, and then which word it stands
+for after this context. So any word that follows a context ``min_count`` times has its own probability there.
+
+The vocabulary and the distributions grow with the corpus and stay in Spark tables. Only the alphabet and the contexts
+are held in memory: as each has a share of at least ``min_share`` of all tokens, there are at most ``1 / min_share`` of
+each length.
 """
 
 import itertools
@@ -70,13 +73,14 @@ class SuffixTree:
     """A learned model.
 
     In log10, a node's probability of a symbol is its parent's, plus the node's ``backoff``, plus the ``gain`` of the
-    step if ``continuations`` has one.
+    step if ``continuations`` has one. A word's probability among the rare ones follows in the same way, from
+    ``rare_backoff`` and the ``gain`` that is filed under the step XOR the word's hash.
 
     Attributes:
         vocabulary: each training ``word``, as a hash, and its ``count``.
         tokens, distinct_tokens: how many there were in training.
         depth: the length of the longest candidate context.
-        contexts: all candidates. ``in_tree`` says which were retained; it and ``backoff`` go by node.
+        contexts: all candidates. ``in_tree`` says which were retained; it and both backoffs go by node.
         continuations: ``step``, ``count`` and ``gain`` for the nodes in the tree.
     """
 
@@ -87,6 +91,7 @@ class SuffixTree:
     contexts: Contexts
     in_tree: np.ndarray
     backoff: np.ndarray
+    rare_backoff: np.ndarray
     continuations: DataFrame
 
 
@@ -99,16 +104,17 @@ def learn_suffix_tree(
     smoothing: float = 16,
     penalty: float = 0.5,
 ) -> SuffixTree:
-    """Learn from every whole ``text`` of ``docs``, in one pass for the vocabulary and one for each context length.
+    """Learn from every whole ``text`` of ``docs``, in a pass each for the vocabulary, every depth and the rare words.
 
     Args:
         max_depth: the most words in a context.
-        min_share: a word gets its own symbol, and a sequence is a candidate context, if it has this share of all
-            tokens and ``min_count`` occurrences.
-        min_count: after a context, symbols seen less often than this are estimated together, as the parent weighs them.
+        min_share: a word or a sequence is a candidate context if it has this share of all tokens and ``min_count``
+            occurrences. It doesn't limit the words that are predicted.
+        min_count: after a context, words seen less often than this are estimated together, as the parent weighs them.
         smoothing: a context's counts are blended with this many tokens' worth of its parent's distribution.
         penalty: a context seen ``n`` times is retained if ``n`` times its Kullback-Leibler divergence from its parent
-            exceeds ``penalty * ln(n)`` for each probability that it adds. The parents of retained contexts stay too.
+            exceeds ``penalty * ln(n)`` for each probability that it adds, among the symbols or among the rare words.
+            The parents of retained contexts stay too.
 
     A null text is empty, and so just an end. Repeated rows count each time, and other columns are ignored. Without any
     rows, every token is the one unknown word and has probability 1.
@@ -136,12 +142,24 @@ def learn_suffix_tree(
         if not len(nodes):
             break
 
+    rare_levels = []
+    if frequent > min_count:
+        rare_weight = root[_RARE] * (size["tokens"] + size["distinct"] + 1)
+        rare = vocabulary.filter(f"count >= {min_count} AND count < {frequent}")
+        rare = rare.select("word", ((F.col("count") + 1) / float(rare_weight)).alias("probability"))
+        rare_levels = _rare_levels(texts, contexts, levels[1:], rare, min_count, smoothing)
+    rare_tested = [_divergence_tests(level, smoothing, penalty).toArrow() for level in rare_levels]
+
     in_tree, backoff = _retain(tested, len(contexts.steps) + 1)
-    retained = spark.createDataFrame(pa.table({"node": np.flatnonzero(in_tree), "backoff": backoff[in_tree]}))
-    steps = reduce(lambda shorter, longer: shorter.unionByName(longer), levels[1:])
-    continuations = steps.join(broadcast_if_few(retained, in_tree.sum()), "node").selectExpr(
-        "step", "count", "log10(probability / inherited) - backoff AS gain"
-    )
+    for_rare_words, rare_backoff = _retain(rare_tested, len(in_tree))
+    in_tree |= for_rare_words
+    retained = {"node": np.flatnonzero(in_tree), "backoff": backoff[in_tree], "rare_backoff": rare_backoff[in_tree]}
+    retained = broadcast_if_few(spark.createDataFrame(pa.table(retained)), in_tree.sum())
+    columns = "node", "count", "log10(probability / inherited) AS ratio"
+    steps = [level.selectExpr("step", "false AS is_rare", *columns) for level in levels[1:]]
+    steps += [level.selectExpr("step ^ word AS step", "true AS is_rare", *columns) for level in rare_levels]
+    steps = reduce(lambda shorter, longer: shorter.unionByName(longer), steps).join(retained, "node")
+    continuations = steps.selectExpr("step", "count", "ratio - if(is_rare, rare_backoff, backoff) AS gain")
     return SuffixTree(
         vocabulary=vocabulary,
         tokens=size["tokens"],
@@ -150,6 +168,7 @@ def learn_suffix_tree(
         contexts=contexts,
         in_tree=in_tree,
         backoff=backoff,
+        rare_backoff=rare_backoff,
         continuations=continuations,
     )
 
@@ -228,9 +247,38 @@ def _smoothed(seen: DataFrame, nodes: DataFrame, shorter: DataFrame, symbols: in
     steps = seen.selectExpr("*", f"step div {symbols} AS node", f"step % {symbols} AS symbol").join(nodes, "node")
     steps = steps.withColumn("parent_step", F.expr(f"parent * {symbols} + symbol"))
     steps = steps.join(shorter.selectExpr("step AS parent_step", "probability AS inherited"), "parent_step")
+    return _blended(steps, smoothing)
+
+
+def _blended(steps: DataFrame, smoothing: float) -> DataFrame:
     return steps.withColumn("probability", F.expr(f"(count + {smoothing}D * inherited) / (total + {smoothing}D)"))
 
 
+def _rare_levels(
+    texts: DataFrame, contexts: Contexts, levels: list[DataFrame], root: DataFrame, min_count: int, smoothing: float
+) -> list[DataFrame]:
+    """By depth, the words behind each step on the rare symbol, with their ``probability`` given that step."""
+    depth = len(levels)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens = _tokens(batch["text"])
+            symbols = contexts.encode(tokens)
+            for positions, steps in itertools.islice(contexts.walk(symbols), depth):
+                rare = np.flatnonzero(symbols[positions] == _RARE)
+                yield pa.record_batch({"step": steps[rare], "word": tokens.values[positions[rare]]})
+
+    seen = texts.mapInArrow(run, "step long, word long").groupBy("step", "word").count()
+    seen = materialize(seen.filter(F.col("count") >= min_count))
+    found = [root.withColumn("step", F.lit(_RARE).cast("long"))]
+    for level in levels:
+        totals = level.filter(f"symbol = {_RARE}").selectExpr("step", "node", "parent", "parent_step", "count AS total")
+        shorter = found[-1].selectExpr("step AS parent_step", "word", "probability AS inherited")
+        words = seen.join(broadcast_if_few(totals, len(contexts.steps)), "step").join(shorter, ["parent_step", "word"])
+        found.append(materialize(_blended(words, smoothing)))
+    return found[1:]
+
+
 def _divergence_tests(steps: DataFrame, smoothing: float, penalty: float) -> DataFrame:
     """Whether each node ``diverges`` from its parent, and the ``backoff`` that makes its probabilities add up to 1."""
     nodes = steps.groupBy("node", "parent", "total").agg(
@@ -274,19 +322,27 @@ def _retain(tested: list[pa.Table], nodes: int) -> tuple[np.ndarray, np.ndarray]
 def _scorer(tree: SuffixTree, words: CommonValues, gains: CommonValues) -> Callable[[pa.Array], dict[str, Any]]:
     """What a task can score on its own, with the ``words`` and ``steps`` that are left to look up."""
     contexts, depth, in_tree, backoff = tree.contexts, tree.depth, tree.in_tree, tree.backoff
+    rare_backoff = tree.rare_backoff
 
     def score(texts: pa.Array) -> dict[str, Any]:
         tokens = _tokens(texts)
         log_counts, open_words = words.look_up(tokens.values)
-        gain, open_steps = np.zeros(len(log_counts)), np.zeros((len(log_counts), depth), np.int64)
+        gain, open_steps = np.zeros(len(log_counts)), np.zeros((len(log_counts), 2 * depth), np.int64)
+        symbols = contexts.encode(tokens)
         # Adding up from the shortest context to the longest one in the tree gives that longest one's probability.
-        for length, (positions, steps) in enumerate(itertools.islice(contexts.walk(contexts.encode(tokens)), depth)):
+        for length, (positions, steps) in enumerate(itertools.islice(contexts.walk(symbols), depth)):
             nodes = steps // contexts.symbols
             retained = np.flatnonzero(in_tree[nodes])
             positions, steps = positions[retained], steps[retained]
             known_gains, is_open = gains.look_up(steps)
             gain[positions] += backoff[nodes[retained]] + known_gains
             open_steps[positions[is_open], length] = steps[is_open]
+
+            rare = np.flatnonzero(symbols[positions] == _RARE)
+            positions, steps = positions[rare], steps[rare] ^ tokens.values[positions[rare]]
+            known_gains, is_open = gains.look_up(steps)
+            gain[positions] += rare_backoff[nodes[retained[rare]]] + known_gains
+            open_steps[positions[is_open], depth + length] = steps[is_open]
         starts = tokens.offsets[:-1]
         return {
             "n_tokens": tokens.lengths,
@@ -294,7 +350,7 @@ def _scorer(tree: SuffixTree, words: CommonValues, gains: CommonValues) -> Calla
             "log_counts": np.add.reduceat(log_counts, starts),
             "gain": np.add.reduceat(gain, starts),
             "words": tokens.where(open_words).to_arrow(),
-            "steps": Ragged(open_steps.ravel(), tokens.offsets * depth).where(open_steps.ravel() > 0).to_arrow(),
+            "steps": Ragged(open_steps.ravel(), tokens.offsets * 2 * depth).where(open_steps.ravel() != 0).to_arrow(),
         }
 
     return score

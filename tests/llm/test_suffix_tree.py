@@ -8,7 +8,7 @@ from flagfall.llm.suffix_tree import learn_suffix_tree, score_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import texts_frame, with_clashing_columns, words_of
 
-END, RARE = " end", " rare"
+END, RARE, UNSEEN = " end", " rare", " unseen"
 SETTINGS = {"max_depth": 3, "min_share": 1e-3, "min_count": 4, "smoothing": 16, "penalty": 0.5}
 
 
@@ -19,22 +19,29 @@ class PlainTree:
         self.max_depth, self.words = max_depth, Counter(word for text in texts for word in [*words_of(text), END])
         frequent = max(min_count, math.ceil(min_share * self.words.total()))
         self.alphabet = {word for word, count in self.words.items() if count >= frequent} | {END}
-        following = defaultdict(Counter)
-        for history, symbol, _ in (event for text in texts for event in self.events(text)):
+        following, rare_following = defaultdict(Counter), defaultdict(Counter)
+        for history, symbol, word in (event for text in texts for event in self.events(text)):
             for start in range(len(history)):
                 following[history[start:]][symbol] += 1
+                if symbol == RARE:
+                    rare_following[history[start:]][word] += 1
 
         root = {word: self.unigram(word) for word in self.alphabet}
         self.next, self.nodes = {(): root | {RARE: 1 - sum(root.values())}}, {()}
-        for context in sorted(following, key=len):
+        rare = {word: self.unigram(word) / self.next[()][RARE] for word in {*self.words, UNSEEN} - self.alphabet}
+        self.next_rare = {(): rare}
+        contexts = [c for c in sorted(following, key=len) if len(c) == 1 or following[c].total() >= frequent]
+        self.estimate(self.next, following, contexts, min_count, smoothing, penalty)
+        self.estimate(self.next_rare, rare_following, contexts, min_count, smoothing, penalty)
+
+    def estimate(self, table, following, contexts, min_count, smoothing, penalty):
+        for context in contexts:
             counts, total = following[context], following[context].total()
-            if len(context) > 1 and total < frequent:
-                continue
-            parent = self.next[context[1:]]
+            parent = table[context[1:]]
             pooled = [symbol for symbol in parent if counts[symbol] < min_count]
             scale = sum(counts[symbol] for symbol in pooled) / (sum(parent[symbol] for symbol in pooled) or 1)
             seen = {symbol: scale * parent[symbol] if symbol in pooled else counts[symbol] for symbol in parent}
-            self.next[context] = {s: (seen[s] + smoothing * parent[s]) / (total + smoothing) for s in parent}
+            table[context] = {s: (seen[s] + smoothing * parent[s]) / (total + smoothing) for s in parent}
             divergence = sum(count * math.log(count / total / parent[s]) for s, count in seen.items() if count)
             if len(pooled) < len(parent) and divergence > penalty * (len(parent) - len(pooled)) * math.log(total):
                 self.nodes |= {context[start:] for start in range(len(context))}
@@ -53,7 +60,9 @@ class PlainTree:
         tokens, total = [*words_of(text), END], 0
         for history, symbol, word in self.events(text):
             state = next(history[start:] for start in range(len(history) + 1) if history[start:] in self.nodes)
-            total += math.log10(self.next[state][symbol] * self.unigram(word) / self.next[()][symbol])
+            total += math.log10(self.next[state][symbol])
+            if symbol == RARE:
+                total += math.log10(self.next_rare[state][word if word in self.words else UNSEEN])
         base = sum(math.log10(self.unigram(word)) for word in tokens)
         return len(tokens), sum(word in self.words for word in tokens), base, total
 
@@ -106,6 +115,21 @@ def test_held_out_texts_beat_the_unigram_model_and_their_own_shuffles(spark, tre
     assert natural.score > natural.base_score + 100 > shuffled.score + 200
 
 
+def test_words_too_rare_to_be_contexts_are_still_predicted(spark):
+    training = ["a x", "b y", "c d x", "e d y"] * 20 + ["a z", "d z"] + ["a", "b", "c d", "e d"] * 100
+    settings = SETTINGS | {"min_share": 0.05}
+    tree = learn_suffix_tree(texts_frame(spark, enumerate(training)), **settings)
+    plain = PlainTree(training, **settings)
+    assert not {"x", "y"} & plain.alphabet
+    assert all(math.isclose(sum(distribution.values()), 1) for distribution in plain.next_rare.values())
+    rows = list(enumerate(["a x", "a y", "c d x", "c d y", "a z", "e d unseen"]))
+    for broadcast_rows in (0, 1_000):
+        scored = score_texts(texts_frame(spark, rows), tree, broadcast_rows)
+        scores = [row.score for row in scored.orderBy("doc_id").collect()]
+        assert scores[0] > scores[1] + 0.3 and scores[2] > scores[3] + 0.3
+        assert_same_rows(scored, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
 @pytest.mark.parametrize("training", [[], [None], ["a a a a"] * 20])
 def test_tiny_and_empty_corpora(spark, training):
     tree = learn_suffix_tree(texts_frame(spark, enumerate(training)), **SETTINGS)
