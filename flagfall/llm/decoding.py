@@ -175,7 +175,7 @@ def _decompress(kind: str, data: memoryview, damaged_from: float = math.inf) ->
     """The content, or a byte more of it than a layer may have, and how many bytes of ``data`` it took at most.
 
     Plain text often looks like a header, as ``x^2`` does. Feeding small pieces keeps such a false start cheap. An error
-    loses all that its piece held, so any other stream is then read again, byte by byte from that piece on.
+    loses all that its piece held, so the stream is then read again, byte by byte from that piece on.
     """
     decompressor, content, used = _DECOMPRESSORS[kind](), bytearray(), 0
     try:
@@ -185,7 +185,7 @@ def _decompress(kind: str, data: memoryview, damaged_from: float = math.inf) ->
             content += decompressor.decompress(piece)[:room] if kind == "zstd" else decompressor.decompress(piece, room)
             used += len(piece) - len(decompressor.unused_data)
     except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        if used < damaged_from and data[:2] != b"x^":
+        if used < damaged_from:
             return _decompress(kind, data, damaged_from=used)
     return bytes(content), used
 

@@ -136,6 +136,14 @@ def test_a_damaged_trailer_hides_nothing(kind):
     assert any(KEY in layer.text for layer in layers)
 
 
+@pytest.mark.parametrize("level", range(10))
+@pytest.mark.parametrize("wrap", [b64, lambda stream: stream.decode("latin-1")], ids=["base64", "bare"])
+def test_a_damaged_zlib_checksum_hides_nothing_at_any_level(level, wrap):
+    stream = bytearray(zlib.compress(f"{KEY} {'so on ' * 50}".encode(), level))
+    stream[-3] ^= 0xFF
+    assert any(secret.kind == "access" and "zlib" in secret.encodings for secret in scanned(f"x^2 {wrap(stream)}"))
+
+
 def test_scanning_and_redacting_odd_rows(spark):
     filler = "x^2 and words " * 200_000
     rows = [(1, None), (None, ""), *[(2, f"token={'0a' * 8} or {b64(KEY + '1')}.")] * 2, (3, filler + KEY)]
