@@ -19,11 +19,15 @@ OPAQUE = "opaque"
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``pattern`` that both Python and RE2 understand. Its ``group`` is a secret if it has ``min_length``."""
+    """A ``pattern`` that both Python and RE2 understand. Its ``group`` is a secret if it has ``min_length``.
+
+    The span reported is that group's, or with ``whole_match`` all that the pattern matched, such as a name and a value.
+    """
 
     pattern: str
     min_length: int
     group: int = 0
+    whole_match: bool = False
 
 
 # Values assigned to a telling name, access key ids, and long hexadecimal strings.
@@ -82,7 +86,8 @@ def secrets_of(text: str, rules: Mapping[str, Rule] = RULES) -> list[Secret]:
         for kind, rule in rules.items():
             for match in re.finditer(rule.pattern, layer.text, re.ASCII):
                 if len(match[rule.group]) >= rule.min_length:
-                    found.setdefault((kind, *layer.locate(*match.span(rule.group))), layer.encodings())
+                    span = match.span(0 if rule.whole_match else rule.group)
+                    found.setdefault((kind, *layer.locate(*span)), layer.encodings())
     kinds = [*rules, OPAQUE]
     secrets = (Secret(*place, encodings) for place, encodings in found.items())
     return sorted(secrets, key=lambda secret: (secret.start, kinds.index(secret.kind), secret.end))

@@ -13,7 +13,7 @@ import pytest
 from flagfall.llm import queries
 from flagfall.plans.registry import sql_of
 from tests.comparing import assert_same_rows, duck, sql_dtypes
-from tests.llm.corpus import words_of, write_variant
+from tests.llm.corpus import texts_frame, words_of, write_variant
 from tests.llm.test_neighbours import recalls
 from tests.llm.test_secret_scan import plain_spans
 
@@ -95,13 +95,22 @@ def test_secrets_in_plain_sight_are_counted_and_digested(with_documents):
     rows = with_documents(queries.document_secrets)
     assert rows.n_assign.sum() > 0
     for row in rows.itertuples():
-        spans = [":".join(map(str, span)) for span in plain_spans(row.text)]
+        spans = [":".join(map(str, span)) for span in plain_spans(row.text, whole_match=True)]
         kinds = Counter(span.partition(":")[0] for span in spans)
         assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))
 
 
+def test_the_span_of_an_assignment_begins_at_its_name_and_only_its_value_has_to_be_long(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = '😀 Token = "0123456789abcdef" password=short\nsecret%3Dmade-up-value'
+    texts_frame(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.document_secrets(spark, str(tmp_path)).collect()
+    plain = "assign:2:27,hex:11:27"
+    assert tuple(row) == (1, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},assign:44:66")
+
+
 def test_near_duplicates_equal_those_of_all_pairs(spark, folder):
     result, sql = queries.near_duplicate_documents(spark, str(folder)), sql_of(queries.near_duplicate_documents)
     assert result.dtypes == sql_dtypes(duck(folder), sql)

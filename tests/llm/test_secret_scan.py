@@ -52,11 +52,11 @@ COMPRESSORS = {
 }
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, whole_match: bool = False) -> list[tuple[str, int, int]]:
     assign = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[group]) >= least
