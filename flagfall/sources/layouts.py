@@ -46,6 +46,11 @@ class Layout:
         """SQL for the month of a row that has its partition columns."""
         return " || '-' || ".join(self.month)
 
+    @property
+    def folder_pattern(self) -> str:
+        """The glob pattern of the innermost folders."""
+        return "/".join(f"{column}=*" for column in self.folders)
+
     @property
     def parquet_options(self) -> dict[str, bool]:
         """Writer options that skip needless work. Size statistics go too, since Spark never reads them."""

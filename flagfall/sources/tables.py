@@ -1,8 +1,8 @@
 """Parquet tables with a declared schema, required columns and month-wise write modes.
 
-Old rows only ever go by Spark's own overwrite. Partitioned tables use its dynamic form, which swaps folders after
-the whole job has succeeded, so a failed or refused write leaves them as they were. A table has one writer at a
-time; for overlapping loads see :mod:`flagfall.sources.releases`.
+Old rows only ever go by Spark's own overwrite, and only after the whole job that writes the new ones has succeeded,
+so a failed or refused write leaves them as they were. A table has one writer at a time; for overlapping loads see
+:mod:`flagfall.sources.releases`.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ class Table:
         """The innermost folders, in name order."""
         self._check_partitioned()
         found = []
-        for folder in self.location.glob("/".join(f"{column}=*" for column in self.layout.folders)):
+        for folder in self.location.glob(self.layout.folder_pattern):
             values = dict(name.split("=", 1) for name in folder.path.split("/")[-len(self.layout.folders) :])
             month = "-".join(values[column] for column in self.layout.month)
             found.append(MonthFolder(None if _NULL_FOLDER in month else month, folder, values))
@@ -128,7 +128,7 @@ class Table:
         """Make ``rows`` the table's whole content."""
         self.recover()
         if self.layout.folders:
-            self._swap_in(rows, {folder.month for folder in self.month_folders()})
+            self._overwrite_months(rows, {folder.month for folder in self.month_folders()})
         elif self.location.exists():
             # Spark empties an unpartitioned table before it writes, so the new rows have to be safe by then.
             self._journal.write(partial(self._save, rows, mode="error"), self._take_in, _WHOLE_TABLE)
@@ -138,7 +138,7 @@ class Table:
     def replace_months(self, rows: DataFrame, months: Months = ()) -> None:
         """Replace every folder that ``rows`` fall into, and empty the other folders of ``months``."""
         self.recover()
-        self._swap_in(rows, months)
+        self._overwrite_months(rows, months)
 
     def clear(self, months: Months) -> None:
         """Leave the given months without rows."""
@@ -163,17 +163,16 @@ class Table:
         """Replace ``months`` by ``change(their rows)`` so that no stop can lose any; with a ``token``, only once.
 
         Rows that come from the table itself can't be computed again once a swap has begun, so they go through the
-        :mod:`~flagfall.sources.journal`. ``distribute`` gets them with their partition columns, and decides in place
-        of the layout which task writes which.
+        :mod:`~flagfall.sources.journal`. They are written once, as the files that are then moved into the table.
+        ``distribute`` gets them with their partition columns, and decides for the layout which task writes which.
         """
 
         def stage(path: str) -> None:
-            with self._constraints.enforcing():
-                self._constraints.guard(change(self.read(months))).write.parquet(path)
+            self._save(change(self.read(months)), path, "error", distribute)
 
         self.recover()
         if months:
-            self._journal.write(stage, partial(self._take_in, distribute=distribute), list(months), token)
+            self._journal.write(stage, self._take_in, list(months), token)
 
     def recover(self) -> None:
         """Finish a journaled write that stopped halfway. Every write does this first."""
@@ -187,21 +186,42 @@ class Table:
     def _journal(self) -> Journal:
         return Journal(self.location)
 
-    def _take_in(self, staged: Location, replaced: Months | None, distribute: Transform | None = None) -> None:
+    def _take_in(self, staged: Location, replaced: Months | None) -> None:
         if replaced is None:
             staged.move_files(self.location, depth=len(self.layout.folders))
-            return
-        rows = self.spark.read.schema(self.schema).parquet(str(staged))
-        if replaced == _WHOLE_TABLE:
-            rows.write.parquet(str(self.location), "overwrite")
+        elif replaced == _WHOLE_TABLE:
+            self.spark.read.schema(self.schema).parquet(str(staged)).write.parquet(str(self.location), "overwrite")
+        elif staged.glob("part-*.parquet"):
+            # Earlier versions staged a rewrite without folders, and may have left one unfinished.
+            self._overwrite_months(self.spark.read.schema(self.schema).parquet(str(staged)), replaced)
         else:
-            self._swap_in(rows, replaced, distribute)
-
-    def _swap_in(self, rows: DataFrame, months: Months, distribute: Transform | None = None) -> None:
+            self._swap_in(staged, replaced)
+
+    def _swap_in(self, staged: Location, months: Months) -> None:
+        """Give each folder the files staged for it, and empty the others of ``months``. Safe to repeat after a stop."""
+
+        def swap(source: Location, target: Location) -> None:
+            # Once this note exists, any file in the target is a new one and has no other copy.
+            emptied = source / "_emptied.json"
+            if not emptied.exists():
+                if target.exists():
+                    # Unlike a plain write of no rows, a partitioned one leaves no file.
+                    nothing = self.scan([]).write.option("partitionOverwriteMode", "static")
+                    nothing.parquet(str(target), "overwrite", partitionBy=list(self.layout.folders))
+                emptied.write_json(True)
+            source.move_files(target, depth=0)
+
+        sources = staged.glob(self.layout.folder_pattern)
+        targets = [self.location / source.path.removeprefix(f"{staged}/") for source in sources]
+        concurrently(self.spark, [partial(swap, *pair) for pair in zip(sources, targets, strict=True)])
+        filled = {target.path for target in targets}
+        self._empty([folder for folder in self._folders_of(months) if folder.path not in filled])
+
+    def _overwrite_months(self, rows: DataFrame, months: Months) -> None:
         self._check_partitioned()
         # A dynamic overwrite passes over folders that get no rows. Such a folder still has its old files afterwards.
         old_files = [(folder, folder.any_child()) for folder in self._folders_of(months)]
-        self._save(rows, self.location, "overwrite", distribute)
+        self._save(rows, self.location, "overwrite")
         self._empty([folder for folder, file in old_files if file and file.exists()])
 
     def _save(self, rows: DataFrame, path: PathLike, mode: str, distribute: Transform | None = None) -> None:

@@ -14,6 +14,7 @@ from flagfall.jobs.bronze import check_separate, ingest
 from flagfall.jobs.gold import merge_dates
 from flagfall.operators.facts import to_facts
 from flagfall.operators.rowsets import join_alike
+from flagfall.quality.audits import reconcile
 from flagfall.schemas import PICKUP, TRIP
 from flagfall.sources.deliveries import FILE_PATTERN, Landing
 from flagfall.sources.layers import Bronze, Gold
@@ -58,7 +59,8 @@ def follow_landing(
 def follow_bronze(bronze: BronzeStream, gold: Gold, checkpoint: PathLike, every: str | None = None) -> StreamingQuery:
     """Add each batch's unseen dates to the calendar dimension, and then its facts to the fact table exactly once.
 
-    A month that was replaced in bronze is replaced in the fact table too.
+    A month that was replaced in bronze is replaced in the fact table too, unless it brings the very facts that are
+    stored, as after a compaction. Those keep their files and ids.
     """
     table = gold.fact_trips.unshuffled()
 
@@ -66,7 +68,11 @@ def follow_bronze(bronze: BronzeStream, gold: Gold, checkpoint: PathLike, every:
         facts, add_dates = to_facts(batch.rows), partial(merge_dates, batch.rows, gold.dim_date)
         is_reloaded = is_among(named_month("ingestion_month"), replaced)
         table.append_once(facts.filter(~is_reloaded), batch.token, after=[add_dates])
-        table.rewrite(replaced, lambda _stored: facts.filter(is_reloaded), f"{batch.token}-reloaded")
+        if replaced:
+            findings = reconcile(table.read(replaced), facts.filter(is_reloaded))
+            changed = table.months_of(findings.filter("status != 'ok'"))
+            is_changed = is_among(named_month("ingestion_month"), changed)
+            table.rewrite(changed, lambda _stored: facts.filter(is_changed), f"{batch.token}-reloaded")
 
     return for_each_change(bronze, [*TRIP.names, "ingestion_month"], load, checkpoint, every)
 

@@ -149,6 +149,19 @@ def test_after_months_are_replaced_a_stream_equals_a_new_one(spark, tmp_path, br
     assert_same_rows(content(target), content(fresh))
 
 
+def test_after_a_compaction_only_months_with_other_facts_are_written_again(spark, bronze, gold, feed):
+    february = trip("2025-02-02 10:00:00")
+    for _ in range(2):
+        feed(loads.follow_bronze, gold, [trip(), february])
+    january = {file for file in data_files(gold.fact_trips) if "2025-01" in file}
+    bronze.append(frame(spark, [february]))
+    assert compact(bronze, FileLimit(max_files=1)) == ["2025-01", "2025-02"]
+
+    feed(loads.follow_bronze, gold, [], crash=True)
+    assert months_in(gold.fact_trips) == {"2025-01": 2, "2025-02": 3}
+    assert january < data_files(gold.fact_trips)
+
+
 def test_a_batch_whose_files_are_replaced_before_its_replay_does_no_harm(bronze, gold, feed, monkeypatch):
     def stop(*_arguments):
         raise InterruptedError

@@ -113,6 +113,32 @@ def test_a_rewrite_that_stops_midway_is_finished_by_the_next_write(spark, table,
     assert ids(reopened) == [3, 4, 5, 10, 20]
 
 
+def test_a_rewrite_writes_its_files_once_and_keeps_those_moved_before_a_stop(table, items, tmp_path, monkeypatch):
+    def move_one_file_and_stop(source, target, depth):
+        first = source.children()[0]
+        first.move(target / first.name)
+        raise InterruptedError
+
+    untouched = data_files(table)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_files", move_one_file_and_stop)
+        january = items((10, "2025-01"), (11, "2025-01"))
+        table.rewrite(["2025-01"], lambda _stored: january, distribute=lambda rows: rows.repartitionById(2, "id"))
+    staged = {file.name for file in tmp_path.rglob("*.parquet")} - {Path(file).name for file in untouched}
+
+    table.recover()
+    assert ids(table) == [2, 3, 4, 10, 11]
+    assert len(staged) == 2 and {Path(file).name for file in data_files(table) if "2025-01" in file} == staged
+
+
+def test_an_unfinished_rewrite_that_was_staged_without_folders_is_finished(table, items):
+    entry = table.location.parent / "_items.journal/entries/write-1"
+    items((10, "2025-01")).write.parquet(str(entry / "rows"))
+    (entry / "intent.json").write_json({"token": "write-1", "details": ["2025-01", "2025-02"]})
+    table.recover()
+    assert ids(table) == [3, 4, 10]
+
+
 def test_an_append_does_not_adopt_the_files_of_one_that_was_killed(table):
     # This is where a finished task leaves its files until its job commits.
     leftover = Path(table.location.path, "_temporary/0/task_202501010000_0001_m_000000/part_month=2025-01")
