@@ -1,14 +1,15 @@
 """Jobs that rearrange a table's files and leave its rows as they are. A stop at any point loses none."""
 
 import math
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flagfall.months import check_months
+from flagfall.operators.rowsets import union_all
 from flagfall.sources.layers import FactTable
-from flagfall.sources.layouts import TARGET_FILE_BYTES, FileLimit, deal_out
+from flagfall.sources.layouts import TARGET_FILE_BYTES, FileLimit, deal_out, share_out
 from flagfall.sources.tables import Table
 
 
@@ -20,7 +21,7 @@ def compact(table: Table, limit: FileLimit = FileLimit()) -> list[str | None]:
         files = limit.for_size(folder.location.size())
         if folder.location.count_children() > files:
             limits[folder.month] = min(files, limits.get(folder.month, files))
-    table.rewrite(list(limits), _unchanged, distribute=partial(deal_out, month=table.layout.month_sql, limits=limits))
+    table.rewrite(list(limits), lambda _stored: _merged(table, limits), distribute=_unchanged)
     return list(limits)
 
 
@@ -42,5 +43,27 @@ def recluster(facts: FactTable, months: Sequence[str], file_bytes: int = TARGET_
         facts.rewrite(months, _unchanged, distribute=in_ranges)
 
 
+def _merged(table: Table, limits: Mapping[str | None, int]) -> DataFrame:
+    """The rows of the months in ``limits``, in one partition for each file that they may have.
+
+    Each partition reads its own share of the old files. Only months whose files can't be shared out are shuffled.
+    """
+    layout = table.layout
+    folders = [folder for folder in table.month_folders() if folder.month in limits]
+    stored = table.scan([folder.location for folder in folders])
+    counts = stored.groupBy(F.expr(layout.month_sql), "_metadata.file_name").count()
+    rows = {(month, name): count for month, name, count in counts.collect()}
+
+    parts, dealt = [], {}
+    for month, limit in limits.items():
+        files = [file for folder in folders if folder.month == month for file in folder.location.children()]
+        if shares := share_out({file: rows.get((month, file.name), 0) for file in files}, limit):
+            parts += map(table.scan, shares)
+        else:
+            dealt[month] = limit
+    shuffled = [deal_out(layout.with_folders(table.read(dealt)), layout.month_sql, dealt)] if dealt else []
+    return union_all([*(part.coalesce(1) for part in parts), *shuffled]).drop(*layout.folders)
+
+
 def _unchanged(rows: DataFrame) -> DataFrame:
     return rows

@@ -5,6 +5,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.sources.scratch import materialize_measured
+
+# The most 64-bit hashes that are broadcast.
+BROADCAST_HASHES = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, by column name. Uniting them in halves keeps planning fast for hundreds of files."""
@@ -29,11 +34,18 @@ def count_both_sides(old: DataFrame, new: DataFrame, on: Sequence[str]) -> DataF
 
 
 def absent_from(stored: DataFrame, candidates: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The candidates that no stored row equals in the given columns.
+    """The candidates that no stored row equals in the given columns, which have the same types on both sides.
 
     A plain anti join can only broadcast the stored side, so it would shuffle the whole table to look for a few
-    rows. Narrowing the table by the candidates first lets Spark broadcast *them* when they are small; pass them
-    materialized, so that it knows.
+    rows. So the table is first narrowed, where it is read, to the rows that have a candidate's hash, and only those
+    are compared in full. Of too many hashes to broadcast, those that the table has are picked by a shuffle of hashes
+    alone. Pass the candidates materialized, since they are read several times.
     """
-    present = join_alike(stored.select(*on), candidates.select(*on), on, "left_semi").distinct()
-    return join_alike(candidates, present, on, "left_anti")
+    hashed = stored.select(*on, F.xxhash64(*on).alias("_hash"))
+    wanted, count = candidates.select(F.xxhash64(*on).alias("_hash")), candidates.count()
+    if count > BROADCAST_HASHES:
+        shared = wanted.join(hashed.select("_hash"), "_hash", "left_semi")
+        wanted, measured = materialize_measured(shared, hashes=F.count("*"))
+        count = measured["hashes"]
+    likely = hashed.join(F.broadcast(wanted) if count <= BROADCAST_HASHES else wanted, "_hash", "left_semi")
+    return join_alike(candidates, likely.select(*on).distinct(), on, "left_anti")

@@ -30,6 +30,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "3500",
     # Equal stages, such as the steps of an iteration, then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Otherwise a union of single partitions, such as the shares of files that a compaction merges, runs as one task.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # Tuning that is only safe, or only possible, in an application that runs nothing but these jobs.

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from flagfall.functions.casts import full_match
 from flagfall.functions.times import date_sql, month_sql
 from flagfall.months import MONTH_PATTERN
+from flagfall.sources.storage import Location
 
 DEFAULT_FILES_PER_MONTH = 4
 TARGET_FILE_BYTES = 128 * 2**20
 ROWS_PER_RUN = 65_536
+# Every share of a month's files is a scan of its own in the plan, and very many would take long to plan.
+MAX_SHARES = 16
 
 
 @dataclass(frozen=True)
@@ -111,6 +114,21 @@ def deal_out(rows: DataFrame, month: str, limits: Mapping[str | None, int]) -> D
     return rows.withColumn("_task", task).repartitionById(sum(limits.values()), "_task").drop("_task")
 
 
+def share_out(rows: Mapping[Location, int], limit: int) -> list[list[Location]]:
+    """Group files, given with their rows, into up to ``limit`` shares, none above a run or twice an equal share.
+
+    There are no shares if one file alone is too large for that, or if ``limit`` is above :data:`MAX_SHARES`.
+    """
+    if limit > MAX_SHARES or max(rows.values()) > max(ROWS_PER_RUN, 2 * sum(rows.values()) / limit):
+        return []
+    shares, sizes = [[] for _ in range(limit)], [0] * limit
+    for file in sorted(rows, key=rows.get, reverse=True):
+        smallest = sizes.index(min(sizes))
+        shares[smallest].append(file)
+        sizes[smallest] += rows[file]
+    return [share for share in shares if share]
+
+
 @dataclass(frozen=True)
 class FileLimit:
     """How many files a month may be written as: ``max_files``, whatever its size and source.

@@ -1,3 +1,4 @@
+import math
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
@@ -9,7 +10,7 @@ from flagfall.jobs import repairs, upkeep
 from flagfall.jobs.bronze import ingest
 from flagfall.jobs.gold import load_star
 from flagfall.jobs.publish import publish_gated
-from flagfall.operators import merge
+from flagfall.operators import merge, rowsets
 from flagfall.plans.ingestion.queries import bronze_compaction
 from flagfall.quality.integrity import check_star
 from flagfall.quality.results import QualityResults
@@ -50,6 +51,43 @@ def test_compaction_spreads_a_month_of_copies_evenly(spark, bronze, monkeypatch)
     assert sum(sizes) == 1_000 and len(sizes) == 4 and max(sizes) < 300
 
 
+@pytest.mark.parametrize("files", [1, 2])
+def test_even_months_are_compacted_without_a_shuffle_by_a_task_per_file(spark, bronze, monkeypatch, capsys, files):
+    def save_and_explain(rows, *arguments):
+        rows.explain()
+        tasks.update(values(rows.selectExpr("spark_partition_id() AS task"), "task"))
+        save(rows, *arguments)
+
+    trips = frame(spark, [trip(start, seconds=n) for start in ("2025-01-15 08:00:00", FEBRUARY) for n in range(240)])
+    bronze.append(trips.repartition(6))
+    save, tasks = bronze._save, set()
+    monkeypatch.setattr(layouts, "ROWS_PER_RUN", 10)
+    monkeypatch.setattr(bronze, "_save", save_and_explain)
+    monkeypatch.setattr(upkeep, "deal_out", lambda *_rows, **_limits: pytest.fail("the rows were shuffled"))
+    upkeep.compact(bronze, FileLimit(files))
+
+    assert "Exchange" not in capsys.readouterr().out
+    assert len(tasks) == len(data_files(bronze)) == 2 * files
+    assert_same_rows(bronze.read(), trips)
+
+
+@pytest.mark.parametrize("broadcast_hashes", [0, 3, 100])
+def test_absent_rows_are_found_exactly_however_many_hashes_may_be_broadcast(spark, monkeypatch, broadcast_hashes):
+    monkeypatch.setattr(rowsets, "BROADCAST_HASHES", broadcast_hashes)
+    stored = spark.createDataFrame([(1.0, None), (math.nan, 0.0), (5.0, 5.0)] * 2, "a double, b double")
+    # Hashes skip nulls, so the first two share theirs.
+    candidates = spark.createDataFrame([(1.0, None), (None, 1.0), (math.nan, -0.0), (2.0, 2.0)], stored.schema)
+    assert_same_rows(rowsets.absent_from(stored, candidates, ["a", "b"]), [(None, 1.0), (2.0, 2.0)])
+
+
+def test_a_table_is_narrowed_before_any_shuffle_although_its_candidates_are_too_large_to_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rowsets.absent_from(session.range(1_000), session.range(990, 1_010), ["id"]).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan[: plan.index("Range (0, 1000")].rpartition("Exchange")[2]
+
+
 def test_a_compacted_snapshot_has_its_rows_in_at_most_four_files_a_month(spark, snapshots):
     folders = fetch(bronze_compaction(spark, str(snapshots / "sf0.001")))
     expected = duck(snapshots / "sf0.001").execute(
