@@ -17,12 +17,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
-# These only affect speed. Each applies unless the session already has a value of its own.
+# These only affect speed and memory. Each applies unless the session already has a value of its own.
 TUNING = {
     # Spark's default INT96 encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task that writes a few months keeps a file open for each, rather than sorting its rows by month.
     "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # A load sorts the trips that each task reads, and in memory they take ten times their size in Parquet.
+    "spark.sql.files.maxPartitionBytes": "32m",
     # Only small aggregates are cached; this lets them shrink to a few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Fused code for whole trips is one huge method that the JVM optimises late or never. As separate operators they

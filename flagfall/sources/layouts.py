@@ -17,6 +17,8 @@ from flagfall.sources.storage import Location
 
 DEFAULT_FILES_PER_MONTH = 4
 TARGET_FILE_BYTES = 128 * 2**20
+# One task reads a row group whole, so a large file spreads over small tasks only if its row groups are small too.
+ROW_GROUP_BYTES = 8 * 2**20
 ROWS_PER_RUN = 65_536
 # Every share of a month's files is a scan of its own in the plan, and very many would take long to plan.
 MAX_SHARES = 16
@@ -55,10 +57,10 @@ class Layout:
         return "/".join(f"{column}=*" for column in self.folders)
 
     @property
-    def parquet_options(self) -> dict[str, bool]:
-        """Writer options that skip needless work. Size statistics go too, since Spark never reads them."""
+    def parquet_options(self) -> dict[str, bool | int]:
+        """Writer options that bound row groups and skip needless work. Spark never reads size statistics."""
         skipped = ["size.statistics.enabled", *(f"enable.dictionary#{column}" for column in self.nearly_unique)]
-        return {f"parquet.{option}": False for option in skipped}
+        return {f"parquet.{option}": False for option in skipped} | {"parquet.block.size": ROW_GROUP_BYTES}
 
     def with_folders(self, rows: DataFrame) -> DataFrame:
         """Add the partition columns."""

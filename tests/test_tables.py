@@ -5,7 +5,7 @@ import pytest
 
 from flagfall.schemas import INT, STRING, schema
 from flagfall.sources.constraints import RequiredValueMissing
-from flagfall.sources.layouts import FileLimit, by_month, named_month
+from flagfall.sources.layouts import FileLimit, Layout, by_month, named_month
 from flagfall.sources.scratch import discard, materialize, materialize_result
 from flagfall.sources.storage import Location
 from flagfall.sources.tables import Table
@@ -175,6 +175,20 @@ def test_unshuffled_facts_are_written_by_the_tasks_that_hold_them_however_alike_
     assert len(sizes) == 4 and max(sizes) < 110
 
 
+def test_a_large_file_is_sorted_in_bounded_pieces_even_on_one_core(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # About 90 MB that don't compress.
+    rows = session.range(700_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text")
+    source = Table(session, tmp_path / "source", rows.schema)
+    source.append(rows)
+    target = Table(session, tmp_path / "target", rows.schema, Layout(cluster_by=["text"]))
+    target.append(source.read())
+
+    sizes = values(target.scan().groupBy("_metadata.file_name").count(), "count")
+    assert len(data_files(source)) == 1 and sum(sizes.elements()) == 700_000 and max(sizes) < 350_000
+
+
 def test_reading_months_lists_no_file_of_another(table):
     folders = {Path(file).parent.name for file in table.read(["2025-02", "2030-01", "*"]).inputFiles()}
     assert folders == {"part_month=2025-02"}
