@@ -1,12 +1,13 @@
 """DataFrame plumbing that the operators share: reading texts in bounded slices, and carrying whole rows along."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ SLICE_BYTES = 1 << 19
 # The most rows, of a few numbers each, that are ever broadcast for a join.
 BROADCAST_ROWS = 500_000
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -42,6 +45,22 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(narrow) if is_few(rows) else narrow
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run meanwhile hand Python a few slices at a time, unless the session sets its own size.
+
+    A batch is held several times over outside the executor's heap, and by default it has up to 64 MB of texts.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_BYTES_SETTING)
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices that hold :data:`SLICE_BYTES` of ``text`` and at most one text more."""
     for batch in batches:

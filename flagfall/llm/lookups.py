@@ -3,27 +3,37 @@
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.bloom import BloomFilter, bloom_filter
+from flagfall.llm.words import mix
 
 
 @dataclass(frozen=True)
 class CommonValues:
-    """The ``values`` of a table's most common ``keys``, then a 0; and a filter of the ``others``."""
+    """The values of a table's most common keys, and a filter of the others.
 
-    keys: pd.Index
-    values: np.ndarray
-    others: BloomFilter
+    ``arrays`` has the keys' hashes in order, their values, where each bucket of hashes starts, and the filter's words.
+    A Python worker loads them once for all its tasks and searches them as they are, so a key takes 24 bytes.
+    """
+
+    arrays: Broadcast
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each key's value, or 0 unless it is common; and whether the rest of the table may still have it."""
-        found = self.keys.get_indexer(keys)
-        unknown, is_open = np.flatnonzero(found < 0), np.zeros(len(keys), bool)
-        is_open[unknown] = self.others.may_hold(keys[unknown])
-        return self.values[found], is_open
+        hashes, values, starts, others = self.arrays.value
+        wanted, end = mix(keys.view(np.uint64)), len(hashes) - 1
+        found = starts[_bucket(wanted, len(starts))].astype(np.int64)
+        behind = np.flatnonzero(hashes[found] < wanted)
+        while len(behind):
+            found[behind] += 1
+            behind = behind[hashes[found[behind]] < wanted[behind]]
+        unknown, is_open = np.flatnonzero((hashes[found] != wanted) | (found == end)), np.zeros(len(keys), bool)
+        found[unknown], is_open[unknown] = end, BloomFilter(others).may_hold(keys[unknown])
+        return values[found], is_open
 
 
 def split_table(table: DataFrame, key: str, value: Column, limit: int) -> tuple[CommonValues, DataFrame]:
@@ -36,7 +46,25 @@ def split_table(table: DataFrame, key: str, value: Column, limit: int) -> tuple[
         if total - left_out > limit:
             least_grade, left_out = grade + 1, left_out + count
 
-    common = rows.filter(F.col("grade") >= least_grade).drop("grade").toArrow()
+    common = rows.filter(F.col("grade") >= least_grade).drop("grade")
     others = rows.filter(F.col("grade") < least_grade).drop("grade")
-    keys, values = pd.Index(common["key"].to_numpy()), np.append(common["value"].to_numpy(), 0)
-    return CommonValues(keys, values, bloom_filter(others.select("key"), left_out)), others
+    other_keys = bloom_filter(others.select("key"), left_out)
+    arrays = table.sparkSession.sparkContext.broadcast((*_searchable(common.toArrow()), other_keys.words))
+    return CommonValues(arrays), others
+
+
+def _searchable(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, values and starts, with two buckets a key. A last entry, of the value 0, ends every search."""
+    hashes, values = np.full(len(rows) + 1, ~np.uint64(0)), np.zeros(len(rows) + 1)
+    starts, filled = np.zeros(2 * len(hashes), np.int32), 0
+    for batch in rows.to_batches():
+        place, filled = slice(filled, filled + len(batch)), filled + len(batch)
+        hashes[place], values[place] = mix(batch["key"].to_numpy().view(np.uint64)), batch["value"]
+        np.add.at(starts[1:], _bucket(hashes[place], len(starts) - 1), np.int32(1))
+    values[:-1] = values[np.argsort(hashes[:-1]).astype(np.int32)]
+    hashes.sort()
+    return hashes, values, np.cumsum(starts, dtype=np.int32, out=starts)[:-1]
+
+
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) * buckets >> 32).view(np.int64)

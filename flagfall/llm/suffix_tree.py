@@ -23,11 +23,13 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.frames import broadcast_if_few, doc_id, map_texts, slices, whole_text
+from flagfall.llm.frames import broadcast_if_few, doc_id, map_texts, slices, small_batches, whole_text
 from flagfall.llm.lookups import CommonValues, split_table
+from flagfall.llm.tallies import PACKED, add_up, pack, parts_for
 from flagfall.llm.words import Ragged, hash_words, offsets_of
 from flagfall.sources.scratch import materialize, materialize_measured
 
@@ -122,8 +124,8 @@ def learn_suffix_tree(
     if max_depth < 1 or min_count < 1 or min_share <= 0 or smoothing <= 0:
         raise ValueError("max_depth, min_share, min_count and smoothing must be positive")
     spark, texts = docs.sparkSession, docs.select(whole_text())
-    words = _count(texts, lambda tokens: tokens.values).toDF("word", "count")
-    vocabulary, size = materialize_measured(words, tokens=F.sum("count"), distinct=F.count("*"))
+    with small_batches(spark):
+        vocabulary, size = materialize_measured(_count_words(texts), tokens=F.sum("count"), distinct=F.count("*"))
     frequent = max(min_count, math.ceil(min_share * size["tokens"]))
     contexts, symbol_counts = _alphabet(vocabulary, frequent, size["tokens"])
 
@@ -133,9 +135,10 @@ def learn_suffix_tree(
     nodes = pa.table({"node": contexts.steps + 1, "parent": np.zeros_like(symbol_counts), "total": symbol_counts})
     tested = []
     for depth in range(1, max_depth + 1):
-        seen = _count(texts, _steps_at(contexts, depth)).toDF("step", "count").filter(F.col("count") >= min_count)
+        seen = _count_steps(texts, _steps_at(contexts, depth), parts_for(size["tokens"]), min_count)
         known = broadcast_if_few(spark.createDataFrame(nodes), len(nodes))
-        levels.append(materialize(_smoothed(seen, known, levels[-1], contexts.symbols, smoothing)))
+        with small_batches(spark):
+            levels.append(materialize(_smoothed(seen, known, levels[-1], contexts.symbols, smoothing)))
         tested.append(_divergence_tests(levels[-1], smoothing, penalty).toArrow())
         if depth < max_depth:
             contexts, nodes = _longer_contexts(levels[-1], contexts, frequent)
@@ -185,9 +188,14 @@ def score_texts(docs: DataFrame, tree: SuffixTree, broadcast_rows: int = 1_500_0
     word_terms, other_words = split_table(tree.vocabulary, "word", F.expr("log10(count + 1)"), broadcast_rows)
     step_terms, other_steps = split_table(tree.continuations, "step", F.col("gain"), broadcast_rows)
     columns = "n_tokens long, n_known long, log_counts double, gain double, words array<long>, steps array<long>"
-    scorer = _scorer(tree, word_terms, step_terms)
-    scored = map_texts(docs.select(doc_id(), whole_text()), columns, scorer)
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    nodes = docs.sparkSession.sparkContext.broadcast(
+        (tree.contexts.alphabet, tree.contexts.steps, tree.in_tree, tree.backoff, tree.rare_backoff)
+    )
+    scored = map_texts(docs.select(doc_id(), whole_text()), columns, _scorer(nodes, tree.depth, word_terms, step_terms))
+    with small_batches(docs.sparkSession):
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    for shared in nodes, word_terms.arrays, step_terms.arrays:
+        shared.destroy()
 
     words = scored.select("row", F.explode("words").alias("key")).join(other_words, "key")
     steps = scored.select("row", F.explode("steps").alias("key")).join(other_steps, "key")
@@ -205,28 +213,50 @@ def _tokens(texts: pa.Array) -> Ragged:
     return Ragged(np.insert(words.values.view(np.int64), words.offsets[1:], _END_WORD), offsets_of(words.lengths + 1))
 
 
-def _count(texts: DataFrame, keys_of: Callable[[Ragged], np.ndarray]) -> DataFrame:
-    """Each number that ``keys_of`` finds in the tokens of all texts, and how often."""
+def _tallies(
+    batches: Iterable[pa.RecordBatch], keys_of: Callable[[Ragged], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stretch of a task's tokens, the distinct numbers that ``keys_of`` finds in it, and how often."""
 
-    def tally(keys: np.ndarray) -> list[pa.RecordBatch]:
+    def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys.sort()
         ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
-        return pa.table({"key": keys[ends], "count": np.diff(ends, prepend=-1)}).to_batches(max_chunksize=1 << 16)
+        return keys[ends], np.diff(ends, prepend=-1)
+
+    waiting, filled = np.empty(_TOKENS_PER_TALLY, np.int64), 0
+    for batch in slices(batches):
+        keys = keys_of(_tokens(batch["text"]))
+        while len(keys):
+            fitting, keys = np.split(keys, [len(waiting) - filled])
+            waiting[filled : filled + len(fitting)] = fitting
+            filled = (filled + len(fitting)) % len(waiting)
+            if not filled:
+                yield tally(waiting)
+    if filled:
+        yield tally(waiting[:filled])
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """Each ``word`` of all texts, and its ``count``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, filled = np.empty(_TOKENS_PER_TALLY, np.int64), 0
-        for batch in slices(batches):
-            keys = keys_of(_tokens(batch["text"]))
-            while len(keys):
-                fitting, keys = np.split(keys, [len(waiting) - filled])
-                waiting[filled : filled + len(fitting)] = fitting
-                filled = (filled + len(fitting)) % len(waiting)
-                if not filled:
-                    yield from tally(waiting)
-        if filled:
-            yield from tally(waiting[:filled])
+        for words, counts in _tallies(batches, lambda tokens: tokens.values):
+            yield from pa.table({"word": words, "count": counts}).to_batches(max_chunksize=1 << 16)
+
+    return texts.mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _count_steps(texts: DataFrame, steps_of: Callable[[Ragged], np.ndarray], parts: int, min_count: int) -> DataFrame:
+    """Each ``step`` that all texts take at least ``min_count`` times, and its ``count``.
+
+    Few steps repeat within a task, so they are shuffled in arrays: a row for each would fill the heap to no purpose.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for steps, counts in _tallies(batches, steps_of):
+            yield from pack(steps, counts, parts)
 
-    return texts.mapInArrow(run, "key long, count long").groupBy("key").sum("count")
+    return add_up(texts.mapInArrow(run, PACKED), min_count).toDF("step", "count")
 
 
 def _steps_at(contexts: Contexts, depth: int) -> Callable[[Ragged], np.ndarray]:
@@ -269,7 +299,8 @@ def _rare_levels(
                 yield pa.record_batch({"step": steps[rare], "word": tokens.values[positions[rare]]})
 
     seen = texts.mapInArrow(run, "step long, word long").groupBy("step", "word").count()
-    seen = materialize(seen.filter(F.col("count") >= min_count))
+    with small_batches(texts.sparkSession):
+        seen = materialize(seen.filter(F.col("count") >= min_count))
     found = [root.withColumn("step", F.lit(_RARE).cast("long"))]
     for level in levels:
         totals = level.filter(f"symbol = {_RARE}").selectExpr("step", "node", "parent", "parent_step", "count AS total")
@@ -319,13 +350,14 @@ def _retain(tested: list[pa.Table], nodes: int) -> tuple[np.ndarray, np.ndarray]
     return in_tree, backoff
 
 
-def _scorer(tree: SuffixTree, words: CommonValues, gains: CommonValues) -> Callable[[pa.Array], dict[str, Any]]:
+def _scorer(
+    tree_nodes: Broadcast, depth: int, words: CommonValues, gains: CommonValues
+) -> Callable[[pa.Array], dict[str, Any]]:
     """What a task can score on its own, with the ``words`` and ``steps`` that are left to look up."""
-    contexts, depth, in_tree, backoff = tree.contexts, tree.depth, tree.in_tree, tree.backoff
-    rare_backoff = tree.rare_backoff
 
     def score(texts: pa.Array) -> dict[str, Any]:
-        tokens = _tokens(texts)
+        alphabet, context_steps, in_tree, backoff, rare_backoff = tree_nodes.value
+        contexts, tokens = Contexts(alphabet, context_steps), _tokens(texts)
         log_counts, open_words = words.look_up(tokens.values)
         gain, open_steps = np.zeros(len(log_counts)), np.zeros((len(log_counts), 2 * depth), np.int64)
         symbols = contexts.encode(tokens)

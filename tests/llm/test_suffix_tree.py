@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from flagfall.llm.frames import slices
 from flagfall.llm.suffix_tree import learn_suffix_tree, score_texts
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import texts_frame, with_clashing_columns, words_of
@@ -130,6 +131,22 @@ def test_words_too_rare_to_be_contexts_are_still_predicted(spark):
         assert_same_rows(scored, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
+def test_long_texts_reach_the_tasks_in_small_batches(spark, monkeypatch):
+    def checked_slices(batches):
+        for batch in batches:
+            if batch.nbytes > 3_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from slices([batch])
+
+    for module in ("frames", "suffix_tree"):
+        monkeypatch.setattr(f"flagfall.llm.{module}.slices", checked_slices)
+    docs = spark.range(0, 100, numPartitions=1).selectExpr("id AS doc_id", "repeat('somewhat lengthy ', 5000) AS text")
+    settings = spark.conf.getAll
+    scored = score_texts(docs, learn_suffix_tree(docs, **SETTINGS))
+    assert_same_rows(scored.select("doc_id", "n_tokens", "n_known"), [(at, 10_001, 10_001) for at in range(100)])
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("training", [[], [None], ["a a a a"] * 20])
 def test_tiny_and_empty_corpora(spark, training):
     tree = learn_suffix_tree(texts_frame(spark, enumerate(training)), **SETTINGS)
